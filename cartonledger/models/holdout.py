@@ -1,0 +1,21 @@
+"""What a model returns, and the weeks that are kept from it."""
+
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+TEST_WEEKS = 4
+
+
+class Outcome(NamedTuple):
+    """A model's ``predictions`` and a small table, ``summary``, that says how good they are or what was learnt."""
+
+    predictions: DataFrame
+    summary: DataFrame
+
+
+def first_test_week(calendar: Sequence[date]) -> date:
+    """The earliest of the last weeks of a sorted calendar, on which a model is tested and not fitted."""
+    return min(calendar[-TEST_WEEKS:], default=date.max)
