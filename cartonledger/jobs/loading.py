@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame
 
-from cartonledger.operators.intake import Intake
+from cartonledger.operators.intake import Intake, current_files
 from cartonledger.runtime import concurrently, save
 from cartonledger.sources.workbooks import DecodedWorkbooks
 
@@ -19,9 +19,8 @@ def load_cells(workbooks: DataFrame, output: str) -> DataFrame:
 
 def load_table(workbooks: DataFrame, kind: str, output: str) -> DataFrame:
     """Write and return the rows of each folder's current file of one kind, and list faulty ones in ``refused``."""
-    intake = Intake.of(workbooks, [kind])
-    rows = intake.table(kind, intake.sound_files())
-    return _save_both(rows, f"{output}/{kind}", intake.refusals(), f"{output}/refused")
+    intake = Intake.of(workbooks, current_files(workbooks, [kind]))
+    return _save_both(intake.table(kind), f"{output}/{kind}", intake.refusals(), f"{output}/refused")
 
 
 def _save_both(rows: DataFrame, path: str, faults: DataFrame, faults_path: str) -> DataFrame:

@@ -51,16 +51,13 @@ class WeeklyReport:
         if not folders:
             return 0
 
-        intake = Intake(workbooks, files, self.rules)
-        accepted, _ = concurrently(
+        intake, _ = concurrently(
             self.spark,
-            lambda: materialize(intake.files_of_complete_folders()),
+            lambda: Intake.of(workbooks, files, self.rules),
             lambda: self._record(files.withColumn("status", F.lit("started")), "started"),
         )
-        tabs = self._publish(intake, accepted)
-        self._withdraw_stale(files, tabs)
-        refusals = intake.refusals().drop("file_id")
-        self._record(files.join(refusals, ["folder", "kind"], "left").fillna("ok", ["status"]), "finished")
+        concurrently(self.spark, lambda: self._publish(intake.complete_folders()), lambda: self._withdraw_stale(intake))
+        self._record(intake.verdicts.select(*files.columns, "status", "reason"), "finished")
         return folders
 
     def rows(self) -> DataFrame:
@@ -90,29 +87,27 @@ class WeeklyReport:
         finished = self.ledger.read().where((F.col("status") != "started") & (F.col("settings") == self._settings))
         changed = "bool_or(status IS NULL OR NOT file_id <=> used_id) OVER (PARTITION BY folder) AS changed"
         return (
-            files.join(finished.withColumnRenamed("file_id", "used_id"), ["folder", "kind"], "left")
+            files.join(finished.selectExpr("folder", "kind", "status", "file_id AS used_id"), ["folder", "kind"], "left")
             .selectExpr(*files.columns, changed)
             .where("changed")
             .drop("changed")
         )
 
-    def _publish(self, intake: Intake, files: DataFrame) -> DataFrame:
-        """Write the workbooks of the accepted ``files`` and return their tabs."""
-        sheets = intake.product_sheets(files, self.leaders)
-        orders, roster = intake.table("sales", files), intake.table("roster", files)
+    def _publish(self, intake: Intake) -> None:
+        sheets = intake.product_sheets(self.leaders)
+        orders, roster = intake.table("sales"), intake.table("roster")
         tabs, credited = concurrently(
             self.spark, sheets.tabs, lambda: credited_lines(orders, roster, self.leaders, self.rules, ["folder"])
         )
-        moved = movements(credited_grants(intake.table("additional", files), self.leaders), credited, "folder")
+        moved = movements(credited_grants(intake.table("additional"), self.leaders), credited, "folder")
         written = self.shelf.publish(tabs, sheets.report(moved, "folder"), self.leaders)
         log.info("Wrote %d workbook(s)", written)
-        return tabs
 
-    def _withdraw_stale(self, files: DataFrame, tabs: DataFrame) -> None:
-        """Withdraw what earlier runs wrote for these folders and this run did not replace."""
-        reported = tabs.select("folder", text_array(self.leaders).alias("keep")).distinct()
-        folders = files.select("folder").distinct().join(reported, "folder", "left")
-        withdrawn = self.shelf.withdraw(folders.withColumn("keep", F.expr("coalesce(keep, array())")))
+    def _withdraw_stale(self, intake: Intake) -> None:
+        """Withdraw what earlier runs wrote for these folders and this run does not replace."""
+        is_reported = F.col("complete") & (F.size("tabs") > self.rules.first_sheet)
+        keep = F.when(is_reported, text_array(self.leaders)).otherwise(text_array([]))
+        withdrawn = self.shelf.withdraw(intake.verdicts.where("kind = 'sat'").withColumn("keep", keep))
         log.info("Withdrew %d workbook(s)", withdrawn)
 
     def _record(self, files: DataFrame, label: str) -> None:

@@ -2,165 +2,146 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.functions.numbers import to_number
 from cartonledger.functions.text import text_array
-from cartonledger.operators.sheets import current_uploads, pair_members, select_sheets
+from cartonledger.operators.sheets import select_sheets
 from cartonledger.operators.unpivot import ProductSheets
 from cartonledger.rules import BATCHES, HEADER_ROW, STANDARD, Rules
 from cartonledger.runtime import materialize
 from cartonledger.scaling.joins import splittable_join
 from cartonledger.sources.workbooks import DecodedWorkbooks
 
-# The files that hold one table on their first sheet, with the headers that its first row needs.
-TABLE_HEADERS = {
+# The headers that each kind of file needs: on its product sheets for a batch, otherwise on its first sheet.
+NEEDED_HEADERS = {
+    "sat": ("sku",),
+    "wed": ("sku",),
     "additional": ("sku", "manager", "ca_allo", "tx_allo"),
     "sales": ("sku", "item name", "sales person", "warehouse", "usage unit", "quantity"),
     "roster": ("sales", "team"),
 }
 NUMBER_HEADERS = ("ca_allo", "tx_allo", "quantity")
-KINDS = (*BATCHES, *TABLE_HEADERS)
+KINDS = tuple(NEEDED_HEADERS)
 
 _SHEET_ID = "concat(file_id, '/', sheet_idx) AS sheet_id"
 
 
 def current_files(workbooks: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """One row per ``folder`` and ``kind``, with the ``file_id`` in force, or null if none was uploaded."""
-    known_kind = F.when(F.col("kind").isin(*kinds), F.col("kind")).otherwise("")
+    """One row per ``folder`` and ``kind``, with the ``file_id`` and ``file_name`` in force, or nulls.
+
+    The file in force has the highest version, then the highest id. An older one never stands in for it.
+    """
+    newest = (
+        f"struct('{kind}' AS kind, max(struct(version, file_id, file_name)) FILTER (WHERE kind = '{kind}') AS file)"
+        for kind in kinds
+    )
     return (
-        current_uploads(workbooks.withColumn("kind", known_kind), ["folder", "kind"], "file_id")
-        .groupBy("folder")
-        .agg(F.expr("map_from_entries(collect_list(struct(kind, file_id))) AS files"))
-        .withColumn("kind", F.explode(text_array(kinds)))
-        .selectExpr("folder", "kind", "files[kind] AS file_id")
+        workbooks.groupBy("folder")
+        .agg(F.expr(f"array({', '.join(newest)}) AS files"))
+        .selectExpr("folder", "inline(files)")
+        .select("folder", "kind", "file.file_id", "file.file_name")
+    )
+
+
+def judge_files(files: DataFrame, outlines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Give each of the :func:`current_files` a ``status``: ``missing``, ``unreadable``, ``bad_header`` or ``ok``.
+
+    ``lacking`` lists absent headers as ``sheet!header``, ``reason`` puts any fault into words, and ``complete``
+    tells whether all files of the folder are ok.
+    """
+    in_folder = "OVER (PARTITION BY folder)"
+    product_tabs = f"slice(tabs, {rules.first_sheet + 1}, {rules.last_sheet - rules.first_sheet + 1})"
+    checked_tabs = f"""CASE kind
+        WHEN 'sat' THEN {product_tabs}
+        WHEN 'wed' THEN filter(tabs, tab -> array_contains(product_lines, tab.sheet))
+        ELSE slice(tabs, 1, 1)
+    END"""
+    absent = "array_except(needed, transform(map_values(tab.top_rows[header_row]), text -> lower(text)))"
+    lacking = f"flatten(transform({checked_tabs}, tab -> transform({absent}, header -> tab.sheet || '!' || header)))"
+    status = """CASE
+        WHEN file_id IS NULL THEN 'missing'
+        WHEN fault IS NOT NULL THEN 'unreadable'
+        WHEN lacking IS NOT NULL THEN 'bad_header'
+        ELSE 'ok'
+    END"""
+    reason = "IF(file_id IS NULL, 'no such file was uploaded', coalesce(fault, 'lacks the header(s) ' || lacking))"
+    kind = F.col("kind")
+    needed = F.coalesce(*(F.when(kind == name, text_array(headers)) for name, headers in NEEDED_HEADERS.items()))
+    return (
+        files.join(outlines, "file_id", "left")
+        .selectExpr("*", f"max(IF(kind = 'sat', {product_tabs}.sheet, NULL)) {in_folder} AS product_lines")
+        .withColumns({"needed": needed, "header_row": F.when(kind.isin(*BATCHES), HEADER_ROW).otherwise(0)})
+        .selectExpr("*", f"nullif(array_join(sort_array({lacking}), '; '), '') AS lacking")
+        .selectExpr(*files.columns, "tabs", f"{status} AS status", "lacking", f"{reason} AS reason")
+        .selectExpr("*", f"every(status = 'ok') {in_folder} AS complete")
     )
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Some of the uploaded workbooks, decoded and checked. Superseded files are never opened.
+    """Uploaded workbooks, decoded and judged.
 
     Attributes:
-        workbooks: The uploads, with ``file_id``, ``file_name`` and ``content``.
-        files: The rows of :func:`current_files` to work on.
+        verdicts: The result of :func:`judge_files`.
     """
 
-    workbooks: DataFrame
-    files: DataFrame
+    decoded: DecodedWorkbooks
+    verdicts: DataFrame
     rules: Rules = STANDARD
 
     @classmethod
-    def of(cls, workbooks: DataFrame, kinds: Sequence[str] = KINDS, rules: Rules = STANDARD) -> "Intake":
-        """The current files of the given kinds in all folders."""
-        return cls(workbooks, materialize(current_files(workbooks, kinds)), rules)
-
-    @cached_property
-    def decoded(self) -> DecodedWorkbooks:
-        """The contents of the files."""
-        return DecodedWorkbooks.of(self.workbooks.join(self.files, "file_id", "left_semi"))
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """The files with a ``status``: ``missing``, ``unreadable``, ``bad_header`` or ``ok``.
-
-        ``reason`` says why a file is unreadable, and ``lacking`` lists absent headers as ``sheet!header``.
-        """
-        status = """CASE
-            WHEN file_id IS NULL THEN 'missing'
-            WHEN reason IS NOT NULL THEN 'unreadable'
-            WHEN lacking IS NOT NULL THEN 'bad_header'
-            ELSE 'ok'
-        END AS status"""
-        return materialize(
-            self.files.join(self.decoded.faults(), "file_id", "left")
-            .join(self._lacking_headers(), "file_id", "left")
-            .selectExpr("folder", "kind", "file_id", status, "lacking", "reason")
-        )
+    def of(cls, workbooks: DataFrame, files: DataFrame, rules: Rules = STANDARD) -> "Intake":
+        """Open the given :func:`current_files`, and no others."""
+        decoded = DecodedWorkbooks.of(workbooks.join(files, "file_id", "left_semi"))
+        return cls(decoded, materialize(judge_files(files, decoded.outlines(), rules)), rules)
 
     def refusals(self) -> DataFrame:
-        """The files that are not ok, by name, each with a ``reason`` that a planner can act on."""
-        reason = "coalesce(reason, 'lacks the header(s) ' || lacking, 'no such file was uploaded') AS reason"
-        return (
-            self.verdicts.where("status <> 'ok'")
-            .join(self.workbooks.select("file_id", "file_name"), "file_id", "left")
-            .selectExpr("folder", "kind", "file_id", "file_name", "status", reason)
-        )
-
-    def sound_files(self) -> DataFrame:
-        """The files that are ok."""
-        return self.verdicts.where("status = 'ok'").select("folder", "kind", "file_id")
+        """The files that are not ok, each with a ``reason`` that a planner can act on."""
+        faulty = self.verdicts.where("status <> 'ok'")
+        return faulty.select("folder", "kind", "file_id", "file_name", "status", "reason")
 
-    def files_of_complete_folders(self) -> DataFrame:
-        """The files of the folders in which every file is ok."""
-        folders = self.verdicts.groupBy("folder").agg(
-            F.expr("every(status = 'ok') AS complete"), F.expr("collect_list(struct(kind, file_id)) AS files")
-        )
-        return folders.where("complete").selectExpr("folder", "inline(files)")
+    def complete_folders(self) -> "Intake":
+        """Only the folders in which every file is ok."""
+        return Intake(self.decoded, self.verdicts.where("complete"), self.rules)
 
-    def table(self, kind: str, files: DataFrame) -> DataFrame:
-        """The rows below the header of the ``files`` of one kind, typed, whatever their column order and case.
+    def table(self, kind: str) -> DataFrame:
+        """The rows below the header of the sound files of one kind, typed, whatever their column order and case.
 
         Each row keeps its position on the sheet, as ``row_idx`` or, on a roster, as ``ord``.
         """
-        rows = self.decoded.rows().where("sheet_idx = 0")
-        names = {header: header.replace(" ", "_") for header in TABLE_HEADERS[kind]}
+        names = {header: header.replace(" ", "_") for header in NEEDED_HEADERS[kind]}
         places = (
-            f"array_min(map_keys(map_filter(cells, (_, text) -> lower(text) = '{header}'))) AS {name}"
+            f"array_min(map_keys(map_filter(tabs[0].top_rows[0], (_, text) -> lower(text) = '{header}'))) AS {name}"
             for header, name in names.items()
         )
-        layouts = rows.where("row_idx = 0").join(files.where(F.col("kind") == kind), "file_id")
-        body = splittable_join(rows.where("row_idx > 0"), layouts.selectExpr("folder", "file_id", *places), ["file_id"])
-        texts = body.selectExpr("folder", "row_idx", "file_id", *(f"cells[{name}] AS {name}" for name in names.values()))
-        if kind == "roster":
-            return texts.selectExpr("folder", "bigint(row_idx) AS ord", "file_id", *names)
+        layouts = self._sound(kind).selectExpr("folder", "file_id", *places)
+        rows = splittable_join(self.decoded.all_rows().where("sheet_idx = 0 AND row_idx > 0"), layouts, ["file_id"])
+        position = "bigint(row_idx) AS ord" if kind == "roster" else "row_idx"
+        texts = rows.selectExpr("folder", position, "file_id", *(f"cells[{name}] AS {name}" for name in names.values()))
         return texts.withColumns({name: to_number(F.col(name)) for name in names if name in NUMBER_HEADERS})
 
-    def product_sheets(self, files: DataFrame, leaders: Sequence[str]) -> ProductSheets:
-        """The product sheets of the Saturday and Wednesday ``files``, with one report per folder."""
-        forms = files.where(F.col("kind").isin(*BATCHES))
-        cells = self.decoded.cells().join(forms, "file_id", "left_semi").selectExpr("*", _SHEET_ID)
-        return ProductSheets(self._pairs(forms), cells, leaders, ["folder"], self.rules)
-
-    def _pairs(self, files: DataFrame) -> DataFrame:
-        sheets = self.decoded.tabs().join(files, "file_id").selectExpr("*", "kind AS batch", _SHEET_ID)
-        return select_sheets(sheets, ["folder"], self.rules)
-
-    def _lacking_headers(self) -> DataFrame:
-        needed = F.coalesce(*(F.when(F.col("kind") == kind, text_array(names)) for kind, names in TABLE_HEADERS.items()))
-        first_sheets = (
-            self.files.select("file_id", F.lit(0).alias("sheet_idx"), needed.alias("needed"))
-            .dropna()
-            .join(self.decoded.tabs(), ["file_id", "sheet_idx"], "left")
-            .selectExpr(_SHEET_ID, "coalesce(sheet, '') AS sheet", "0 AS row_idx", "needed")
-        )
-        product_sheets = pair_members(self._pairs(self.files)).selectExpr(
-            "sheet_id", "product_line AS sheet", f"{HEADER_ROW} AS row_idx", "array('sku') AS needed"
-        )
-        header_rows = (
-            self.decoded.rows()
-            .where(F.col("row_idx") <= HEADER_ROW)
-            .selectExpr(_SHEET_ID, "row_idx", "transform(map_values(cells), text -> lower(text)) AS present")
-        )
-        return (
-            first_sheets.unionByName(product_sheets)
-            .join(header_rows, ["sheet_id", "row_idx"], "left")
-            .selectExpr("*", "explode(array_except(needed, coalesce(present, array()))) AS header")
-            .groupBy(F.expr("bigint(substring_index(sheet_id, '/', 1)) AS file_id"))
-            .agg(F.expr("array_join(sort_array(collect_list(sheet || '!' || header)), '; ') AS lacking"))
-        )
+    def product_sheets(self, leaders: Sequence[str]) -> ProductSheets:
+        """The product sheets of the sound Saturday and Wednesday files, with one report per folder."""
+        forms = self._sound(*BATCHES)
+        tabs = forms.selectExpr("folder", "file_id", "kind AS batch", "posexplode(tabs.sheet) AS (sheet_idx, sheet)")
+        pairs = select_sheets(tabs.selectExpr("*", _SHEET_ID), ["folder"], self.rules)
+        rows = self.decoded.all_rows().join(forms, "file_id", "left_semi")
+        cells = rows.selectExpr(_SHEET_ID, "row_idx", "explode(cells) AS (col_idx, value)")
+        return ProductSheets(pairs, cells, leaders, ["folder"], self.rules)
+
+    def _sound(self, *kinds: str) -> DataFrame:
+        return self.verdicts.where((F.col("status") == "ok") & F.col("kind").isin(*kinds))
 
 
 def first_sheet_fields(decoded: DecodedWorkbooks) -> DataFrame:
     """Every file's first sheet as a table: one row per cell below row 0, with the lower-case ``header`` above it."""
-    rows = decoded.rows().where("sheet_idx = 0")
-    headers = rows.where("row_idx = 0").selectExpr("file_id", "cells AS headers")
+    headers = decoded.outlines().where("fault IS NULL").selectExpr("file_id", "tabs[0].top_rows[0] AS headers")
     header = "coalesce(lower(headers[col_idx]), concat('unnamed: ', col_idx)) AS header"
     return (
-        splittable_join(rows.where("row_idx > 0"), headers, ["file_id"], "left")
+        splittable_join(decoded.all_rows().where("sheet_idx = 0 AND row_idx > 0"), headers, ["file_id"])
         .selectExpr("*", "explode(cells) AS (col_idx, value)")
         .selectExpr("file_id", "row_idx", "col_idx", header, "value")
     )

@@ -12,14 +12,9 @@ from cartonledger.scaling.joins import splittable_join
 FORM_SCOPE = ("folder", "week_start")
 
 
-def current_uploads(uploads: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """Per ``keys``, the id of the upload with the highest version, then the highest id. Upload time is ignored."""
-    return uploads.groupBy(*keys).agg(F.expr(f"max(struct(version, {id_column})).{id_column} AS {id_column}"))
-
-
 def current_forms(forms: DataFrame) -> DataFrame:
-    """The ``form_id`` in force for each folder, week and batch."""
-    return current_uploads(forms, [*FORM_SCOPE, "batch"], "form_id")
+    """Per folder, week and batch, the ``form_id`` with the highest version, then the highest id."""
+    return forms.groupBy(*FORM_SCOPE, "batch").agg(F.expr("max(struct(version, form_id)).form_id AS form_id"))
 
 
 def current_sheets(forms: DataFrame, form_sheets: DataFrame) -> DataFrame:

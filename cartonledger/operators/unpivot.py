@@ -82,7 +82,6 @@ class ProductSheets:
         """
         claims = (
             self.leader_columns()
-            .repartition("sheet_id")
             .groupBy("sheet_id", "col_idx", "header")
             .agg(F.expr("sort_array(collect_list(struct(leader, location))) AS owners"))
             .groupBy("sheet_id")

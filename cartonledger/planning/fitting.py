@@ -60,15 +60,27 @@ class _Search:
             self.factors[active], self.fallback, self.reach = self.fallback, None, self.reach / 4
             return False
 
-        overlap = sums[size + 1 :].reshape(size, size)[np.ix_(active, active)]
-        response = np.eye(len(quota)) - overlap / given[:, None]
-        step = np.linalg.lstsq(response, np.log(quota / given), rcond=1e-13)[0]
+        step = _newton_step(sums[size + 1 :].reshape(size, size)[np.ix_(active, active)], given, quota)
         step *= self.reach / max(self.reach, np.abs(step).max())
         self.best, self.fallback = value, factors * quota / given
         self.factors[active], self.reach = factors * np.exp(step), min(2 * self.reach, _MAX_LOG_STEP)
         return False
 
 
+def _newton_step(overlap: np.ndarray, given: np.ndarray, quota: np.ndarray) -> np.ndarray:
+    """The change of the log factors that would turn ``given`` into ``quota`` if the response were linear.
+
+    Scaling all factors alike changes nothing, so that of the largest quota is held still.
+    """
+    coupling = overlap - np.diag(overlap.diagonal())
+    response = (np.diag(coupling.sum(axis=1)) - coupling) / given[:, None]
+    free = np.arange(len(quota)) != quota.argmax()
+    damped = response[np.ix_(free, free)] + 1e-14 * np.eye(free.sum())
+    step = np.zeros(len(quota))
+    step[free] = np.linalg.solve(damped, (quota / given - 1)[free])
+    return step
+
+
 def fit_allocation_plan(
     positions: DataFrame, sold: DataFrame, leaders: Sequence[str], tolerance: float = 1e-8
 ) -> DataFrame:

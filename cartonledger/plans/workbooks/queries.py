@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartonledger.jobs.loading import load_cells, load_table
 from cartonledger.jobs.weekly_report import WeeklyReport, run_weekly_report
-from cartonledger.operators.intake import Intake, first_sheet_fields
+from cartonledger.operators.intake import Intake, current_files, first_sheet_fields
 from cartonledger.operators.sheets import FORM_SCOPE
 from cartonledger.plans.inputs import read_form_report
 from cartonledger.runtime import fresh_folder
@@ -36,7 +36,9 @@ def resume_weekly_report(spark: SparkSession, data_dir: str, output: str | None
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weekly folder has its five files, readable and with the headers that the report needs."""
-    return Intake.of(read_table(spark, data_dir, "workbooks")).verdicts.drop("reason")
+    workbooks = read_table(spark, data_dir, "workbooks")
+    verdicts = Intake.of(workbooks, current_files(workbooks)).verdicts
+    return verdicts.select("folder", "kind", "file_id", "status", "lacking")
 
 
 def scan_all_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,14 +1,19 @@
-"""Shared scratch space, lineage cuts and concurrent actions."""
+"""Shared scratch space, lineage cuts, Python steps and concurrent actions."""
 
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain, starmap
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_ROWS_PER_BATCH = 2_000
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +63,22 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys)
 
 
+def map_rows(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each partition's rows through a Python ``step``, moving them in Arrow batches both ways."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for chunk in batched(step(rows), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+    return frame.mapInArrow(run, from_arrow_schema(schema))
+
+
+def flat_map(frame: DataFrame, step: Callable[..., Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Like :func:`map_rows`, for a ``step`` that takes the columns of one row and yields any number of rows."""
+    return map_rows(frame, lambda rows: chain.from_iterable(starmap(step, rows)), schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from cartonledger.runtime import materialize
+from cartonledger.runtime import map_rows, materialize
 from cartonledger.scaling.joins import splittable_join
 
 # A graph that has shrunk to this many edges is finished by one task.
@@ -36,7 +36,7 @@ def connected_components(
         edges = _simplify(_relabel(_relabel(edges, "node", merged, scope), "neighbour", merged, scope), scope)
 
     schema = edges.withColumnRenamed("neighbour", "component").schema
-    labels = edges.repartition(1).mapInArrow(_union_find, schema)
+    labels = map_rows(edges.coalesce(1), _union_find, to_arrow_schema(schema))
     for merged in reversed(passes):
         labels = materialize(_relabel(merged, "component", labels, scope))
     return labels
@@ -56,10 +56,10 @@ def _choose_representatives(edges: DataFrame, scope: Sequence[str], seed: int) -
 def _relabel(frame: DataFrame, column: str, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     renamed = labels.select(*scope, F.col("node").alias(column), F.col("component").alias("_label"))
     joined = splittable_join(frame, renamed, [*scope, column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _union_find(edges: Iterator[tuple]) -> Iterator[tuple]:
     parents: dict[tuple, tuple] = {}
 
     def root(node: tuple) -> tuple:
@@ -68,10 +68,6 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = parents[node]
         return node
 
-    for batch in batches:
-        for *scope, node, neighbour in zip(*batch.to_pydict().values()):
-            parents[root((*scope, neighbour))] = root((*scope, node))
-    if parents:
-        columns = zip(*((*node, root(node)[-1]) for node in parents))
-        labels = pa.record_batch([list(column) for column in columns], schema=batch.schema)
-        yield labels.rename_columns({"neighbour": "component"})
+    for *scope, node, neighbour in edges:
+        parents[root((*scope, neighbour))] = root((*scope, node))
+    return ((*node, root(node)[-1]) for node in parents)

@@ -4,9 +4,9 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -14,28 +14,22 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartonledger.functions.labels import AMOUNT_COLUMNS, FILE_SUFFIX, KEY_LABELS, SHEET_COLUMNS, sheet_labels
 from cartonledger.functions.text import text_array
-from cartonledger.runtime import spread
+from cartonledger.runtime import flat_map, map_rows, spread
 from cartonledger.sinks.xlsx import write_workbook
 from cartonledger.sources.xlsx import read_sheets
-from cartonledger.storage import absolute_uri, in_task
+from cartonledger.storage import TaskFolder
 
 # The header fills of a report sheet: green for the SKU, yellow for flavor and CA, turquoise for TX.
 HEADER_COLOURS = ("7EFC8D", *["FFFF00"] * 6, None, *["7EFCDF"] * 5)
 
 _MAX_NAME_BYTES = 200
-_ROWS_PER_BATCH = 5_000
-_FILES = pa.schema({"report": pa.list_(pa.string()), "leader": pa.string(), "file_name": pa.string()})
-_ROWS = pa.unify_schemas(
-    [
-        _FILES,
-        pa.schema({"sheet_no": pa.int32(), "product_line": pa.string(), "row_no": pa.int32()}),
-        pa.schema({"cells": pa.list_(pa.string())}),
-    ]
-)
+_FILE_FIELDS = {"report": pa.list_(pa.string()), "leader": pa.string(), "file_name": pa.string()}
+_ROW_FIELDS = {"sheet_no": pa.int32(), "product_line": pa.string(), "row_no": pa.int32()}
+_FILES = pa.schema(_FILE_FIELDS)
+_ROWS = pa.schema({**_FILE_FIELDS, **_ROW_FIELDS, "cells": pa.list_(pa.string())})
 
 
 class ReportShelf:
@@ -52,7 +46,7 @@ class ReportShelf:
     """
 
     def __init__(self, spark: SparkSession, root: str, scope: Sequence[str]) -> None:
-        self.root = absolute_uri(spark, root)
+        self.root = TaskFolder(spark, root)
         self.scope = list(scope)
         self._report = f"array({', '.join(f'string({name})' for name in scope)}) AS report"
 
@@ -75,12 +69,12 @@ class ReportShelf:
             *(name or "string(NULL) AS blank" for name in SHEET_COLUMNS),
         )
         ordered = spread(filled, "report", "leader").sortWithinPartitions("report", "leader", "sheet_idx", "sku")
-        return _total(ordered.mapInArrow(partial(_write_files, self.root), "files BIGINT"))
+        return map_rows(ordered, partial(_write_files, self.root), _FILES).count()
 
     def withdraw(self, reports: DataFrame) -> int:
         """Move the workbooks of ``reports`` to ``withdrawn``, except those of the leaders in column ``keep``."""
         targets = reports.selectExpr(self._report, "keep")
-        return _total(targets.mapInArrow(partial(_withdraw_files, self.root, uuid.uuid4().hex), "files BIGINT"))
+        return flat_map(targets, partial(_withdraw_files, self.root, uuid.uuid4().hex), _FILES).count()
 
     def read_rows(self, reports: DataFrame) -> DataFrame:
         """The SKU rows of the workbooks that are present for ``reports``."""
@@ -103,9 +97,9 @@ class ReportShelf:
         )
 
     def _read(self, reports: DataFrame) -> DataFrame:
-        folders = spread(reports.selectExpr(self._report).distinct(), "report")
-        files = folders.mapInArrow(partial(_list_files, self.root), from_arrow_schema(_FILES))
-        rows = spread(files, "report", "leader").mapInArrow(partial(_read_files, self.root), from_arrow_schema(_ROWS))
+        folders = reports.select(*self.scope).distinct().selectExpr(self._report)
+        files = flat_map(folders, partial(_list_files, self.root), _FILES)
+        rows = flat_map(spread(files, "report", "leader"), partial(_read_file, self.root), _ROWS)
         types = dict(reports.dtypes)
         return rows.selectExpr(
             "*",
@@ -131,40 +125,21 @@ def _safe_name(text: str) -> str:
     return re.sub(r'[\x00-\x1f%/\\:*?"<>|]|^[._]', lambda match: f"%{ord(match[0]):02X}", text)
 
 
-def _total(counts: DataFrame) -> int:
-    return counts.agg(F.sum("files")).first()[0] or 0
-
-
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch(list(zip(*chunk)), schema=schema) for chunk in batched(rows, _ROWS_PER_BATCH))
-
-
-def _workbooks_in(system: fs.FileSystem, folder: str) -> dict[str, str]:
-    """The file name of each leader's workbook in ``folder``."""
-    names = (info.base_name for info in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
-    return {unquote(name.removesuffix(FILE_SUFFIX)): name for name in names if name.endswith(FILE_SUFFIX)}
-
-
 def _move(system: fs.FileSystem, source: str, target: str) -> None:
     system.create_dir(posixpath.dirname(target))
     system.move(source, target)
 
 
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = in_task(root_uri)
+def _write_files(shelf: TaskFolder, rows: Iterator[tuple]) -> Iterator[tuple]:
+    system, root = shelf.open()
     system.create_dir(f"{root}/_staging")
-    written = 0
-    for (report, leader), rows in groupby(_tuples(batches), itemgetter(0, 1)):
+    for (report, leader), workbook in groupby(rows, itemgetter(0, 1)):
         header = sheet_labels(leader)
         sheets = (
             (name, chain([header], (values for _, _, _, _, *values in sheet if values[0] is not None)))
-            for name, sheet in groupby(rows, itemgetter(3))
+            for name, sheet in groupby(workbook, itemgetter(3))
         )
-        draft = f"{root}/_staging/{uuid.uuid4().hex}.part"
+        draft, name = f"{root}/_staging/{uuid.uuid4().hex}.part", _safe_name(leader) + FILE_SUFFIX
         stream = system.open_output_stream(draft, buffer_size=2**16)
         try:
             with stream:
@@ -172,41 +147,30 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         except BaseException:
             system.delete_file(draft)
             raise
-        _move(system, draft, f"{root}/reports/{report_folder(report)}/{_safe_name(leader)}{FILE_SUFFIX}")
-        written += 1
-    yield pa.record_batch({"files": [written]})
-
-
-def _withdraw_files(root_uri: str, run: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = in_task(root_uri)
-    moved = 0
-    for report, keep in _tuples(batches):
-        folder = report_folder(report)
-        for leader, name in _workbooks_in(system, f"{root}/reports/{folder}").items():
-            if leader not in keep:
-                _move(system, f"{root}/reports/{folder}/{name}", f"{root}/withdrawn/{run}/{folder}/{name}")
-                moved += 1
-    yield pa.record_batch({"files": [moved]})
-
-
-def _list_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = in_task(root_uri)
-    files = (
-        (report, leader, name)
-        for (report,) in _tuples(batches)
-        for leader, name in _workbooks_in(system, f"{root}/reports/{report_folder(report)}").items()
-    )
-    return _batches(files, _FILES)
-
-
-def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = in_task(root_uri)
-
-    def rows_of(report: list[str], leader: str, name: str) -> Iterator[tuple]:
-        with system.open_input_file(f"{root}/reports/{report_folder(report)}/{name}") as file:
-            content = file.read()
-        for sheet_no, (sheet, rows) in enumerate(read_sheets(content), 1):
-            for row_no, cells in rows:
-                yield report, leader, name, sheet_no, sheet, row_no, list(map(cells.get, range(len(SHEET_COLUMNS))))
-
-    return _batches(chain.from_iterable(rows_of(*file) for file in _tuples(batches)), _ROWS)
+        _move(system, draft, f"{root}/reports/{report_folder(report)}/{name}")
+        yield report, leader, name
+
+
+def _list_files(shelf: TaskFolder, report: list[str]) -> Iterator[tuple]:
+    system, root = shelf.open()
+    for file in system.get_file_info(fs.FileSelector(f"{root}/reports/{report_folder(report)}", allow_not_found=True)):
+        if file.base_name.endswith(FILE_SUFFIX):
+            yield report, unquote(file.base_name.removesuffix(FILE_SUFFIX)), file.base_name
+
+
+def _withdraw_files(shelf: TaskFolder, run: str, report: list[str], keep: list[str]) -> Iterator[tuple]:
+    system, root = shelf.open()
+    for _, leader, name in _list_files(shelf, report):
+        if leader not in keep:
+            path = f"{report_folder(report)}/{name}"
+            _move(system, f"{root}/reports/{path}", f"{root}/withdrawn/{run}/{path}")
+            yield report, leader, name
+
+
+def _read_file(shelf: TaskFolder, report: list[str], leader: str, name: str) -> Iterator[tuple]:
+    system, root = shelf.open()
+    with system.open_input_file(f"{root}/reports/{report_folder(report)}/{name}") as file:
+        content = file.read()
+    for sheet_no, (sheet, rows) in enumerate(read_sheets(content), 1):
+        for row_no, cells in rows:
+            yield report, leader, name, sheet_no, sheet, row_no, list(map(cells.get, range(len(SHEET_COLUMNS))))

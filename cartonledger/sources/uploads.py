@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonledger.storage import absolute_uri
+from cartonledger.storage import absolute_path
 
 # How a file's name tells its kind. The first pattern that matches, in any case, decides.
 KIND_PATTERNS = {
@@ -26,7 +26,7 @@ def read_workbook_folder(spark: SparkSession, root: str, kinds: Mapping[str, str
     Saving a file again changes its id, so a resumed report notices. Lock files (``~$...``) are left out.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    prefix = absolute_uri(spark, root, escaped=False).rstrip("/") + "/"
+    prefix = absolute_path(spark, root).rstrip("/") + "/"
     relative = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     relative = F.substr(relative, F.lit(len(prefix) + 1))
     name = F.substring_index(relative, "/", -1)

@@ -1,88 +1,82 @@
-"""Decode many workbooks in parallel into rows, cells and tabs."""
+"""Decode many workbooks in parallel into rows, cells and outlines."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartonledger.runtime import fresh_folder, save, spread
+from cartonledger.rules import HEADER_ROW
+from cartonledger.runtime import flat_map, fresh_folder, save, spread
 from cartonledger.sources.xlsx import read_sheets
 
-# One table carries three kinds of record: a row of a sheet, a tab (no row_idx) and a fault (only a reason).
+_CELLS = pa.map_(pa.int32(), pa.string())
+
+# One record per filled row of a sheet, and a last one per file, without a row_idx, with its tabs or its fault.
 _RECORDS = pa.schema(
     {
         "file_id": pa.int64(),
         "sheet_idx": pa.int32(),
         "sheet": pa.string(),
         "row_idx": pa.int32(),
-        "cells": pa.map_(pa.int32(), pa.string()),
-        "reason": pa.string(),
+        "cells": _CELLS,
+        "tabs": pa.list_(pa.struct({"sheet": pa.string(), "top_rows": pa.list_(_CELLS)})),
+        "fault": pa.string(),
     }
 )
-_RECORDS_PER_BATCH = 2_000
-_MAX_ROW_IDX = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
-    """The contents of a set of files, decoded once and kept in the shared folder.
-
-    Rows are passed on while a file is still being read, so memory does not grow with its sheets. A file that breaks
-    off halfway therefore leaves rows behind, which the views below hide.
-    """
+    """The contents of a set of files, decoded once and kept in the shared folder."""
 
     records: DataFrame
 
     @classmethod
     def of(cls, files: DataFrame) -> "DecodedWorkbooks":
         """Decode the ``content`` of each ``file_id``. A zip archive cannot be split, so files are the unit of work."""
-        contents = spread(files.select("file_id", "content"), "file_id")
-        records = contents.mapInArrow(_decode, from_arrow_schema(_RECORDS))
+        records = flat_map(spread(files.select("file_id", "content"), "file_id"), _decode, _RECORDS)
         return cls(save(records, fresh_folder(files.sparkSession, "decoded-workbooks")))
 
+    def outlines(self) -> DataFrame:
+        """One row per file: its ``tabs``, each with its name and its rows down to the headers, or its ``fault``."""
+        return self.records.where("row_idx IS NULL").select("file_id", "tabs", "fault")
+
     def faults(self) -> DataFrame:
         """The ``file_id`` of each unreadable file, with the ``reason``."""
-        return self.records.where("reason IS NOT NULL").select("file_id", "reason")
+        return self.records.where("fault IS NOT NULL").selectExpr("file_id", "fault AS reason")
+
+    def all_rows(self) -> DataFrame:
+        """Every sheet row with a value; ``cells`` maps its columns to their text.
 
-    def tabs(self) -> DataFrame:
-        """Every sheet, empty ones too: ``file_id``, ``sheet_idx`` and ``sheet``."""
-        return self._readable("row_idx IS NULL").select("file_id", "sheet_idx", "sheet")
+        Rows are passed on while a file is still being read, so that memory does not grow with its sheets. A file
+        that breaks off halfway therefore has rows here.
+        """
+        return self.records.where("row_idx IS NOT NULL").drop("tabs", "fault")
 
     def rows(self) -> DataFrame:
-        """Every sheet row with a value; ``cells`` maps its columns to their text."""
-        return self._readable("row_idx IS NOT NULL").drop("reason")
+        """The rows of the readable files."""
+        return self.all_rows().join(self.faults(), "file_id", "left_anti")
 
     def cells(self) -> DataFrame:
-        """Every cell with a value."""
+        """Every cell with a value in the readable files."""
         cells = self.rows().selectExpr("*", "explode(cells) AS (col_idx, value)")
         return cells.select("file_id", "sheet_idx", "row_idx", "col_idx", "sheet", "value")
 
-    def _readable(self, condition: str) -> DataFrame:
-        return self.records.where(condition).join(self.faults(), "file_id", "left_anti")
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in zip(batch["file_id"], batch["content"]))
-    records = (record for file_id, content in files for record in _records(file_id.as_py(), content.as_py()))
-    for chunk in batched(records, _RECORDS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=_RECORDS)
-
 
-def _records(file_id: int, content: bytes | None) -> Iterator[tuple]:
+def _decode(file_id: int, content: bytes | None) -> Iterator[tuple]:
+    tabs, fault = [], None
     try:
-        if not content:
-            raise ValueError("the file has no content")
         for sheet_idx, (sheet, rows) in enumerate(read_sheets(content)):
-            yield file_id, sheet_idx, sheet, None, None, None
+            top_rows = [{} for _ in range(HEADER_ROW + 1)]
             for row_idx, cells in rows:
-                if not 0 <= row_idx <= _MAX_ROW_IDX:
-                    raise ValueError(f"sheet {sheet!r} has a row numbered {row_idx + 1}")
-                yield file_id, sheet_idx, sheet, row_idx, cells, None
+                if row_idx <= HEADER_ROW:
+                    top_rows[row_idx] = cells
+                yield file_id, sheet_idx, sheet, row_idx, cells, None, None
+            tabs.append((sheet, top_rows))
     except MemoryError:
         raise
     except Exception as error:
         # Damage surfaces as many kinds of zip, XML and lookup error. None of them may stop the other files.
-        yield file_id, None, None, None, None, f"{type(error).__name__}: {error}"
+        tabs, fault = None, f"{type(error).__name__}: {error}"
+    yield file_id, None, None, None, None, tabs, fault

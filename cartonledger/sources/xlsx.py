@@ -18,16 +18,18 @@ _ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _MAX_DIGITS = 309
 
 
-def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
+def read_sheets(content: bytes | None) -> Iterator[tuple[str, Iterator[Row]]]:
     """Yield the name and the filled rows of every sheet, hidden ones too, in tab order."""
+    if not content:
+        raise ValueError("the file has no content")
     with ZipFile(io.BytesIO(content)) as archive:
         book = dict(_relationships(archive, "").values())["officeDocument"]
         parts = _relationships(archive, book)
         strings_part = dict(parts.values()).get("sharedStrings")
         strings = [_text(item) for item in _stream(archive, strings_part, "si")] if strings_part else []
-        tabs = fromstring(archive.read(book)).find("{*}sheets")
-        if tabs is None:
-            raise ValueError("the document is not a workbook")
+        tabs = fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
+        if not tabs:
+            raise ValueError("the document has no sheets")
         for tab in tabs:
             (link,) = (value for name, value in tab.attrib.items() if name.endswith("}id"))
             yield _unescape(tab.attrib["name"]), _rows(archive, parts[link][1], strings)
@@ -70,6 +72,8 @@ def _rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[Row]:
                 column += 1
             if value := _value(cell, namespace, strings):
                 values[column] = value
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"{row_no} is not a row number")
         if values:
             yield row_no - 1, values
 

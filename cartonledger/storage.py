@@ -6,11 +6,24 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def absolute_uri(spark: SparkSession, path: str, escaped: bool = True) -> str:
-    """``path`` as Spark resolves it, with its scheme, so that it means the same on every executor."""
+class TaskFolder:
+    """A folder that can be handed to tasks. It is resolved here, so that it means the same on every executor."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        system, location = _locate(spark, path)
+        self._uri = re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+        self._opened: tuple[fs.FileSystem, str] | None = None
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The Arrow file system, connected once per task, and the folder's path on it."""
+        self._opened = self._opened or fs.FileSystem.from_uri(self._uri)
+        return self._opened
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark resolves it, with its scheme."""
     system, location = _locate(spark, path)
-    qualified = system.makeQualified(location)
-    return qualified.toUri().toASCIIString() if escaped else qualified.toString()
+    return system.makeQualified(location).toString()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
@@ -27,11 +40,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create {path}")
 
 
-def in_task(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path behind an :func:`absolute_uri`."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
