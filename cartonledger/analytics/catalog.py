@@ -18,7 +18,11 @@ def listing_history(allocations: DataFrame, rules: Rules = STANDARD) -> DataFram
     return (
         with_runs(listing(allocations, rules), series)
         .groupBy(*series, "run")
-        .agg(F.expr("min(week_start) AS first_week"), F.expr("max(week_start) AS last_week"), F.expr("count(*) AS weeks"))
+        .agg(
+            F.expr("min(week_start) AS first_week"),
+            F.expr("max(week_start) AS last_week"),
+            F.expr("count(*) AS weeks"),
+        )
         .withColumn("is_current", F.col("last_week") == latest_week)
         .drop("run")
     )

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartonledger.analytics.weeks import with_runs
-from cartonledger.operators.allocations import listed_skus, on_saturday_lines, sku_cells
-from cartonledger.operators.sales import POSITION
+from cartonledger.operators.allocations import listed_skus, reported_cells
+from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import materialize
 
-# The positions of one team, location and SKU, week after week.
-SERIES = ("leader", "location", "sku")
-
 # The day of the week, from 0, on which each batch reaches the teams.
 ARRIVAL_DAYS = {"sat": 0, "wed": 3}
 _LAST_DAY = 6
@@ -97,7 +94,7 @@ def midweek_shortfalls(
         return f"least(coalesce(datediff({time}, week_start), {_LAST_DAY}), {_LAST_DAY}) AS day"
 
     arrival = " ".join(f"WHEN '{batch}' THEN {day}" for batch, day in ARRIVAL_DAYS.items())
-    cells = on_saturday_lines(sku_cells(allocations, rules).where(F.col("leader").isin(list(leaders))), allocations)
+    cells = reported_cells(allocations, leaders, rules)
     events = (
         cells.selectExpr(*POSITION, f"CASE batch {arrival} END AS day", "qty AS change")
         .unionByName(grants.selectExpr(*POSITION, on_day("granted_at"), "cartons AS change"))

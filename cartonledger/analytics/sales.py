@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartonledger.analytics.weeks import fill_calendar
 from cartonledger.functions.numbers import sum_or_zero
 from cartonledger.scaling.running import running_sums
 
@@ -13,12 +14,14 @@ from cartonledger.scaling.running import running_sums
 def salesperson_leaderboard(credited: DataFrame) -> DataFrame:
     """Rank the roster names within each team and week by cartons sold. The roster bounds each ranking."""
     team_week = "PARTITION BY week_start, leader"
-    return (
-        credited.groupBy("week_start", "leader", "matched_name")
-        .agg(F.expr("count(*) AS lines"), sum_or_zero("cartons").alias("sold"))
-        .selectExpr("*", f"rank() OVER ({team_week} ORDER BY sold DESC) AS rank", f"sum(sold) OVER ({team_week}) AS team")
-        .withColumn("team_share", F.expr("IF(team > 0, sold / team, NULL)"))
-        .drop("team")
+    team_sold = f"sum(sold) OVER ({team_week})"
+    names = credited.groupBy("week_start", "leader", "matched_name").agg(
+        F.expr("count(*) AS lines"), sum_or_zero("cartons").alias("sold")
+    )
+    return names.selectExpr(
+        "*",
+        f"rank() OVER ({team_week} ORDER BY sold DESC) AS rank",
+        f"IF({team_sold} > 0, sold / {team_sold}, NULL) AS team_share",
     )
 
 
@@ -41,18 +44,9 @@ def abc_classes(credited: DataFrame, a_percent: int = 80, b_percent: int = 95) -
 def weekly_trend(credited: DataFrame, calendar: Sequence[date]) -> DataFrame:
     """Each SKU's cartons per location in every week of ``calendar`` since its first sale, with change and average."""
     in_order = "PARTITION BY location, sku ORDER BY week_start"
-    return (
-        credited.groupBy("location", "sku", "week_start")
-        .agg(sum_or_zero("cartons").alias("sold"))
-        .groupBy("location", "sku")
-        .agg(
-            F.expr("min(week_start) AS first_week"),
-            F.expr("map_from_entries(collect_list(struct(week_start, sold))) AS by_week"),
-        )
-        .withColumn("week_start", F.explode(F.lit(list(calendar)).cast("array<date>")))
-        .where("week_start >= first_week")
-        .selectExpr("location", "sku", "week_start", "coalesce(by_week[week_start], 0D) AS sold")
-        .selectExpr(
-            "*", f"sold - lag(sold) OVER ({in_order}) AS change", f"avg(sold) OVER ({in_order} ROWS 3 PRECEDING) AS average_4"
-        )
+    weekly = credited.groupBy("location", "sku", "week_start").agg(sum_or_zero("cartons").alias("sold"))
+    return fill_calendar(weekly, ["location", "sku"], calendar).selectExpr(
+        "*",
+        f"sold - lag(sold) OVER ({in_order}) AS change",
+        f"avg(sold) OVER ({in_order} ROWS 3 PRECEDING) AS average_4",
     )

@@ -1,6 +1,6 @@
 """Estimates and samples of the credited order lines, in fixed memory per team and week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartonledger.analytics.weeks import weeks_back
@@ -20,9 +20,9 @@ def distinct_skus(credited: DataFrame, precision: int = 14) -> DataFrame:
         "week_start",
         "leader",
         "lines",
-        F.hll_sketch_estimate("sketch").alias("skus_week"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(weeks_back(["leader"], 21, 0))).alias("skus_4_weeks"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("skus_to_date"),
+        _estimate(F.col("sketch")).alias("skus_week"),
+        _estimate(F.hll_union_agg("sketch").over(weeks_back(["leader"], 21, 0))).alias("skus_4_weeks"),
+        _estimate(F.hll_union_agg("sketch").over(to_date)).alias("skus_to_date"),
     )
 
 
@@ -74,3 +74,8 @@ def audit_sample(credited: DataFrame, size: int = 25, seed: int = 0) -> DataFram
         .join(sizes, stratum)
         .selectExpr(*stratum, "draw_no", "line_id", "population", f"population / least(population, {size}) AS weight")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its updates; a merged one from its content alone."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

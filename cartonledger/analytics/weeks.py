@@ -1,11 +1,31 @@
 """Windows over the weeks of one series. They hold one row per week, so the calendar bounds their size."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def date_array(calendar: Sequence[date]) -> Column:
+    """A literal array of dates, typed even when it is empty."""
+    return F.expr(f"CAST(array({', '.join(repr(day.isoformat()) for day in calendar)}) AS ARRAY<DATE>)")
+
+
+def fill_calendar(weekly: DataFrame, series: Sequence[str], calendar: Sequence[date]) -> DataFrame:
+    """Give each series a row for every week of ``calendar`` from its first on, with ``sold`` 0 where it had none."""
+    return (
+        weekly.groupBy(*series)
+        .agg(
+            F.expr("min(week_start) AS first_week"),
+            F.expr("map_from_entries(collect_list(struct(week_start, sold))) AS by_week"),
+        )
+        .withColumn("week_start", F.explode(date_array(calendar)))
+        .where("week_start >= first_week")
+        .selectExpr(*series, "week_start", "coalesce(by_week[week_start], 0D) AS sold")
+    )
+
+
 def weeks_back(series: Sequence[str], from_days: int, to_days: int) -> WindowSpec:
     """The rows of a series whose week starts between ``from_days`` and ``to_days`` before the current row's."""
     return Window.partitionBy(*series).orderBy(F.unix_date("week_start")).rangeBetween(-from_days, -to_days)

@@ -36,9 +36,8 @@ def cell_faults(sheets: ProductSheets) -> DataFrame:
 def subtotal_check(sheets: ProductSheets, tolerance: float = 1e-6) -> DataFrame:
     """Per leader column, the figure ``stated`` in the sheet's last subtotal row and the one ``computed`` above it."""
     rows = sheets.rows()
-    subtotals = (
-        rows.where(F.lower("sku").isin(*SUBTOTAL_CAPTIONS)).groupBy("sheet_id").agg(F.expr("max(row_idx) AS subtotal_row"))
-    )
+    captioned = rows.where(F.lower("sku").isin(*SUBTOTAL_CAPTIONS))
+    subtotals = captioned.groupBy("sheet_id").agg(F.expr("max(row_idx) AS subtotal_row"))
     is_subtotal = F.col("row_idx") == F.col("subtotal_row")
     is_summed = is_sku(F.col("sku"), sheets.rules) & (F.col("row_idx") < F.col("subtotal_row"))
     return (

@@ -65,8 +65,8 @@ def repeated_line_overcount(
 ) -> DataFrame:
     """The positions whose sales change if only the latest export of each order line is counted."""
     # Most lines are exported once and need no sorting out; only the ids of the others are looked for.
-    repeated = orders.groupBy("line_id").agg(F.expr("count(*) AS exports")).where("exports > 1")
-    marked = look_up(orders, repeated.withColumn("repeated", F.lit(True)), ["line_id"], uses="exports")
+    repeated = orders.groupBy("line_id").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
+    marked = look_up(orders, materialize(repeated), ["line_id"])
     as_exported = marked.selectExpr(*orders.columns, "true AS reported", "repeated IS NULL AS latest")
     survivors = latest_lines(marked.where("repeated").select(*orders.columns))
     both = as_exported.unionByName(survivors.selectExpr("*", "false AS reported", "true AS latest"))
@@ -101,7 +101,7 @@ def quantity_outliers(orders: DataFrame, min_lines: int = 20, max_score: float =
         *group, "lines", "centre AS median", "greatest(median, 1D) AS spread"
     )
     return (
-        look_up(lines, usual, group, uses="lines")
+        look_up(lines, materialize(usual), group, uses="lines")
         .selectExpr("line_id", *group, "quantity", "median", "spread", "(quantity - median) / spread AS score")
         .where(F.col("score") > max_score)
     )

@@ -30,8 +30,8 @@ def line_outcomes(
         .when(F.isnull("usage_unit") | ~has_counted_unit(), "other_unit")
         .when(F.isnull("cartons"), "no_cartons")
     )
-    lines = with_cartons(assign_team(orders, roster), rules).select(*orders.columns, "cartons", outcome.alias("outcome"))
-    return _check_listing(lines, allocations, rules)
+    lines = with_cartons(assign_team(orders, roster), rules).withColumn("outcome", outcome)
+    return _check_listing(lines.select(*orders.columns, "cartons", "outcome"), allocations, rules)
 
 
 def cell_outcomes(

@@ -47,7 +47,7 @@ def _links(keys: DataFrame) -> DataFrame:
     as there are letters, and each is linked to the smallest only. A shortened key that is itself a key gives the
     insertions, deletions and dropped words.
     """
-    stretches = keys.selectExpr("node", "name_key", f"explode(sequence(1, length(name_key), {_PLACES_PER_ROW})) AS first")
+    stretches = keys.selectExpr("*", f"explode(sequence(1, length(name_key), {_PLACES_PER_ROW})) AS first")
     places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, length(name_key)))) AS place"
     without_character = materialize(
         spread(stretches, "node", "first")

@@ -41,5 +41,6 @@ def merge_revisions(table: StoredTable, revisions: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS stored_rows"), F.expr("count(DISTINCT sku) AS skus"), sum_or_zero("qty").alias("qty"))
         .join(before, list(SLICE), "left")
         .join(revised, list(SLICE), "left")
-        .selectExpr(*SLICE, f"{action} AS action", "stored_rows", "skus", "qty", "coalesce(qty_before, 0D) AS qty_before")
+        .selectExpr(*SLICE, f"{action} AS action", "stored_rows", "skus", "qty", "qty_before")
+        .fillna(0.0, ["qty_before"])
     )

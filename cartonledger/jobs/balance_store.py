@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonledger.functions.numbers import sum_or_zero
-from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, allocation_balance, weekly_movements
+from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, allocation_balance, sum_movements, weekly_movements
 from cartonledger.operators.sales import POSITION
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.scaling.joins import look_up
 from cartonledger.sinks.stored_table import StoredTable
 
 SCHEMA = (
@@ -45,14 +44,13 @@ class ClosedBalances:
         Each figure is set to its value at the close plus the late rows, so no repeat counts a row twice.
         """
         late_rows = additional.where(is_late("granted_at")), orders.where(is_late("received_at"))
-        late = weekly_movements(*late_rows, *self._crediting).groupBy(*POSITION)
-        late = materialize(late.agg(*(sum_or_zero(name).alias(f"late_{name}") for name in MOVEMENTS)))
+        late = materialize(sum_movements(weekly_movements(*late_rows, *self._crediting)))
         restated = (
-            splittable_join(self.table.read(self.table.partitions_of(late)), late, POSITION, "left")
-            .withColumns({name: F.expr(f"{name}_at_close + coalesce(late_{name}, 0D)") for name in MOVEMENTS})
+            look_up(self.table.read(self.table.partitions_of(late)), late, POSITION)
+            .withColumns({name: F.expr(f"{name}_at_close + coalesce(new_{name}, 0D)") for name in MOVEMENTS})
             .withColumn("total", F.expr("sat + wed + additional - sold"))
         )
-        self.table.replace(restated.drop("late_additional", "late_sold"), "refresh")
+        self.table.replace(restated.drop("new_additional", "new_sold"), "refresh")
 
     def restatements(self) -> DataFrame:
         """The stored rows that late grants or orders have changed, with their totals before and after."""

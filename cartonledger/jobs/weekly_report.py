@@ -86,8 +86,9 @@ class WeeklyReport:
     def _outdated(self, files: DataFrame) -> DataFrame:
         finished = self.ledger.read().where((F.col("status") != "started") & (F.col("settings") == self._settings))
         changed = "bool_or(status IS NULL OR NOT file_id <=> used_id) OVER (PARTITION BY folder) AS changed"
+        used = finished.selectExpr("folder", "kind", "status", "file_id AS used_id")
         return (
-            files.join(finished.selectExpr("folder", "kind", "status", "file_id AS used_id"), ["folder", "kind"], "left")
+            files.join(used, ["folder", "kind"], "left")
             .selectExpr(*files.columns, changed)
             .where("changed")
             .drop("changed")

@@ -8,23 +8,29 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.analytics.positions import SERIES
+from cartonledger.analytics.weeks import fill_calendar
 from cartonledger.models.holdout import Outcome, first_test_week
-from cartonledger.operators.sales import POSITION
+from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.runtime import materialize
 
 # The forecast blends a series' mean sales over this many of its latest weeks.
 SPANS = (1, 3, 6, 13)
 _FEATURES = [f"mean_{span}" for span in SPANS]
 
+# A mistyped quantity must not inflate the forecasts that follow it. So in those means a week counts for at most this
+# multiple of the series' recent peak, or for a large week among all series if that is more.
+_MAX_GROWTH = 3
+_LARGE_WEEK_QUANTILE = 0.95
+
 
 def forecast_demand(sold: DataFrame, calendar: Sequence[date]) -> Outcome:
     """Forecast the last weeks of ``calendar`` for every series that has sold before, from earlier weeks only.
 
     The summary has the root mean squared error of the forecast, of repeating the week before and of predicting 0.
     """
-    history = materialize(_history(sold, calendar))
-    tested = F.col("week_start") >= first_test_week(calendar)
+    sold, tested = materialize(sold), F.col("week_start") >= first_test_week(calendar)
+    (large_week,) = sold.where(~tested).agg(F.percentile_approx("sold", _LARGE_WEEK_QUANTILE)).first()
+    history = materialize(_history(sold, calendar, max(large_week or 0.0, 1.0)))
     forecast = F.greatest(_fit(history.where(~tested)), F.lit(0.0))
     predictions = history.where(tested).select(*POSITION, "actual", "previous", forecast.alias("forecast"))
     errors = predictions.selectExpr(
@@ -36,36 +42,32 @@ def forecast_demand(sold: DataFrame, calendar: Sequence[date]) -> Outcome:
     return Outcome(predictions, errors)
 
 
-def _history(sold: DataFrame, calendar: Sequence[date]) -> DataFrame:
-    """Each series in every week after its first, with its means up to the week before."""
+def _history(sold: DataFrame, calendar: Sequence[date], large_week: float) -> DataFrame:
+    """Each series in every week after its first, with its ``credible`` sales and their means up to the week before."""
     in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY week_start"
-    means = (
-        f"avg(greatest(actual, 0D)) OVER ({in_order} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING) AS {feature}"
-        for span, feature in zip(SPANS, _FEATURES)
-    )
+
+    def weeks_before(count: int) -> str:
+        return f"OVER ({in_order} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
+
+    ceiling = f"greatest({_MAX_GROWTH} * max(sold) {weeks_before(6)}, {large_week}D)"
+    previous = f"coalesce(max(sold) OVER ({in_order} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING), 0D)"
+    means = (f"avg(credible) {weeks_before(span)} AS {feature}" for span, feature in zip(SPANS, _FEATURES))
     return (
-        sold.groupBy(*SERIES)
-        .agg(
-            F.expr("min(week_start) AS first_week"),
-            F.expr("map_from_entries(collect_list(struct(week_start, sold))) AS by_week"),
-        )
-        .withColumn("week_start", F.explode(F.lit(list(calendar)).cast("array<date>")))
-        .where("week_start >= first_week")
-        .withColumn("actual", F.expr("coalesce(by_week[week_start], 0D)"))
-        .withColumn("previous", F.expr("coalesce(by_week[date_sub(week_start, 7)], 0D)"))
-        .selectExpr(*POSITION, "first_week", "actual", "previous", *means)
-        .where("week_start > first_week")
+        fill_calendar(sold, SERIES, calendar)
+        .selectExpr("*", f"least(greatest(sold, 0D), {ceiling}) AS credible", f"{previous} AS previous")
+        .selectExpr(*POSITION, "sold AS actual", "previous", "credible", *means)
+        .where(F.isnotnull(_FEATURES[0]))
     )
 
 
 def _fit(training: DataFrame) -> Column:
     """Weighted least squares. Errors grow with a series' level, so without weights a few best sellers would decide."""
     training = training.where(F.col(_FEATURES[-1]) > 0)
-    if training.select("actual").distinct().limit(2).count() < 2:
+    if not training.selectExpr("min(credible) < max(credible)").first()[0]:
         return F.col(_FEATURES[-1])
     examples = training.select(
         array_to_vector(F.array(*_FEATURES)).alias("features"),
-        F.col("actual").alias("label"),
+        F.col("credible").alias("label"),
         F.pow(1 + F.greatest(*_FEATURES), -1).alias("weight"),
     )
     model = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=0.01).fit(examples)

@@ -5,9 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.analytics.positions import SERIES
 from cartonledger.models.holdout import Outcome, first_test_week
-from cartonledger.operators.sales import POSITION
+from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.runtime import materialize
 from cartonledger.sources.tables import weeks_of
 

@@ -12,7 +12,7 @@ from cartonledger.functions.numbers import to_number
 from cartonledger.functions.text import claimants, text_array
 from cartonledger.models.holdout import Outcome
 from cartonledger.rules import HEADER_ROW
-from cartonledger.runtime import materialize
+from cartonledger.runtime import materialize, spread
 from cartonledger.sources.tables import weeks_of
 
 NAMED_ROLES = ("sku", "flavor", "type", "total")
@@ -77,7 +77,9 @@ def _describe(cells: DataFrame) -> DataFrame:
         .withColumn("number", to_number(F.col("value")))
         .selectExpr("*", f"count_if(number IS NULL) {along_row} AS block")
         .selectExpr(
-            "*", f"sum(number) {in_block} - number AS to_the_left", f"count(number) {in_block} - 1 AS numbers_to_the_left"
+            "*",
+            f"sum(number) {in_block} - number AS to_the_left",
+            f"count(number) {in_block} - 1 AS numbers_to_the_left",
         )
         .groupBy("sheet_id", "col_idx")
         .agg(F.expr("count(*) AS filled"), *(F.expr(f"avg({value}) AS {name}") for name, value in _PROFILE.items()))
@@ -94,6 +96,8 @@ def _classify(training: DataFrame, asked: DataFrame) -> DataFrame:
     # Every role weighs the same, although most columns are leaders'.
     weight = F.get(F.lit([max(examples.values()) / examples[role] for role in roles]), label)
     tree = DecisionTreeClassifier(maxDepth=7, weightCol="weight", seed=0)
-    model = tree.fit(training.withColumns({"features": vector, "label": label, "weight": weight}))
+    # The tree samples its candidate splits, so only a fixed order of the rows gives the same tree every time.
+    ordered = spread(training, "sheet_id").sortWithinPartitions("sheet_id", "col_idx")
+    model = tree.fit(ordered.withColumns({"features": vector, "label": label, "weight": weight}))
     predicted = model.transform(asked.withColumn("features", vector))
     return predicted.withColumn("predicted_role", F.get(text_array(roles), F.col("prediction").cast("int")))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartonledger.analytics.weeks import date_array
 from cartonledger.models.holdout import Outcome
 from cartonledger.runtime import concurrently, materialize
 from cartonledger.sources.tables import weeks_of
@@ -29,7 +31,7 @@ def demand_segments(orders: DataFrame, segments: int = 4, min_lines: int = 50) -
     assigned = profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
     means = materialize(
         assigned.selectExpr("segment", "posexplode(profile) AS (week_no, share)")
-        .groupBy("segment", F.get(_dates(calendar), "week_no").alias("week_start"))
+        .groupBy("segment", F.get(date_array(calendar), "week_no").alias("week_start"))
         .agg(F.expr("count(*) AS skus"), F.expr("avg(share) AS mean_share"))
     )
     centres = means.groupBy("segment").agg(
@@ -39,17 +41,16 @@ def demand_segments(orders: DataFrame, segments: int = 4, min_lines: int = 50) -
     return Outcome(measured.select("sku", "lines", "segment", "distance"), means)
 
 
-def _dates(calendar: Sequence[date]) -> Column:
-    return F.lit(list(calendar)).cast("array<date>")
-
-
 def _profiles(weekly: DataFrame, calendar: Sequence[date], min_lines: int) -> DataFrame:
     return (
         weekly.where("sku IS NOT NULL")
         .groupBy("sku")
-        .agg(F.expr("sum(lines) AS lines"), F.expr("map_from_entries(collect_list(struct(week_start, lines))) AS by_week"))
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("map_from_entries(collect_list(struct(week_start, lines))) AS by_week"),
+        )
         .where(F.col("lines") >= min_lines)
-        .withColumn("calendar", _dates(calendar))
+        .withColumn("calendar", date_array(calendar))
         .selectExpr("sku", "lines", "transform(calendar, week -> coalesce(by_week[week], 0) / lines) AS profile")
     )
 
@@ -71,7 +72,7 @@ def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
 
     points = profiles.select(array_to_vector("profile").alias("features"))
     starts = (KMeans(k=segments, seed=seed, maxIter=15, tol=1e-3) for seed in range(_STARTS))
-    models = concurrently(profiles.sparkSession, *(lambda start=start: start.fit(points) for start in starts))
+    models = concurrently(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [centre.tolist() for centre in best.clusterCenters()]
 

@@ -37,9 +37,8 @@ def infer_teams(orders: DataFrame, roster: DataFrame, leaders: Sequence[str]) ->
         orders.sparkSession, lambda: materialize(_roles(orders, roster, leaders)), lambda: materialize(_traits(orders))
     )
     labelled = splittable_join(traits, people.select("sales_person", "role", "known_team"), ["sales_person"])
-    counts = materialize(
-        labelled.where("role = 'train'").groupBy("trait", F.col("known_team").alias("team")).agg(F.expr("sum(seen) AS seen"))
-    )
+    training = labelled.where("role = 'train'").withColumnRenamed("known_team", "team")
+    counts = materialize(training.groupBy("trait", "team").agg(F.expr("sum(seen) AS seen")))
     asked = labelled.where("role <> 'train'").select("sales_person", "trait", "seen")
     predictions = materialize(people.where("role <> 'train'").join(_classify(asked, counts), "sales_person", "left"))
     accuracy = predictions.where("role = 'test'").selectExpr(
@@ -77,13 +76,13 @@ def _classify(asked: DataFrame, counts: DataFrame) -> DataFrame:
     weights = counts.join(priors, "team").selectExpr(
         "trait", "team", f"IF(trait = {_ANYONE}, ln(prior), log1p(seen / ({_SMOOTHING}D * prior))) AS weight"
     )
-    best = "max(score) OVER (PARTITION BY sales_person)"
+    # Traits are far from independent, so the raw odds would make nearly every guess look certain. They are tempered.
+    best, evidence = (f"max({name}) OVER (PARTITION BY sales_person)" for name in ("score", "evidence"))
     return (
         splittable_join(asked, weights, ["trait"])
         .groupBy("sales_person", "team")
-        .agg(F.expr("sum(seen * weight) AS score"))
-        # The traits of one line overlap, so their evidence is counted once in all.
-        .selectExpr("*", f"exp((score - {best}) / {len(_TRAITS)}) AS odds")
+        .agg(F.expr("sum(seen * weight) AS score"), F.expr("sum(seen) AS evidence"))
+        .selectExpr("*", f"exp((score - {best}) / sqrt({evidence})) AS odds")
         .groupBy("sales_person")
         .agg(F.expr("min(struct(-score, team)).team AS predicted_team"), F.expr("1 / sum(odds) AS confidence"))
     )

@@ -31,6 +31,11 @@ def on_saturday_lines(frame: DataFrame, allocations: DataFrame) -> DataFrame:
     return splittable_join(frame, allocations.where("batch = 'sat'").select(*line).distinct(), line, "left_semi")
 
 
+def reported_cells(allocations: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
+    """The cells that reach a report: those of real SKUs and of ``leaders``, on lines with a Saturday sheet."""
+    return on_saturday_lines(sku_cells(allocations, rules).where(F.col("leader").isin(list(leaders))), allocations)
+
+
 def distinct_skus(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One row per product line and SKU of either batch, with the smallest ``flavor`` that Saturday gives it."""
     return rows.groupBy(*scope, "product_line", "sku").agg(F.expr("min(IF(batch = 'sat', flavor, NULL)) AS flavor"))

@@ -76,6 +76,11 @@ def movements(grants: DataFrame, credited: DataFrame, period: str = "week_start"
     )
 
 
+def sum_movements(moved: DataFrame) -> DataFrame:
+    """The ``new_additional`` and ``new_sold`` of each position, to be booked onto a stored balance."""
+    return moved.groupBy(*POSITION).agg(*(F.sum(name).alias(f"new_{name}") for name in MOVEMENTS))
+
+
 def side_by_side(
     listed: DataFrame,
     cells: DataFrame,

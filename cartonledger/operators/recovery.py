@@ -11,9 +11,10 @@ from cartonledger.operators.unpivot import ProductSheets, claimed_cells, data_ro
 from cartonledger.rules import HEADER_ROW, STANDARD, TX_MARKER, Rules
 from cartonledger.runtime import concurrently, materialize
 
-_IN_SHEET = "OVER (PARTITION BY sheet_id)"
+# One word with a digit in it, unlike a flavor or a caption that merely starts like a SKU.
+PRODUCT_CODE_PATTERN = r"^[^\s\d]*+\d\S*+$"
 
-# How a recovered column can differ from the strict reading, whose layout is in the columns named strict_*.
+# How the reading of a column can differ from the strict one, which is in the columns named strict_*.
 REPAIRS = {
     "tab": "strict_batch IS NULL",
     "sku_header": "sku_header <> 'sku'",
@@ -22,46 +23,65 @@ REPAIRS = {
     "location": "exists(strict_owners, owner -> owner.leader = claim.leader AND owner.location <> claim.location)",
 }
 
+_IN_SHEET = "OVER (PARTITION BY sheet_id)"
+
 
 def recover_allocations(
     forms: DataFrame, form_sheets: DataFrame, cells: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
-    """One row per number in a leader's column on any product sheet of the current forms.
+    """One row per number in a leader's column on any product sheet of the current forms, wherever its tab stands.
 
     ``repairs`` lists which of :data:`REPAIRS` it took to read the cell so, and is empty where the report agrees.
     """
-    strict, layouts = concurrently(
+    sheets = _name_lines(current_sheets(forms, form_sheets))
+    inferred, strict = concurrently(
         forms.sparkSession,
+        lambda: materialize(sheets.join(infer_layouts(cells, leaders, rules), "sheet_id")),
         lambda: ProductSheets.of_forms(forms, form_sheets, cells, leaders, rules).layouts,
-        lambda: materialize(_name_lines(current_sheets(forms, form_sheets)).join(infer_layouts(cells, leaders, rules), "sheet_id")),
-    )
-    needed = ", ".join(f"IF({applies}, '{repair}', NULL)" for repair, applies in REPAIRS.items())
-    sheet = [name for name in layouts.columns if name != "claims"]
-    explained = (
-        layouts.join(strict.selectExpr("sheet_id", "batch AS strict_batch", "claims AS strict_claims"), "sheet_id", "left")
-        .selectExpr("*", "explode(claims) AS claim")
-        .selectExpr("*", "get(filter(strict_claims, other -> other.col_idx = claim.col_idx), 0).owners AS strict_owners")
-        .groupBy(*sheet)
-        .agg(F.expr(f"collect_list(struct(claim.*, concat_ws(',', {needed}) AS repairs)) AS claims"))
     )
-    rows = data_rows(cells, explained).where(is_sku(F.col("sku"), rules)).withColumn("flavor", F.expr("cells[flavor_col]"))
+    rows = data_rows(cells, _with_repairs(inferred, strict)).where(is_sku(F.col("sku"), rules))
     place = ["sheet_id", "row_idx", "col_idx", *FORM_SCOPE, "batch", "product_line"]
-    return claimed_cells(rows).where("qty IS NOT NULL").select(*place, "sku", "flavor", "leader", "location", "qty", "repairs")
+    return (
+        claimed_cells(rows)
+        .where("qty IS NOT NULL")
+        .selectExpr(*place, "sku", "cells[flavor_col] AS flavor", "leader", "location", "qty", "repairs")
+    )
 
 
 def infer_layouts(cells: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
     """The ``sku_col``, ``flavor_col`` and ``claims`` of every sheet that has SKUs and a leader's column.
 
-    * The SKU column is headed ``sku``, padded or not; failing that, it holds the most product codes.
-    * The flavor column has a header like ``flavor``; failing that, it follows the SKU column.
-    * A column belongs to the longest leader name that opens its header as a whole word.
-    * TX starts at the second ``type``, else after a ``total`` that has leaders on both sides, else at the first
-      leader header that comes again.
+    The SKU column is headed ``sku``, padded or not; failing that, it holds the most product codes. The flavor column
+    has a header like ``flavor``; failing that, it follows the SKU column.
+    """
+    sku_col = "max_by(IF(tidy = 'sku' OR codes > 0, col_idx, NULL), struct(tidy = 'sku', codes, -col_idx))"
+    flavor_col = """coalesce(
+        min(col_idx) FILTER (WHERE tidy RLIKE 'flavou?r|口味'),
+        min(col_idx) FILTER (WHERE col_idx = sku_col + 1 AND leader IS NULL AND tidy NOT IN ('type', 'total'))
+    )"""
+    claims = "collect_list(struct(col_idx, header, leader, location)) FILTER (WHERE leader IS NOT NULL)"
+    return (
+        _with_locations(_describe_columns(cells, leaders, rules))
+        .selectExpr("*", f"{sku_col} {_IN_SHEET} AS sku_col")
+        .groupBy("sheet_id", "sku_col")
+        .agg(
+            F.expr("max(header) FILTER (WHERE col_idx = sku_col) AS sku_header"),
+            F.expr(f"{flavor_col} AS flavor_col"),
+            F.expr(f"{claims} AS claims"),
+        )
+        .where("sku_col IS NOT NULL AND size(claims) > 0")
+    )
+
+
+def _describe_columns(cells: DataFrame, leaders: Sequence[str], rules: Rules) -> DataFrame:
+    """Each column's ``header``, its ``tidy`` form, its number of product ``codes`` and its ``leader``.
+
+    A column belongs to the longest name that opens its header as a whole word, so ``bonus`` is not bon's.
     """
     value, tidy = F.col("value"), F.col("tidy")
-    is_code = (F.col("row_idx") > HEADER_ROW) & is_sku(value, rules) & value.rlike(r"^[^\s\d]*+\d\S*+$")
-    owner = F.array_max(F.filter(claimants(tidy, leaders), lambda name: ~F.substr(tidy, F.length(name) + 1).rlike(r"^\p{Ll}")))
-    columns = (
+    is_code = (F.col("row_idx") > HEADER_ROW) & is_sku(value, rules) & value.rlike(PRODUCT_CODE_PATTERN)
+    whole_names = F.filter(claimants(tidy, leaders), lambda name: ~F.substr(tidy, F.length(name) + 1).rlike(r"^\p{Ll}"))
+    return (
         cells.where((F.col("row_idx") == HEADER_ROW) | is_code)
         .groupBy("sheet_id", "col_idx")
         .agg(
@@ -69,44 +89,47 @@ def infer_layouts(cells: DataFrame, leaders: Sequence[str], rules: Rules = STAND
             F.expr(f"count_if(row_idx > {HEADER_ROW}) AS codes"),
         )
         .withColumn("tidy", _tidy(F.col("header")))
-        .withColumn("leader", owner)
-        .repartition("sheet_id")
+        .withColumn("leader", F.array_max(whole_names))
     )
+
+
+def _with_locations(columns: DataFrame) -> DataFrame:
+    """TX starts at the second ``type``, else at a ``total`` among the leaders, else where a leader comes again."""
     first_tx = f"""coalesce(
         min(IF(tidy = 'type' AND occurrence = 2, col_idx, NULL)) {_IN_SHEET},
         min(IF(tidy = 'total' AND col_idx BETWEEN first_claim AND last_claim, col_idx, NULL)) {_IN_SHEET},
         min(IF(leader IS NOT NULL AND (occurrence = 2 OR tidy = leader || '{TX_MARKER}'), col_idx, NULL)) {_IN_SHEET}
     )"""
-    flavor_col = """coalesce(
-        min(col_idx) FILTER (WHERE tidy RLIKE 'flavou?r|口味'),
-        min(col_idx) FILTER (WHERE col_idx = sku_col + 1 AND leader IS NULL AND tidy NOT IN ('type', 'total'))
-    )"""
-    return (
-        columns.selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY sheet_id, tidy ORDER BY col_idx) AS occurrence",
-            f"min(IF(leader IS NULL, NULL, col_idx)) {_IN_SHEET} AS first_claim",
-            f"max(IF(leader IS NULL, NULL, col_idx)) {_IN_SHEET} AS last_claim",
-            f"max_by(IF(tidy = 'sku' OR codes > 0, col_idx, NULL), struct(tidy = 'sku', codes, -col_idx)) {_IN_SHEET} AS sku_col",
-        )
-        .selectExpr("*", f"IF(col_idx >= {first_tx}, 'tx', 'ca') AS location")
-        .groupBy("sheet_id", "sku_col")
-        .agg(
-            F.expr("max(header) FILTER (WHERE col_idx = sku_col) AS sku_header"),
-            F.expr(f"{flavor_col} AS flavor_col"),
-            F.expr("collect_list(struct(col_idx, header, leader, location)) FILTER (WHERE leader IS NOT NULL) AS claims"),
-        )
-        .where("sku_col IS NOT NULL AND size(claims) > 0")
+    landmarks = columns.repartition("sheet_id").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY sheet_id, tidy ORDER BY col_idx) AS occurrence",
+        f"min(IF(leader IS NULL, NULL, col_idx)) {_IN_SHEET} AS first_claim",
+        f"max(IF(leader IS NULL, NULL, col_idx)) {_IN_SHEET} AS last_claim",
     )
+    return landmarks.selectExpr("*", f"IF(col_idx >= {first_tx}, 'tx', 'ca') AS location")
 
 
-def _tidy(text: Column) -> Column:
-    """Lower case, without padding and with single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+def _with_repairs(inferred: DataFrame, strict: DataFrame) -> DataFrame:
+    """Add to each claim of the inferred layouts the ``repairs`` that set it apart from the strict layouts."""
+    strict = strict.selectExpr("sheet_id", "batch AS strict_batch", "claims AS strict_claims")
+    same_column = "get(filter(strict_claims, other -> other.col_idx = claim.col_idx), 0)"
+    needed = ", ".join(f"IF({applies}, '{repair}', NULL)" for repair, applies in REPAIRS.items())
+    return (
+        inferred.join(strict, "sheet_id", "left")
+        .selectExpr("*", "explode(claims) AS claim")
+        .selectExpr("*", f"{same_column}.owners AS strict_owners")
+        .groupBy(*(name for name in inferred.columns if name != "claims"))
+        .agg(F.expr(f"collect_list(struct(claim.*, concat_ws(',', {needed}) AS repairs)) AS claims"))
+    )
 
 
 def _name_lines(sheets: DataFrame) -> DataFrame:
     """Add ``product_line``: tabs that differ only in case or spacing are one line, spelt as on Saturday."""
-    same_line = f"PARTITION BY {', '.join(FORM_SCOPE)}, tidy ORDER BY batch, sheet_idx"
+    same_line = f"OVER (PARTITION BY {', '.join(FORM_SCOPE)}, tidy ORDER BY batch, sheet_idx)"
     named = sheets.withColumn("tidy", _tidy(F.col("sheet")))
-    return named.selectExpr("sheet_id", *FORM_SCOPE, "batch", f"first(trim(sheet)) OVER ({same_line}) AS product_line")
+    return named.selectExpr("sheet_id", *FORM_SCOPE, "batch", f"first(trim(sheet)) {same_line} AS product_line")
+
+
+def _tidy(text: Column) -> Column:
+    """Lower case, without padding and with single spaces."""
+    return F.lower(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))

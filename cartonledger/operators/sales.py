@@ -14,8 +14,9 @@ from cartonledger.sources.tables import require_columns
 
 ORDER_COLUMNS = ("sku", "item_name", "sales_person", "warehouse", "usage_unit", "quantity")
 
-# One team's stake in one SKU at one location in one week.
-POSITION = ("week_start", "leader", "location", "sku")
+# One team's stake in one SKU at one location: over all weeks, and in one of them.
+SERIES = ("leader", "location", "sku")
+POSITION = ("week_start", *SERIES)
 
 
 def convert_box_rows(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -57,6 +58,11 @@ def of_leaders(orders: DataFrame, roster: DataFrame, leaders: Sequence[str], sco
     return assigned.where(F.col("leader").isin(list(leaders)))
 
 
+def countable_lines(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The lines with a SKU, a counted unit and a ``location``, with their ``cartons``. Works on streams too."""
+    return with_cartons(at_locations(orders).where(F.col("sku").isNotNull() & has_counted_unit()), rules)
+
+
 def credited_lines(
     orders: DataFrame, roster: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,8 +71,7 @@ def credited_lines(
     Every row counts, also one that was exported twice. Boxes are rounded to cartons line by line.
     """
     require_columns(orders, "sales_orders", [*scope, *ORDER_COLUMNS])
-    lines = at_locations(of_leaders(orders, roster, leaders, scope))
-    return with_cartons(lines.where(F.col("sku").isNotNull() & has_counted_unit()), rules)
+    return countable_lines(of_leaders(orders, roster, leaders, scope), rules)
 
 
 def sold_by_leader(credited: DataFrame) -> DataFrame:

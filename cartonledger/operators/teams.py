@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.rules import UNKNOWN_TEAM
+from cartonledger.runtime import materialize
 from cartonledger.scaling.joins import look_up
 from cartonledger.sources.tables import require_columns
 
@@ -66,6 +67,6 @@ def first_matches(orders: DataFrame, roster: DataFrame, scope: Sequence[str] = (
 
 def assign_team(orders: DataFrame, roster: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``matched_name`` and ``team`` to every order line. Names are searched once per spelling, not per line."""
-    lookup = first_matches(orders, roster, scope).drop("ord")
+    lookup = materialize(first_matches(orders, roster, scope).drop("ord"))
     matched = look_up(orders, lookup, [*scope, "sales_person"], uses="lines")
     return matched.withColumn("team", F.expr(f"IF(matched_name IS NULL, '{UNKNOWN_TEAM}', team)"))

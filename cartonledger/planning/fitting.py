@@ -111,7 +111,8 @@ def fit_allocation_plan(
             partial(_derivatives, factors), "week_start DATE, location STRING, sums ARRAY<DOUBLE>"
         )
         sums = _sum_per_plan(partial_sums, "sums")
-        unfinished = [plan for plan in unfinished if plan not in factors or not searches[plan].advance(sums[plan], tolerance)]
+        finished = {plan for plan in factors if searches[plan].advance(sums[plan], tolerance)}
+        unfinished = [plan for plan in unfinished if plan not in finished]
 
     fitted = {plan: (search.quota, search.factors) for plan, search in searches.items()}
     return skus.drop("allocated").mapInPandas(partial(_apply_factors, fitted, list(leaders)), _PLANNED)
@@ -146,7 +147,9 @@ def _derivatives(factors: dict[tuple, np.ndarray], batches: Iterator[pd.DataFram
             yield pd.DataFrame(parts, columns=[*PLAN, "sums"])
 
 
-def _apply_factors(fitted: dict[tuple, tuple], leaders: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _apply_factors(
+    fitted: dict[tuple, tuple], leaders: list[str], batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for plan, skus in batch.groupby(PLAN):
             quota, factors = fitted[plan]

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.analytics.positions import SERIES
 from cartonledger.analytics.weeks import weeks_back
 from cartonledger.functions.text import text_array
-from cartonledger.operators.sales import POSITION
+from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.planning.transfers import IN_POOL, POOL
 
 RECENT_DAYS = 28

@@ -13,7 +13,8 @@ from cartonledger.sources.tables import read_inputs, read_table
 
 def sales_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each week's order lines by outcome: counted, or dropped and why. Writes the ``dropped_lines``."""
-    lines = reconciliation.line_outcomes(*read_inputs(spark, data_dir, "sales_orders", "roster", "allocations", "leaders"))
+    inputs = read_inputs(spark, data_dir, "sales_orders", "roster", "allocations", "leaders")
+    lines = reconciliation.line_outcomes(*inputs)
     dropped = lines.where(F.col("outcome") != reconciliation.COUNTED)
     dropped.write.parquet(f"{output or fresh_folder(spark, 'sales-reconciliation')}/dropped_lines")
     return reconciliation.tally(lines, ["week_start"], count="lines")
@@ -21,7 +22,8 @@ def sales_reconciliation(spark: SparkSession, data_dir: str, output: str | None
 
 def additional_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each week's grant cells by outcome: counted, or lost and why. Writes the ``lost_cells`` that are not blank."""
-    cells = materialize(reconciliation.cell_outcomes(*read_inputs(spark, data_dir, "additional", "allocations", "leaders")))
+    inputs = read_inputs(spark, data_dir, "additional", "allocations", "leaders")
+    cells = materialize(reconciliation.cell_outcomes(*inputs))
     lost = cells.where(~F.col("outcome").isin(reconciliation.COUNTED, "blank"))
     lost.write.parquet(f"{output or fresh_folder(spark, 'grant-reconciliation')}/lost_cells")
     return reconciliation.tally(cells, ["week_start", "location"], count="cells")

@@ -80,7 +80,7 @@ def read_product_sheets(spark: SparkSession, data_dir: str) -> ProductSheets:
 
 def read_form_report(spark: SparkSession, data_dir: str) -> tuple[ProductSheets, DataFrame]:
     """The product sheets, and their balance with the locations side by side."""
-    *forms, additional, orders, roster, leaders = read_inputs(spark, data_dir, *FORM_TABLES, "additional", *SALES_TABLES)
-    sheets = ProductSheets.of_forms(*forms, leaders)
-    moved, _ = concurrently(spark, lambda: weekly_movements(additional, orders, roster, leaders), lambda: sheets.layouts)
+    forms, form_sheets, cells, *others = read_inputs(spark, data_dir, *FORM_TABLES, "additional", *SALES_TABLES)
+    sheets = ProductSheets.of_forms(forms, form_sheets, cells, leaders=others[-1])
+    moved, _ = concurrently(spark, lambda: weekly_movements(*others), lambda: sheets.layouts)
     return sheets, sheets.report(moved)

@@ -21,15 +21,15 @@ def stream_balance(spark: SparkSession, data_dir: str, output: str | None = None
     allocations, roster, leaders = read_inputs(spark, data_dir, "allocations", "roster", "leaders")
     job = LiveBalance(spark, output or fresh_folder(spark, "live-balance"), roster, leaders)
     job.open(allocations)
-    drain(spark, job.follow(stream_table(spark, data_dir, "additional"), stream_table(spark, data_dir, "sales_orders")))
+    drain(job.follow(stream_table(spark, data_dir, "additional"), stream_table(spark, data_dir, "sales_orders")))
     return job.table.read()
 
 
 def stream_dedupe_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each order line and each correction once, however often the exports repeat it."""
     job = OrderEvents(spark, output or fresh_folder(spark, "order-events"))
-    drain(spark, job.follow(stream_table(spark, data_dir, "sales_orders")))
-    return job.read()
+    drain(job.follow(stream_table(spark, data_dir, "sales_orders")))
+    return job.events.read()
 
 
 def stream_oversell_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,26 +37,28 @@ def stream_oversell_alerts(spark: SparkSession, data_dir: str, output: str | Non
     *limits, roster, leaders = read_inputs(spark, data_dir, "allocations", "additional", "roster", "leaders")
     job = OversellAlerts(spark, output or fresh_folder(spark, "oversell-alerts"), roster, leaders)
     job.open(*limits)
-    drain(spark, job.follow(stream_table(spark, data_dir, "sales_orders")))
+    drain(job.follow(stream_table(spark, data_dir, "sales_orders")))
     return job.read()
 
 
 def stream_daily_cartons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each team's daily cartons from the lines that came within two days; later ones go to ``set_aside``."""
-    job = DailyCartons(spark, output or fresh_folder(spark, "daily"), *read_inputs(spark, data_dir, "roster", "leaders"))
-    drain(spark, job.follow(stream_table(spark, data_dir, "sales_orders")))
+    roster, leaders = read_inputs(spark, data_dir, "roster", "leaders")
+    job = DailyCartons(spark, output or fresh_folder(spark, "daily-cartons"), roster, leaders)
+    drain(job.follow(stream_table(spark, data_dir, "sales_orders")))
     return job.figures()
 
 
 def stream_additional_uptake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much of each additional grant its team sold within three days."""
-    job = GrantUptake(spark, output or fresh_folder(spark, "uptake"), *read_inputs(spark, data_dir, "roster", "leaders"))
-    drain(spark, job.follow(stream_table(spark, data_dir, "additional"), stream_table(spark, data_dir, "sales_orders")))
+    roster, leaders = read_inputs(spark, data_dir, "roster", "leaders")
+    job = GrantUptake(spark, output or fresh_folder(spark, "grant-uptake"), roster, leaders)
+    drain(job.follow(stream_table(spark, data_dir, "additional"), stream_table(spark, data_dir, "sales_orders")))
     return job.read()
 
 
 def stream_folder_readiness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each folder got all five inputs, and how many later uploads made its report stale."""
     job = FolderWatch(spark, output or fresh_folder(spark, "folder-watch"))
-    drain(spark, job.follow(stream_table(spark, data_dir, "workbooks")))
+    drain(job.follow(stream_table(spark, data_dir, "workbooks")))
     return job.status.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartonledger.runtime import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_FIELD = 16
 
 # Lookup entries up to this size qualify for the broadcast part of a lookup that is too large as a whole.
 _SMALL_ENTRY_BYTES = 256
@@ -25,22 +26,28 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def look_up(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str, budget: int = BROADCAST_BYTES
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str | None = None, budget: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Left-join ``facts`` to a lookup with one row per key, shuffling as few facts as possible.
+    """Left-join ``facts`` to a materialized lookup with one row per key, shuffling as few facts as possible.
 
-    The lookup is measured and broadcast if it fits ``budget`` bytes. Otherwise its most used entries, by the
-    count in column ``uses``, fill the budget, and only the facts with rarer keys go through a shuffle.
+    Adaptive execution would learn that the lookup is small only after it has begun to shuffle the facts. So the
+    lookup is measured first, and broadcast if it fits ``budget`` bytes. A larger one is joined by shuffle.
+
+    Args:
+        uses: A column of the lookup that counts each key's facts, and is dropped. With it, the most used entries of
+            a large lookup are still broadcast, and only the facts with rarer keys are shuffled.
     """
-    keys = list(keys)
-    lookup = materialize(lookup)
-    entry_bytes = F.expr("octet_length(to_json(struct(*)))")
+    keys, entries = list(keys), lookup.drop(uses) if uses else lookup
+    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
+    entry_bytes = F.expr(f"{_BYTES_PER_FIELD * len(lookup.columns)}{texts}")
     if (lookup.agg(F.sum(entry_bytes)).first()[0] or 0) <= budget:
-        return facts.join(F.broadcast(lookup.drop(uses)), keys, "left")
+        return facts.join(F.broadcast(entries), keys, "left")
+    if not uses:
+        return splittable_join(facts, entries, keys, "left")
 
     small = lookup.where(entry_bytes <= _SMALL_ENTRY_BYTES)
     frequent = materialize(small.orderBy(F.desc(uses)).limit(budget // _SMALL_ENTRY_BYTES).drop(uses))
     rare_facts = facts.join(F.broadcast(frequent), keys, "left_anti")
     return facts.join(F.broadcast(frequent), keys).unionByName(
-        splittable_join(rare_facts, lookup.drop(uses), keys, "left")
+        splittable_join(rare_facts, entries, keys, "left")
     )

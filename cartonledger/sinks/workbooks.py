@@ -173,4 +173,5 @@ def _read_file(shelf: TaskFolder, report: list[str], leader: str, name: str) ->
         content = file.read()
     for sheet_no, (sheet, rows) in enumerate(read_sheets(content), 1):
         for row_no, cells in rows:
-            yield report, leader, name, sheet_no, sheet, row_no, list(map(cells.get, range(len(SHEET_COLUMNS))))
+            values = list(map(cells.get, range(len(SHEET_COLUMNS))))
+            yield report, leader, leader + FILE_SUFFIX, sheet_no, sheet, row_no, values

@@ -4,6 +4,7 @@ import io
 import math
 import re
 from collections.abc import Iterable, Sequence
+from itertools import chain, repeat
 from string import ascii_uppercase
 from typing import BinaryIO, TextIO
 from xml.sax.saxutils import escape
@@ -32,7 +33,7 @@ def write_workbook(
 ) -> None:
     """Write named sheets of rows. ``header_colours`` gives the RGB fill of each cell in a sheet's first row."""
     palette = list(dict.fromkeys([None, *header_colours]))
-    header_styles = {column: f' s="{palette.index(rgb)}"' for column, rgb in enumerate(header_colours) if rgb}
+    header_styles = [f' s="{palette.index(rgb)}"' for rgb in header_colours]
     with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=3) as archive:
         tabs, parts = [], {}
         for number, (name, rows) in enumerate(sheets, 1):
@@ -42,8 +43,9 @@ def write_workbook(
             tabs.append(f'<sheet name="{_xml_text(name)}" sheetId="{number}" r:id="rId{number}"/>')
             parts[part] = "worksheet"
         parts["styles.xml"] = "styles"
+        book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{"".join(tabs)}</sheets></workbook>'
         documents = {
-            "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{"".join(tabs)}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/styles.xml": _styles(palette[1:]),
             "xl/_rels/workbook.xml.rels": _relationships(parts),
             "_rels/.rels": _relationships({"xl/workbook.xml": "officeDocument"}),
@@ -54,17 +56,19 @@ def write_workbook(
                 xml.write((_PROLOG + document).encode())
 
 
-def _write_sheet(xml: TextIO, name: str, rows: Iterable[Sequence[Value]], header_styles: dict[int, str]) -> None:
+def _write_sheet(xml: TextIO, name: str, rows: Iterable[Sequence[Value]], header_styles: Sequence[str]) -> None:
     xml.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
+    letters: list[str] = []
     for row_no, values in enumerate(rows, 1):
         if row_no > MAX_ROWS:
             raise ValueError(f"Sheet {name!r} exceeds the {MAX_ROWS} rows of XLSX; store this report as a table")
-        styles = header_styles if row_no == 1 else {}
-        cells = (
-            _cell(f'r="{_column_letters(column)}{row_no}"{styles.get(column, "")}', value)
-            for column, value in enumerate(values)
+        letters += map(_column_letters, range(len(letters), len(values)))
+        styles = chain(header_styles if row_no == 1 else (), repeat(""))
+        cells = [
+            _cell(f'r="{column}{row_no}"{style}', value)
+            for column, style, value in zip(letters, styles, values)
             if value is not None and value != ""
-        )
+        ]
         xml.write(f'<row r="{row_no}">{"".join(cells)}</row>')
     xml.write("</sheetData></worksheet>")
 

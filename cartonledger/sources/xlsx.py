@@ -5,6 +5,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import cache
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -14,6 +15,8 @@ Row = tuple[int, dict[int, str]]
 # How the format spells a character that XML cannot hold. Surrogate halves are not characters.
 _ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
+_PLAIN_INTEGER = re.compile("0|-?[1-9][0-9]*")
+
 # A double has no more digits than this before its decimal point.
 _MAX_DIGITS = 309
 
@@ -59,7 +62,7 @@ def _stream(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
 
 def _rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[Row]:
     """Addresses are optional: without one, a row or a cell follows the one before."""
-    row_no = 0
+    row_no, column_index = 0, cache(_column_index)
     for row in _stream(archive, part, "row"):
         namespace = row.tag.removesuffix("row")
         row_no = int(row.get("r", row_no + 1))
@@ -67,7 +70,7 @@ def _rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[Row]:
         for cell in row:
             if address := cell.get("r"):
                 letters = address.rstrip("0123456789")
-                column, row_no = _column_index(letters), int(address[len(letters) :])
+                column, row_no = column_index(letters), int(address[len(letters) :])
             else:
                 column += 1
             if value := _value(cell, namespace, strings):
@@ -105,6 +108,8 @@ def _value(cell: Element, namespace: str, strings: list[str]) -> str | None:
 
 def _number(stored: str) -> str:
     """Whole numbers as plain digits, however they are stored; other numbers unchanged."""
+    if _PLAIN_INTEGER.fullmatch(stored):
+        return stored
     number = Decimal(stored)
     whole = number.is_finite() and number.adjusted() < _MAX_DIGITS and number == number.to_integral_value()
     return str(int(number)) if whole else stored
@@ -112,6 +117,8 @@ def _number(stored: str) -> str:
 
 def _text(item: Element) -> str:
     """Plain text, or formatted runs put together. Phonetic guides are not part of the text."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return _unescape(item[0].text or "")
     runs = (piece for child in item for piece in (child if child.tag.endswith("}r") else [child]))
     return _unescape("".join(piece.text or "" for piece in runs if piece.tag.endswith("}t")))
 

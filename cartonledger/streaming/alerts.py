@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartonledger.functions.numbers import sum_or_zero
-from cartonledger.operators.balance import net_positions
+from cartonledger.operators.allocations import listed_skus, reported_cells
 from cartonledger.operators.grants import credited_grants
-from cartonledger.operators.sales import POSITION, credited_lines
+from cartonledger.operators.sales import POSITION, countable_lines, of_leaders
 from cartonledger.rules import STANDARD, Rules
-from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.runtime import concurrently, materialize
+from cartonledger.scaling.joins import look_up
 from cartonledger.scaling.running import running_sums
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.streaming.runner import once_per_batch
 
+_LINE_COLUMNS = ("week_start", "location", "sku", "sales_person", "received_at", "cartons")
 _POSITION = "week_start DATE, leader STRING, location STRING, sku STRING"
 ALERTS_SCHEMA = f"{_POSITION}, received_at TIMESTAMP_NTZ, allocated DOUBLE, sold_so_far DOUBLE"
 # sold covers the settled steps and is null before the first. open_at and open_step describe the one held back.
@@ -28,8 +29,7 @@ class OversellAlerts:
 
     The lines of a position that share a ``received_at`` are one step. Micro-batches must come in that order, but may
     be cut anywhere: the steps of the very latest moment are held open, since a return in the next batch could still
-    belong to them. The state is a table rather than per-key stream state, so that a position with a large share of
-    all lines is still handled by many tasks.
+    belong to them. A position with nothing allocated gets its row only when it first sells.
     """
 
     def __init__(
@@ -41,38 +41,50 @@ class OversellAlerts:
         self.rules = rules
         self.alerts = StoredTable(spark, f"{path}/alerts", ALERTS_SCHEMA)
         self.limits = StoredTable(spark, f"{path}/limits", LIMITS_SCHEMA, "week_start")
+        self.listed = StoredTable(spark, f"{path}/listed", "week_start DATE, sku STRING")
 
     def open(self, allocations: DataFrame, additional: DataFrame) -> None:
         """Fix each position's limit, unless an earlier run has done so."""
-        granted = credited_grants(additional, self.leaders).selectExpr(*POSITION, "cartons AS additional", "0D AS sold")
-        positions = net_positions(allocations, granted, self.leaders, self.rules)
-        self.limits.append(positions.select(*POSITION, "allocated"), "opening")
+        cells = reported_cells(allocations, self.leaders, self.rules).selectExpr(*POSITION, "qty AS cartons")
+        amounts = cells.unionByName(credited_grants(additional, self.leaders).select(*POSITION, "cartons"))
+        limits = amounts.groupBy(*POSITION).agg(sum_or_zero("cartons").alias("allocated"))
+        concurrently(
+            allocations.sparkSession,
+            lambda: self.limits.append(limits, "opening"),
+            lambda: self.listed.append(listed_skus(allocations, self.rules).drop("sheets"), "opening"),
+        )
 
     def follow(self, orders: DataFrame) -> DataStreamWriter:
         """The job that appends an alert for every settled step that crosses a limit."""
-        return once_per_batch(orders, self.limits, f"{self.path}/checkpoint", self._check)
+        lines = countable_lines(orders, self.rules).select(*_LINE_COLUMNS)
+        return once_per_batch(lines, self.limits, f"{self.path}/checkpoint", self._check)
 
     def read(self) -> DataFrame:
         """All alerts if the stream ends here: the stored ones, and those of the steps still held open."""
-        held = self.limits.read().where("open_at IS NOT NULL")
-        steps = held.withColumnsRenamed({"open_at": "received_at", "open_step": "step", "sold": "previous"})
-        return self.alerts.read().unionByName(_crossings(steps))
+        held = self._listed_only(self._held_steps()).withColumnRenamed("sold", "previous")
+        return self.alerts.read().unionByName(_crossings(held))
 
     def _check(self, batch: DataFrame, label: str) -> None:
         steps = materialize(self._steps(batch))
-        changes = steps.groupBy(*POSITION).agg(
-            F.expr("sum(step) FILTER (WHERE settled) AS change"),
-            F.expr("sum(greatest(step, 0D)) AS rise"),
-            F.expr("max(received_at) FILTER (WHERE NOT settled) AS open_at"),
-            F.expr("max(step) FILTER (WHERE NOT settled) AS open_step"),
+        stored = self.limits.read(self.limits.partitions_of(steps)).drop("open_at", "open_step")
+        limits = materialize(
+            stored.unionByName(steps, allowMissingColumns=True)
+            .groupBy(*POSITION)
+            .agg(
+                sum_or_zero("allocated").alias("allocated"),
+                F.expr("sum(sold) AS sold"),
+                F.expr("sum(step) FILTER (WHERE settled) AS change"),
+                F.expr("sum(greatest(step, 0D)) FILTER (WHERE settled) AS rise"),
+                F.expr("max(received_at) FILTER (WHERE NOT settled) AS open_at"),
+                F.expr("max(step) FILTER (WHERE NOT settled) AS open_step"),
+            )
         )
-        limits = self.limits.read(self.limits.partitions_of(steps)).drop("open_at", "open_step")
-        limits = materialize(limits.join(changes, list(POSITION), "left"))
 
-        # Only a position that would exceed its limit without its returns needs its steps put in order.
-        at_risk = limits.where("coalesce(sold, 0D) + rise > allocated").selectExpr(*POSITION, "allocated", "sold")
-        risky_steps = splittable_join(steps.where("settled"), at_risk, POSITION).withColumn("steps", F.lit(1))
-        ordered = running_sums(risky_steps, POSITION, ["received_at"], "step", "steps")
+        # Only a listed position that would exceed its limit without its returns needs its steps put in order.
+        at_risk = limits.where("coalesce(sold, 0D) + rise > allocated").select(*POSITION, "allocated", "sold")
+        at_risk = materialize(self._listed_only(at_risk))
+        risky_steps = look_up(steps.where("settled"), at_risk, POSITION).where("allocated IS NOT NULL")
+        ordered = running_sums(risky_steps.withColumn("steps", F.lit(1)), POSITION, ["received_at"], "step", "steps")
         previous = F.expr("IF(steps_before = 0, sold, coalesce(sold, 0D) + step_before)")
         self.alerts.append(_crossings(ordered.withColumn("previous", previous)), label)
 
@@ -81,16 +93,23 @@ class OversellAlerts:
 
     def _steps(self, batch: DataFrame) -> DataFrame:
         """The steps of a batch together with those held open, and whether each is now ``settled``."""
-        arrived = credited_lines(batch, self.roster, self.leaders, self.rules).select(*POSITION, "received_at", "cartons")
-        held = self.limits.read().where("open_at IS NOT NULL").select(*POSITION, "open_at", "open_step")
-        latest = batch.select(F.max("received_at")).scalar()
+        arrived = of_leaders(batch, self.roster, self.leaders).select(*POSITION, "received_at", "cartons")
+        held = self._held_steps().selectExpr(*POSITION, "received_at", "step AS cartons")
+        latest = batch.select("received_at").union(held.select("received_at")).select(F.max("received_at"))
         return (
-            arrived.union(held)
+            arrived.unionByName(held)
             .groupBy(*POSITION, "received_at")
             .agg(sum_or_zero("cartons").alias("step"))
-            .withColumn("settled", F.coalesce(F.col("received_at") < latest, F.lit(False)))
+            .withColumn("settled", F.col("received_at") < latest.scalar())
         )
 
+    def _held_steps(self) -> DataFrame:
+        held = self.limits.read().where("open_at IS NOT NULL")
+        return held.withColumnsRenamed({"open_at": "received_at", "open_step": "step"})
+
+    def _listed_only(self, positions: DataFrame) -> DataFrame:
+        return positions.join(self.listed.read(), ["week_start", "sku"], "left_semi")
+
 
 def _crossings(steps: DataFrame) -> DataFrame:
     """The steps that lead from ``previous`` sales within the limit, or from none, to sales above it."""

@@ -6,34 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, balance_after, weekly_movements
+from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, balance_after, movements, sum_movements
 from cartonledger.operators.sales import POSITION
 from cartonledger.rules import MEASURES, STANDARD, Rules
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.scaling.joins import look_up
 from cartonledger.sinks.stored_table import StoredTable
+from cartonledger.streaming.arrivals import Arrivals
 from cartonledger.streaming.runner import once_per_batch
 
-_NO_MOVEMENTS = "week_start DATE, leader STRING, location STRING, sku STRING, additional DOUBLE, sold DOUBLE"
-SCHEMA = "week_start DATE, leader STRING, product_line STRING, sku STRING, location STRING, " + ", ".join(
-    f"{measure} DOUBLE" for measure in MEASURES
+SCHEMA = (
+    "week_start DATE, leader STRING, product_line STRING, sku STRING, location STRING, "
+    "sat DOUBLE, wed DOUBLE, additional DOUBLE, sold DOUBLE, total DOUBLE"
 )
 
 
-def interleave(additional: DataFrame, orders: DataFrame) -> DataFrame:
-    """Both streams as one, so that one query, and thus one writer, serves them. See :func:`separate`."""
-    grants, lines = additional.selectExpr("struct(*) AS grant_row"), orders.selectExpr("struct(*) AS order_row")
-    return grants.unionByName(lines, allowMissingColumns=True)
-
-
-def separate(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The grants and the order lines in a micro-batch of :func:`interleave`."""
-    return (
-        batch.where("grant_row IS NOT NULL").select("grant_row.*"),
-        batch.where("order_row IS NOT NULL").select("order_row.*"),
-    )
-
-
 class LiveBalance:
     """A stored balance, divided by week. A micro-batch rewrites only the weeks it has rows for, however old."""
 
@@ -41,26 +28,24 @@ class LiveBalance:
         self, spark: SparkSession, path: str, roster: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
     ) -> None:
         self.path = path
-        self.roster = roster
-        self.leaders = leaders
-        self.rules = rules
+        self.arrivals = Arrivals(roster, leaders, rules)
         self.table = StoredTable(spark, f"{path}/balance", SCHEMA, "week_start")
 
     def open(self, allocations: DataFrame) -> None:
         """Store the allocations with nothing granted or sold, unless an earlier run has done so."""
-        if not self.table.labels():
-            nothing = allocations.sparkSession.createDataFrame([], _NO_MOVEMENTS).limit(0)
-            self.table.replace(balance_after(allocations, nothing, self.leaders, self.rules).drop("flavor"), "opening")
+        nothing = self.table.read(partitions=()).select(*POSITION, *MOVEMENTS).limit(0)
+        opening = balance_after(allocations, nothing, self.arrivals.leaders, self.arrivals.rules)
+        self.table.append(opening.drop("flavor"), "opening")
 
     def follow(self, additional: DataFrame, orders: DataFrame) -> DataStreamWriter:
         """The job that books both streams into the stored balance."""
-        return once_per_batch(interleave(additional, orders), self.table, f"{self.path}/checkpoint", self._book)
+        stream = self.arrivals.combine(additional, orders)
+        return once_per_batch(stream, self.table, f"{self.path}/checkpoint", self._book)
 
     def _book(self, batch: DataFrame, label: str) -> None:
-        moved = weekly_movements(*separate(batch), self.roster, self.leaders, self.rules)
-        changes = materialize(moved.groupBy(*POSITION).agg(*(F.sum(name).alias(f"new_{name}") for name in MOVEMENTS)))
+        changes = materialize(sum_movements(movements(*self.arrivals.separate(batch))))
         booked = (
-            splittable_join(self.table.read(self.table.partitions_of(changes)), changes, POSITION, "left")
+            look_up(self.table.read(self.table.partitions_of(changes)), changes, POSITION)
             .withColumns({name: F.expr(f"{name} + coalesce(new_{name}, 0D)") for name in MOVEMENTS})
             .withColumn("total", F.expr("sat + wed + additional - sold"))
         )

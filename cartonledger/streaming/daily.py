@@ -1,16 +1,14 @@
 """Publish each team's daily cartons after a grace period, setting later lines aside."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartonledger.functions.numbers import sum_or_zero
-from cartonledger.operators.sales import credited_lines
+from cartonledger.operators.sales import countable_lines, of_leaders
 from cartonledger.rules import STANDARD, Rules
-from cartonledger.runtime import concurrently, materialize
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.sources.tables import SCHEMAS
 from cartonledger.streaming.runner import once_per_batch
@@ -32,15 +30,16 @@ class DailyCartons:
     def __init__(
         self, spark: SparkSession, path: str, roster: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
     ) -> None:
-        self.spark = spark
         self.path = path
+        self.roster = roster
+        self.leaders = leaders
+        self.rules = rules
         self.days = StoredTable(spark, f"{path}/days", DAYS_SCHEMA)
         self.set_aside = StoredTable(spark, f"{path}/set_aside", SET_ASIDE_SCHEMA)
-        self._credit = partial(credited_lines, roster=roster, leaders=leaders, rules=rules)
 
     def follow(self, orders: DataFrame) -> DataStreamWriter:
         """The job that adds arriving lines to their day or to the side table."""
-        return once_per_batch(orders, self.days, f"{self.path}/checkpoint", self._count)
+        return once_per_batch(countable_lines(orders, self.rules), self.days, f"{self.path}/checkpoint", self._count)
 
     def figures(self, closed_only: bool = False) -> DataFrame:
         """The lines and cartons per day, team and location.
@@ -55,18 +54,16 @@ class DailyCartons:
         return days.drop("received_at")
 
     def _count(self, batch: DataFrame, label: str) -> None:
-        reason = f"CASE WHEN ordered_at IS NULL THEN 'undated' WHEN datediff(received_at, ordered_at) > {GRACE_DAYS} THEN 'late' END"
-        lines = self._credit(batch).select(*batch.columns, "leader", "location", "cartons", F.expr(f"{reason} AS reason"))
+        reason = f"""CASE
+            WHEN ordered_at IS NULL THEN 'undated'
+            WHEN datediff(received_at, ordered_at) > {GRACE_DAYS} THEN 'late'
+        END AS reason"""
+        lines = of_leaders(batch, self.roster, self.leaders).drop("matched_name", "pack_size").selectExpr("*", reason)
+        self.set_aside.append(lines.where("reason IS NOT NULL"), label)
+
         on_time = lines.where("reason IS NULL").selectExpr(
             "date(ordered_at) AS sale_day", "leader", "location", "1L AS lines", "cartons AS sold", "received_at"
         )
-        days = (
-            self.days.read()
-            .unionByName(on_time)
-            .groupBy("sale_day", "leader", "location")
-            .agg(F.expr("sum(lines) AS lines"), sum_or_zero("sold").alias("sold"), F.expr("max(received_at) AS received_at"))
-        )
-        days, _ = concurrently(
-            self.spark, lambda: materialize(days), lambda: self.set_aside.append(lines.where("reason IS NOT NULL"), label)
-        )
-        self.days.replace(days, label)
+        days = self.days.read().unionByName(on_time).groupBy("sale_day", "leader", "location")
+        figures = F.expr("sum(lines) AS lines"), sum_or_zero("sold").alias("sold")
+        self.days.replace(days.agg(*figures, F.expr("max(received_at) AS received_at")), label)

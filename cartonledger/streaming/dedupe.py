@@ -1,35 +1,33 @@
 """Pass on each order line and each correction once, although the exports overlap."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.sources.tables import SCHEMAS
-from cartonledger.storage import make_folder
+from cartonledger.streaming.runner import once_per_batch
+
+SCHEMA = SCHEMAS["sales_orders"].removesuffix(", received_at TIMESTAMP_NTZ")
 
 
 class OrderEvents:
-    """A Parquet table of distinct order events: rows that differ in anything but the time they were received.
+    """A table of distinct order events: rows that differ in anything but the time they were received.
 
-    A copy may come at any time, so no watermark clears the state. It is keyed by the whole event, which spreads it
-    evenly, and is checkpointed with the table's file log, which makes the output exactly-once.
+    The table is its own memory of what has been seen. All copies of an event share a week, so a micro-batch is
+    compared only with the weeks it has rows for.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path
-        make_folder(spark, f"{path}/events")
+        self.events = StoredTable(spark, f"{path}/events", SCHEMA, "week_start")
 
     def follow(self, orders: DataFrame) -> DataStreamWriter:
         """The job that appends the events it has not seen yet."""
-        events = orders.drop("received_at")
-        # State keys are compared as bytes, in which -0.0 differs from 0.0; adding zero makes them one.
-        keyed = events.withColumn("amount", F.col("quantity") + 0.0)
-        unseen = keyed.dropDuplicates([name for name in keyed.columns if name != "quantity"]).drop("amount")
-        return unseen.writeStream.format("parquet").options(
-            path=f"{self.path}/events", checkpointLocation=f"{self.path}/checkpoint"
-        )
-
-    def read(self) -> DataFrame:
-        """Everything passed on so far."""
-        return self.spark.read.schema(SCHEMAS["sales_orders"]).parquet(f"{self.path}/events").drop("received_at")
+        return once_per_batch(orders.drop("received_at"), self.events, f"{self.path}/checkpoint", self._pass_on)
+
+    def _pass_on(self, batch: DataFrame, label: str) -> None:
+        # Copies are merged within each task first, so that a flood of one event does not reach the join.
+        unseen = batch.distinct()
+        if self.events.labels():
+            unseen = unseen.subtract(self.events.read(self.events.partitions_of(batch)))
+        self.events.append(unseen, label)

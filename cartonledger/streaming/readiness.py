@@ -54,7 +54,8 @@ class FolderWatch:
 
     def follow(self, workbooks: DataFrame) -> DataStreamWriter:
         """The job that keeps the status current."""
-        uploads = workbooks.where(F.col("kind").isin(*KINDS)).select("file_id", "folder", "kind", "version", "uploaded_at")
+        inputs = workbooks.where(F.col("kind").isin(*KINDS))
+        uploads = inputs.select("file_id", "folder", "kind", "version", "uploaded_at")
         return once_per_batch(uploads, self.status, f"{self.path}/checkpoint", self._review)
 
     def _review(self, batch: DataFrame, label: str) -> None:

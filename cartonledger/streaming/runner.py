@@ -1,54 +1,39 @@
-"""What the streaming jobs share: repeat-safe micro-batches and a way to run until the input ends."""
+"""What the streaming jobs share: repeat-safe micro-batches and a way to run until the input ends.
+
+The jobs keep their state in stored tables rather than in Spark's per-key stream state. Rows count however late they
+come, so no watermark could ever clear that state, and it would send all rows of a hot key to one task.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
+from cartonledger.runtime import materialize
 from cartonledger.sinks.stored_table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def once_per_batch(
     stream: DataFrame, table: StoredTable, checkpoint: str, update: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Call ``update`` with each micro-batch and a label; its last act must be to commit to ``table`` under that label.
+    """Call ``update`` with each micro-batch and a label. Its last act must be a commit to ``table`` with that label.
 
-    After a stop Spark delivers the last micro-batch again. If the table has its label, it is skipped.
+    After a stop Spark delivers the last micro-batch again; if the table has its label, it is skipped. The batch is
+    read from its source once, so ``update`` may use it any number of times.
     """
 
     def unless_committed(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in table.labels():
-            # Spark requires that a batch be consumed, so that the query's own state is saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            update(batch, label)
+        if label not in table.labels():
+            update(materialize(batch), label)
 
     return stream.writeStream.foreachBatch(unless_committed).option("checkpointLocation", checkpoint)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job. State that Spark would keep on the executors' heap is kept on their disks, in RocksDB."""
-    configured = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _DISK_STORE if configured == _HEAP_STORE else configured)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_STATE_STORE, configured)
-
-
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run jobs side by side over everything that has arrived, then stop. A later call goes on from there."""
-    queries = []
+def drain(job: DataStreamWriter) -> None:
+    """Run a job over everything that has arrived, then stop. A later call goes on from there."""
+    query = job.trigger(availableNow=True).start()
     try:
-        for writer in writers:
-            queries.append(start(spark, writer.trigger(availableNow=True)))
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartonledger.analytics.positions import SERIES
 from cartonledger.functions.numbers import sum_or_zero
-from cartonledger.operators.grants import credited_grants
-from cartonledger.operators.sales import credited_lines
+from cartonledger.operators.sales import SERIES
 from cartonledger.rules import STANDARD, Rules
-from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.runtime import concurrently, materialize
+from cartonledger.scaling.joins import look_up
 from cartonledger.scaling.running import running_sums
 from cartonledger.sinks.stored_table import StoredTable
-from cartonledger.streaming.balance import interleave, separate
+from cartonledger.streaming.arrivals import Arrivals
 from cartonledger.streaming.runner import once_per_batch
 
 # How long a team has to sell a grant.
@@ -39,11 +37,11 @@ def grant_uptake(grants: DataFrame, sales: DataFrame) -> DataFrame:
     are sorted in among the sales, and the running totals at the two ends are subtracted.
     """
     days = f"explode(sequence(date(granted_at), date(granted_at + {WINDOW}))) AS day"
-    open_days = grants.selectExpr(*SERIES, days).distinct()
-    nearby = splittable_join(sales.withColumn("day", F.to_date("ordered_at")), open_days, [*SERIES, "day"], "left_semi")
+    open_days = materialize(grants.selectExpr(*SERIES, days, "true AS is_open").distinct())
+    nearby = look_up(sales.withColumn("day", F.to_date("ordered_at")), open_days, [*SERIES, "day"]).where("is_open")
 
     ends = grants.selectExpr(*GRANT, f"stack(2, -1, granted_at, 1, granted_at + {WINDOW}) AS (sign, ordered_at)")
-    timeline = ends.unionByName(nearby.drop("day"), allowMissingColumns=True)
+    timeline = ends.unionByName(nearby.select(*sales.columns), allowMissingColumns=True)
     return (
         running_sums(timeline, SERIES, ["ordered_at", F.asc_nulls_last("sign"), "entry_id"], "lines", "sold")
         .where("sign IS NOT NULL")
@@ -60,32 +58,32 @@ class GrantUptake:
         self, spark: SparkSession, path: str, roster: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
     ) -> None:
         self.path = path
-        self.roster = roster
-        self.leaders = leaders
-        self.rules = rules
+        self.arrivals = Arrivals(roster, leaders, rules)
         self.grants = StoredTable(spark, f"{path}/grants", GRANTS_SCHEMA, _span("granted_at"))
         self.sales = StoredTable(spark, f"{path}/sales", SALES_SCHEMA, _span("ordered_at"))
 
     def follow(self, additional: DataFrame, orders: DataFrame) -> DataStreamWriter:
         """The job that keeps the grants' uptake current, in whatever order grants and orders arrive."""
-        return once_per_batch(interleave(additional, orders), self.grants, f"{self.path}/checkpoint", self._match)
+        stream = self.arrivals.combine(additional, orders).where("coalesce(granted_at, ordered_at) IS NOT NULL")
+        return once_per_batch(stream, self.grants, f"{self.path}/checkpoint", self._match)
 
     def read(self) -> DataFrame:
         """Every grant so far with its uptake."""
         return self.grants.read().drop("granted_at")
 
     def _match(self, batch: DataFrame, label: str) -> None:
-        additional, orders = separate(batch)
-        new_grants = credited_grants(additional, self.leaders).where("cartons > 0 AND granted_at IS NOT NULL")
-        new_grants = materialize(new_grants.withColumnRenamed("cartons", "granted").select(*GRANT))
-        new_sales = materialize(
-            credited_lines(orders.where("ordered_at IS NOT NULL"), self.roster, self.leaders, self.rules)
-            .groupBy(*SERIES, "ordered_at")
-            .agg(F.expr("count(*) AS lines"), sum_or_zero("cartons").alias("sold"))
+        granted, credited = self.arrivals.separate(batch)
+        new_grants = granted.where("cartons > 0").withColumnRenamed("cartons", "granted").select(*GRANT)
+        new_sales = credited.groupBy(*SERIES, "ordered_at").agg(
+            F.expr("count(*) AS lines"), sum_or_zero("cartons").alias("sold")
         )
-        self.sales.append(new_sales, label)
-
-        touched = self.grants.partitions_of(new_grants) | _with_neighbours(self.sales.partitions_of(new_sales), -1)
+        grant_spans, sale_spans, _ = concurrently(
+            batch.sparkSession,
+            lambda: self.grants.partitions_of(new_grants),
+            lambda: self.sales.partitions_of(credited),
+            lambda: self.sales.append(new_sales, label),
+        )
+        touched = grant_spans | _with_neighbours(sale_spans, -1)
         grants = self.grants.read(touched).select(*GRANT).unionByName(new_grants)
         self.grants.replace(grant_uptake(grants, self.sales.read(_with_neighbours(touched, 1))), label)
 

@@ -10,7 +10,8 @@ WEEKS = [week(number) for number in (0, 1, 2, 3, 5, 6, 7)]
 LINES = ["0102", "L", "l", "L ", "A&B <新品>", "Z"]
 SKUS = ["B1", "B1", "B1", "B2", "C3", "C3 ", " b2", "b1", "X9", "B😀", "Bｚ", "Comments", "C", "", None]
 NUMBERS = ["3", "8", "20", "0", " 7 ", "+3", ".5", "4.", "1E1", "-2", "-0", "\t2\n"]
-CELLS = [*NUMBERS, *NUMBERS, "tbd", "5d", "NaN", "1,000", "１２", "1e999", "1_0", ".", " ", "\N{NO-BREAK SPACE}1", "", None]
+NOT_NUMBERS = ["tbd", "5d", "NaN", "1,000", "１２", "1e999", "1_0", ".", " ", "\N{NO-BREAK SPACE}1", "", None]
+CELLS = [*NUMBERS, *NUMBERS, *NOT_NUMBERS]
 ITEMS = [
     *["Mint 10 Bars", "Lime 25 bar", "50  BARS/box"] * 3,
     *["10bars", "2.5 bars", "12 barrels", "5 bar 10 bars", "１２ bars", "٢٠\N{IDEOGRAPHIC SPACE}bars", "0 bars"],

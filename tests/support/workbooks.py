@@ -10,6 +10,7 @@ from zipfile import ZipFile
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 COLUMNS = [first + last for first in ["", *ascii_uppercase] for last in ascii_uppercase]
 
 FRONT_SHEETS = {"Read me": [["How to fill in"]], "Stock": [], "Inbound": [], "Summary": []}
@@ -80,7 +81,7 @@ def as_text(value: str | float | None) -> str | None:
 
 def _links(links: Iterable[tuple[str, str, str]]) -> str:
     items = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{part}"/>' for key, kind, part in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{items}</Relationships>'
 
 
 def _text(element: Element, tag: str) -> str:

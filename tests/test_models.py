@@ -60,6 +60,14 @@ def test_forecast(run, data_dir, is_realistic):
     assert not is_realistic or rmse[0] < min(rmse[1:])
 
 
+def test_a_mistyped_quantity_does_not_inflate_the_next_forecasts(spark):
+    calendar = [week(number) for number in range(12)]
+    rows = [(start, "ann", "ca", f"B{sku}", 4.0 + sku) for start in calendar for sku in range(5)]
+    rows[-11] = (*rows[-11][:4], 5_000.0)
+    sold = spark.createDataFrame(rows, "week_start DATE, leader STRING, location STRING, sku STRING, sold DOUBLE")
+    assert all(3 < forecast < 25 for (forecast,) in tuples(forecast_demand(sold, calendar).predictions, "forecast"))
+
+
 def test_risk(run, data_dir, is_realistic):
     risks, quality = run(queries.oversell_risk)
     positions = run_sql("net_positions", data_dir).to_pandas().assign(oversold=lambda rows: rows.remaining < 0)

@@ -17,8 +17,8 @@ from cartonledger.runtime import shared_folder
 from cartonledger.scaling.components import connected_components
 from cartonledger.scaling.joins import look_up, splittable_join
 from cartonledger.scaling.running import exact_medians, running_maxima, running_sums
-from cartonledger.sinks import workbooks as workbook_sink
-from cartonledger.sources import workbooks as workbook_source
+from cartonledger.sinks import workbooks as sink
+from cartonledger.sources import workbooks as source
 from tests.support.tables import settings, tuples
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -105,7 +105,7 @@ def test_order_lines_get_their_team_without_a_shuffle(spark, awkward_dir, capsys
 
 
 def test_task_code_needs_no_installed_package(tmp_path):
-    steps = [workbook_source._decode, workbook_sink._write_files, workbook_sink._withdraw_files, workbook_sink._read_file]
+    steps = [source._decode, sink._write_files, sink._withdraw_files, sink._read_file]
     command = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(command, input=cloudpickle.dumps(steps), cwd=tmp_path, check=True)
 

@@ -58,11 +58,15 @@ def test_heavy_skus_are_all_found(spark, data_dir, lines):
 
 
 def test_sketches_hold_their_bounds_once_they_are_full(spark):
-    sku = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 198 = 1 THEN 'heavy' WHEN id % 261 = 2 THEN 'light' ELSE string(id) END"
+    sku = """CASE
+        WHEN id % 3 = 0 THEN 'third' WHEN id % 198 = 1 THEN 'heavy' WHEN id % 261 = 2 THEN 'light' ELSE string(id)
+    END"""
     credited = spark.range(300_000).selectExpr("'ann' AS leader", "DATE '2024-09-01' AS week_start", f"{sku} AS sku")
     heavy = dict(tuples(sketches.heavy_skus(credited), "sku", "estimated_lines"))
     assert heavy == pytest.approx({"third": 100_000, "heavy": 1_516}, abs=300)
-    assert sketches.distinct_skus(credited).first().skus_week == pytest.approx(200_003 - 1_516 - 1_150, rel=0.03)
+    arrangements = credited.coalesce(1), credited.union(credited)
+    (estimate,) = {sketches.distinct_skus(lines).first().skus_week for lines in arrangements}
+    assert estimate == pytest.approx(200_003 - 1_516 - 1_150, rel=0.03)
 
 
 def test_the_audit_sample_is_complete_fair_and_repeatable(spark, data_dir, lines):

@@ -68,7 +68,7 @@ def test_a_stored_sheet_is_refused_and_never_rewritten(spark, tmp_path):
 
 def test_a_merge_of_forms_is_all_or_nothing_and_repeatable(spark, tmp_path):
     table = allocation_table(spark, str(tmp_path))
-    opening = [allocation(sku="B-dropped", qty=5), allocation(product_line="M", sku=None), allocation(week_start=week(1))]
+    opening = [allocation(sku="B0", qty=5), allocation(product_line="M", sku=None), allocation(week_start=week(1))]
     table.append(frame(spark, "allocations", opening), "opening")
     before = tuples(table.read())
     revisions = frame(spark, "allocations", [allocation(qty=2), allocation(qty=2), allocation(batch="wed", qty=None)])
@@ -106,7 +106,8 @@ def test_deliveries_resume_after_a_stop_and_may_come_in_any_order(spark, tmp_pat
 
 def test_a_repeated_refresh_counts_no_row_twice(spark, tmp_path):
     grants = frame(spark, "additional", [grant(ca_allo="1", granted_at=None), grant(ca_allo="2", granted_at=at(7))])
-    orders = frame(spark, "sales_orders", [order(quantity=n, received_at=at(day)) for n, day in ((3, 6), (4, 7), (9, 30))])
+    lines = [order(quantity=cartons, received_at=at(day)) for cartons, day in ((3, 6), (4, 7), (9, 30))]
+    orders = frame(spark, "sales_orders", lines)
     stored = ClosedBalances(spark, str(tmp_path), frame(spark, "roster", roster(("Al", "Ann"))), ["ann"])
     stored.close(frame(spark, "allocations", [allocation(qty=10)]), grants, orders)
 

@@ -70,7 +70,7 @@ def test_a_step_cut_in_two_raises_no_false_alert_and_a_return_allows_a_second(sp
         add_file(tmp_path, "sales_orders", [order(received_at=at(day), quantity=n) for day, n in delivery])
         job = OversellAlerts(spark, f"{tmp_path}/out", frame(spark, "roster", roster(("Al", "Ann"))), ["ann"])
         job.open(frame(spark, "allocations", [allocation(qty=5)]), frame(spark, "additional"))
-        drain(spark, job.follow(stream_table(spark, str(tmp_path), "sales_orders")))
+        drain(job.follow(stream_table(spark, str(tmp_path), "sales_orders")))
     assert tuples(job.alerts.read(), "received_at", "sold_so_far") == [(at(2), 6)]
     assert tuples(job.read(), "received_at", "sold_so_far") == [(at(2), 6), (at(5), 11)]
 
@@ -81,7 +81,7 @@ def test_late_and_undated_lines_are_set_aside(spark, tmp_path):
     add_file(tmp_path, "sales_orders", lines[:2])
     add_file(tmp_path, "sales_orders", lines[2:])
     job = DailyCartons(spark, f"{tmp_path}/out", frame(spark, "roster", roster(("Al", "Ann"))), ["ann"])
-    drain(spark, job.follow(stream_table(spark, str(tmp_path), "sales_orders", files_per_batch=1)))
+    drain(job.follow(stream_table(spark, str(tmp_path), "sales_orders", files_per_batch=1)))
 
     assert job.days.labels() == ["batch-0", "batch-1"]
     assert tuples(job.set_aside.read(), "line_id", "reason") == [(1, "late"), (2, "undated")]

@@ -91,7 +91,8 @@ def test_each_fault_is_named_and_no_older_file_stands_in(spark):
     breaks_halfway = package({"fine": "<row><c><v>1</v></c></row>", "broken": "<row><c>"})
     saturday = workbook({**FRONT_SHEETS, "b": [[], ["SKU "]], "A": [], "ok": [[], ["x", "Sku"]]})
     wednesday = workbook({"A": [["sku"]], "a": [], "Stock": []})
-    files = example.uploads("f", 0, sat=saturday, wed=wednesday, roster=workbook({"R": [["Name"]], "S": example.ROSTER}))
+    roster = workbook({"R": [["Name"]], "S": example.ROSTER})
+    files = example.uploads("f", 0, sat=saturday, wed=wednesday, roster=roster)
     files = [file for file in files if file["kind"] != "additional"]
     workbooks = frame(spark, "workbooks", [*files, upload(-1, "f", "sales", breaks_halfway, version=2)])
 
