@@ -9,7 +9,7 @@ from cartonledger.jobs.weekly_report import run_weekly_report
 from cartonledger.plans.catalog import AREAS, all_queries, queries_of
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.session import build_session
-from cartonledger.sources.uploads import read_workbook_folder
+from cartonledger.sources.uploads import KIND_PATTERNS, read_workbook_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,6 +30,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="where the workbooks and their ledger are kept")
     report.add_argument("--leaders", required=True, nargs="+", type=str.lower)
     report.add_argument("--resume", action="store_true", help="skip folders whose files have not changed")
+    for kind, pattern in KIND_PATTERNS.items():
+        report.add_argument(f"--{kind}-name", default=pattern, metavar="REGEX", help=f"finds the {kind} file by name")
     report.add_argument("--sku-prefixes", nargs="+", default=STANDARD.sku_prefixes)
     report.add_argument("--bars-per-carton", type=int, default=STANDARD.bars_per_carton)
     report.add_argument("--first-sheet", type=int, default=STANDARD.first_sheet, help="counted from 0")
@@ -48,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _weekly_report(options: argparse.Namespace) -> None:
     rules = Rules(tuple(options.sku_prefixes), options.bars_per_carton, options.first_sheet, options.last_sheet)
-    workbooks = read_workbook_folder(build_session(), options.input)
+    kinds = {kind: getattr(options, f"{kind}_name") for kind in KIND_PATTERNS}
+    workbooks = read_workbook_folder(build_session(), options.input, kinds)
     leaders = list(dict.fromkeys(options.leaders))
     refusals = run_weekly_report(workbooks, leaders, options.output, options.resume, rules).refusals()
     if faulty := refusals.count():

@@ -32,7 +32,7 @@ def append_report(spark: SparkSession, data_dir: str, output: str | None = None)
     report = materialize(allocation_report(books.allocations, books.moved, books.leaders))
     weeks, week = weeks_of(report), F.col("week_start")
     table = ReportTable(spark, output or fresh_folder(spark, "report-table"))
-    table.replace_leaders(report.where(~week.isin(weeks[-1:])))
+    table.initialize(report.where(~week.isin(weeks[-1:])))
     verdicts = table.append_sheets(report.where(week.isin(weeks[-2:])))
     sheets = table.sheets().join(verdicts, list(SHEET), "left").fillna("kept", ["status"])
     return sheets.select(*SHEET, "status", "stored_rows", "ca_total", "tx_total")
@@ -44,7 +44,7 @@ def merge_revised_forms(spark: SparkSession, data_dir: str, output: str | None =
     revisions, _ = concurrently(
         spark,
         read_product_sheets(spark, data_dir).allocations,
-        lambda: table.append(read_table(spark, data_dir, "allocations"), "opening"),
+        lambda: table.initialize(read_table(spark, data_dir, "allocations")),
     )
     return merge_revisions(table, revisions)
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream checkpoints lookups in every micro-batch; Spark drops them once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One balance has more generated classes than the default cache holds, and every micro-batch uses them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

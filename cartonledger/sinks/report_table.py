@@ -1,30 +1,26 @@
-"""The report as a Parquet table with one partition per leader."""
+"""The report as a stored table with one partition per leader. Unlike a workbook, it has no limit on its rows."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonledger.functions.labels import AMOUNT_COLUMNS
-from cartonledger.operators.report import REPORT_COLUMNS, SHEET
+from cartonledger.operators.report import SHEET
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
-from cartonledger.storage import make_folder
+from cartonledger.scaling.joins import look_up
+from cartonledger.sinks.stored_table import StoredTable
 
 SCHEMA = "leader STRING, week_start DATE, product_line STRING, sku STRING, row_no INT, flavor STRING, " + ", ".join(
     f"{name} DOUBLE" for name in AMOUNT_COLUMNS
 )
 
 
-class ReportTable:
-    """A plain Parquet table that any tool can read. Unlike a workbook, it has no limit on its rows."""
+class ReportTable(StoredTable):
+    """Holds the rows of :func:`~cartonledger.operators.report.allocation_report`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        make_folder(spark, path)
-
-    def read(self) -> DataFrame:
-        """The stored rows. The declared schema keeps a leader called ``007`` from coming back as a number."""
-        return self.spark.read.schema(SCHEMA).parquet(self.path).select(*REPORT_COLUMNS)
+        super().__init__(spark, path, SCHEMA, partition="leader")
 
     def sheets(self) -> DataFrame:
         """The stored sheets with their number of rows and their totals."""
@@ -33,7 +29,7 @@ class ReportTable:
 
     def replace_leaders(self, report: DataFrame) -> None:
         """Store ``report`` in place of all rows of the leaders it has. Other leaders' files are not touched."""
-        self._writer(report).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self.replace(report, "leaders")
 
     def append_sheets(self, report: DataFrame) -> DataFrame:
         """Add the sheets of ``report`` that are new, and refuse whole those that are already stored.
@@ -44,12 +40,6 @@ class ReportTable:
         stored = self.read().selectExpr(*SHEET, "'refused' AS status").distinct()
         offered = report.select(*SHEET).distinct()
         verdicts = materialize(offered.join(stored, list(SHEET), "left").fillna("appended", ["status"]))
-        new_rows = splittable_join(report, verdicts.where("status = 'appended'"), SHEET, "left_semi")
-        self._writer(new_rows).mode("append").parquet(self.path)
+        new_rows = look_up(report, verdicts, SHEET).where("status = 'appended'").drop("status")
+        self.append(new_rows, f"sheets-{uuid.uuid4().hex}")
         return verdicts
-
-    @staticmethod
-    def _writer(report: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives well-sized files: a large leader is split over many tasks and small ones share a task.
-        rows = report.select(*REPORT_COLUMNS).hint("rebalance", "leader")
-        return rows.sortWithinPartitions(*SHEET, "row_no").write.partitionBy("leader")

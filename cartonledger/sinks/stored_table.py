@@ -2,46 +2,61 @@
 
 import uuid
 from collections.abc import Collection
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonledger.storage import find, make_folder
 
 _MARKER = "_committed"
-_PART = "part"
+
+
+class _Commit(NamedTuple):
+    """One write, as the name of its folder tells it. ``mode`` is ``append`` or ``replace``."""
+
+    number: str
+    label: str
+    mode: str
+    attempt: str
+
+    @classmethod
+    def of(cls, folder: str) -> "_Commit":
+        return cls(*folder.removeprefix("commit=").split("."))
+
+    @property
+    def folder(self) -> str:
+        return "commit=" + ".".join(self)
 
 
 class StoredTable:
     """A table made of commits, for one writer at a time.
 
-    Each commit is an ordinary Parquet write into a new folder, ``<number>.<label>.<attempt>``, and counts only
-    once its marker exists. A job that stops halfway thus leaves the table as it was, and a restarted job sees from
-    the labels which deliveries or micro-batches are in. Nothing is overwritten or deleted.
+    Each commit is an ordinary partitioned Parquet write into a new folder, and counts only once its marker exists.
+    A job that stops halfway thus leaves the table as it was, and a restarted job sees from the commits' labels which
+    deliveries or micro-batches are in. No file is ever overwritten or deleted.
 
     Args:
         schema: The table's columns, as DDL.
-        partition: SQL for a row's partition, a date or an integer; the unit in which rows are replaced.
+        partition: The unit in which rows are replaced: a column, or SQL for an integer. By default, the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "0") -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.columns = [field.split(" ")[0] for field in schema.split(", ")]
         self._partition = partition
-
-    @property
-    def partition(self) -> Column:
-        """The partition that a row belongs to."""
-        return F.expr(f"string({self._partition})")
+        self._key = partition if partition in self.columns else "part"
 
     def labels(self) -> list[str]:
         """The labels of the commits so far, oldest first."""
-        return [commit.split(".")[1] for commit in self._commits()]
+        return [commit.label for commit in self._commits()]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
-        return {partition for (partition,) in rows.select(self.partition).distinct().collect()}
+        return {partition for (partition,) in rows.selectExpr(f"string({self._partition})").distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions of it. Later commits do not change the result."""
@@ -51,42 +66,50 @@ class StoredTable:
             if partitions is None or partition in partitions
             for folder in live
         ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        options = {"basePath": self.path} if folders else {}
+        return self.spark.read.options(**options).schema(self.schema).parquet(*folders).select(*self.columns)
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the table's first rows, unless it has a commit already."""
+        if not self._commits():
+            self._commit(rows, "opening", "replace")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to the table, unless a commit with this label has added them already."""
         if label not in self.labels():
-            self._commit(rows, label, "add", ())
+            self._commit(rows, label, "append")
 
     def replace(self, rows: DataFrame, label: str, partitions: Collection[str] = ()) -> None:
         """Put ``rows`` in place of the partitions they belong to, and of ``partitions``, which may end up empty."""
-        self._commit(rows, label, "set", partitions)
+        self._commit(rows, label, "replace", partitions)
 
     def unused_commits(self) -> list[str]:
-        """Commit folders that the table no longer reads. The owner may delete them while no job uses the table."""
-        used = {folder.rsplit("/", 1)[0] for live in self._live_folders().values() for folder in live}
-        folders = (f"{self.path}/{name}" for (name,) in find(self.spark, self.path, "*"))
-        return [folder for folder in folders if folder not in used]
+        """Commit folders that the table no longer needs. The owner may delete them while no job uses the table."""
+        used = {folder.split("/")[-2] for live in self._live_folders().values() for folder in live}
+        used |= {commit.folder for commit in self._commits()[-1:]}
+        return [f"{self.path}/{name}" for (name,) in find(self.spark, self.path, "commit=*") if name not in used]
 
-    def _commits(self) -> list[str]:
-        return [commit for commit, _ in find(self.spark, self.path, f"*/{_MARKER}")]
+    def _commits(self) -> list[_Commit]:
+        return [_Commit.of(folder) for folder, _ in find(self.spark, self.path, f"commit=*/{_MARKER}")]
 
     def _live_folders(self) -> dict[str, list[str]]:
-        committed = set(self._commits())
+        modes = {commit.folder: commit.mode for commit in self._commits()}
         live: dict[str, list[str]] = {}
-        for commit, part in find(self.spark, self.path, f"*/{_PART}=*"):
-            if commit in committed:
-                partition = part.removeprefix(f"{_PART}=")
-                earlier = live.get(partition, []) if commit.endswith(".add") else []
+        for commit, part in find(self.spark, self.path, f"commit=*/{self._key}=*"):
+            if commit in modes:
+                partition = unquote(part.removeprefix(f"{self._key}="))
+                earlier = live.get(partition, []) if modes[commit] == "append" else []
                 live[partition] = [*earlier, f"{self.path}/{commit}/{part}"]
         return live
 
-    def _commit(self, rows: DataFrame, label: str, mode: str, partitions: Collection[str]) -> None:
+    def _commit(self, rows: DataFrame, label: str, mode: str, partitions: Collection[str] = ()) -> None:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens, unlike {label!r}")
-        number = max((int(commit.split(".")[0]) for commit in self._commits()), default=0) + 1
-        folder = f"{self.path}/{number:010d}.{label}.{uuid.uuid4().hex[:12]}.{mode}"
-        rows.withColumn(_PART, self.partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
+        folder = self.path + "/" + _Commit(f"{number:010d}", label, mode, uuid.uuid4().hex[:12]).folder
+        # Rebalancing gives well-sized files: a large partition is split over many tasks, and small ones share one.
+        keyed = rows.withColumn(self._key, F.expr(self._partition)).hint("rebalance", self._key)
+        keyed.write.partitionBy(self._key).parquet(folder)
         for partition in partitions:
-            make_folder(self.spark, f"{folder}/{_PART}={partition}")
+            make_folder(self.spark, f"{folder}/{self._key}={partition}")
         make_folder(self.spark, f"{folder}/{_MARKER}")

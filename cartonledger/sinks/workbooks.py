@@ -38,7 +38,7 @@ class ReportShelf:
     ::
 
         <root>/reports/<one folder per scope column>/<leader>Sum.xlsx    complete workbooks only
-        <root>/withdrawn/<run>/...                                       workbooks that are no longer valid
+        <root>/withdrawn/<run>/...                                       earlier workbooks, replaced or invalid
         <root>/_staging/                                                 workbooks being written
 
     Args:
@@ -125,21 +125,22 @@ def _safe_name(text: str) -> str:
     return re.sub(r'[\x00-\x1f%/\\:*?"<>|]|^[._]', lambda match: f"%{ord(match[0]):02X}", text)
 
 
-def _move(system: fs.FileSystem, source: str, target: str) -> None:
-    system.create_dir(posixpath.dirname(target))
-    system.move(source, target)
+def _with_folder(system: fs.FileSystem, path: str) -> str:
+    """``path``, once the folder it lies in exists."""
+    system.create_dir(posixpath.dirname(path))
+    return path
 
 
 def _write_files(shelf: TaskFolder, rows: Iterator[tuple]) -> Iterator[tuple]:
     system, root = shelf.open()
-    system.create_dir(f"{root}/_staging")
+    attempt = uuid.uuid4().hex
+    draft = _with_folder(system, f"{root}/_staging/{attempt}.part")
     for (report, leader), workbook in groupby(rows, itemgetter(0, 1)):
         header = sheet_labels(leader)
         sheets = (
             (name, chain([header], (values for _, _, _, _, *values in sheet if values[0] is not None)))
             for name, sheet in groupby(workbook, itemgetter(3))
         )
-        draft, name = f"{root}/_staging/{uuid.uuid4().hex}.part", _safe_name(leader) + FILE_SUFFIX
         stream = system.open_output_stream(draft, buffer_size=2**16)
         try:
             with stream:
@@ -147,7 +148,11 @@ def _write_files(shelf: TaskFolder, rows: Iterator[tuple]) -> Iterator[tuple]:
         except BaseException:
             system.delete_file(draft)
             raise
-        _move(system, draft, f"{root}/reports/{report_folder(report)}/{name}")
+        name = _safe_name(leader) + FILE_SUFFIX
+        path = f"{report_folder(report)}/{name}"
+        if system.get_file_info(f"{root}/reports/{path}").is_file:
+            system.copy_file(f"{root}/reports/{path}", _with_folder(system, f"{root}/withdrawn/{attempt}/{path}"))
+        system.move(draft, _with_folder(system, f"{root}/reports/{path}"))
         yield report, leader, name
 
 
@@ -163,7 +168,7 @@ def _withdraw_files(shelf: TaskFolder, run: str, report: list[str], keep: list[s
     for _, leader, name in _list_files(shelf, report):
         if leader not in keep:
             path = f"{report_folder(report)}/{name}"
-            _move(system, f"{root}/reports/{path}", f"{root}/withdrawn/{run}/{path}")
+            system.move(f"{root}/reports/{path}", _with_folder(system, f"{root}/withdrawn/{run}/{path}"))
             yield report, leader, name
 
 

@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonledger.storage import absolute_path
+from cartonledger.storage import TaskFolder, absolute_path
 
 # How a file's name tells its kind. The first pattern that matches, in any case, decides.
 KIND_PATTERNS = {
     "sat": r"周六|周末|(?<![a-z])sat(urday)?(?![a-z])",
     "wed": r"周三|(?<![a-z])wed(nesday)?(?![a-z])",
-    "additional": r"additional|额外",
+    "additional": r"additional|额外|extras?(?![a-z])",
     "roster": r"roster|staff|list of",
-    "sales": r"sales|orders",
+    "sales": r"sales|order",
 }
 VERSION_PATTERN = r"(?i)(?<![a-z])v([0-9]{1,9})(?![0-9])"
 
@@ -21,22 +23,40 @@ VERSION_PATTERN = r"(?i)(?<![a-z])v([0-9]{1,9})(?![0-9])"
 def read_workbook_folder(spark: SparkSession, root: str, kinds: Mapping[str, str] = KIND_PATTERNS) -> DataFrame:
     """One row per XLSX file under ``root``, in the columns of the ``workbooks`` table.
 
-    Each directory is one weekly ``folder``, named by its path below ``root``. Kind and version (``v3``) come from
-    the file name; of two files with one version, the one saved later has the higher ``file_id``, to the second.
-    Saving a file again changes its id, so a resumed report notices. Lock files (``~$...``) are left out.
+    Each directory is one weekly ``folder``, named by its path below ``root``; ``root`` itself is ``.``. Kind and
+    version (``v3``) come from the file name. Of two files, the one saved later has the higher ``file_id``, to the
+    second, and saving a file again changes its id. Hidden files are left out, and lock files (``~$...``) have no kind.
     """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    prefix = absolute_path(spark, root).rstrip("/") + "/"
-    relative = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    relative = F.substr(relative, F.lit(len(prefix) + 1))
+    relative = F.col("relative")
     name = F.substring_index(relative, "/", -1)
-    fingerprint = "pmod(xxhash64(path, length, modificationTime), shiftleft(1L, 31))"
-    return files.select(
+    fingerprint = "pmod(xxhash64(relative, length, modificationTime), shiftleft(1L, 31))"
+    kind = F.coalesce(*(F.when(name.rlike(f"(?i){pattern}"), kind) for kind, pattern in kinds.items()))
+    files = _filled_files(spark, root).unionByName(_empty_files(spark, root))
+    return files.where(~relative.rlike("(^|/)[._]")).select(
         F.expr(f"shiftleft(unix_seconds(modificationTime), 31) + {fingerprint} AS file_id"),
         F.coalesce(F.regexp_substr(relative, F.lit("(?s)^.+(?=/)")), F.lit(".")).alias("folder"),
-        F.coalesce(*(F.when(name.rlike(f"(?i){pattern}"), kind) for kind, pattern in kinds.items())).alias("kind"),
+        F.when(~name.startswith("~$"), kind).alias("kind"),
         F.coalesce(F.regexp_extract(name, VERSION_PATTERN, 1).try_cast("int"), F.lit(1)).alias("version"),
         name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         "content",
-    ).where("NOT startswith(file_name, '~$')")
+    )
+
+
+def _filled_files(spark: SparkSession, root: str) -> DataFrame:
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
+    start = len(absolute_path(spark, root).rstrip("/")) + 2
+    relative = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {start}) AS relative"
+    return files.selectExpr(relative, "length", "modificationTime", "content")
+
+
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """Spark passes over files of no length. A failed upload must be reported, not give way to an older file."""
+    system, path = TaskFolder(spark, root).open()
+    listing = system.get_file_info(fs.FileSelector(path, recursive=True))
+    files = [file for file in listing if file.size == 0 and file.path.lower().endswith(".xlsx")]
+    found = {
+        "relative": pa.array([file.path.removeprefix(path).lstrip("/") for file in files], pa.string()),
+        "modificationTime": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+    }
+    return spark.createDataFrame(pa.table(found)).selectExpr("*", "0L AS length", "binary('') AS content")

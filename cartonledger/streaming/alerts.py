@@ -50,8 +50,8 @@ class OversellAlerts:
         limits = amounts.groupBy(*POSITION).agg(sum_or_zero("cartons").alias("allocated"))
         concurrently(
             allocations.sparkSession,
-            lambda: self.limits.append(limits, "opening"),
-            lambda: self.listed.append(listed_skus(allocations, self.rules).drop("sheets"), "opening"),
+            lambda: self.limits.initialize(limits),
+            lambda: self.listed.initialize(listed_skus(allocations, self.rules).drop("sheets")),
         )
 
     def follow(self, orders: DataFrame) -> DataStreamWriter:

@@ -35,7 +35,7 @@ class LiveBalance:
         """Store the allocations with nothing granted or sold, unless an earlier run has done so."""
         nothing = self.table.read(partitions=()).select(*POSITION, *MOVEMENTS).limit(0)
         opening = balance_after(allocations, nothing, self.arrivals.leaders, self.arrivals.rules)
-        self.table.append(opening.drop("flavor"), "opening")
+        self.table.initialize(opening.drop("flavor"))
 
     def follow(self, additional: DataFrame, orders: DataFrame) -> DataStreamWriter:
         """The job that books both streams into the stored balance."""

@@ -15,10 +15,6 @@ from tests.support.stops import Stop, stop_before_commit
 from tests.support.tables import WEEK, allocation, at, frame, grant, order, roster, tuples, week
 
 
-def files_in(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
-
-
 def report(spark, *sheets, total=1.0):
     rows = [(leader, WEEK, line, "B1", 1, None, *[total] * len(AMOUNT_COLUMNS)) for leader, line in sheets]
     return spark.createDataFrame(rows, SCHEMA)
@@ -48,22 +44,22 @@ def test_commits_replace_append_and_empty_partitions(spark, tmp_path):
 
 def test_replacing_one_leader_leaves_the_others_files_alone(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path))
-    table.replace_leaders(report(spark, ("007", "0102"), ("zoë", "0102"), ("zoë", "L")))
-    untouched = files_in(tmp_path / "leader=007")
-    table.replace_leaders(report(spark, ("zoë", "L"), total=2.0))
-    assert tuples(table.read(), "leader", "product_line", "ca_total") == [("007", "0102", 1), ("zoë", "L", 2)]
-    assert untouched and files_in(tmp_path / "leader=007") == untouched
+    table.replace_leaders(report(spark, ("007", "0102"), ("zoë/*", "0102"), ("zoë/*", "L")))
+    untouched = table.read({"007"}).inputFiles()
+    table.replace_leaders(report(spark, ("zoë/*", "L"), total=2.0))
+    assert tuples(table.read(), "leader", "product_line", "ca_total") == [("007", "0102", 1), ("zoë/*", "L", 2)]
+    assert untouched and table.read({"007"}).inputFiles() == untouched
 
 
 def test_a_stored_sheet_is_refused_and_never_rewritten(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path))
     table.append_sheets(report(spark, ("ann", "L")))
-    stored = files_in(tmp_path)
+    stored = set(table.read().inputFiles())
     offered = report(spark, ("ann", "L"), ("ann", "l"), total=2.0)
     assert tuples(table.append_sheets(offered), "product_line", "status") == [("L", "refused"), ("l", "appended")]
     assert tuples(table.append_sheets(offered), "status") == [("refused",), ("refused",)]
     assert tuples(table.read(), "product_line", "ca_total") == [("L", 1), ("l", 2)]
-    assert stored < files_in(tmp_path)
+    assert stored < set(table.read().inputFiles())
 
 
 def test_a_merge_of_forms_is_all_or_nothing_and_repeatable(spark, tmp_path):

@@ -55,12 +55,13 @@ def test_a_tree_of_files_reads_as_the_workbooks_table(spark, tmp_path):
     fill(root / "office/week")
     for name in ("~$Quota 周六 v3.xlsx", "notes.txt", "Satisfaction survey.xlsx"):
         (root / name).write_bytes(b"made up")
-    (root / "office/week/Sales_old.xlsx").write_bytes(b"made up")
+    (root / "office/week/Sales_old.xlsx").write_bytes(b"")
     os.utime(root / "office/week/Sales_old.xlsx", (1e9, 1e9))
 
     workbooks = read_workbook_folder(spark, str(root))
     assert tuples(workbooks, "folder", "kind", "version", "file_name") == [
         (".", None, 1, "Satisfaction survey.xlsx"),
+        (".", None, 3, "~$Quota 周六 v3.xlsx"),
         ("office/week", "additional", 1, FILE_NAMES["additional"]),
         ("office/week", "roster", 1, FILE_NAMES["roster"]),
         ("office/week", "sales", 1, FILE_NAMES["sales"]),
@@ -93,7 +94,8 @@ def test_resuming_redoes_only_what_is_unfinished_or_changed(spark, tmp_path):
     assert second["same/annSum.xlsx"] == first["same/annSum.xlsx"]
     assert tuples(report.workbooks(), "folder", "sales_file_id", "ca_total") == [("revised", 50, 27), ("same", 3, 21)]
     assert tuples(report.refusals(), "file_name", "reason") == [("staff v2.xlsx", "lacks the header(s) Staff!team")]
-    assert {file.parent.name for file in tmp_path.glob("withdrawn/*/*/annSum.xlsx")} == {"spoilt", "emptied"}
+    kept = {file.parent.name for file in tmp_path.glob("withdrawn/*/*/annSum.xlsx")}
+    assert kept == {"revised", "spoilt", "emptied"}
     assert not list(tmp_path.glob("_staging/*"))
 
     assert report.update(workbooks, resume=True) == 0
