@@ -88,7 +88,7 @@ def quantity_outliers(orders: DataFrame, min_lines: int = 20, max_score: float =
     """The lines whose quantity lies more than ``max_score`` spreads above the median of their SKU and unit.
 
     The spread is the median distance from the median, and at least 1. Both medians are exact, and are taken over
-    counts of distinct quantities rather than over the lines. Groups under ``min_lines`` lines are not judged.
+    counts of distinct quantities rather than over the lines. Groups under ``min_lines`` lines are left alone.
     """
     group = ["sku", "usage_unit"]
     lines = orders.where(F.isnotnull("sku") & (F.col("quantity") > 0) & F.col("usage_unit").isin(BOX, CARTON))

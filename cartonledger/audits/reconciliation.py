@@ -13,7 +13,7 @@ from cartonledger.operators.sales import has_counted_unit, with_cartons
 from cartonledger.operators.teams import assign_team
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.scaling.joins import look_up
 
 COUNTED = "counted"
 
@@ -84,6 +84,6 @@ def unlisted_sku_sales(sold: DataFrame, allocations: DataFrame, rules: Rules = S
 
 def _check_listing(rows: DataFrame, allocations: DataFrame, rules: Rules) -> DataFrame:
     """Rows without an outcome so far count if their SKU is listed in their week."""
-    joined = splittable_join(rows, listed_skus(allocations, rules), ["week_start", "sku"], "left")
+    joined = look_up(rows, materialize(listed_skus(allocations, rules)), ["week_start", "sku"])
     outcome = F.expr(f"coalesce(outcome, IF(sheets IS NULL, 'unlisted_sku', '{COUNTED}'))")
     return joined.withColumn("outcome", outcome).select(*rows.columns)

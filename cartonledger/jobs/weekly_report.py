@@ -20,7 +20,7 @@ from cartonledger.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
-# One row per folder and kind. The status is "started" until the folder is finished, and then the file's verdict.
+# One row per folder and kind. The status is "started" until the folder is finished, and then the result of its check.
 LEDGER_SCHEMA = (
     "folder STRING, kind STRING, file_id BIGINT, settings STRING, status STRING, file_name STRING, reason STRING"
 )
@@ -57,7 +57,7 @@ class WeeklyReport:
             lambda: self._record(files.withColumn("status", F.lit("started")), "started"),
         )
         concurrently(self.spark, lambda: self._publish(intake.complete_folders()), lambda: self._withdraw_stale(intake))
-        self._record(intake.verdicts.select(*files.columns, "status", "reason"), "finished")
+        self._record(intake.statuses.select(*files.columns, "status", "reason"), "finished")
         return folders
 
     def rows(self) -> DataFrame:
@@ -108,7 +108,7 @@ class WeeklyReport:
         """Withdraw what earlier runs wrote for these folders and this run does not replace."""
         is_reported = F.col("complete") & (F.size("tabs") > self.rules.first_sheet)
         keep = F.when(is_reported, text_array(self.leaders)).otherwise(text_array([]))
-        withdrawn = self.shelf.withdraw(intake.verdicts.where("kind = 'sat'").withColumn("keep", keep))
+        withdrawn = self.shelf.withdraw(intake.statuses.where("kind = 'sat'").withColumn("keep", keep))
         log.info("Withdrew %d workbook(s)", withdrawn)
 
     def _record(self, files: DataFrame, label: str) -> None:

@@ -15,8 +15,8 @@ from cartonledger.rules import HEADER_ROW
 from cartonledger.runtime import materialize, spread
 from cartonledger.sources.tables import weeks_of
 
+# The roles that a header names outright. The fifth role, "leader", is that of a header starting with a leader's name.
 NAMED_ROLES = ("sku", "flavor", "type", "total")
-ROLES = (*NAMED_ROLES, "leader")
 
 # Means over the cells of a column.
 _PROFILE = {

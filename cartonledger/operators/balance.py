@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.functions.labels import AMOUNT_COLUMNS
+from cartonledger.functions.numbers import sum_or_zero
 from cartonledger.functions.text import text_array
 from cartonledger.operators.allocations import (
     ALLOCATION_COLUMNS,
@@ -31,6 +32,9 @@ BALANCE_KEY = ("week_start", "leader", "product_line", "sku", "location")
 # The measures that come from outside the allocation sheets, and so belong to no product line.
 MOVEMENTS = ("additional", "sold")
 
+_AMOUNTS = (*BATCHES, *MOVEMENTS)
+_PACK = "map_from_entries(collect_list(entry))"
+
 
 def allocation_balance(
     allocations: DataFrame,
@@ -125,12 +129,38 @@ def net_positions(
     """The balance netted across product lines, so that grants and sales count once per SKU.
 
     ``remaining`` is what the team really has left; ``reported_total`` is what its ``sheets`` add up to.
+
+    The result is partitioned by SKU, so windows over a series or over the teams need no further shuffle. Once summed,
+    even the best-selling SKU has only one row per week and leader.
     """
-    measures = (*BATCHES, *MOVEMENTS)
+    keys = ["week_start", "sku"]
+    sums = _sum_per_leader(_position_amounts(allocations, moved, leaders, rules), keys, _AMOUNTS)
+    rows = (
+        sums.unionByName(listed_skus(allocations, rules), allowMissingColumns=True)
+        .repartition("sku")
+        .groupBy(*keys)
+        .agg(F.expr("max(sheets) AS sheets"), F.expr(f"{_PACK} AS _amounts"))
+        .where("sheets IS NOT NULL")
+    )
+    return _net(by_location(_per_leader(rows, leaders, _amounts=_AMOUNTS), _AMOUNTS))
+
+
+def active_positions(
+    allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
+) -> DataFrame:
+    """The :func:`net_positions` that have an allocation cell, a grant or an order line. All others are zero."""
+    amounts = _position_amounts(allocations, moved, leaders, rules)
+    sums = amounts.groupBy(*POSITION).agg(*(sum_or_zero(name).alias(name) for name in _AMOUNTS))
+    return _net(sums.join(listed_skus(allocations, rules), ["week_start", "sku"]))
+
+
+def _position_amounts(allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules) -> DataFrame:
     cells = on_saturday_lines(batch_amounts(sku_cells(allocations, rules), leaders), allocations)
-    amounts = cells.select(*POSITION, *BATCHES).unionByName(moved, allowMissingColumns=True)
-    rows = _attach(listed_skus(allocations, rules), amounts, ["week_start", "sku"], measures, "_amounts")
-    return by_location(_per_leader(rows, leaders, _amounts=measures), measures).selectExpr(
+    return cells.select(*POSITION, *BATCHES).unionByName(moved, allowMissingColumns=True)
+
+
+def _net(positions: DataFrame) -> DataFrame:
+    return positions.selectExpr(
         *POSITION,
         "sheets",
         "sat",
@@ -143,19 +173,19 @@ def net_positions(
     )
 
 
-def _attach(rows: DataFrame, amounts: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``: a map from leader to the sums of ``measures`` at each location."""
-    sums = {
-        f"{location}_{measure}": f"sum(IF(location = '{location}', {measure}, NULL))"
+def _sum_per_leader(amounts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One ``entry`` per ``keys`` and leader: that leader, and the sums of ``measures`` at each location."""
+    sums = ", ".join(
+        f"sum(IF(location = '{location}', {measure}, NULL)) AS {location}_{measure}"
         for location in LOCATIONS
         for measure in measures
-    }
-    packed = (
-        amounts.groupBy(*keys, "leader")
-        .agg(*(F.expr(f"{total} AS {column}") for column, total in sums.items()))
-        .groupBy(*keys)
-        .agg(F.expr(f"map_from_entries(collect_list(struct(leader, struct({', '.join(sums)})))) AS {name}"))
     )
+    return amounts.groupBy(*keys, "leader").agg(F.expr(f"struct(leader, struct({sums})) AS entry"))
+
+
+def _attach(rows: DataFrame, amounts: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``: a map from leader to the sums of ``measures`` at each location."""
+    packed = _sum_per_leader(amounts, keys, measures).groupBy(*keys).agg(F.expr(f"{_PACK} AS {name}"))
     return splittable_join(rows, packed, keys, "left")
 
 

@@ -46,7 +46,7 @@ def current_files(workbooks: DataFrame, kinds: Sequence[str] = KINDS) -> DataFra
     )
 
 
-def judge_files(files: DataFrame, outlines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def check_files(files: DataFrame, outlines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Give each of the :func:`current_files` a ``status``: ``missing``, ``unreadable``, ``bad_header`` or ``ok``.
 
     ``lacking`` lists absent headers as ``sheet!header``, ``reason`` puts any fault into words, and ``complete``
@@ -82,30 +82,30 @@ def judge_files(files: DataFrame, outlines: DataFrame, rules: Rules = STANDARD)
 
 @dataclass(frozen=True)
 class Intake:
-    """Uploaded workbooks, decoded and judged.
+    """Uploaded workbooks, decoded and checked.
 
     Attributes:
-        verdicts: The result of :func:`judge_files`.
+        statuses: The result of :func:`check_files`.
     """
 
     decoded: DecodedWorkbooks
-    verdicts: DataFrame
+    statuses: DataFrame
     rules: Rules = STANDARD
 
     @classmethod
     def of(cls, workbooks: DataFrame, files: DataFrame, rules: Rules = STANDARD) -> "Intake":
         """Open the given :func:`current_files`, and no others."""
         decoded = DecodedWorkbooks.of(workbooks.join(files, "file_id", "left_semi"))
-        return cls(decoded, materialize(judge_files(files, decoded.outlines(), rules)), rules)
+        return cls(decoded, materialize(check_files(files, decoded.outlines(), rules)), rules)
 
     def refusals(self) -> DataFrame:
         """The files that are not ok, each with a ``reason`` that a planner can act on."""
-        faulty = self.verdicts.where("status <> 'ok'")
+        faulty = self.statuses.where("status <> 'ok'")
         return faulty.select("folder", "kind", "file_id", "file_name", "status", "reason")
 
     def complete_folders(self) -> "Intake":
         """Only the folders in which every file is ok."""
-        return Intake(self.decoded, self.verdicts.where("complete"), self.rules)
+        return Intake(self.decoded, self.statuses.where("complete"), self.rules)
 
     def table(self, kind: str) -> DataFrame:
         """The rows below the header of the sound files of one kind, typed, whatever their column order and case.
@@ -133,7 +133,7 @@ class Intake:
         return ProductSheets(pairs, cells, leaders, ["folder"], self.rules)
 
     def _sound(self, *kinds: str) -> DataFrame:
-        return self.verdicts.where((F.col("status") == "ok") & F.col("kind").isin(*kinds))
+        return self.statuses.where((F.col("status") == "ok") & F.col("kind").isin(*kinds))
 
 
 def first_sheet_fields(decoded: DecodedWorkbooks) -> DataFrame:

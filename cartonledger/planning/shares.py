@@ -19,6 +19,7 @@ def with_recent_sales(rows: DataFrame, sold: DataFrame) -> DataFrame:
     return (
         rows.withColumn("_asked", F.lit(True))
         .unionByName(sold.selectExpr(*POSITION, "sold AS _sold"), allowMissingColumns=True)
+        .repartition("sku")
         .withColumn("recent", recent)
         .where("_asked")
         .drop("_asked", "_sold")

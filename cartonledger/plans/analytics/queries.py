@@ -15,12 +15,12 @@ def balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_oversold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leader's ten most oversold SKUs of a week."""
-    return positions.top_oversold(read_books(spark, data_dir).positions())
+    return positions.top_oversold(read_books(spark, data_dir).active_positions())
 
 
 def oversold_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that oversell a SKU in consecutive weeks."""
-    return positions.oversold_streaks(read_books(spark, data_dir).positions())
+    return positions.oversold_streaks(read_books(spark, data_dir).active_positions())
 
 
 def carry_forward_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def midweek_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that keep getting a SKU they no longer sell."""
-    return positions.idle_allocations(*read_books(spark, data_dir).positions_and_sold())
+    books, sold = read_books(spark, data_dir).with_weekly_sales()
+    return positions.idle_allocations(books.active_positions(), sold)
 
 
 def salesperson_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """The derived tables that many queries start from."""
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartonledger.operators.balance import balance_after, movements, net_positions, weekly_movements
+from cartonledger.operators.balance import active_positions, balance_after, movements, net_positions, weekly_movements
 from cartonledger.operators.grants import credited_grants
 from cartonledger.operators.sales import credited_lines, sold_by_leader
 from cartonledger.operators.sheets import current_sheets, select_sheets
@@ -20,27 +19,16 @@ FORM_TABLES = ("forms", "form_sheets", "sheet_cells")
 
 @dataclass(frozen=True)
 class Books:
-    """The five inputs of the balance, and what follows from them."""
+    """The allocations with the credited grants and order lines, and what follows from them."""
 
     allocations: DataFrame
-    additional: DataFrame
-    orders: DataFrame
-    roster: DataFrame
+    grants: DataFrame
+    credited: DataFrame
     leaders: list[str]
 
-    @cached_property
-    def credited(self) -> DataFrame:
-        """The order lines that count against a team."""
-        return credited_lines(self.orders, self.roster, self.leaders)
-
-    @cached_property
-    def grants(self) -> DataFrame:
-        """The grant cells that count for a team."""
-        return credited_grants(self.additional, self.leaders)
-
-    @cached_property
+    @property
     def moved(self) -> DataFrame:
-        """Both of them in one table."""
+        """The grants and the order lines in one table."""
         return movements(self.grants, self.credited)
 
     def balance(self) -> DataFrame:
@@ -51,16 +39,20 @@ class Books:
         """The cartons left per SKU."""
         return net_positions(self.allocations, self.moved, self.leaders)
 
-    def positions_and_sold(self) -> tuple[DataFrame, DataFrame]:
-        """The positions, and the weekly sales of all SKUs, listed or not, from one pass over the orders."""
+    def active_positions(self) -> DataFrame:
+        """The positions without those that nothing has touched."""
+        return active_positions(self.allocations, self.moved, self.leaders)
+
+    def with_weekly_sales(self) -> tuple["Books", DataFrame]:
+        """The weekly sales of all SKUs, listed or not, and books that reuse them rather than read the orders again."""
         sold = materialize(sold_by_leader(self.credited))
-        moved = movements(self.grants, sold.withColumnRenamed("sold", "cartons"))
-        return net_positions(self.allocations, moved, self.leaders), sold
+        return replace(self, credited=sold.withColumnRenamed("sold", "cartons")), sold
 
 
 def read_books(spark: SparkSession, data_dir: str) -> Books:
     """Open the inputs of the balance."""
-    return Books(*read_inputs(spark, data_dir, *BALANCE_TABLES))
+    allocations, additional, orders, roster, leaders = read_inputs(spark, data_dir, *BALANCE_TABLES)
+    return Books(allocations, credited_grants(additional, leaders), credited_lines(orders, roster, leaders), leaders)
 
 
 def read_credited(spark: SparkSession, data_dir: str) -> DataFrame:

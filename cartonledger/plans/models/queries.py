@@ -30,7 +30,7 @@ def infer_unknown_teams(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def infer_column_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What each column of the latest forms holds, judged from its cells alone."""
+    """What each column of the latest forms holds, told from its cells alone."""
     outcome = roles.infer_column_roles(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"))
     return _report(outcome, output or fresh_folder(spark, "column-roles"))
 

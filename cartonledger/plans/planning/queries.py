@@ -8,26 +8,26 @@ from cartonledger.plans.inputs import read_books
 
 def location_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cartons a team could move from one location to cover its overselling at the other."""
-    return transfers.location_transfers(read_books(spark, data_dir).positions())
+    return transfers.location_transfers(read_books(spark, data_dir).active_positions())
 
 
 def team_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handovers from teams with cartons left to teams that oversold the same SKU at the same location."""
-    return transfers.team_rebalancing(read_books(spark, data_dir).positions())
+    return transfers.team_rebalancing(read_books(spark, data_dir).active_positions())
 
 
 def propose_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's Saturday cartons split among the teams by their recent sales, in whole cartons."""
-    books = read_books(spark, data_dir)
-    return shares.propose_allocation(*books.positions_and_sold(), books.leaders)
+    books, sold = read_books(spark, data_dir).with_weekly_sales()
+    return shares.propose_allocation(books.positions(), sold, books.leaders)
 
 
 def fair_share_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each SKU that is short overall, a split that meets the small demands first."""
-    return shares.fair_share(read_books(spark, data_dir).positions())
+    return shares.fair_share(read_books(spark, data_dir).active_positions())
 
 
 def fit_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's allocation reshaped to follow sales, keeping every SKU's supply and every team's total."""
-    books = read_books(spark, data_dir)
-    return fitting.fit_allocation_plan(*books.positions_and_sold(), books.leaders)
+    books, sold = read_books(spark, data_dir).with_weekly_sales()
+    return fitting.fit_allocation_plan(books.positions(), sold, books.leaders)

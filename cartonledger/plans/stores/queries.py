@@ -7,10 +7,10 @@ from cartonledger.jobs.allocation_store import allocation_table, merge_revisions
 from cartonledger.jobs.balance_store import ClosedBalances
 from cartonledger.jobs.order_store import merge_monthly_deliveries, order_table
 from cartonledger.operators.report import SHEET, allocation_report
-from cartonledger.plans.inputs import read_books, read_product_sheets
+from cartonledger.plans.inputs import BALANCE_TABLES, read_books, read_product_sheets
 from cartonledger.runtime import concurrently, fresh_folder, materialize
 from cartonledger.sinks.report_table import ReportTable
-from cartonledger.sources.tables import read_table, weeks_of
+from cartonledger.sources.tables import read_inputs, read_table, weeks_of
 
 
 def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,8 +33,8 @@ def append_report(spark: SparkSession, data_dir: str, output: str | None = None)
     weeks, week = weeks_of(report), F.col("week_start")
     table = ReportTable(spark, output or fresh_folder(spark, "report-table"))
     table.initialize(report.where(~week.isin(weeks[-1:])))
-    verdicts = table.append_sheets(report.where(week.isin(weeks[-2:])))
-    sheets = table.sheets().join(verdicts, list(SHEET), "left").fillna("kept", ["status"])
+    statuses = table.append_sheets(report.where(week.isin(weeks[-2:])))
+    sheets = table.sheets().join(statuses, list(SHEET), "left").fillna("kept", ["status"])
     return sheets.select(*SHEET, "status", "stored_rows", "ca_total", "tx_total")
 
 
@@ -58,8 +58,8 @@ def merge_sales_exports(spark: SparkSession, data_dir: str, output: str | None =
 
 def refresh_balance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each week's balance as of its close, apply the late orders and grants, and list what they changed."""
-    books = read_books(spark, data_dir)
-    stored = ClosedBalances(spark, output or fresh_folder(spark, "closed-balances"), books.roster, books.leaders)
-    stored.close(books.allocations, books.additional, books.orders)
-    stored.refresh(books.additional, books.orders)
+    allocations, additional, orders, roster, leaders = read_inputs(spark, data_dir, *BALANCE_TABLES)
+    stored = ClosedBalances(spark, output or fresh_folder(spark, "closed-balances"), roster, leaders)
+    stored.close(allocations, additional, orders)
+    stored.refresh(additional, orders)
     return stored.restatements()

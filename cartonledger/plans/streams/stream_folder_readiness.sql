@@ -3,7 +3,7 @@ WITH inputs AS (
            count(DISTINCT kind) OVER (PARTITION BY folder ORDER BY uploaded_at) AS kinds_so_far
     FROM workbooks
     WHERE kind IN ('sat', 'wed', 'additional', 'sales', 'roster')
-), judged AS (
+), marked AS (
     SELECT *, min(uploaded_at) FILTER (kinds_so_far = 5) OVER (PARTITION BY folder) AS ready_at,
            NOT EXISTS (
                SELECT 1
@@ -15,5 +15,5 @@ WITH inputs AS (
 )
 SELECT folder, count(*) AS uploads, count(DISTINCT kind)::INT AS kinds, ready_at,
        count(*) FILTER (outranks AND uploaded_at > ready_at) AS reruns
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""XLSX workbooks in and out."""
+"""XLSX workbooks in and out. ``data_dir`` holds either the ``workbooks`` table or the XLSX files themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,14 @@ from cartonledger.operators.sheets import FORM_SCOPE
 from cartonledger.plans.inputs import read_form_report
 from cartonledger.runtime import fresh_folder
 from cartonledger.sinks.workbooks import ReportShelf
-from cartonledger.sources.tables import read_inputs, read_table
+from cartonledger.sources.tables import read_leaders
+from cartonledger.sources.uploads import read_workbooks
 from cartonledger.sources.workbooks import DecodedWorkbooks
 
 
 def weekly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole weekly run: five workbooks per folder in, one workbook per leader out. Returns the written rows."""
-    workbooks, leaders = read_inputs(spark, data_dir, "workbooks", "leaders")
+    workbooks, leaders = read_workbooks(spark, data_dir), read_leaders(spark, data_dir)
     return run_weekly_report(workbooks, leaders, output or fresh_folder(spark, "weekly-report")).rows()
 
 
@@ -25,7 +26,7 @@ def resume_weekly_report(spark: SparkSession, data_dir: str, output: str | None
 
     An ``output`` that already holds a report is only brought up to date. Returns one row per workbook.
     """
-    workbooks, leaders = read_inputs(spark, data_dir, "workbooks", "leaders")
+    workbooks, leaders = read_workbooks(spark, data_dir), read_leaders(spark, data_dir)
     report = WeeklyReport(spark, output or fresh_folder(spark, "weekly-report"), leaders)
     if not report.ledger.labels():
         first = workbooks.groupBy("folder", "kind").agg(F.expr("min(struct(uploaded_at, file_id)).file_id AS file_id"))
@@ -36,34 +37,34 @@ def resume_weekly_report(spark: SparkSession, data_dir: str, output: str | None
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weekly folder has its five files, readable and with the headers that the report needs."""
-    workbooks = read_table(spark, data_dir, "workbooks")
-    verdicts = Intake.of(workbooks, current_files(workbooks)).verdicts
-    return verdicts.select("folder", "kind", "file_id", "status", "lacking")
+    workbooks = read_workbooks(spark, data_dir)
+    statuses = Intake.of(workbooks, current_files(workbooks)).statuses
+    return statuses.select("folder", "kind", "file_id", "status", "lacking")
 
 
 def scan_all_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every filled cell of every uploaded workbook, written as ``cells``; unreadable files go to ``quarantine``."""
-    return load_cells(read_table(spark, data_dir, "workbooks"), output or fresh_folder(spark, "cells"))
+    return load_cells(read_workbooks(spark, data_dir), output or fresh_folder(spark, "cells"))
 
 
 def scan_first_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of every workbook as a table: each value with the header above it."""
-    return first_sheet_fields(DecodedWorkbooks.of(read_table(spark, data_dir, "workbooks")))
+    return first_sheet_fields(DecodedWorkbooks.of(read_workbooks(spark, data_dir)))
 
 
 def load_sales_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current order exports of all folders as one typed table; faulty files are recorded."""
-    return load_table(read_table(spark, data_dir, "workbooks"), "sales", output or fresh_folder(spark, "sales"))
+    return load_table(read_workbooks(spark, data_dir), "sales", output or fresh_folder(spark, "sales"))
 
 
 def load_additional_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current grant lists of all folders as one typed table; faulty files are recorded."""
-    return load_table(read_table(spark, data_dir, "workbooks"), "additional", output or fresh_folder(spark, "grants"))
+    return load_table(read_workbooks(spark, data_dir), "additional", output or fresh_folder(spark, "grants"))
 
 
 def load_roster_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current rosters of all folders as one table that keeps their row order; faulty files are recorded."""
-    return load_table(read_table(spark, data_dir, "workbooks"), "roster", output or fresh_folder(spark, "rosters"))
+    return load_table(read_workbooks(spark, data_dir), "roster", output or fresh_folder(spark, "rosters"))
 
 
 def export_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

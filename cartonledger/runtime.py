@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartonledger-")
     if context.getCheckpointDir() is None:
@@ -56,10 +56,13 @@ def save(frame: DataFrame, path: str) -> DataFrame:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of a step whose cost its input size does not show.
 
-    The number of partitions is explicit, because adaptive execution would merge small ones.
+    The number of partitions is explicit, because adaptive execution would merge small ones. A cluster may still be
+    growing, so there it is at least the configured number of shuffle partitions.
     """
     spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not _on_one_machine(spark):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return frame.repartition(tasks, *keys)
 
 
@@ -84,3 +87,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

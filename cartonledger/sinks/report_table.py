@@ -39,7 +39,7 @@ class ReportTable(StoredTable):
         """
         stored = self.read().selectExpr(*SHEET, "'refused' AS status").distinct()
         offered = report.select(*SHEET).distinct()
-        verdicts = materialize(offered.join(stored, list(SHEET), "left").fillna("appended", ["status"]))
-        new_rows = look_up(report, verdicts, SHEET).where("status = 'appended'").drop("status")
+        statuses = materialize(offered.join(stored, list(SHEET), "left").fillna("appended", ["status"]))
+        new_rows = look_up(report, statuses, SHEET).where("status = 'appended'").drop("status")
         self.append(new_rows, f"sheets-{uuid.uuid4().hex}")
-        return verdicts
+        return statuses

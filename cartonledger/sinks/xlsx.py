@@ -95,12 +95,14 @@ def _styles(colours: Sequence[str]) -> str:
     fills = "".join(
         f'<fill><patternFill patternType="solid"><fgColor rgb="FF{rgb}"/></patternFill></fill>' for rgb in colours
     )
-    styles = "".join(f'<xf fillId="{fill}" applyFill="1"/>' for fill in range(2, len(colours) + 2))
+    plain = 'numFmtId="0" fontId="0" borderId="0"'
+    styles = "".join(f'<xf {plain} xfId="0" fillId="{n}" applyFill="1"/>' for n in (0, *range(2, len(colours) + 2)))
     return (
         f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/><name val="Calibri"/></font></fonts><fills>'
         f'<fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill>{fills}'
-        "</fills><borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
-        f"<cellXfs><xf/>{styles}</cellXfs></styleSheet>"
+        f'</fills><borders><border/></borders><cellStyleXfs><xf {plain} fillId="0"/></cellStyleXfs>'
+        f'<cellXfs>{styles}</cellXfs><cellStyles><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles>'
+        "</styleSheet>"
     )
 
 

@@ -74,7 +74,8 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream with its declared schema, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a stream ignores a new file that is dated more than a week before the latest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

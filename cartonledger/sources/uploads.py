@@ -7,7 +7,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonledger.storage import TaskFolder, absolute_path
+from cartonledger.sources.tables import read_table
+from cartonledger.storage import TaskFolder, absolute_path, find
 
 # How a file's name tells its kind. The first pattern that matches, in any case, decides.
 KIND_PATTERNS = {
@@ -20,6 +21,12 @@ KIND_PATTERNS = {
 VERSION_PATTERN = r"(?i)(?<![a-z])v([0-9]{1,9})(?![0-9])"
 
 
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``workbooks`` table in ``folder`` or, if there is none, the XLSX files under it."""
+    has_table = find(spark, folder, "workbooks.parquet")
+    return read_table(spark, folder, "workbooks") if has_table else read_workbook_folder(spark, folder)
+
+
 def read_workbook_folder(spark: SparkSession, root: str, kinds: Mapping[str, str] = KIND_PATTERNS) -> DataFrame:
     """One row per XLSX file under ``root``, in the columns of the ``workbooks`` table.
 

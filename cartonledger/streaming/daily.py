@@ -23,7 +23,7 @@ SET_ASIDE_SCHEMA = SCHEMAS["sales_orders"] + ", leader STRING, location STRING,
 class DailyCartons:
     """The daily figures, and a side table of the lines that came too late or without a date.
 
-    A line is judged by its own ``received_at``, not by a watermark. So the figures do not depend on how the stream is
+    A line is timed by its own ``received_at``, not by a watermark. So the figures do not depend on how the stream is
     cut into micro-batches, and no line is dropped unseen.
     """
 

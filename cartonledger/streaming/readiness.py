@@ -56,10 +56,10 @@ class FolderWatch:
         """The job that keeps the status current."""
         inputs = workbooks.where(F.col("kind").isin(*KINDS))
         uploads = inputs.select("file_id", "folder", "kind", "version", "uploaded_at")
-        return once_per_batch(uploads, self.status, f"{self.path}/checkpoint", self._review)
+        return once_per_batch(uploads, self.status, f"{self.path}/checkpoint", self._update)
 
-    def _review(self, batch: DataFrame, label: str) -> None:
+    def _update(self, batch: DataFrame, label: str) -> None:
         self.uploads.append(batch, label)
         touched = batch.select("folder").distinct()
-        reviewed = folder_readiness(splittable_join(self.uploads.read(), touched, ["folder"], "left_semi"))
-        self.status.replace(self.status.read().join(touched, "folder", "left_anti").unionByName(reviewed), label)
+        updated = folder_readiness(splittable_join(self.uploads.read(), touched, ["folder"], "left_semi"))
+        self.status.replace(self.status.read().join(touched, "folder", "left_anti").unionByName(updated), label)

@@ -50,7 +50,7 @@ class Uploads:
             for place, value in cells.items()
         ]
 
-    def verdict(self, folder: str, kind: str) -> tuple[int | None, str, str | None]:
+    def status(self, folder: str, kind: str) -> tuple[int | None, str, str | None]:
         file_id, sheets = self.current.get((folder, kind)), self.sheets(folder, kind)
         if not sheets:
             return file_id, "missing" if file_id is None else "unreadable", None
@@ -68,7 +68,7 @@ class Uploads:
 
     def table(self, folder: str, kind: str) -> dict[int, dict]:
         """The texts of a sound file's first sheet, by row and column name."""
-        if self.verdict(folder, kind)[1] != "ok":
+        if self.status(folder, kind)[1] != "ok":
             return {}
         cells = next(iter(self.sheets(folder, kind).values()))
         places = {as_text(cells[row, col]).lower(): col for row, col in sorted(cells, reverse=True) if row == 0}
@@ -82,7 +82,7 @@ class Uploads:
         """The rows of all workbooks. Each sound folder is restated as tables and balanced by plain SQL."""
         rows = []
         for count, folder in enumerate(self.folders):
-            if all(self.verdict(folder, kind)[1] == "ok" for kind in KINDS):
+            if all(self.status(folder, kind)[1] == "ok" for kind in KINDS):
                 balance = run_sql("form_balance", self._as_tables(folder, scratch / str(count)))
                 rows += self._lay_out(folder, balance.to_pylist())
         return rows

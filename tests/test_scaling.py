@@ -11,6 +11,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from cartonledger.plans.analytics.queries import carry_forward_balance
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.runtime import shared_folder
@@ -100,6 +101,11 @@ def test_the_balance_stays_in_the_jvm_and_shuffles_only_sums(spark, sample_dir,
     assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_the_all_zero_positions_are_not_shuffled_for_a_window(spark, awkward_dir, capsys):
+    plan = plan_of(carry_forward_balance(spark, awkward_dir), capsys)
+    assert plan.index("Window") < plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_order_lines_get_their_team_without_a_shuffle(spark, awkward_dir, capsys):
     assert "hashpartitioning" not in plan_of(assign_team(spark, awkward_dir), capsys)
 

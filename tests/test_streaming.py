@@ -1,5 +1,6 @@
 """Each stream is fed in several deliveries, stopped halfway through one, and must still match its plain SQL."""
 
+import os
 from operator import itemgetter
 
 import pytest
@@ -55,12 +56,13 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name, streamed, st
     assert differences(query(spark, data_dir, output), data_dir, name) == []
 
 
-def test_seen_events_are_remembered_across_a_restart(spark, tmp_path):
+def test_seen_events_are_remembered_across_a_restart_and_old_files_still_read(spark, tmp_path):
     data_dir, deliver_rest = deliver_in_halves(tmp_path, ["sales_orders"])
     add_file(data_dir, "sales_orders", [order(quantity=0.0)])
     queries.stream_dedupe_sales(spark, data_dir, f"{tmp_path}/out")
     deliver_rest()
     add_file(data_dir, "sales_orders", [order(quantity=-0.0, received_at=at(5000))])
+    os.utime(f"{data_dir}/sales_orders.parquet/part-2.parquet", (1e9, 1e9))
     events = queries.stream_dedupe_sales(spark, data_dir, f"{tmp_path}/out")
     assert differences(events, data_dir, "stream_dedupe_sales") == []
 

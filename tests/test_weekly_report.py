@@ -4,13 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from cartonledger.cli import main
-from cartonledger.functions.labels import sheet_labels
+from cartonledger.functions.labels import AMOUNT_COLUMNS, sheet_labels
 from cartonledger.jobs.weekly_report import WeeklyReport
 from cartonledger.plans.catalog import all_queries
-from cartonledger.sinks.workbooks import report_folder
-from cartonledger.sources.uploads import read_workbook_folder
+from cartonledger.sinks import xlsx
+from cartonledger.sinks.workbooks import ReportShelf, report_folder
+from cartonledger.sources.uploads import read_workbooks
 from tests.support import example
 from tests.support.duck import differences
 from tests.support.stops import Stop, stop_before_commit
@@ -53,14 +55,14 @@ def test_five_files_give_the_hand_worked_workbooks(spark, tmp_path):
 def test_a_tree_of_files_reads_as_the_workbooks_table(spark, tmp_path):
     root = tmp_path / "a+b %20 周"
     fill(root / "office/week")
-    for name in ("~$Quota 周六 v3.xlsx", "notes.txt", "Satisfaction survey.xlsx"):
+    for name in ("~$Quota 周六 v3.xlsx", "notes.txt", "Satellite stock.xlsx"):
         (root / name).write_bytes(b"made up")
     (root / "office/week/Sales_old.xlsx").write_bytes(b"")
     os.utime(root / "office/week/Sales_old.xlsx", (1e9, 1e9))
 
-    workbooks = read_workbook_folder(spark, str(root))
+    workbooks = read_workbooks(spark, str(root))
     assert tuples(workbooks, "folder", "kind", "version", "file_name") == [
-        (".", None, 1, "Satisfaction survey.xlsx"),
+        (".", None, 1, "Satellite stock.xlsx"),
         (".", None, 3, "~$Quota 周六 v3.xlsx"),
         ("office/week", "additional", 1, FILE_NAMES["additional"]),
         ("office/week", "roster", 1, FILE_NAMES["roster"]),
@@ -105,6 +107,20 @@ def test_resuming_redoes_only_what_is_unfinished_or_changed(spark, tmp_path):
     assert shelved(tmp_path).keys() == {"same/bobSum.xlsx", "revised/annSum.xlsx"}
 
 
+def test_a_failed_write_leaves_the_earlier_workbook_and_no_draft(spark, tmp_path, monkeypatch):
+    shelf = ReportShelf(spark, str(tmp_path), ["folder"])
+    tabs = spark.createDataFrame([("f", "L", 4)], "folder STRING, product_line STRING, sheet_idx INT")
+    amounts = (f"1D AS {name}" for name in AMOUNT_COLUMNS)
+    rows = tabs.selectExpr("*", "'ann' AS leader", "explode(array('B1', 'B2')) AS sku", "'Mint' AS flavor", *amounts)
+    monkeypatch.setattr(xlsx, "MAX_ROWS", 2)
+
+    shelf.publish(tabs, rows.where("sku = 'B2'"), ["ann"])
+    with pytest.raises(PythonException, match="store this report as a table"):
+        shelf.publish(tabs, rows, ["ann"])
+    assert tuples(shelf.read_rows(tabs), "sku") == [("B2",)]
+    assert not list(tmp_path.glob("_staging/*"))
+
+
 def test_no_folder_name_leaves_the_shelf_or_meets_another():
     names = ["a", "a/b", "a%2Fb", "..", ".", "", "%", "_hidden", "周" * 100, "周" * 101]
     folders = [report_folder([name]) for name in names]

@@ -46,7 +46,7 @@ def test_first_sheets_are_read_under_their_headers(spark, data_dir, uploads):
 
 
 def test_every_folder_is_validated(spark, data_dir, uploads):
-    expected = ((folder, kind, *uploads.verdict(folder, kind)) for folder in uploads.folders for kind in KINDS)
+    expected = ((folder, kind, *uploads.status(folder, kind)) for folder in uploads.folders for kind in KINDS)
     assert tuples(queries.validate_workbooks(spark, data_dir)) == in_order(expected)
 
 
@@ -62,7 +62,7 @@ def test_tables_are_loaded_and_faulty_files_recorded(spark, data_dir, uploads, k
         for place, row in uploads.table(folder, kind).items()
     )
     refused = tuples(spark.read.parquet(f"{tmp_path}/refused").where("reason <> ''"), "folder")
-    assert refused == [(folder,) for folder in uploads.folders if uploads.verdict(folder, kind)[1] != "ok"]
+    assert refused == [(folder,) for folder in uploads.folders if uploads.status(folder, kind)[1] != "ok"]
 
 
 def test_weekly_report(spark, data_dir, report):
@@ -77,7 +77,7 @@ def test_a_resumed_report_equals_an_uninterrupted_one(spark, data_dir, uploads,
     expected = [
         (folder, leader["leader"], *(uploads.current[folder, kind] for kind in KINDS), sheets)
         for folder in uploads.folders
-        if all(uploads.verdict(folder, kind)[1] == "ok" for kind in KINDS)
+        if all(uploads.status(folder, kind)[1] == "ok" for kind in KINDS)
         if (sheets := len(list(uploads.sheets(folder, "sat"))[4:16]))
         for leader in uploads.leaders
     ]
@@ -97,7 +97,7 @@ def test_each_fault_is_named_and_no_older_file_stands_in(spark):
     workbooks = frame(spark, "workbooks", [*files, upload(-1, "f", "sales", breaks_halfway, version=2)])
 
     intake = Intake.of(workbooks, current_files(workbooks))
-    assert tuples(intake.verdicts, "kind", "file_id", "status", "lacking") == [
+    assert tuples(intake.statuses, "kind", "file_id", "status", "lacking") == [
         ("additional", None, "missing", None),
         ("roster", 4, "bad_header", "R!sales; R!team"),
         ("sales", -1, "unreadable", None),
