@@ -42,6 +42,20 @@ def version_diff(
     )
 
 
+def ignored_uploads(forms: DataFrame) -> DataFrame:
+    """The forms whose latest upload is not the one in force, because an earlier upload outranks it."""
+    form = ["folder", "week_start", "batch"]
+    return (
+        forms.groupBy(*form)
+        .agg(
+            F.expr("max(struct(uploaded_at, version, form_id, file_name)) AS latest"),
+            F.expr("max(struct(version, form_id)) AS used"),
+        )
+        .where("latest.form_id <> used.form_id")
+        .selectExpr(*form, "latest.*", "used.version AS used_version", "used.form_id AS used_form_id")
+    )
+
+
 def header_drift(pairs: DataFrame, headers: DataFrame) -> DataFrame:
     """The headers that a product line's Saturday sheet has gained or lost since the line's previous sheet."""
     week_before = "OVER (PARTITION BY folder, product_line ORDER BY week_start)"

@@ -11,22 +11,24 @@ from cartonledger.scaling.joins import splittable_join
 # The words of a spelling, in lower case and in order, so that case, word order and tags such as "#12" drop out.
 _NAME_KEY = r"array_join(sort_array(regexp_extract_all(lower(sales_person), r'\p{L}+', 0)), ' ')"
 
-# Long keys are shared among tasks in stretches of this many characters.
-_PLACES_PER_ROW = 64
+# Keys are edited in stretches of this many characters, so that a long note costs little more than its length.
+_STRETCH = 128
 
 
 def name_clusters(orders: DataFrame) -> DataFrame:
     """Give each spelling its ``name_key`` and its ``cluster``: the most used key that a chain of links reaches.
 
     Two keys are linked if one edit of a character, or dropping one word of three or more, turns one into the other.
+    Links are found by joining digests of the shortened keys, never by comparing keys pairwise.
     """
     people = materialize(spellings(orders).selectExpr("*", f"{_NAME_KEY} AS name_key")).where("name_key <> ''")
     keys = (
         people.groupBy("name_key")
         .agg(F.expr("sum(lines) AS key_lines"), F.expr("count(*) AS key_spellings"))
-        .withColumn("node", F.expr(_digest("name_key")))
+        .withColumn("node", F.md5("name_key"))
     )
-    labelled = keys.join(connected_components(_links(keys)), "node", "left")
+    links = _character_links(keys).unionByName(_word_links(keys))
+    labelled = keys.join(connected_components(links), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     clusters = labelled.groupBy("component").agg(
         F.expr("min(struct(-key_lines, name_key)).name_key AS cluster"), F.expr("sum(key_spellings) AS spellings")
@@ -35,36 +37,35 @@ def name_clusters(orders: DataFrame) -> DataFrame:
     return members.select("sales_person", "name_key", "lines", "cluster", "spellings")
 
 
-def _digest(text: str) -> str:
-    """A fixed-size stand-in for a text, so that the variants of a long key do not fill the shuffle."""
-    return f"md5({text})"
+def _stretches(keys: DataFrame, width: int) -> DataFrame:
+    """The ``text`` of ``width`` characters at the start of each stretch, and a digest of the key ``around`` it."""
+    starts = keys.selectExpr("node", "name_key", f"explode(sequence(1, length(name_key) + 1, {_STRETCH})) AS start")
+    around = f"md5(overlay(name_key, '|', start, {width})) AS around"
+    return starts.selectExpr("node", f"substr(name_key, start, {width}) AS text", around)
 
 
-def _links(keys: DataFrame) -> DataFrame:
-    """Enough links to connect each cluster, found without comparing keys pairwise.
+def _character_links(keys: DataFrame) -> DataFrame:
+    """Link the keys that differ by one character.
 
     Keys that are equal once the character at one place is deleted differ by a substitution. They are at most as many
-    as there are letters, and each is linked to the smallest only. A shortened key that is itself a key gives the
-    insertions, deletions and dropped words.
+    as there are letters, and each is linked to the smallest only. If what is left is a key too, that is a deletion.
     """
-    stretches = keys.selectExpr("*", f"explode(sequence(1, length(name_key), {_PLACES_PER_ROW})) AS first")
-    places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, length(name_key)))) AS place"
-    without_character = materialize(
-        spread(stretches, "node", "first")
-        .selectExpr("*", places)
-        .selectExpr("node", "place", _digest("overlay(name_key, '', place, 1)") + " AS variant")
+    shortened = materialize(
+        spread(_stretches(keys, _STRETCH).where("text <> ''"), "node", "around")
+        .selectExpr("*", "explode(sequence(1, length(text))) AS place")
+        .selectExpr("node", "place", "md5(around || overlay(text, '', place, 1)) AS variant")
     )
-    other_words = "array_join(slice(words, 1, place - 1) || slice(words, place + 1, size(words)), ' ')"
-    without_word = (
-        keys.selectExpr("node", "split(name_key, ' ') AS words")
-        .where("size(words) > 2")
-        .selectExpr("*", "explode(sequence(1, size(words))) AS place")
-        .selectExpr("node", "place", f"{_digest(other_words)} AS variant")
-    )
-    substituted = without_character.selectExpr("node", "min(node) OVER (PARTITION BY variant, place) AS neighbour")
-    shortened = (
-        without_character.unionByName(without_word)
-        .selectExpr("node", "variant AS neighbour")
-        .join(keys.selectExpr("node AS neighbour"), "neighbour", "left_semi")
+    whole = _stretches(keys, _STRETCH - 1).selectExpr("node AS neighbour", "md5(around || text) AS variant")
+    substitutions = shortened.selectExpr("node", "min(node) OVER (PARTITION BY variant, place) AS neighbour")
+    return substitutions.unionByName(shortened.join(whole, "variant").select("node", "neighbour"))
+
+
+def _word_links(keys: DataFrame) -> DataFrame:
+    """Link the keys that differ by one word. A key is known by the sum of its words' 96-bit hashes."""
+    word_hash = "CAST(xxhash64(word) * 4294967296BD + hash(word) AS DECIMAL(38, 0))"
+    hashed = keys.selectExpr("node", f"transform(split(name_key, ' '), word -> {word_hash}) AS words").selectExpr(
+        "*", "aggregate(words, CAST(0 AS DECIMAL(38, 0)), (so_far, word) -> so_far + word) AS total"
     )
-    return substituted.unionByName(shortened)
+    shortened = hashed.where("size(words) > 2").selectExpr("node", "total", "explode(array_distinct(words)) AS word")
+    whole = hashed.selectExpr("node AS neighbour", "total")
+    return shortened.selectExpr("node", "total - word AS total").join(whole, "total").select("node", "neighbour")

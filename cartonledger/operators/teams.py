@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.rules import UNKNOWN_TEAM
-from cartonledger.runtime import materialize
+from cartonledger.runtime import materialize, spread
 from cartonledger.scaling.joins import look_up
 from cartonledger.sources.tables import require_columns
 
@@ -48,7 +48,8 @@ def all_matches(people: DataFrame, roster: DataFrame, scope: Sequence[str] = ())
     runs = f"regexp_extract_all(sales_person, '(?s)(?=(.{{{_ANCHOR_LENGTH}}}))')"
     anchors = f"explode(array_distinct(concat(array(''), split(sales_person, ''), {runs}))) AS anchor"
     return (
-        people.selectExpr("*", anchors)
+        spread(people, *people.columns)
+        .selectExpr("*", anchors)
         .join(names, [*scope, "anchor"])
         .where("contains(sales_person, matched_name)")
         .drop("anchor")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonledger.audits import changes, forms, orders, reconciliation, roster, spellings
+from cartonledger.audits import changes, forms, grants, orders, reconciliation, roster, spellings
+from cartonledger.operators.grants import credited_grants
 from cartonledger.operators.headers import normalize_headers
 from cartonledger.operators.sales import sold_by_leader
 from cartonledger.plans.inputs import FORM_TABLES, SALES_TABLES, read_credited, read_pairs, read_product_sheets
@@ -75,6 +76,21 @@ def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.quantity_outliers(read_table(spark, data_dir, "sales_orders"))
 
 
+def misread_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse names that put sales at a location by accident, or keep them from the one they name."""
+    return orders.misread_warehouses(read_table(spark, data_dir, "sales_orders"))
+
+
+def repeated_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additional grants that were entered more than once, and the cartons this adds to the balance."""
+    return grants.repeated_grants(credited_grants(*read_inputs(spark, data_dir, "additional", "leaders")))
+
+
+def ignored_form_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that a planner uploaded last but that the report does not use, because of their version."""
+    return changes.ignored_uploads(read_table(spark, data_dir, "forms"))
+
+
 def form_cell_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation cells that the report misreads or that a planner should look at."""
     return forms.cell_faults(read_product_sheets(spark, data_dir))

@@ -1,5 +1,6 @@
 """Parquet tables whose updates become visible all at once or not at all."""
 
+import posixpath
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
@@ -83,6 +84,11 @@ class StoredTable:
         """Put ``rows`` in place of the partitions they belong to, and of ``partitions``, which may end up empty."""
         self._commit(rows, label, "replace", partitions)
 
+    def compact(self) -> None:
+        """Rewrite the table as one commit, under the latest label, so that all earlier commits become unused."""
+        if labels := self.labels():
+            self.replace(self.read(), labels[-1], self._live_folders())
+
     def unused_commits(self) -> list[str]:
         """Commit folders that the table no longer needs. The owner may delete them while no job uses the table."""
         used = {folder.split("/")[-2] for live in self._live_folders().values() for folder in live}
@@ -110,6 +116,8 @@ class StoredTable:
         # Rebalancing gives well-sized files: a large partition is split over many tasks, and small ones share one.
         keyed = rows.withColumn(self._key, F.expr(self._partition)).hint("rebalance", self._key)
         keyed.write.partitionBy(self._key).parquet(folder)
-        for partition in partitions:
-            make_folder(self.spark, f"{folder}/{self._key}={partition}")
+        # An empty folder of the same name is what hides a stored partition that got no rows.
+        for partition, live in self._live_folders().items() if partitions else ():
+            if partition in partitions:
+                make_folder(self.spark, f"{folder}/{posixpath.basename(live[0])}")
         make_folder(self.spark, f"{folder}/{_MARKER}")

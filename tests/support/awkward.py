@@ -50,12 +50,13 @@ HEADERS = [
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """All nine input tables."""
     random = Random(seed)
+    grants = _with_copies(random, [_grant(random) for _ in range(250)])
     return {
         "leaders": leaders(*LEADERS),
         "roster": roster(*ROSTER),
         "sales_orders": _with_copies(random, [_order(random) for _ in range(1500)]),
         "allocations": _with_copies(random, [_allocation(random) for _ in range(350)]),
-        "additional": [_grant(random, entry_id) for entry_id in range(250)],
+        "additional": [grant | {"entry_id": entry_id} for entry_id, grant in enumerate(grants)],
         "workbooks": _workbooks(random),
         **_forms(random),
     }
@@ -100,10 +101,9 @@ def _allocation(random: Random) -> dict:
     }
 
 
-def _grant(random: Random, entry_id: int) -> dict:
+def _grant(random: Random) -> dict:
     pick, week_start = random.choice, random.choice(WEEKS)
     return {
-        "entry_id": entry_id,
         "week_start": week_start,
         "sku": pick(SKUS),
         "manager": pick(MANAGERS),
@@ -144,6 +144,7 @@ def _forms(random: Random) -> dict[str, list[dict]]:
             "week_start": week_start,
             "batch": batch,
             "version": random.randint(1, 2),
+            "uploaded_at": at(random.randint(0, 2)),
             "sheets": _tabs(random, batch),
         }
         for folder in ("desk", "../桌 %41")

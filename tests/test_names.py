@@ -48,9 +48,12 @@ def test_the_pieces_of_a_name_find_every_near_name(spark):
 
 
 def test_clusters_are_the_chains_of_links(spark, tmp_path):
-    long_name = "x" * 150
     people = [*PEOPLE, *random_texts(3, "abcdÉ𐐀 #", 250, 9), "Zoe\N{COMBINING DIAERESIS}lle Ray", "Ray lle zoe"]
-    people += [long_name + "ab", long_name + "cb", "Fay Hill senior", "senior Hill"]
+    people += ["Fay Hill senior", "senior Hill", "Fay Hill Hill Hill", "junior junior Hill", "junior Hill"]
+    for letter, place, end in zip("fghijk", (0, 127, 128, 128, 255, 256), ("yz", "yz", "yz", "", "", "")):
+        long_name = (letter + "lm") * 100
+        people += [long_name[:place] + middle + end for middle in ("x", "")]
+        people += [long_name[1 : place + 1] + middle + end for middle in ("v", "w")]
     lines = Counter(person for person in people if person and name_key(person))
     key_lines = Counter(map(name_key, lines.elements()))
 

@@ -41,6 +41,10 @@ def test_commits_replace_append_and_empty_partitions(spark, tmp_path):
     assert table.labels() == ["first", "second", "fourth"]
     assert [Path(folder).name.split(".")[1] for folder in table.unused_commits()] == ["first", "third"]
 
+    table.compact()
+    assert (tuples(table.read()), table.labels()[-1]) == ([(-3, "d"), (1, "e")], "fourth")
+    assert len(table.unused_commits()) == 4
+
 
 def test_replacing_one_leader_leaves_the_others_files_alone(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path))
