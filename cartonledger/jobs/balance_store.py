@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonledger.functions.numbers import or_zero
 from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, allocation_balance, sum_movements, weekly_movements
 from cartonledger.operators.sales import POSITION
 from cartonledger.rules import STANDARD, Rules
@@ -14,7 +15,8 @@ from cartonledger.sinks.stored_table import StoredTable
 
 SCHEMA = (
     "week_start DATE, leader STRING, product_line STRING, sku STRING, location STRING, flavor STRING, sat DOUBLE, "
-    "wed DOUBLE, additional DOUBLE, sold DOUBLE, total DOUBLE, additional_at_close DOUBLE, sold_at_close DOUBLE"
+    "wed DOUBLE, additional DOUBLE, sold DOUBLE, total DOUBLE, additional_at_close DOUBLE, sold_at_close DOUBLE, "
+    "late_additional DOUBLE, late_sold DOUBLE"
 )
 
 
@@ -36,7 +38,8 @@ class ClosedBalances:
         """Store the balance of each week as it stood at the week's close."""
         on_time = additional.where(~is_late("granted_at")), orders.where(~is_late("received_at"))
         balance = allocation_balance(allocations, *on_time, *self._crediting)
-        self.table.replace(balance.withColumns({f"{name}_at_close": F.col(name) for name in MOVEMENTS}), "close")
+        at_close = (column for name in MOVEMENTS for column in (f"{name} AS {name}_at_close", f"0D AS late_{name}"))
+        self.table.replace(balance.selectExpr("*", *at_close), "close")
 
     def refresh(self, additional: DataFrame, orders: DataFrame) -> None:
         """Restate the weeks that have late rows. The inputs must hold all late rows of those weeks so far.
@@ -47,18 +50,19 @@ class ClosedBalances:
         late = materialize(sum_movements(weekly_movements(*late_rows, *self._crediting)))
         restated = (
             look_up(self.table.read(self.table.partitions_of(late)), late, POSITION)
-            .withColumns({name: F.expr(f"{name}_at_close + coalesce(new_{name}, 0D)") for name in MOVEMENTS})
+            .withColumns({f"late_{name}": or_zero(f"new_{name}") for name in MOVEMENTS})
+            .withColumns({name: F.expr(f"{name}_at_close + late_{name}") for name in MOVEMENTS})
             .withColumn("total", F.expr("sat + wed + additional - sold"))
         )
         self.table.replace(restated.drop("new_additional", "new_sold"), "refresh")
 
     def restatements(self) -> DataFrame:
         """The stored rows that late grants or orders have changed, with their totals before and after."""
-        changed = self.table.read().where("additional <> additional_at_close OR sold <> sold_at_close")
+        changed = self.table.read().where("late_additional <> 0 OR late_sold <> 0")
         return changed.selectExpr(
             *BALANCE_KEY,
             "sat + wed + additional_at_close - sold_at_close AS total_at_close",
-            "additional - additional_at_close AS late_additional",
-            "sold - sold_at_close AS late_sold",
+            "late_additional",
+            "late_sold",
             "total",
         ).withColumn("newly_oversold", F.expr("total < 0 AND total_at_close >= 0"))

@@ -41,7 +41,7 @@ class WeeklyReport:
     def update(self, workbooks: DataFrame, resume: bool = False) -> int:
         """Bring the folders of ``workbooks`` up to date and return how many were worked on.
 
-        With ``resume``, finished folders whose current files are unchanged are skipped without opening a file.
+        With ``resume``, finished folders whose current files are unchanged are skipped without decoding a file.
         The run may stop at any point: folders are marked as started before their first workbook is touched.
         """
         require_columns(workbooks, "workbooks", ["file_id", "folder", "kind", "version", "file_name", "content"])

@@ -94,7 +94,7 @@ class Intake:
 
     @classmethod
     def of(cls, workbooks: DataFrame, files: DataFrame, rules: Rules = STANDARD) -> "Intake":
-        """Open the given :func:`current_files`, and no others."""
+        """Decode the given :func:`current_files`, and no others."""
         decoded = DecodedWorkbooks.of(workbooks.join(files, "file_id", "left_semi"))
         return cls(decoded, materialize(check_files(files, decoded.outlines(), rules)), rules)
 

@@ -29,7 +29,7 @@ PLAN = ["week_start", "location"]
 # The most numbers that one pass may bring back. More plans than fit are fitted in several groups.
 MAX_SUMS_PER_PASS = 5_000_000
 
-_MAX_LOG_STEP = 3.0
+_MIN_LOG_STEP, _MAX_LOG_STEP = 0.05, 3.0
 _PLANNED = (
     "week_start DATE, location STRING, sku STRING, leader STRING, supply DOUBLE, quota DOUBLE, preference DOUBLE, "
     "planned DOUBLE"
@@ -57,7 +57,8 @@ class _Search:
         value = sums[0] - quota @ np.log(factors)
         if self.fallback is not None and not value <= self.best + 1e-12 * abs(self.best):
             # The Newton step overshot. Rescaling the columns always improves, so take that and shorten the next.
-            self.factors[active], self.fallback, self.reach = self.fallback, None, self.reach / 4
+            self.factors[active], self.fallback = self.fallback, None
+            self.reach = max(self.reach / 4, _MIN_LOG_STEP)
             return False
 
         step = _newton_step(sums[size + 1 :].reshape(size, size)[np.ix_(active, active)], given, quota)

@@ -20,6 +20,9 @@ KIND_PATTERNS = {
 }
 VERSION_PATTERN = r"(?i)(?<![a-z])v([0-9]{1,9})(?![0-9])"
 
+# The folder name of the files that lie directly in the root.
+ROOT_FOLDER = "(root)"
+
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The ``workbooks`` table in ``folder`` or, if there is none, the XLSX files under it."""
@@ -30,9 +33,9 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def read_workbook_folder(spark: SparkSession, root: str, kinds: Mapping[str, str] = KIND_PATTERNS) -> DataFrame:
     """One row per XLSX file under ``root``, in the columns of the ``workbooks`` table.
 
-    Each directory is one weekly ``folder``, named by its path below ``root``; ``root`` itself is ``.``. Kind and
-    version (``v3``) come from the file name. Of two files, the one saved later has the higher ``file_id``, to the
-    second, and saving a file again changes its id. Hidden files are left out, and lock files (``~$...``) have no kind.
+    Each directory is one weekly ``folder``, named by its path below ``root``. Kind and version (``v3``) come from the
+    file name. Of two files, the one saved later has the higher ``file_id``, to the second, and saving a file again
+    changes its id. Hidden files are left out, and lock files (``~$...``) have no kind.
     """
     relative = F.col("relative")
     name = F.substring_index(relative, "/", -1)
@@ -41,7 +44,7 @@ def read_workbook_folder(spark: SparkSession, root: str, kinds: Mapping[str, str
     files = _filled_files(spark, root).unionByName(_empty_files(spark, root))
     return files.where(~relative.rlike("(^|/)[._]")).select(
         F.expr(f"shiftleft(unix_seconds(modificationTime), 31) + {fingerprint} AS file_id"),
-        F.coalesce(F.regexp_substr(relative, F.lit("(?s)^.+(?=/)")), F.lit(".")).alias("folder"),
+        F.coalesce(F.regexp_substr(relative, F.lit("(?s)^.+(?=/)")), F.lit(ROOT_FOLDER)).alias("folder"),
         F.when(~name.startswith("~$"), kind).alias("kind"),
         F.coalesce(F.regexp_extract(name, VERSION_PATTERN, 1).try_cast("int"), F.lit(1)).alias("version"),
         name.alias("file_name"),

@@ -17,7 +17,7 @@ from cartonledger.streaming.arrivals import Arrivals
 from cartonledger.streaming.runner import once_per_batch
 
 # How long a team has to sell a grant.
-WINDOW = "INTERVAL 72 HOURS"
+WINDOW_DAYS = 3
 
 GRANT = ("entry_id", "location", "leader", "sku", "granted", "granted_at")
 GRANTS_SCHEMA = (
@@ -33,20 +33,30 @@ _SPAN_DAYS = 14
 def grant_uptake(grants: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each grant the ``lines`` and cartons ``sold`` in its window, and whether it is ``used_up``.
 
-    A range join would pair every grant of a popular SKU with every sale near it. Instead both ends of each window
-    are sorted in among the sales, and the running totals at the two ends are subtracted.
+    A range join would pair every grant of a popular SKU with every sale near it. Instead time is cut into blocks as
+    long as a window, so that each window is the end of one block and the start of the next. The window's two edges
+    are sorted in among the sales, which are summed backwards in the first block and forwards in the second.
     """
-    days = f"explode(sequence(date(granted_at), date(granted_at + {WINDOW}))) AS day"
-    open_days = materialize(grants.selectExpr(*SERIES, days, "true AS is_open").distinct())
-    nearby = look_up(sales.withColumn("day", F.to_date("ordered_at")), open_days, [*SERIES, "day"]).where("is_open")
-
-    ends = grants.selectExpr(*GRANT, f"stack(2, -1, granted_at, 1, granted_at + {WINDOW}) AS (sign, ordered_at)")
-    timeline = ends.unionByName(nearby.select(*sales.columns), allowMissingColumns=True)
+    closes_at = f"granted_at + INTERVAL {WINDOW_DAYS} DAYS"
+    edges = grants.selectExpr(*GRANT, f"stack(2, -1, granted_at, 1, {closes_at}) AS (direction, ordered_at)")
+    both_ways = sales.selectExpr("*", "explode(array(-1, 1)) AS direction")
+    block = F.expr(_period("ordered_at", WINDOW_DAYS))
+    edges, both_ways = edges.withColumn("block", block), both_ways.withColumn("block", block)
+
+    sweep = [*SERIES, "block", "direction"]
+    needed = materialize(edges.selectExpr(*sweep, "true AS needed").distinct())
+    timeline = edges.unionByName(look_up(both_ways, needed, sweep).where("needed"), allowMissingColumns=True)
+    # In time, an edge comes just before the sales of the same moment.
+    order = [
+        F.expr("direction * ((ordered_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND)"),
+        F.expr("direction * int(entry_id IS NULL)"),
+        "entry_id",
+    ]
     return (
-        running_sums(timeline, SERIES, ["ordered_at", F.asc_nulls_last("sign"), "entry_id"], "lines", "sold")
-        .where("sign IS NOT NULL")
+        running_sums(timeline, sweep, order, "lines", "sold")
+        .where("entry_id IS NOT NULL")
         .groupBy(*GRANT)
-        .agg(F.expr("sum(sign * lines_before) AS lines"), F.expr("sum(sign * sold_before) AS sold"))
+        .agg(F.expr("sum(lines_before) AS lines"), F.expr("sum(sold_before) AS sold"))
         .withColumn("used_up", F.expr("sold >= granted"))
     )
 
@@ -59,8 +69,8 @@ class GrantUptake:
     ) -> None:
         self.path = path
         self.arrivals = Arrivals(roster, leaders, rules)
-        self.grants = StoredTable(spark, f"{path}/grants", GRANTS_SCHEMA, _span("granted_at"))
-        self.sales = StoredTable(spark, f"{path}/sales", SALES_SCHEMA, _span("ordered_at"))
+        self.grants = StoredTable(spark, f"{path}/grants", GRANTS_SCHEMA, _period("granted_at", _SPAN_DAYS))
+        self.sales = StoredTable(spark, f"{path}/sales", SALES_SCHEMA, _period("ordered_at", _SPAN_DAYS))
 
     def follow(self, additional: DataFrame, orders: DataFrame) -> DataStreamWriter:
         """The job that keeps the grants' uptake current, in whatever order grants and orders arrive."""
@@ -88,8 +98,8 @@ class GrantUptake:
         self.grants.replace(grant_uptake(grants, self.sales.read(_with_neighbours(touched, 1))), label)
 
 
-def _span(time: str) -> str:
-    return f"floor(unix_date(date({time})) / {_SPAN_DAYS})"
+def _period(time: str, days: int) -> str:
+    return f"floor(unix_date(date({time})) / {days})"
 
 
 def _with_neighbours(spans: set[str], step: int) -> set[str]:

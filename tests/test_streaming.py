@@ -1,6 +1,7 @@
 """Each stream is fed in several deliveries, stopped halfway through one, and must still match its plain SQL."""
 
 import os
+from datetime import timedelta
 from operator import itemgetter
 
 import pytest
@@ -12,6 +13,7 @@ from cartonledger.sources.tables import stream_table
 from cartonledger.streaming.alerts import OversellAlerts
 from cartonledger.streaming.daily import DailyCartons
 from cartonledger.streaming.runner import drain
+from cartonledger.streaming.uptake import GRANTS_SCHEMA, SALES_SCHEMA, grant_uptake
 from tests.support.awkward import awkward_tables
 from tests.support.duck import differences
 from tests.support.stops import stop_after_commit, stop_before_commit
@@ -77,6 +79,15 @@ def test_a_step_cut_in_two_raises_no_false_alert_and_a_return_allows_a_second(sp
     assert tuples(job.read(), "received_at", "sold_so_far") == [(at(2), 6), (at(5), 11)]
 
 
+def test_a_window_is_exact_to_the_microsecond_whatever_was_sold_around_it(spark):
+    opens, closes, tick = at(1, 5), at(4, 5), timedelta(microseconds=1)
+    amounts = {opens - tick: 1e18, opens: 1.0, closes - tick: 2.0, closes: 1e18}
+    sales = spark.createDataFrame([("ann", "ca", "B1", time, 1, n) for time, n in amounts.items()], SALES_SCHEMA)
+    grants = [(n, location, "ann", "B1", 3.0, opens, None, None, None) for n, location in ((1, "ca"), (2, "tx"))]
+    uptake = grant_uptake(spark.createDataFrame(grants, GRANTS_SCHEMA), sales)
+    assert tuples(uptake, "entry_id", "lines", "sold", "used_up") == [(1, 2, 3, True), (2, 0, 0, False)]
+
+
 def test_late_and_undated_lines_are_set_aside(spark, tmp_path):
     times = [(at(0, 23), at(2, 23)), (at(0, 23), at(3)), (None, at(3)), (at(2), at(3))]
     lines = [order(line_id=n, ordered_at=ordered, received_at=received) for n, (ordered, received) in enumerate(times)]

@@ -62,8 +62,8 @@ def test_a_tree_of_files_reads_as_the_workbooks_table(spark, tmp_path):
 
     workbooks = read_workbooks(spark, str(root))
     assert tuples(workbooks, "folder", "kind", "version", "file_name") == [
-        (".", None, 1, "Satellite stock.xlsx"),
-        (".", None, 3, "~$Quota 周六 v3.xlsx"),
+        ("(root)", None, 1, "Satellite stock.xlsx"),
+        ("(root)", None, 3, "~$Quota 周六 v3.xlsx"),
         ("office/week", "additional", 1, FILE_NAMES["additional"]),
         ("office/week", "roster", 1, FILE_NAMES["roster"]),
         ("office/week", "sales", 1, FILE_NAMES["sales"]),
