@@ -69,16 +69,24 @@ def oversold_streaks(positions: DataFrame, min_weeks: int = 2) -> DataFrame:
 def carry_forward(positions: DataFrame) -> DataFrame:
     """Carry leftovers into later weeks, but not debts; overselling beyond the leftovers is ``uncovered``.
 
-    A stock that is floored at zero every week equals the running total minus its lowest point below zero so far,
-    so two windows replace the week-by-week recursion.
+    The earlier weeks are replayed rather than read off the running total, in which one huge debt would swamp all
+    later leftovers.
     """
-    so_far = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY week_start)"
-    return (
-        positions.selectExpr(*POSITION, "remaining", f"sum(remaining) {so_far} AS running_total")
-        .selectExpr("*", f"running_total - least(min(running_total) {so_far}, 0D) AS carried_out")
-        .selectExpr("*", f"lag(carried_out, 1, 0D) {so_far} AS carried_in")
-        .selectExpr("*", "IF(carried_in + remaining < 0, -(carried_in + remaining), 0D) AS uncovered")
-        .select(*POSITION, "remaining", "carried_in", "carried_out", "uncovered", "running_total")
+    in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY week_start"
+    earlier = f"collect_list(nullif(remaining, 0)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = positions.selectExpr(
+        *POSITION,
+        "remaining",
+        f"aggregate({earlier}, 0D, (stock, change) -> greatest(stock + change, 0D)) AS carried_in",
+        f"sum(remaining) OVER ({in_order}) AS running_total",
+    )
+    return carried.selectExpr(
+        *POSITION,
+        "remaining",
+        "carried_in",
+        "greatest(carried_in + remaining, 0D) AS carried_out",
+        "IF(carried_in + remaining < 0, -(carried_in + remaining), 0D) AS uncovered",
+        "running_total",
     )
 
 

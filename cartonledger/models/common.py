@@ -1,4 +1,4 @@
-"""What a model returns, and the weeks that are kept from it."""
+"""What the models share: their outcome, the weeks kept from them and safe inputs."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -19,3 +19,8 @@ class Outcome(NamedTuple):
 def first_test_week(calendar: Sequence[date]) -> date:
     """The earliest of the last weeks of a sorted calendar, on which a model is tested and not fitted."""
     return min(calendar[-TEST_WEEKS:], default=date.max)
+
+
+def bounded(amount: str) -> str:
+    """SQL for an amount as a model input: never negative, and small enough that its sums stay finite."""
+    return f"least(greatest({amount}, 0D), 1E15)"

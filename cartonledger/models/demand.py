@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.analytics.weeks import fill_calendar
-from cartonledger.models.holdout import Outcome, first_test_week
+from cartonledger.models.common import Outcome, first_test_week
 from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.runtime import materialize
 

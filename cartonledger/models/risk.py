@@ -5,16 +5,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.models.holdout import Outcome, first_test_week
+from cartonledger.models.common import Outcome, bounded, first_test_week
 from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.runtime import materialize
 from cartonledger.sources.tables import weeks_of
 
 # A series' means over its earlier weeks: the expression and the number of weeks.
 _HISTORY = {
-    "usual_sold": ("greatest(sold, 0D)", 12),
-    "recent_sold": ("greatest(sold, 0D)", 3),
-    "usual_top_up": ("greatest(wed + additional, 0D)", 12),
+    "usual_sold": (bounded("sold"), 12),
+    "recent_sold": (bounded("sold"), 3),
+    "usual_top_up": (bounded("wed + additional"), 12),
     "selling_rate": ("int(sold > 0)", 12),
     "oversold_rate": ("int(remaining < 0)", 12),
 }
@@ -60,7 +60,7 @@ def _examples(positions: DataFrame) -> DataFrame:
         for name, (value, weeks) in _HISTORY.items()
     )
     known = positions.selectExpr(
-        "*", "greatest(sat, 0D) AS stock", f"row_number() OVER ({in_order}) = 1 AS is_new", *history
+        "*", f"{bounded('sat')} AS stock", f"row_number() OVER ({in_order}) = 1 AS is_new", *history
     )
     return known.selectExpr(*POSITION, "sat", "remaining < 0 AS oversold", f"array({', '.join(_FEATURES)}) AS features")
 

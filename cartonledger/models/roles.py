@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartonledger.functions.numbers import to_number
 from cartonledger.functions.text import claimants, text_array
-from cartonledger.models.holdout import Outcome
+from cartonledger.models.common import Outcome, bounded
 from cartonledger.rules import HEADER_ROW
 from cartonledger.runtime import materialize, spread
 from cartonledger.sources.tables import weeks_of
@@ -24,7 +24,7 @@ _PROFILE = {
     "coded": "int(number IS NULL AND value RLIKE '[0-9]')",
     "worded": "int(contains(value, ' '))",
     "width": "length(value)",
-    "size": "abs(coalesce(number, 0D))",
+    "size": bounded("abs(number)"),
     "adds_up": "int((number = to_the_left AND numbers_to_the_left > 1) IS TRUE)",
     "covers": "int((number >= to_the_left AND numbers_to_the_left > 0) IS TRUE)",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.analytics.weeks import date_array
-from cartonledger.models.holdout import Outcome
+from cartonledger.models.common import Outcome
 from cartonledger.runtime import concurrently, materialize
 from cartonledger.sources.tables import weeks_of
 

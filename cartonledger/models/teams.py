@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.models.holdout import Outcome
+from cartonledger.models.common import Outcome
 from cartonledger.operators.teams import first_matches, spellings
 from cartonledger.runtime import concurrently, materialize
 from cartonledger.scaling.joins import splittable_join

@@ -35,7 +35,7 @@ def team_rebalancing(positions: DataFrame) -> DataFrame:
     giver whose end comes next to the taker whose end comes next, so givers and takers are never paired up.
     """
     queue = f"{IN_POOL}, remaining > 0 ORDER BY abs(remaining) DESC, leader"
-    from_the_end = f"{IN_POOL} ORDER BY reach DESC"
+    from_the_end = f"{IN_POOL} ORDER BY reach DESC, abs(remaining), leader DESC"
     return (
         positions.where("remaining <> 0")
         .repartition(*POOL)

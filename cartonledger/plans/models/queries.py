@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartonledger.models import demand, risk, roles, segments, teams
-from cartonledger.models.holdout import Outcome
+from cartonledger.models.common import Outcome
 from cartonledger.operators.sales import credited_lines, sold_by_leader
 from cartonledger.plans.inputs import FORM_TABLES, SALES_TABLES, read_books
 from cartonledger.runtime import fresh_folder
