@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartonledger.functions.text import claimants, text_array
 from cartonledger.operators.sheets import pair_members
 from cartonledger.rules import HEADER_ROW, TX_MARKER
+from cartonledger.runtime import spread
 
 # The header that opens the TX block; the CA total stands just before it.
 TX_BLOCK_HEADER = "type" + TX_MARKER
@@ -60,8 +61,7 @@ def align_columns(pairs: DataFrame, headers: DataFrame) -> DataFrame:
     """
     pair = ["sat_sheet_id", "wed_sheet_id"]
     columns = (
-        headers.join(pair_members(pairs), "sheet_id")
-        .repartition("sat_sheet_id")
+        spread(headers.join(pair_members(pairs), "sheet_id"), "sat_sheet_id")
         .groupBy(*pair, "header")
         .agg(
             F.expr("min(IF(batch = 'sat', col_idx, NULL)) AS sat_col"),
@@ -95,8 +95,8 @@ def leader_columns(aligned: DataFrame, leaders: Sequence[str]) -> DataFrame:
     so_far = "PARTITION BY sheet_id, leader ORDER BY position"
     location = f"IF(bool_or(endswith(header, '{TX_MARKER}')) OVER ({so_far}), 'tx', 'ca') AS location"
     return (
-        aligned.withColumn("leader", F.explode(claimants(F.col("header"), leaders)))
-        .repartition("sheet_id")
+        spread(aligned, "sheet_id")
+        .withColumn("leader", F.explode(claimants(F.col("header"), leaders)))
         .selectExpr("sheet_id", "leader", "col_idx", "header", location)
         .where("col_idx IS NOT NULL")
     )
