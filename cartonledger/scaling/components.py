@@ -1,21 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from cartonledger.runtime import map_rows, materialize
+from cartonledger.runtime import materialize
 from cartonledger.scaling.joins import splittable_join
 
-# A graph that has shrunk to this many edges is finished by one task.
-SMALL_GRAPH_EDGES = 100_000
 
-
-def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label every node that has a neighbour with one member of its component.
 
     Each pass merges every node into the neighbour with the smallest hash. That shrinks the graph by a constant
@@ -30,16 +24,15 @@ def connected_components(
     """
     passes = []
     edges = _simplify(edges, scope)
-    while edges.count() > small_graph_edges:
+    while not edges.isEmpty():
         merged = materialize(_choose_representatives(edges, scope, seed=len(passes)))
         passes.append(merged)
         edges = _simplify(_relabel(_relabel(edges, "node", merged, scope), "neighbour", merged, scope), scope)
 
-    schema = edges.withColumnRenamed("neighbour", "component").schema
-    labels = map_rows(edges.coalesce(1), _union_find, to_arrow_schema(schema))
+    labels = passes.pop() if passes else edges.withColumnRenamed("neighbour", "component")
     for merged in reversed(passes):
-        labels = materialize(_relabel(merged, "component", labels, scope))
-    return labels
+        labels = _relabel(merged, "component", labels, scope)
+    return materialize(labels) if passes else labels
 
 
 def _simplify(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -57,17 +50,3 @@ def _relabel(frame: DataFrame, column: str, labels: DataFrame, scope: Sequence[s
     renamed = labels.select(*scope, F.col("node").alias(column), F.col("component").alias("_label"))
     joined = splittable_join(frame, renamed, [*scope, column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
-
-
-def _union_find(edges: Iterator[tuple]) -> Iterator[tuple]:
-    parents: dict[tuple, tuple] = {}
-
-    def root(node: tuple) -> tuple:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for *scope, node, neighbour in edges:
-        parents[root((*scope, neighbour))] = root((*scope, node))
-    return ((*node, root(node)[-1]) for node in parents)

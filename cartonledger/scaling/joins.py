@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.runtime import materialize
@@ -25,6 +25,14 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), [*keys, "_tag"], how).drop("_tag")
 
 
+def broadcast_if_small(frame: DataFrame, budget: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure ``frame`` and mark it for broadcast if it fits ``budget`` bytes; a larger one is joined by shuffle.
+
+    Measuring computes the frame, so it should be materialized or cheap. Its arrays must hold numbers.
+    """
+    return F.broadcast(frame) if _fits(frame, budget) else frame
+
+
 def look_up(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str | None = None, budget: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -38,16 +46,24 @@ def look_up(
             a large lookup are still broadcast, and only the facts with rarer keys are shuffled.
     """
     keys, entries = list(keys), lookup.drop(uses) if uses else lookup
-    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
-    entry_bytes = F.expr(f"{_BYTES_PER_FIELD * len(lookup.columns)}{texts}")
-    if (lookup.agg(F.sum(entry_bytes)).first()[0] or 0) <= budget:
+    if _fits(lookup, budget):
         return facts.join(F.broadcast(entries), keys, "left")
     if not uses:
         return splittable_join(facts, entries, keys, "left")
 
-    small = lookup.where(entry_bytes <= _SMALL_ENTRY_BYTES)
+    small = lookup.where(_row_bytes(lookup) <= _SMALL_ENTRY_BYTES)
     frequent = materialize(small.orderBy(F.desc(uses)).limit(budget // _SMALL_ENTRY_BYTES).drop(uses))
     rare_facts = facts.join(F.broadcast(frequent), keys, "left_anti")
     return facts.join(F.broadcast(frequent), keys).unionByName(
         splittable_join(rare_facts, entries, keys, "left")
     )
+
+
+def _fits(frame: DataFrame, budget: int) -> bool:
+    return (frame.agg(F.sum(_row_bytes(frame))).first()[0] or 0) <= budget
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary"))
+    arrays = (f"8L * coalesce(array_size({name}), 0)" for name, kind in frame.dtypes if kind.startswith("array"))
+    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts, *arrays]))

@@ -16,7 +16,7 @@ from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.runtime import shared_folder
 from cartonledger.scaling.components import connected_components
-from cartonledger.scaling.joins import look_up, splittable_join
+from cartonledger.scaling.joins import broadcast_if_small, look_up, splittable_join
 from cartonledger.scaling.running import exact_medians, running_maxima, running_sums
 from cartonledger.sinks import workbooks as sink
 from cartonledger.sources import workbooks as source
@@ -68,6 +68,13 @@ def test_a_lookup_beyond_the_broadcast_budget_gives_the_same_rows(spark):
     assert tuples(look_up(facts, lookup, ["key"], uses="count", budget=600), "id", "value") == expected
 
 
+@pytest.mark.parametrize(("budget", "join"), [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_within_its_budget(spark, capsys, budget, join):
+    side = spark.range(10).withColumn("values", F.sequence(F.lit(1), F.lit(50)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert join in plan_of(spark.range(100).join(broadcast_if_small(side, budget), "id"), capsys)
+
+
 def test_contraction_finds_long_chains_and_large_stars(spark):
     nodes = Random(2).sample(range(1000), 300)
     chain, star = nodes[:200], nodes[200:]
@@ -75,7 +82,7 @@ def test_contraction_finds_long_chains_and_large_stars(spark):
     edges += [("h", chain[0], star[0]), ("h", star[0], chain[0]), ("h", 5000, 5000)]
     graph = spark.createDataFrame(edges, "graph STRING, node INT, neighbour INT")
     found = {}
-    for name, node, component in connected_components(graph, ["graph"], small_graph_edges=40).collect():
+    for name, node, component in connected_components(graph, ["graph"]).collect():
         found.setdefault((name, component), []).append(node)
     expected = [chain, star, [chain[0], star[0]]]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
