@@ -35,6 +35,13 @@ def map_texts(frame: DataFrame, step: Callable[[pa.RecordBatch], Sequence], sche
     return frame.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit("")))).mapInArrow(run, schema)
 
 
+def bounded_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen and ordered by the hash of ``key``, so the same ones under any partitioning."""
+    # Thinning first keeps every partition from sending its own ``size`` rows to the final sort.
+    thinned = frame.where(F.pmod(F.xxhash64(key), max(1, frame.count())) < 2 * size + 100)
+    return thinned.orderBy(F.xxhash64(key), key).limit(size)
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into runs whose ``sizes`` add up to at most ``limit`` plus one item."""
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
@@ -51,6 +58,14 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the offsets of their runs."""
+    opens = np.ones(len(ordered) + 1, bool)
+    opens[1:-1] = ordered[1:] != ordered[:-1]
+    offsets = np.flatnonzero(opens)
+    return ordered[offsets[:-1]], offsets
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of every run of integers or booleans; 0 for an empty run."""
     return np.diff(offsets_of(values)[offsets])
