@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from cartonledger.llm.boilerplate import drop_boilerplate_lines
 from cartonledger.llm.credentials import SHAPE_KINDS, scan_secrets
+from cartonledger.llm.decontamination import flag_contaminated
+from cartonledger.llm.jaccard import jaccard_groups
+from cartonledger.llm.neighbours import nearest_neighbours
 from cartonledger.llm.packing import cut_pieces, pack_pieces
+from cartonledger.llm.quality import classify_quality
 from cartonledger.llm.token_counts import count_tokens
+from cartonledger.llm.toxicity import classify_toxicity
 from cartonledger.llm.urls import SiteRule, judge_urls
 from cartonledger.llm.words import frequent_tokens
 from cartonledger.sources.tables import read_table
@@ -28,6 +33,8 @@ BLOCKED_PATTERNS = (
 )
 
 DICTIONARY_WORDS = 30_000
+TOXIC_SCORE = 0.3
+NEIGHBOURS = 20
 SEQUENCE_TOKENS = 1_024
 END_ID = 2
 
@@ -51,17 +58,48 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and its number of links."""
+    return jaccard_groups(read_table(spark, sf_dir, "documents"))
+
+
 def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that its source repeats on many pages."""
     cleaned = drop_boilerplate_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", "n_lines_dropped")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic. A quarter of the labels is held out, so the scores can be audited."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 = 2")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scores = classify_toxicity(read_table(spark, sf_dir, "documents"), labels, default_threshold=TOXIC_SCORE)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "lang", "threshold", "flagged")
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of unigram tokens in each document."""
     return count_tokens(read_table(spark, sf_dir, "documents"), _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the others with the largest inner product."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), NEIGHBOURS)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it is closest to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return flag_contaminated(docs, read_table(spark, sf_dir, "benchmark")).drop("text")
+
+
+def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    return classify_quality(read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule or pattern."""
     judged = judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), SITE_RULES, BLOCKED_PATTERNS)
@@ -73,6 +111,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     return packing_plan(read_table(spark, sf_dir, "documents"), tokenizer_dir)
 
 
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good."""
+    return read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The result of :func:`packed_sequences` for any documents. Checksums replace the ids before the shuffle."""
     pieces = cut_pieces(docs, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"), SEQUENCE_TOKENS, END_ID)
