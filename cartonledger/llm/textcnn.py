@@ -22,10 +22,10 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 
-# Embeddings learn more slowly than filters, because each can single out a training text.
-_EMBEDDING_RATE = 0.1
 # A smaller training set is repeated to fill an epoch of this many steps.
-_EPOCH_EXAMPLES = 500
+_EPOCH_EXAMPLES = 1_000
+# Buckets in this many training texts start with this much noise, so that the filters can tell their words apart.
+_COMMON, _NOISE = 20, 0.01
 _CREDIT_PASSES = 10
 _HALF_CREDIT = 0.2
 
@@ -91,7 +91,7 @@ class TextCnn:
         self.output -= error * hidden
         self.filter_biases -= blame
         self.filters -= blame[:, None] * vectors[winners].reshape(self.filters.shape) * _SHAPES
-        np.subtract.at(self.embeddings, text.buckets[winners.ravel()[is_word]], word_blame[is_word] * _EMBEDDING_RATE)
+        np.subtract.at(self.embeddings, text.buckets[winners.ravel()[is_word]], word_blame[is_word])
 
     def _embed(self, buckets: np.ndarray) -> np.ndarray:
         """A vector per word, and a last one of zeros that pads both ends of a text."""
@@ -115,7 +115,7 @@ class TextCnn:
         return 0.5 + 0.5 * float(np.tanh(logit / 2)), hidden, padded[starts[:, None] + width]
 
 
-def fit(texts: list[Text], labels: np.ndarray, epochs: int = 5, rate: float = 0.02, seed: int = 0) -> TextCnn:
+def fit(texts: list[Text], labels: np.ndarray, epochs: int = 5, rate: float = 0.05, seed: int = 0) -> TextCnn:
     """Train by stochastic gradient descent, with a learning rate that falls from ``rate`` to zero.
 
     Max pooling passes a gradient only to the words that already stand out, so a random start would mostly memorise
@@ -134,7 +134,12 @@ def fit(texts: list[Text], labels: np.ndarray, epochs: int = 5, rate: float = 0.
         0.0 if labels.any() else -np.inf,
     )
     if labels.any():
-        model.embeddings[:, 0] = _evidence(texts, labels)
+        counts = np.zeros((2, 2**BUCKET_BITS))
+        for text, label in zip(texts, labels):
+            counts[int(label), text.buckets] += 1
+        common = counts.sum(axis=0) >= _COMMON
+        model.embeddings[common] = random.normal(0, _NOISE, (common.sum(), DIMENSIONS))
+        model.embeddings[:, 0] = _evidence(texts, labels, counts)
         passes = epochs * ceil(_EPOCH_EXAMPLES / len(texts))
         order = np.concatenate([random.permutation(len(texts)) for _ in range(passes)]).tolist()
         for step, example in enumerate(order):
@@ -147,15 +152,12 @@ def _compact(text: Text) -> Text:
     return Text(text.buckets[used], words.astype(np.int32))
 
 
-def _evidence(texts: list[Text], labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: list[Text], labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How far each bucket raises the share of positives, if it is also needed to explain them.
 
     Every positive text hands one unit of credit to its buckets, in proportion to their evidence. A rare word that only
     stands beside a telling one soon gets none.
     """
-    counts = np.zeros((2, 2**BUCKET_BITS))
-    for text, label in zip(texts, labels):
-        counts[int(label), text.buckets] += 1
     positives = [np.unique(text.buckets) for text, label in zip(texts, labels) if label]
     buckets, owners = np.concatenate(positives), np.repeat(np.arange(len(positives)), list(map(len, positives)))
     lift = np.maximum(counts[1] / (counts.sum(axis=0) + 1) - labels.mean(), 0) ** 2
