@@ -166,7 +166,7 @@ def _near_fingerprints(passages: DataFrame, items: DataFrame, settings: LeakSett
         window_fingerprints(spread(passages, *_PASSAGE), *_PASSAGE)
         .withColumn("key", F.explode(block_keys(fingerprint, settings.blocks)))
         .join(broadcast_if_small(store(index)), ["size", "key"])
-        .select(*_PASSAGE, "start", "size", "item", F.bit_count(fingerprint.bitwiseXOR(F.col("wanted"))).alias("distance"))
+        .selectExpr(*_PASSAGE, "start", "size", "item", "bit_count(fingerprint ^ wanted) AS distance")
         .where(F.col("distance") <= settings.radius)
         .distinct()
     )

@@ -80,7 +80,7 @@ def calibrate(index: Index, queries: DataFrame, k: int, recall: float, sample_si
 
     The true neighbours come from scoring every entry.
     """
-    sample = store(bounded_sample(queries, "vec_id", sample_size))
+    sample = store(bounded_sample(queries.select("vec_id", "embedding"), "vec_id", sample_size))
     truth = search(index, sample, k, int(index.sizes.sum())).groupBy("query_id").agg(F.collect_list("cell"))
     true_cells, needed = dict(truth.collect()), []
     for vec_id, vector in sample.collect():
