@@ -54,11 +54,10 @@ def block_keys(fingerprint: Column, blocks: int, radius: int = 0) -> Column:
     ``radius // blocks``. So the keys of one with that radius always meet the keys of the other with radius 0.
     """
     keys = []
-    for block, (low, high) in enumerate(pairwise(BITS * cut // blocks for cut in range(blocks + 1))):
-        value = F.shiftright(fingerprint, low).bitwiseAND(2 ** (high - low) - 1)
-        key = F.shiftleft(value, blocks.bit_length()).bitwiseOR(block)
-        bits = [1 << bit + blocks.bit_length() for bit in range(high - low)]
-        flips = [sum(some) for count in range(radius // blocks + 1) for some in combinations(bits, count)]
-        near = F.transform(F.expr(f"array({', '.join(map(str, flips))})"), lambda flip: key.bitwiseXOR(flip))
+    for low, high in pairwise(BITS * cut // blocks for cut in range(blocks + 1)):
+        bits = [1 << bit for bit in range(low, high)]
+        key = fingerprint.bitwiseAND(sum(bits))
+        flips = [f"{sum(some)}L" for count in range(radius // blocks + 1) for some in combinations(bits, count)]
+        near = F.transform(F.expr(f"array({', '.join(flips)})"), lambda flip: key.bitwiseXOR(flip))
         keys.append(near if len(flips) > 1 else F.array(key))
     return F.concat(*keys)
