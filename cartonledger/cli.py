@@ -4,12 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from cartonledger.jobs.weekly_report import run_weekly_report
+from cartonledger.operators.report import labelled_block
+from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.catalog import AREAS, all_queries, queries_of
-from cartonledger.rules import STANDARD, Rules
+from cartonledger.rules import LOCATIONS, STANDARD, Rules
 from cartonledger.session import build_session
-from cartonledger.sources.uploads import KIND_PATTERNS, read_workbook_folder
+from cartonledger.sources.tables import DataFolder
+from cartonledger.sources.uploads import KIND_PATTERNS, read_named_workbooks, read_workbook_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,36 +28,57 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartonledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    report = commands.add_parser("weekly-report", help="write one workbook per weekly folder and leader")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--sku-prefixes", nargs="+", default=STANDARD.sku_prefixes)
+    rules.add_argument("--bars-per-carton", type=int, default=STANDARD.bars_per_carton)
+    rules.add_argument("--first-sheet", type=int, default=STANDARD.first_sheet, help="counted from 0")
+    rules.add_argument("--last-sheet", type=int, default=STANDARD.last_sheet)
+    tables = argparse.ArgumentParser(add_help=False, parents=[rules])
+    tables.add_argument("--data", required=True, help="the folder with the input tables")
+
+    report = commands.add_parser("weekly-report", parents=[rules], help="write one workbook per folder and leader")
     report.set_defaults(command=_weekly_report)
-    report.add_argument("--input", required=True, help="a folder with five XLSX files, or a tree of such folders")
+    report.add_argument("--input", help="a folder with five XLSX files, or a tree of such folders")
     report.add_argument("--output", required=True, help="where the workbooks and their ledger are kept")
     report.add_argument("--leaders", required=True, nargs="+", type=str.lower)
     report.add_argument("--resume", action="store_true", help="skip folders whose files have not changed")
     for kind, pattern in KIND_PATTERNS.items():
+        report.add_argument(f"--{kind}", metavar="FILE", help=f"the {kind} file; name all five instead of --input")
         report.add_argument(f"--{kind}-name", default=pattern, metavar="REGEX", help=f"finds the {kind} file by name")
-    report.add_argument("--sku-prefixes", nargs="+", default=STANDARD.sku_prefixes)
-    report.add_argument("--bars-per-carton", type=int, default=STANDARD.bars_per_carton)
-    report.add_argument("--first-sheet", type=int, default=STANDARD.first_sheet, help="counted from 0")
-    report.add_argument("--last-sheet", type=int, default=STANDARD.last_sheet)
 
-    run = commands.add_parser("run", help="run one query over a folder of Parquet tables")
+    run = commands.add_parser("run", parents=[tables], help="run one query over a folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("--data", required=True, help="the folder with the input tables")
+    run.add_argument("--leaders", nargs="+", type=str.lower, help="use these instead of the leaders table")
     run.add_argument("--output", help="where a query that writes files or tables keeps them")
     run.add_argument("--save", help="write the result to this new Parquet table instead of showing its first rows")
 
+    block = commands.add_parser("block", parents=[tables], help="show one location's block of a leader's report sheet")
+    block.set_defaults(command=_block)
+    block.add_argument("--leader", required=True, type=str.lower)
+    block.add_argument("--location", required=True, type=str.lower, choices=LOCATIONS)
+    block.add_argument("--week", required=True, type=date.fromisoformat, help="the Sunday that opens it")
+    block.add_argument("--product-line", required=True)
+    block.add_argument("--hide-skus", action="store_true", help="show only the five measures")
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
 
 
+def _rules(options: argparse.Namespace) -> Rules:
+    return Rules(tuple(options.sku_prefixes), options.bars_per_carton, options.first_sheet, options.last_sheet)
+
+
 def _weekly_report(options: argparse.Namespace) -> None:
-    rules = Rules(tuple(options.sku_prefixes), options.bars_per_carton, options.first_sheet, options.last_sheet)
+    named = {kind: path for kind in KIND_PATTERNS if (path := getattr(options, kind))}
+    if len(named) != (0 if options.input else len(KIND_PATTERNS)):
+        raise SystemExit(f"Give either --input or all of {', '.join(f'--{kind}' for kind in KIND_PATTERNS)}")
     kinds = {kind: getattr(options, f"{kind}_name") for kind in KIND_PATTERNS}
-    workbooks = read_workbook_folder(build_session(), options.input, kinds)
+    spark = build_session()
+    workbooks = read_named_workbooks(spark, named) if named else read_workbook_folder(spark, options.input, kinds)
     leaders = list(dict.fromkeys(options.leaders))
-    refusals = run_weekly_report(workbooks, leaders, options.output, options.resume, rules).refusals()
+    report = run_weekly_report(workbooks, leaders, options.output, options.resume, _rules(options))
+    refusals = report.refusals(workbooks)
     if faulty := refusals.count():
         refusals.show(truncate=False)
         raise SystemExit(f"{faulty} faulty or missing file(s); their folders have no workbooks")
@@ -63,13 +88,23 @@ def _run(options: argparse.Namespace) -> None:
     query = all_queries()[options.query]
     if options.output and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.query} writes nothing of its own; use --save to keep its result")
-    result = query(build_session(), options.data, **({"output": options.output} if options.output else {}))
+    data = DataFolder(options.data, options.leaders and list(dict.fromkeys(options.leaders)), _rules(options))
+    result = query(build_session(), data, **({"output": options.output} if options.output else {}))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show()
 
 
+def _block(options: argparse.Namespace) -> None:
+    balance = allocation_balance(build_session(), DataFolder(options.data, [options.leader], _rules(options)))
+    sheet = balance.where((balance.week_start == options.week) & (balance.product_line == options.product_line))
+    block = labelled_block(sheet, options.leader, options.location, show_skus=not options.hide_skus)
+    print(*block.columns, sep="\t")
+    for row in block.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def _list(_: argparse.Namespace) -> None:
     for area in AREAS:
         print(area)

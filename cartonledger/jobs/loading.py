@@ -1,4 +1,4 @@
-"""Load uploaded workbooks into Parquet tables, setting aside the files that cannot be used.
+"""Load uploaded workbooks into stored tables, setting aside the files that cannot be used.
 
 ``workbooks`` is the table of that name or :func:`~cartonledger.sources.uploads.read_workbook_folder`.
 """
@@ -6,23 +6,28 @@
 from pyspark.sql import DataFrame
 
 from cartonledger.operators.intake import Intake, current_files
-from cartonledger.runtime import concurrently, save
-from cartonledger.sources.workbooks import DecodedWorkbooks
+from cartonledger.runtime import concurrently, materialize
+from cartonledger.sinks.stored_table import publish
+from cartonledger.sources.workbooks import decode, no_sheets, sound_cells
 
 
 def load_cells(workbooks: DataFrame, output: str) -> DataFrame:
     """Write and return the ``cells`` of all files, and list the unreadable ones in ``quarantine``."""
-    decoded = DecodedWorkbooks.of(workbooks)
-    unreadable = workbooks.select("file_id", "folder", "file_name").join(decoded.faults(), "file_id")
-    return _save_both(decoded.cells(), f"{output}/cells", unreadable, f"{output}/quarantine")
+    cells = publish(sound_cells(workbooks), f"{output}/cells")
+    # Only the files that gave no cell are opened again, for their reason.
+    names = workbooks.select("file_id", "folder", "file_name")
+    silent = materialize(names.join(cells.select("file_id").distinct(), "file_id", "left_anti"))
+    faults = decode(workbooks, silent.select("file_id", no_sheets().alias("wanted"))).where("fault IS NOT NULL")
+    publish(silent.join(faults.selectExpr("file_id", "fault AS reason"), "file_id"), f"{output}/quarantine")
+    return cells
 
 
 def load_table(workbooks: DataFrame, kind: str, output: str) -> DataFrame:
     """Write and return the rows of each folder's current file of one kind, and list faulty ones in ``refused``."""
-    intake = Intake.of(workbooks, current_files(workbooks, [kind]))
-    return _save_both(intake.table(kind), f"{output}/{kind}", intake.refusals(), f"{output}/refused")
-
-
-def _save_both(rows: DataFrame, path: str, faults: DataFrame, faults_path: str) -> DataFrame:
-    stored, _ = concurrently(rows.sparkSession, lambda: save(rows, path), lambda: faults.write.parquet(faults_path))
+    intake = Intake.of(workbooks, materialize(current_files(workbooks, [kind])))
+    stored, _ = concurrently(
+        workbooks.sparkSession,
+        lambda: publish(intake.table(kind), f"{output}/{kind}"),
+        lambda: publish(intake.refusals(), f"{output}/refused"),
+    )
     return stored

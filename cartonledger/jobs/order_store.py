@@ -3,35 +3,44 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartonledger.operators.sales import latest_lines
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.sources.tables import SCHEMAS
+from cartonledger.storage import find, make_folder
+
+_COLUMNS = [field.split()[0] for field in SCHEMAS["sales_orders"].split(", ")]
+_DELIVERIES = "_deliveries"
 
 
 def order_table(spark: SparkSession, path: str) -> StoredTable:
-    """The order table at ``path``, divided by week. Its commit labels name the merged deliveries."""
-    return StoredTable(spark, path, SCHEMAS["sales_orders"], "week_start")
+    """The order table at ``path``. A line's stored states are reduced to the latest on reading and on compacting."""
+    return StoredTable(spark, path, SCHEMAS["sales_orders"], fold=lambda rows: latest_lines(rows.select(*_COLUMNS)))
 
 
-def merge_delivery(table: StoredTable, delivery: DataFrame, name: str) -> None:
-    """Insert a delivery's new lines and update the known ones, rewriting only the weeks it touches.
+def merged_deliveries(table: StoredTable) -> list[str]:
+    """The names of the deliveries that are in the table."""
+    return [name for _, name in find(table.spark, table.path, f"{_DELIVERIES}/*")]
 
-    A correction can move a line to another week, so the weeks where its lines are stored count as touched too.
-    """
-    known = table.read().join(delivery, "line_id", "left_semi")
-    weeks = table.partitions_of(delivery.unionByName(known))
-    table.replace(latest_lines(table.read(weeks).unionByName(delivery)), name, weeks)
+
+def merge_delivery(table: StoredTable, delivery: DataFrame, name: str) -> None:
+    """Insert a delivery's new lines and update the known ones, at a cost that follows the delivery's size."""
+    table.append(latest_lines(delivery.select(*_COLUMNS)), name)
+    make_folder(table.spark, f"{table.path}/{_DELIVERIES}/{name}")
 
 
 def merge_monthly_deliveries(table: StoredTable, exports: DataFrame) -> list[str]:
     """Merge each calendar month of ``received_at`` that the table lacks, and return the names of those merged.
 
-    A delivery is named after its month and its number of rows, so a month that has grown is merged again.
+    A delivery is named after its month and a digest of its rows, so a month that has changed in any way is merged
+    again, and one that is only in another order is not.
     """
-    months = exports.selectExpr("trunc(date(received_at), 'month') AS month").groupBy("month").count()
-    deliveries = {f"{month:%Y-%m}-{rows}-rows": month for month, rows in sorted(months.collect())}
-    merged = set(table.labels())
+    # A hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*_COLUMNS, *map(F.isnull, _COLUMNS)).cast("decimal(38, 0)")
+    months = exports.groupBy(F.expr("trunc(date(received_at), 'month')")).agg(F.sum(row_hash))
+    deliveries = {f"{month:%Y-%m}-{int(digest) % 2**64:016x}": month for month, digest in sorted(months.collect())}
+    merged = set(merged_deliveries(table))
     pending = [name for name in deliveries if name not in merged]
     for name in pending:
         merge_delivery(table, _received_in(exports, deliveries[name]), name)

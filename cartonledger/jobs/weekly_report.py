@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,17 @@ from cartonledger.operators.intake import KINDS, Intake, current_files
 from cartonledger.operators.sales import credited_lines
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import concurrently, materialize
-from cartonledger.sinks.stored_table import StoredTable
+from cartonledger.sinks.stored_table import StoredTable, last_written
 from cartonledger.sinks.workbooks import ReportShelf
 from cartonledger.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
 # One row per folder and kind. The status is "started" until the folder is finished, and then the result of its check.
+# The path of a finished folder tells where its workbooks lie, below the output folder.
 LEDGER_SCHEMA = (
-    "folder STRING, kind STRING, file_id BIGINT, settings STRING, status STRING, file_name STRING, reason STRING"
+    "folder STRING, kind STRING, file_id BIGINT, settings STRING, status STRING, file_name STRING, reason STRING, "
+    "path STRING"
 )
 
 
@@ -34,7 +37,7 @@ class WeeklyReport:
         self.leaders = list(leaders)
         self.rules = rules
         self.shelf = ReportShelf(spark, output, ["folder"])
-        self.ledger = StoredTable(spark, f"{output}/ledger", LEDGER_SCHEMA)
+        self.ledger = StoredTable(spark, f"{output}/ledger", LEDGER_SCHEMA, fold=last_written("folder", "kind"))
         # Other leaders or rules make other workbooks from the same files.
         self._settings = hashlib.sha256(repr((sorted(leaders), rules)).encode()).hexdigest()[:16]
 
@@ -57,16 +60,16 @@ class WeeklyReport:
             lambda: self._record(files.withColumn("status", F.lit("started")), "started"),
         )
         concurrently(self.spark, lambda: self._publish(intake.complete_folders()), lambda: self._withdraw_stale(intake))
-        self._record(intake.statuses.select(*files.columns, "status", "reason"), "finished")
+        self._record(intake.statuses.select(*files.columns, "status", "reason", self.shelf.path()), "finished")
         return folders
 
-    def rows(self) -> DataFrame:
-        """The SKU rows of all workbooks, read back from the files."""
-        return self.shelf.read_rows(self.ledger.read())
+    def rows(self, uploads: DataFrame | None = None) -> DataFrame:
+        """The SKU rows of the workbooks, read back from the files: for the folders of ``uploads``, or for all."""
+        return self.shelf.read_rows(self.ledger.read() if uploads is None else uploads)
 
-    def workbooks(self) -> DataFrame:
-        """One row per workbook that is present, with its five input files, its size and its totals."""
-        ledger = self.ledger.read()
+    def workbooks(self, uploads: DataFrame | None = None) -> DataFrame:
+        """One row per workbook of those folders, with its five input files, its size and its totals."""
+        ledger = self._entries(uploads)
         file_ids = {f"{kind}_file_id": F.max(F.when(F.col("kind") == kind, F.col("file_id"))) for kind in KINDS}
         inputs = ledger.groupBy("folder").agg(*(file_id.alias(name) for name, file_id in file_ids.items()))
         sums = ["data_rows", "ca_total", "tx_total"]
@@ -78,13 +81,16 @@ class WeeklyReport:
             .select("folder", "leader", *file_ids, "sheets", *sums)
         )
 
-    def refusals(self) -> DataFrame:
-        """The files that keep a folder from getting its workbooks, with the sheet or column at fault."""
-        refused = self.ledger.read().where("status NOT IN ('ok', 'started')")
+    def refusals(self, uploads: DataFrame | None = None) -> DataFrame:
+        """The files that keep one of those folders from getting its workbooks, with the sheet or column at fault."""
+        refused = self._entries(uploads).where("status NOT IN ('ok', 'started')")
         return refused.select("folder", "kind", "file_id", "file_name", "status", "reason")
 
+    def _entries(self, uploads: DataFrame | None) -> DataFrame:
+        return self.ledger.read(only=None if uploads is None else uploads.select("folder"))
+
     def _outdated(self, files: DataFrame) -> DataFrame:
-        finished = self.ledger.read().where((F.col("status") != "started") & (F.col("settings") == self._settings))
+        finished = self._entries(files).where((F.col("status") != "started") & (F.col("settings") == self._settings))
         changed = "bool_or(status IS NULL OR NOT file_id <=> used_id) OVER (PARTITION BY folder) AS changed"
         used = finished.selectExpr("folder", "kind", "status", "file_id AS used_id")
         return (
@@ -112,9 +118,8 @@ class WeeklyReport:
         log.info("Withdrew %d workbook(s)", withdrawn)
 
     def _record(self, files: DataFrame, label: str) -> None:
-        others = self.ledger.read().join(files, "folder", "left_anti")
-        entries = files.withColumn("settings", F.lit(self._settings))
-        self.ledger.replace(others.unionByName(entries, allowMissingColumns=True), label)
+        entries = files.drop("name_fault").withColumn("settings", F.lit(self._settings))
+        self.ledger.append(entries, f"{label}-{uuid.uuid4().hex}")
 
 
 def run_weekly_report(

@@ -16,6 +16,9 @@ ALLOCATION_COLUMNS = ("week_start", "batch", "product_line", "sku", "flavor", "l
 # One cell of a product sheet, in either batch.
 CELL = ("week_start", "product_line", "sku", "leader", "location")
 
+# A cell's quantity under the name of its batch.
+BATCH_AMOUNTS = tuple(f"IF(batch = '{batch}', qty, NULL) AS {batch}" for batch in BATCHES)
+
 # A repeated cell that gives more Saturday-Wednesday pairs than this is shared among several tasks.
 PAIRS_PER_TASK = 1_000_000
 
@@ -36,14 +39,10 @@ def reported_cells(allocations: DataFrame, leaders: Sequence[str], rules: Rules
     return on_saturday_lines(sku_cells(allocations, rules).where(F.col("leader").isin(list(leaders))), allocations)
 
 
-def distinct_skus(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per product line and SKU of either batch, with the smallest ``flavor`` that Saturday gives it."""
-    return rows.groupBy(*scope, "product_line", "sku").agg(F.expr("min(IF(batch = 'sat', flavor, NULL)) AS flavor"))
-
-
 def listing(allocations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The rows that every report shows: ``week_start``, ``product_line``, ``sku`` and ``flavor``."""
-    return on_saturday_lines(distinct_skus(sku_cells(allocations, rules), ["week_start"]), allocations)
+    """The rows that every report shows: each week's SKUs by product line, with the smallest Saturday ``flavor``."""
+    skus = sku_cells(allocations, rules).groupBy("week_start", "product_line", "sku")
+    return on_saturday_lines(skus.agg(F.expr("min(IF(batch = 'sat', flavor, NULL)) AS flavor")), allocations)
 
 
 def listed_skus(allocations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -51,17 +50,13 @@ def listed_skus(allocations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return listing(allocations, rules).groupBy("week_start", "sku").agg(F.expr("count(*) AS sheets"))
 
 
-def batch_amounts(cells: DataFrame, leaders: Sequence[str]) -> DataFrame:
-    """The leaders' cells, with ``qty`` copied to ``sat`` or ``wed`` according to the batch."""
-    amounts = (f"IF(batch = '{batch}', qty, NULL) AS {batch}" for batch in BATCHES)
-    return cells.where(F.col("leader").isin(list(leaders))).selectExpr("*", *amounts)
-
-
 def allocated_by_leader(allocations: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
     """Each leader's ``sat`` and ``wed`` cartons per week, reported product line, SKU and location."""
     keys = ["week_start", "leader", "product_line", "sku", "location"]
     sums = (
-        batch_amounts(sku_cells(allocations, rules), leaders)
+        sku_cells(allocations, rules)
+        .where(F.col("leader").isin(list(leaders)))
+        .selectExpr(*keys, *BATCH_AMOUNTS)
         .groupBy(*keys)
         .agg(*(sum_or_zero(batch).alias(batch) for batch in BATCHES))
     )

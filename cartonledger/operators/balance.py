@@ -7,7 +7,7 @@ is made last, inside the final task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.functions.labels import AMOUNT_COLUMNS
@@ -15,10 +15,10 @@ from cartonledger.functions.numbers import sum_or_zero
 from cartonledger.functions.text import text_array
 from cartonledger.operators.allocations import (
     ALLOCATION_COLUMNS,
-    batch_amounts,
+    BATCH_AMOUNTS,
     listed_skus,
-    listing,
     on_saturday_lines,
+    reported_cells,
     sku_cells,
 )
 from cartonledger.operators.grants import GRANT_COLUMNS, credited_grants
@@ -59,7 +59,7 @@ def balance_after(
     allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
     """The balance that results from the allocations and the given :func:`movements`."""
-    report = side_by_side(listing(allocations, rules), sku_cells(allocations, rules), moved, leaders)
+    report = side_by_side(with_movements(packed_listing(allocations, leaders, rules), moved), leaders)
     return by_location(report).select(*BALANCE_KEY, "flavor", *MEASURES)
 
 
@@ -85,28 +85,35 @@ def sum_movements(moved: DataFrame) -> DataFrame:
     return moved.groupBy(*POSITION).agg(*(F.sum(name).alias(f"new_{name}") for name in MOVEMENTS))
 
 
-def side_by_side(
-    listed: DataFrame,
-    cells: DataFrame,
-    moved: DataFrame,
-    leaders: Sequence[str],
-    scope: Sequence[str] = ("week_start",),
-    period: str = "week_start",
-) -> DataFrame:
-    """Repeat each listed SKU for every leader, with the five measures in ``ca_`` and ``tx_`` columns.
+def pack_allocations(cells: DataFrame, scope: Sequence[str], leaders: Sequence[str]) -> DataFrame:
+    """One row per ``scope``, ``product_line`` and ``sku``: its Saturday ``flavor`` and all its leaders' allocations.
 
     Args:
-        listed: One row per ``scope``, ``product_line`` and ``sku``. Its other columns are carried along.
-        cells: Allocation cells with that key, ``batch``, ``leader``, ``location`` and ``qty``.
-        moved: The :func:`movements`.
+        cells: Allocation cells with that key, ``flavor``, ``batch``, ``leader``, ``location`` and ``qty``. A cell of
+            someone who is not among ``leaders`` only lists its SKU.
         scope: The columns that tell one report from another.
-        period: The one among them that ties grants and sales to a report.
     """
-    rows = _attach(listed, batch_amounts(cells, leaders), [*scope, "product_line", "sku"], BATCHES, "_allocated")
-    rows = _attach(rows, moved, [period, "sku"], MOVEMENTS, "_moved")
-    rows = _per_leader(rows, leaders, _allocated=BATCHES, _moved=MOVEMENTS)
+    keys = [*scope, "product_line", "sku"]
+    flavor = F.expr("min(IF(batch = 'sat', flavor, NULL)) AS flavor")
+    sums = _sum_per_leader(_for_leaders(cells, leaders), keys, BATCHES, flavor)
+    return sums.groupBy(*keys).agg(F.min("flavor").alias("flavor"), F.expr(f"{_PACK} AS _allocated"))
+
+
+def packed_listing(allocations: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
+    """The rows that every report of a week shows, from :func:`pack_allocations`."""
+    return on_saturday_lines(pack_allocations(sku_cells(allocations, rules), ["week_start"], leaders), allocations)
+
+
+def with_movements(packed: DataFrame, moved: DataFrame, period: str = "week_start") -> DataFrame:
+    """Add the :func:`movements` to packed rows. ``period`` is the column that ties grants and sales to a report."""
+    return _attach(packed, moved, [period, "sku"], MOVEMENTS, "_moved")
+
+
+def side_by_side(packed: DataFrame, leaders: Sequence[str]) -> DataFrame:
+    """Repeat each row of :func:`with_movements` per leader, with the five measures in ``ca_`` and ``tx_`` columns."""
+    rows = _per_leader(packed, leaders, _allocated=BATCHES, _moved=MOVEMENTS)
     totals = (f"{at}_sat + {at}_wed + {at}_additional - {at}_sold AS {at}_total" for at in LOCATIONS)
-    return rows.selectExpr("*", *totals).select("leader", *listed.columns, *AMOUNT_COLUMNS)
+    return rows.selectExpr("*", *totals).select("leader", *packed.drop("_allocated", "_moved").columns, *AMOUNT_COLUMNS)
 
 
 def by_location(report: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -134,13 +141,18 @@ def net_positions(
     even the best-selling SKU has only one row per week and leader.
     """
     keys = ["week_start", "sku"]
-    sums = _sum_per_leader(_position_amounts(allocations, moved, leaders, rules), keys, _AMOUNTS)
+    # Every cell counts twice in one aggregate: towards its leader's sums, and without a leader for its product line.
+    cells = (
+        _for_leaders(on_saturday_lines(sku_cells(allocations, rules), allocations), leaders)
+        .selectExpr(*keys, "location", *BATCHES, "stack(2, leader, NULL, NULL, product_line) AS (leader, sheet)")
+        .unionByName(moved, allowMissingColumns=True)
+    )
     rows = (
-        sums.unionByName(listed_skus(allocations, rules), allowMissingColumns=True)
+        _sum_per_leader(cells, [*keys, "sheet"], _AMOUNTS)
         .repartition("sku")
         .groupBy(*keys)
-        .agg(F.expr("max(sheets) AS sheets"), F.expr(f"{_PACK} AS _amounts"))
-        .where("sheets IS NOT NULL")
+        .agg(F.expr("count(sheet) AS sheets"), F.expr(f"{_PACK} AS _amounts"))
+        .where("sheets > 0")
     )
     return _net(by_location(_per_leader(rows, leaders, _amounts=_AMOUNTS), _AMOUNTS))
 
@@ -149,14 +161,15 @@ def active_positions(
     allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
     """The :func:`net_positions` that have an allocation cell, a grant or an order line. All others are zero."""
-    amounts = _position_amounts(allocations, moved, leaders, rules)
+    cells = reported_cells(allocations, leaders, rules).selectExpr(*POSITION, *BATCH_AMOUNTS)
+    amounts = cells.unionByName(moved, allowMissingColumns=True)
     sums = amounts.groupBy(*POSITION).agg(*(sum_or_zero(name).alias(name) for name in _AMOUNTS))
     return _net(sums.join(listed_skus(allocations, rules), ["week_start", "sku"]))
 
 
-def _position_amounts(allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules) -> DataFrame:
-    cells = on_saturday_lines(batch_amounts(sku_cells(allocations, rules), leaders), allocations)
-    return cells.select(*POSITION, *BATCHES).unionByName(moved, allowMissingColumns=True)
+def _for_leaders(cells: DataFrame, leaders: Sequence[str]) -> DataFrame:
+    leader = F.col("leader")
+    return cells.withColumn("leader", F.when(leader.isin(list(leaders)), leader)).selectExpr("*", *BATCH_AMOUNTS)
 
 
 def _net(positions: DataFrame) -> DataFrame:
@@ -173,14 +186,15 @@ def _net(positions: DataFrame) -> DataFrame:
     )
 
 
-def _sum_per_leader(amounts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _sum_per_leader(amounts: DataFrame, keys: Sequence[str], measures: Sequence[str], *more: Column) -> DataFrame:
     """One ``entry`` per ``keys`` and leader: that leader, and the sums of ``measures`` at each location."""
     sums = ", ".join(
         f"sum(IF(location = '{location}', {measure}, NULL)) AS {location}_{measure}"
         for location in LOCATIONS
         for measure in measures
     )
-    return amounts.groupBy(*keys, "leader").agg(F.expr(f"struct(leader, struct({sums})) AS entry"))
+    entry = F.expr(f"IF(leader IS NULL, NULL, struct(leader, struct({sums}))) AS entry")
+    return amounts.groupBy(*keys, "leader").agg(entry, *more)
 
 
 def _attach(rows: DataFrame, amounts: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:

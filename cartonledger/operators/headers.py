@@ -23,17 +23,13 @@ def lower_headers(cells: DataFrame) -> DataFrame:
 
     Names are not trimmed. A column without a header is called ``unnamed: <col_idx>``.
     """
-    filled = cells.where("value IS NOT NULL")
-    typed = filled.where(f"row_idx = {HEADER_ROW}").select("sheet_id", "col_idx", "value")
-    right_edge = filled.groupBy("sheet_id").agg(F.expr("max(col_idx) AS col_idx"))
-    # Each typed header, and then the right edge, brings the blank columns to its left with it.
-    previous = "lag(col_idx, 1, -1) OVER (PARTITION BY sheet_id ORDER BY col_idx, value NULLS LAST) AS previous"
+    typed = f"map_from_entries(collect_list(struct(col_idx, value)) FILTER (WHERE row_idx = {HEADER_ROW})) AS typed"
     return (
-        typed.unionByName(right_edge, allowMissingColumns=True)
-        .selectExpr("sheet_id", "value", "col_idx AS own", previous)
-        .where("own > previous")
-        .selectExpr("*", "explode(sequence(previous + 1, own)) AS col_idx")
-        .selectExpr("sheet_id", "col_idx", "IF(col_idx = own, value, NULL) AS raw_header")
+        cells.where("value IS NOT NULL")
+        .groupBy("sheet_id")
+        .agg(F.expr(typed), F.expr("max(col_idx) AS right_edge"))
+        .selectExpr("*", "explode(sequence(0, right_edge)) AS col_idx")
+        .selectExpr("sheet_id", "col_idx", "typed[col_idx] AS raw_header")
         .selectExpr("*", "IF(raw_header <> '', lower(raw_header), concat('unnamed: ', col_idx)) AS name")
     )
 
@@ -92,11 +88,16 @@ def leader_columns(aligned: DataFrame, leaders: Sequence[str]) -> DataFrame:
     A leader's columns are CA up to the first one that carries the TX marker, and TX from there on. Headers that
     alignment inserted help to find that boundary but give no row.
     """
+    return owned_columns(aligned, leaders).where("leader IS NOT NULL")
+
+
+def owned_columns(aligned: DataFrame, leaders: Sequence[str]) -> DataFrame:
+    """The :func:`leader_columns`, and with a null ``leader`` all other columns."""
     so_far = "PARTITION BY sheet_id, leader ORDER BY position"
     location = f"IF(bool_or(endswith(header, '{TX_MARKER}')) OVER ({so_far}), 'tx', 'ca') AS location"
     return (
         spread(aligned, "sheet_id")
-        .withColumn("leader", F.explode(claimants(F.col("header"), leaders)))
+        .withColumn("leader", F.explode_outer(claimants(F.col("header"), leaders)))
         .selectExpr("sheet_id", "leader", "col_idx", "header", location)
         .where("col_idx IS NOT NULL")
     )

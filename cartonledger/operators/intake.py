@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from cartonledger.functions.numbers import to_number
 from cartonledger.functions.text import text_array
+from cartonledger.operators.headers import number_repeats
 from cartonledger.operators.sheets import select_sheets
 from cartonledger.operators.unpivot import ProductSheets
 from cartonledger.rules import BATCHES, HEADER_ROW, STANDARD, Rules
 from cartonledger.runtime import materialize
 from cartonledger.scaling.joins import splittable_join
-from cartonledger.sources.workbooks import DecodedWorkbooks
+from cartonledger.sources.workbooks import DecodedWorkbooks, sheets_at, tab_names
 
 # The headers that each kind of file needs: on its product sheets for a batch, otherwise on its first sheet.
 NEEDED_HEADERS = {
@@ -32,25 +33,28 @@ _SHEET_ID = "concat(file_id, '/', sheet_idx) AS sheet_id"
 def current_files(workbooks: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row per ``folder`` and ``kind``, with the ``file_id`` and ``file_name`` in force, or nulls.
 
-    The file in force has the highest version, then the highest id. An older one never stands in for it.
+    The file in force has the highest version, then the highest id. An older one never stands in for it. Of files on
+    disk, the one saved last wins within a version, and one with a ``name_fault`` wins over all, to be refused.
     """
+    on_disk = "name_fault" in workbooks.columns
+    rank = "name_fault, version, saved_ns" if on_disk else "string(NULL) AS name_fault, version"
     newest = (
-        f"struct('{kind}' AS kind, max(struct(version, file_id, file_name)) FILTER (WHERE kind = '{kind}') AS file)"
+        f"struct('{kind}' AS kind, max(struct({rank}, file_id, file_name)) FILTER (WHERE kind = '{kind}') AS file)"
         for kind in kinds
     )
     return (
         workbooks.groupBy("folder")
         .agg(F.expr(f"array({', '.join(newest)}) AS files"))
         .selectExpr("folder", "inline(files)")
-        .select("folder", "kind", "file.file_id", "file.file_name")
+        .select("folder", "kind", "file.file_id", "file.file_name", "file.name_fault")
     )
 
 
 def check_files(files: DataFrame, outlines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Give each of the :func:`current_files` a ``status``: ``missing``, ``unreadable``, ``bad_header`` or ``ok``.
+    """Give each of the :func:`current_files` a ``status``.
 
-    ``lacking`` lists absent headers as ``sheet!header``, ``reason`` puts any fault into words, and ``complete``
-    tells whether all files of the folder are ok.
+    That is ``missing``, ``bad_name``, ``unreadable``, ``bad_header`` or ``ok``. ``lacking`` lists absent headers as
+    ``sheet!header``, ``reason`` puts any fault into words, and ``complete`` tells whether the whole folder is ok.
     """
     in_folder = "OVER (PARTITION BY folder)"
     product_tabs = f"slice(tabs, {rules.first_sheet + 1}, {rules.last_sheet - rules.first_sheet + 1})"
@@ -63,11 +67,13 @@ def check_files(files: DataFrame, outlines: DataFrame, rules: Rules = STANDARD)
     lacking = f"flatten(transform({checked_tabs}, tab -> transform({absent}, header -> tab.sheet || '!' || header)))"
     status = """CASE
         WHEN file_id IS NULL THEN 'missing'
+        WHEN name_fault IS NOT NULL THEN 'bad_name'
         WHEN fault IS NOT NULL THEN 'unreadable'
         WHEN lacking IS NOT NULL THEN 'bad_header'
         ELSE 'ok'
     END"""
-    reason = "IF(file_id IS NULL, 'no such file was uploaded', coalesce(fault, 'lacks the header(s) ' || lacking))"
+    faults = "coalesce(name_fault, fault, 'lacks the header(s) ' || lacking)"
+    reason = f"IF(file_id IS NULL, 'no such file was uploaded', {faults})"
     kind = F.col("kind")
     needed = F.coalesce(*(F.when(kind == name, text_array(headers)) for name, headers in NEEDED_HEADERS.items()))
     return (
@@ -94,8 +100,8 @@ class Intake:
 
     @classmethod
     def of(cls, workbooks: DataFrame, files: DataFrame, rules: Rules = STANDARD) -> "Intake":
-        """Decode the given :func:`current_files`, and no others."""
-        decoded = DecodedWorkbooks.of(workbooks.join(files, "file_id", "left_semi"))
+        """Decode the given :func:`current_files`, and keep the rows of only the sheets that a report reads."""
+        decoded = DecodedWorkbooks.of(workbooks, materialize(_wanted_sheets(workbooks, files, rules)))
         return cls(decoded, materialize(check_files(files, decoded.outlines(), rules)), rules)
 
     def refusals(self) -> DataFrame:
@@ -128,20 +134,44 @@ class Intake:
         forms = self._sound(*BATCHES)
         tabs = forms.selectExpr("folder", "file_id", "kind AS batch", "posexplode(tabs.sheet) AS (sheet_idx, sheet)")
         pairs = select_sheets(tabs.selectExpr("*", _SHEET_ID), ["folder"], self.rules)
-        rows = self.decoded.all_rows().join(forms, "file_id", "left_semi")
-        cells = rows.selectExpr(_SHEET_ID, "row_idx", "explode(cells) AS (col_idx, value)")
-        return ProductSheets(pairs, cells, leaders, ["folder"], self.rules)
+        rows = self.decoded.all_rows().join(forms, "file_id", "left_semi").selectExpr(_SHEET_ID, "row_idx", "cells")
+        cells = rows.selectExpr("sheet_id", "row_idx", "explode(cells) AS (col_idx, value)")
+        return ProductSheets(pairs, cells, leaders, ["folder"], self.rules, whole_rows=rows)
 
     def _sound(self, *kinds: str) -> DataFrame:
         return self.statuses.where((F.col("status") == "ok") & F.col("kind").isin(*kinds))
 
 
-def first_sheet_fields(decoded: DecodedWorkbooks) -> DataFrame:
-    """Every file's first sheet as a table: one row per cell below row 0, with the lower-case ``header`` above it."""
-    headers = decoded.outlines().where("fault IS NULL").selectExpr("file_id", "tabs[0].top_rows[0] AS headers")
-    header = "coalesce(lower(headers[col_idx]), concat('unnamed: ', col_idx)) AS header"
+def first_sheet_fields(workbooks: DataFrame) -> DataFrame:
+    """Every file's first sheet as a table: one row per cell below row 0, with the ``header`` above it.
+
+    Headers are in lower case, and repeats are numbered (``sku``, ``sku.1``), so the result can be pivoted by them.
+    """
+    decoded = DecodedWorkbooks.of(workbooks, workbooks.select("file_id", sheets_at(0, 0).alias("wanted")))
+    sound = decoded.outlines().where("fault IS NULL")
+    typed = sound.selectExpr("file_id AS sheet_id", "explode_outer(tabs[0].top_rows[0]) AS (col_idx, name)")
+    headers = (
+        number_repeats(typed.withColumn("name", F.lower("name")))
+        .groupBy(F.col("sheet_id").alias("file_id"))
+        .agg(F.expr("map_from_entries(collect_list(struct(col_idx, header)) FILTER (WHERE col_idx >= 0)) AS headers"))
+    )
+    header = "coalesce(headers[col_idx], concat('unnamed: ', col_idx)) AS header"
     return (
-        splittable_join(decoded.all_rows().where("sheet_idx = 0 AND row_idx > 0"), headers, ["file_id"])
+        splittable_join(decoded.all_rows().where("row_idx > 0"), headers, ["file_id"])
         .selectExpr("*", "explode(cells) AS (col_idx, value)")
         .selectExpr("file_id", "row_idx", "col_idx", header, "value")
     )
+
+
+def _wanted_sheets(workbooks: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
+    """Saturday's product sheets by position, Wednesday's by Saturday's names, and of other files the first sheet."""
+    files = files.where("file_id IS NOT NULL")
+    saturdays = files.where("kind = 'sat'")
+    lines = tab_names(workbooks, saturdays).join(saturdays, "file_id").select("folder", "names")
+    names = F.slice("names", rules.first_sheet + 1, rules.last_sheet - rules.first_sheet + 1)
+    wanted = (
+        F.when(F.col("kind") == "sat", sheets_at(rules.first_sheet, rules.last_sheet))
+        .when(F.col("kind") == "wed", sheets_at(0, -1, names))
+        .otherwise(sheets_at(0, 0))
+    )
+    return files.join(lines, "folder", "left").select("file_id", wanted.alias("wanted"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.functions.labels import AMOUNT_COLUMNS, KEY_LABELS, block_labels, measure_label
-from cartonledger.operators.allocations import listing, sku_cells
-from cartonledger.operators.balance import side_by_side
+from cartonledger.operators.balance import packed_listing, side_by_side, with_movements
 from cartonledger.rules import MEASURES, STANDARD, Rules
 from cartonledger.scaling.running import number_rows
 
@@ -22,12 +21,16 @@ def number_skus(listed: DataFrame) -> DataFrame:
     return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
-def allocation_report(
+def packed_report(
     allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
-    """The balance as the leaders read it: numbered rows with the locations side by side."""
-    listed = number_skus(listing(allocations, rules))
-    return side_by_side(listed, sku_cells(allocations, rules), moved, leaders).select(*REPORT_COLUMNS)
+    """The numbered report rows with all leaders' figures packed in. Numbering stores them, for cheap reuse."""
+    return number_skus(with_movements(packed_listing(allocations, leaders, rules), moved))
+
+
+def allocation_report(packed: DataFrame, leaders: Sequence[str]) -> DataFrame:
+    """The :func:`packed_report` as some or all of its leaders read it, with the locations side by side."""
+    return side_by_side(packed, leaders).select(*REPORT_COLUMNS)
 
 
 def labelled_block(balance: DataFrame, leader: str, location: str, show_skus: bool = True) -> DataFrame:

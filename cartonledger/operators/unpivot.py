@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from cartonledger.functions.numbers import sum_or_zero, to_number
 from cartonledger.functions.text import is_sku
-from cartonledger.operators.allocations import distinct_skus
-from cartonledger.operators.balance import side_by_side
-from cartonledger.operators.headers import align_columns, leader_columns, normalize_headers
+from cartonledger.operators.balance import pack_allocations, side_by_side, with_movements
+from cartonledger.operators.headers import align_columns, leader_columns, normalize_headers, owned_columns
 from cartonledger.operators.sheets import FORM_SCOPE, current_sheets, pair_members, select_sheets
 from cartonledger.rules import HEADER_ROW, STANDARD, Rules
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.scaling.joins import broadcast_if_small, splittable_join
 
 
 def find_columns(cells: DataFrame, *headers: str) -> DataFrame:
@@ -30,15 +29,17 @@ def find_columns(cells: DataFrame, *headers: str) -> DataFrame:
 def data_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """The rows below the header of the sheets in ``layouts``, each beside its sheet's layout.
 
-    ``layouts`` has one row per ``sheet_id``, with its ``sku_col``. Adds ``row_idx``, the text in that column as
-    ``sku``, and ``cells``, a map from column to text.
+    ``layouts`` has one row per ``sheet_id``, with its ``sku_col``, and should be materialized. The cells of other
+    sheets are dropped before the shuffle. Adds ``row_idx``, the text in that column as ``sku``, and ``cells``, a map
+    from column to text.
     """
     rows = (
         cells.where(f"row_idx > {HEADER_ROW} AND value IS NOT NULL")
+        .join(broadcast_if_small(layouts.select("sheet_id")), "sheet_id", "left_semi")
         .groupBy("sheet_id", "row_idx")
         .agg(F.expr("map_from_entries(collect_list(struct(col_idx, value))) AS cells"))
     )
-    return splittable_join(rows, layouts, ["sheet_id"]).withColumn("sku", F.expr("cells[sku_col]"))
+    return _beside_layouts(rows, layouts)
 
 
 def claimed_cells(rows: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ class ProductSheets:
         pairs: The result of :func:`~cartonledger.operators.sheets.select_sheets`.
         cells: ``sheet_id``, ``row_idx``, ``col_idx`` and ``value``; cells of other sheets are ignored.
         scope: The columns of ``pairs`` that tell one report from another.
+        whole_rows: The same cells as one map per ``sheet_id`` and ``row_idx``, if the source has them that way.
     """
 
     pairs: DataFrame
@@ -62,6 +64,7 @@ class ProductSheets:
     leaders: Sequence[str]
     scope: Sequence[str] = FORM_SCOPE
     rules: Rules = STANDARD
+    whole_rows: DataFrame | None = None
 
     @classmethod
     def of_forms(
@@ -80,19 +83,19 @@ class ProductSheets:
 
         Each claim is a column with its ``header`` and its ``owners``: the leaders and locations it counts for.
         """
-        claims = (
-            self.leader_columns()
+        columns = (
+            owned_columns(align_columns(self.pairs, normalize_headers(self.cells)), self.leaders)
             .groupBy("sheet_id", "col_idx", "header")
-            .agg(F.expr("sort_array(collect_list(struct(leader, location))) AS owners"))
+            .agg(F.expr("sort_array(collect_list(IF(leader IS NULL, NULL, struct(leader, location)))) AS owners"))
             .groupBy("sheet_id")
-            .agg(F.expr("collect_list(struct(col_idx, header, owners)) AS claims"))
-        )
-        return materialize(
-            pair_members(self.pairs)
-            .select("sheet_id", *self.scope, "batch", "product_line", "sheet_idx")
-            .join(find_columns(self.cells, "sku", "flavor"), "sheet_id", "left")
-            .join(claims, "sheet_id", "left")
+            .agg(
+                F.expr("min(col_idx) FILTER (WHERE header = 'sku') AS sku_col"),
+                F.expr("min(col_idx) FILTER (WHERE header = 'flavor') AS flavor_col"),
+                F.expr("collect_list(struct(col_idx, header, owners)) FILTER (WHERE size(owners) > 0) AS claims"),
+            )
         )
+        sheets = pair_members(self.pairs).select("sheet_id", *self.scope, "batch", "product_line", "sheet_idx")
+        return materialize(sheets.join(columns, "sheet_id", "left"))
 
     def without_sku_header(self) -> DataFrame:
         """The selected sheets that give no rows because no column is headed ``sku``."""
@@ -104,7 +107,9 @@ class ProductSheets:
 
     def rows(self) -> DataFrame:
         """The :func:`data_rows` of the selected sheets."""
-        return data_rows(self.cells, self.layouts)
+        if self.whole_rows is None:
+            return data_rows(self.cells, self.layouts)
+        return _beside_layouts(self.whole_rows.where(f"row_idx > {HEADER_ROW}"), self.layouts)
 
     def sku_rows(self) -> DataFrame:
         """The rows that name a product, with their ``flavor``."""
@@ -126,5 +131,12 @@ class ProductSheets:
 
     def report(self, moved: DataFrame, period: str = "week_start") -> DataFrame:
         """The balance of these sheets after the given movements, with the locations side by side."""
-        listed = distinct_skus(self.sku_rows(), [*self.scope, "sheet_idx"])
-        return side_by_side(listed, self.allocations(), moved, self.leaders, self.scope, period)
+        # A SKU is listed even if nobody claims a column of its sheet.
+        cells = self.sku_rows().selectExpr("*", "inline_outer(claims)")
+        cells = cells.withColumn("qty", to_number(F.expr("cells[col_idx]"))).selectExpr("*", "inline_outer(owners)")
+        listed = pack_allocations(cells, [*self.scope, "sheet_idx"], self.leaders)
+        return side_by_side(with_movements(listed, moved, period), self.leaders)
+
+
+def _beside_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    return splittable_join(rows, layouts, ["sheet_id"]).withColumn("sku", F.expr("cells[sku_col]"))

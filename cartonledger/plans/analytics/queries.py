@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartonledger.analytics import catalog, positions, sales, sketches
 from cartonledger.operators.sales import credited_lines
 from cartonledger.plans.inputs import SALES_TABLES, read_books, read_credited
-from cartonledger.sources.tables import read_inputs, read_table, weeks_of
+from cartonledger.sources.tables import read_inputs, read_table, rules_of, weeks_of
 
 
 def balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def carry_forward_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def midweek_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which a team ran out of a SKU, even if a later top-up hid it."""
     books = read_books(spark, data_dir)
-    return positions.midweek_shortfalls(books.allocations, books.grants, books.credited, books.leaders)
+    return positions.midweek_shortfalls(books.allocations, books.grants, books.credited, books.leaders, books.rules)
 
 
 def idle_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's weekly cartons per location, with the change on the week before and a four-week average."""
     orders, roster, leaders = read_inputs(spark, data_dir, *SALES_TABLES)
-    return sales.weekly_trend(credited_lines(orders, roster, leaders), weeks_of(orders))
+    return sales.weekly_trend(credited_lines(orders, roster, leaders, rules=rules_of(data_dir)), weeks_of(orders))
 
 
 def sku_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each SKU stood on a product line's sheets."""
-    return catalog.listing_history(read_table(spark, data_dir, "allocations"))
+    return catalog.listing_history(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def linked_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of product lines that share SKUs, and so subtract the same sales."""
-    return catalog.linked_product_lines(read_table(spark, data_dir, "allocations"))
+    return catalog.linked_product_lines(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def approx_distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,36 +9,37 @@ from cartonledger.operators.headers import normalize_headers
 from cartonledger.operators.sales import sold_by_leader
 from cartonledger.plans.inputs import FORM_TABLES, SALES_TABLES, read_credited, read_pairs, read_product_sheets
 from cartonledger.runtime import fresh_folder, materialize
-from cartonledger.sources.tables import read_inputs, read_table
+from cartonledger.sinks.stored_table import publish
+from cartonledger.sources.tables import read_inputs, read_table, rules_of
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each week's order lines by outcome: counted, or dropped and why. Writes the ``dropped_lines``."""
     inputs = read_inputs(spark, data_dir, "sales_orders", "roster", "allocations", "leaders")
-    lines = reconciliation.line_outcomes(*inputs)
+    lines = reconciliation.line_outcomes(*inputs, rules=rules_of(data_dir))
     dropped = lines.where(F.col("outcome") != reconciliation.COUNTED)
-    dropped.write.parquet(f"{output or fresh_folder(spark, 'sales-reconciliation')}/dropped_lines")
+    publish(dropped, f"{output or fresh_folder(spark, 'sales-reconciliation')}/dropped_lines")
     return reconciliation.tally(lines, ["week_start"], count="lines")
 
 
 def additional_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each week's grant cells by outcome: counted, or lost and why. Writes the ``lost_cells`` that are not blank."""
     inputs = read_inputs(spark, data_dir, "additional", "allocations", "leaders")
-    cells = materialize(reconciliation.cell_outcomes(*inputs))
+    cells = materialize(reconciliation.cell_outcomes(*inputs, rules=rules_of(data_dir)))
     lost = cells.where(~F.col("outcome").isin(reconciliation.COUNTED, "blank"))
-    lost.write.parquet(f"{output or fresh_folder(spark, 'grant-reconciliation')}/lost_cells")
+    publish(lost, f"{output or fresh_folder(spark, 'grant-reconciliation')}/lost_cells")
     return reconciliation.tally(cells, ["week_start", "location"], count="cells")
 
 
 def unlisted_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs that teams sold but that no report shows, with the likely cause."""
     sold = sold_by_leader(read_credited(spark, data_dir))
-    return reconciliation.unlisted_sku_sales(sold, read_table(spark, data_dir, "allocations"))
+    return reconciliation.unlisted_sku_sales(sold, read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def unknown_salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salesperson spellings that the roster misses, with the cartons at stake and the nearest roster name."""
-    return roster.unknown_salespeople(*read_inputs(spark, data_dir, "sales_orders", "roster"))
+    return roster.unknown_salespeople(*read_inputs(spark, data_dir, "sales_orders", "roster"), rules=rules_of(data_dir))
 
 
 def ambiguous_salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def ambiguous_salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_reassignment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cartons that change teams because a salesperson is listed again under another team."""
-    return roster.reassignment_impact(*read_inputs(spark, data_dir, "sales_orders", "roster"))
+    return roster.reassignment_impact(*read_inputs(spark, data_dir, "sales_orders", "roster"), rules=rules_of(data_dir))
 
 
 def salesperson_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +59,17 @@ def salesperson_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far rounding every box line to whole cartons moves a team's sales from the bars it really sold."""
-    return orders.rounding_drift(read_credited(spark, data_dir))
+    return orders.rounding_drift(read_credited(spark, data_dir), rules=rules_of(data_dir))
 
 
 def repair_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's usual pack size, and the cartons lost where an item name leaves it out."""
-    return orders.repair_pack_sizes(read_table(spark, data_dir, "sales_orders"))
+    return orders.repair_pack_sizes(read_table(spark, data_dir, "sales_orders"), rules=rules_of(data_dir))
 
 
 def repeated_line_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where copies and corrections of order lines distort a team's cartons sold."""
-    return orders.repeated_line_overcount(*read_inputs(spark, data_dir, *SALES_TABLES))
+    return orders.repeated_line_overcount(*read_inputs(spark, data_dir, *SALES_TABLES), rules=rules_of(data_dir))
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misread_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse names that put sales at a location by accident, or keep them from the one they name."""
-    return orders.misread_warehouses(read_table(spark, data_dir, "sales_orders"))
+    return orders.misread_warehouses(read_table(spark, data_dir, "sales_orders"), rules=rules_of(data_dir))
 
 
 def repeated_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +109,12 @@ def unclaimed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_product_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real product sheets that the report passes over, because it picks sheets by position and name."""
-    return forms.skipped_product_sheets(*read_inputs(spark, data_dir, *FORM_TABLES))
+    return forms.skipped_product_sheets(*read_inputs(spark, data_dir, *FORM_TABLES), rules=rules_of(data_dir))
 
 
 def form_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocations that changed between the last two versions of each form."""
-    return changes.version_diff(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"))
+    return changes.version_diff(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"), rules=rules_of(data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

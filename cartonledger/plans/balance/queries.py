@@ -8,12 +8,12 @@ from cartonledger.operators.grants import credited_grants
 from cartonledger.operators.sales import credited_lines
 from cartonledger.plans.inputs import BALANCE_TABLES, SALES_TABLES, read_books
 from cartonledger.rules import MEASURES
-from cartonledger.sources.tables import read_inputs, read_table
+from cartonledger.sources.tables import read_inputs, read_table, rules_of
 
 
 def allocation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cartons of each SKU every team has left at each location, week by week."""
-    return balance.allocation_balance(*read_inputs(spark, data_dir, *BALANCE_TABLES))
+    return balance.allocation_balance(*read_inputs(spark, data_dir, *BALANCE_TABLES), rules=rules_of(data_dir))
 
 
 def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_sku_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation cells of real SKUs, without subtotals and other captions."""
-    return allocations.sku_cells(read_table(spark, data_dir, "allocations"))
+    return allocations.sku_cells(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,34 +33,37 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocated_by_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each leader got in the Saturday and in the Wednesday batch."""
-    return allocations.allocated_by_leader(*read_inputs(spark, data_dir, "allocations", "leaders"))
+    cells, leaders = read_inputs(spark, data_dir, "allocations", "leaders")
+    return allocations.allocated_by_leader(cells, leaders, rules=rules_of(data_dir))
 
 
 def join_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saturday cells beside the matching Wednesday cells, and those that only one batch has."""
-    return allocations.join_batches(read_table(spark, data_dir, "allocations"))
+    return allocations.join_batches(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def sku_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each allocation cell with its SKU's total in that column, which shows SKUs that were entered twice."""
-    return allocations.with_sku_totals(read_table(spark, data_dir, "allocations"))
+    return allocations.with_sku_totals(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def count_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of SKUs on each product line per week, by the batches that list them."""
-    return allocations.count_skus(read_table(spark, data_dir, "allocations"))
+    return allocations.count_skus(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir))
 
 
 def join_additional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row with its additional cartons. Grants of SKUs on no sheet drop out."""
     cells, additional, leaders = read_inputs(spark, data_dir, "allocations", "additional", "leaders")
-    return balance.onto_listing(allocations.listing(cells), credited_grants(additional, leaders), leaders, "additional")
+    listed = allocations.listing(cells, rules_of(data_dir))
+    return balance.onto_listing(listed, credited_grants(additional, leaders), leaders, "additional")
 
 
 def join_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row with its cartons sold. Sales of SKUs on no sheet drop out."""
     cells, orders, roster, leaders = read_inputs(spark, data_dir, "allocations", *SALES_TABLES)
-    return balance.onto_listing(allocations.listing(cells), credited_lines(orders, roster, leaders), leaders, "sold")
+    listed = allocations.listing(cells, rules_of(data_dir))
+    return balance.onto_listing(listed, credited_lines(orders, roster, leaders, rules_of(data_dir)), leaders, "sold")
 
 
 def net_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +74,20 @@ def net_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def locations_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance with the CA and TX measures of a SKU on one row."""
     books = read_books(spark, data_dir)
-    cells = books.allocations
-    return balance.side_by_side(allocations.listing(cells), allocations.sku_cells(cells), books.moved, books.leaders)
+    listed = balance.packed_listing(books.allocations, books.leaders, books.rules)
+    rows = balance.side_by_side(balance.with_movements(listed, books.moved), books.leaders)
+    return rows.select(*(name for name in report.REPORT_COLUMNS if name != "row_no"))
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that each listed SKU takes on its report sheet."""
-    return report.number_skus(allocations.listing(read_table(spark, data_dir, "allocations")))
+    return report.number_skus(allocations.listing(read_table(spark, data_dir, "allocations"), rules=rules_of(data_dir)))
 
 
 def project_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's block of five measures by row number, without SKU and flavor, ready to set beside another."""
     books = read_books(spark, data_dir)
-    rows = balance.by_location(report.allocation_report(books.allocations, books.moved, books.leaders))
+    rows = balance.by_location(report.allocation_report(books.packed_report(), books.leaders))
     return rows.select(*report.SHEET, "location", "row_no", *MEASURES)
 
 

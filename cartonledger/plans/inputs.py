@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartonledger.operators.balance import active_positions, balance_after, movements, net_positions, weekly_movements
 from cartonledger.operators.grants import credited_grants
+from cartonledger.operators.report import packed_report
 from cartonledger.operators.sales import credited_lines, sold_by_leader
 from cartonledger.operators.sheets import current_sheets, select_sheets
 from cartonledger.operators.unpivot import ProductSheets
+from cartonledger.rules import Rules
 from cartonledger.runtime import concurrently, materialize
-from cartonledger.sources.tables import read_inputs
+from cartonledger.sources.tables import read_inputs, rules_of
 
 SALES_TABLES = ("sales_orders", "roster", "leaders")
 BALANCE_TABLES = ("allocations", "additional", *SALES_TABLES)
@@ -25,6 +27,7 @@ class Books:
     grants: DataFrame
     credited: DataFrame
     leaders: list[str]
+    rules: Rules
 
     @property
     def moved(self) -> DataFrame:
@@ -33,15 +36,19 @@ class Books:
 
     def balance(self) -> DataFrame:
         """The cartons left per product line."""
-        return balance_after(self.allocations, self.moved, self.leaders)
+        return balance_after(self.allocations, self.moved, self.leaders, self.rules)
+
+    def packed_report(self) -> DataFrame:
+        """The numbered report rows, each with the figures of all leaders."""
+        return packed_report(self.allocations, self.moved, self.leaders, self.rules)
 
     def positions(self) -> DataFrame:
         """The cartons left per SKU."""
-        return net_positions(self.allocations, self.moved, self.leaders)
+        return net_positions(self.allocations, self.moved, self.leaders, self.rules)
 
     def active_positions(self) -> DataFrame:
         """The positions without those that nothing has touched."""
-        return active_positions(self.allocations, self.moved, self.leaders)
+        return active_positions(self.allocations, self.moved, self.leaders, self.rules)
 
     def with_weekly_sales(self) -> tuple["Books", DataFrame]:
         """The weekly sales of all SKUs, listed or not, and books that reuse them rather than read the orders again."""
@@ -52,27 +59,30 @@ class Books:
 def read_books(spark: SparkSession, data_dir: str) -> Books:
     """Open the inputs of the balance."""
     allocations, additional, orders, roster, leaders = read_inputs(spark, data_dir, *BALANCE_TABLES)
-    return Books(allocations, credited_grants(additional, leaders), credited_lines(orders, roster, leaders), leaders)
+    rules = rules_of(data_dir)
+    credited = credited_lines(orders, roster, leaders, rules)
+    return Books(allocations, credited_grants(additional, leaders), credited, leaders, rules)
 
 
 def read_credited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that count against a team."""
-    return credited_lines(*read_inputs(spark, data_dir, *SALES_TABLES))
+    return credited_lines(*read_inputs(spark, data_dir, *SALES_TABLES), rules=rules_of(data_dir))
 
 
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Saturday product sheets of the current forms with their Wednesday partners."""
-    return select_sheets(current_sheets(*read_inputs(spark, data_dir, "forms", "form_sheets")))
+    sheets = current_sheets(*read_inputs(spark, data_dir, "forms", "form_sheets"))
+    return select_sheets(sheets, rules=rules_of(data_dir))
 
 
 def read_product_sheets(spark: SparkSession, data_dir: str) -> ProductSheets:
     """Those sheets with their cells."""
-    return ProductSheets.of_forms(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"))
+    return ProductSheets.of_forms(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"), rules=rules_of(data_dir))
 
 
 def read_form_report(spark: SparkSession, data_dir: str) -> tuple[ProductSheets, DataFrame]:
     """The product sheets, and their balance with the locations side by side."""
     forms, form_sheets, cells, *others = read_inputs(spark, data_dir, *FORM_TABLES, "additional", *SALES_TABLES)
-    sheets = ProductSheets.of_forms(forms, form_sheets, cells, leaders=others[-1])
-    moved, _ = concurrently(spark, lambda: weekly_movements(*others), lambda: sheets.layouts)
+    sheets = ProductSheets.of_forms(forms, form_sheets, cells, leaders=others[-1], rules=rules_of(data_dir))
+    moved, _ = concurrently(spark, lambda: weekly_movements(*others, rules=rules_of(data_dir)), lambda: sheets.layouts)
     return sheets, sheets.report(moved)

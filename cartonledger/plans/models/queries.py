@@ -7,13 +7,14 @@ from cartonledger.models.common import Outcome
 from cartonledger.operators.sales import credited_lines, sold_by_leader
 from cartonledger.plans.inputs import FORM_TABLES, SALES_TABLES, read_books
 from cartonledger.runtime import fresh_folder
-from cartonledger.sources.tables import read_inputs, read_table, weeks_of
+from cartonledger.sinks.stored_table import publish
+from cartonledger.sources.tables import read_inputs, read_table, rules_of, weeks_of
 
 
 def forecast_team_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Next week's cartons per team, location and SKU, tested on the latest four weeks against two baselines."""
     orders, roster, leaders = read_inputs(spark, data_dir, *SALES_TABLES)
-    sold = sold_by_leader(credited_lines(orders, roster, leaders))
+    sold = sold_by_leader(credited_lines(orders, roster, leaders, rules=rules_of(data_dir)))
     return _report(demand.forecast_demand(sold, weeks_of(orders)), output or fresh_folder(spark, "demand-forecast"))
 
 
@@ -42,5 +43,5 @@ def sku_demand_segments(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _report(outcome: Outcome, output: str) -> DataFrame:
-    outcome.summary.write.parquet(f"{output}/summary")
+    publish(outcome.summary, f"{output}/summary")
     return outcome.predictions

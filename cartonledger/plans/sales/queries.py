@@ -8,7 +8,7 @@ from cartonledger.functions.numbers import sum_or_zero
 from cartonledger.operators import grants, sales, teams
 from cartonledger.plans.inputs import SALES_TABLES, read_credited
 from cartonledger.rules import BOX
-from cartonledger.sources.tables import read_inputs, read_table
+from cartonledger.sources.tables import read_inputs, read_table, rules_of
 
 
 def dedupe_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,13 @@ def extract_pack_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def boxes_to_cartons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line sold by the box, with the whole cartons it comes to."""
     boxed = read_table(spark, data_dir, "sales_orders").where(F.col("usage_unit") == BOX)
-    return sales.with_cartons(boxed).selectExpr("line_id", "pack_size", "quantity AS boxes", "cartons")
+    counted = sales.with_cartons(boxed, rules_of(data_dir))
+    return counted.selectExpr("line_id", "pack_size", "quantity AS boxes", "cartons")
 
 
 def convert_box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order lines, with those sold by the box restated in cartons."""
-    converted = sales.convert_box_rows(read_table(spark, data_dir, "sales_orders"))
+    converted = sales.convert_box_rows(read_table(spark, data_dir, "sales_orders"), rules=rules_of(data_dir))
     return converted.select("line_id", "pack_size", "usage_unit", "quantity")
 
 

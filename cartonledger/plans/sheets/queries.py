@@ -9,8 +9,9 @@ from cartonledger.operators.balance import BALANCE_KEY, by_location
 from cartonledger.operators.recovery import recover_allocations
 from cartonledger.plans.inputs import FORM_TABLES, read_form_report, read_pairs, read_product_sheets
 from cartonledger.rules import BATCHES, MEASURES
-from cartonledger.runtime import fresh_folder, materialize, save
-from cartonledger.sources.tables import read_inputs, read_table
+from cartonledger.runtime import fresh_folder, materialize
+from cartonledger.sinks.stored_table import publish
+from cartonledger.sources.tables import read_inputs, read_table, rules_of
 
 
 def select_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def complete_template(spark: SparkSession, data_dir: str, output: str | None = N
     """
     gaps = materialize(_template_gaps(spark, data_dir))
     refused = gaps.where("refused").select("sheet_id", *sheets.FORM_SCOPE, "batch", "product_line", "missing")
-    refused.write.parquet(f"{output or fresh_folder(spark, 'templates')}/refused_sheets")
+    publish(refused, f"{output or fresh_folder(spark, 'templates')}/refused_sheets")
     return headers.complete_template(gaps)
 
 
@@ -92,8 +93,8 @@ def unpivot_allocations(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or fresh_folder(spark, "long-allocations")
     selected = read_product_sheets(spark, data_dir)
-    selected.without_sku_header().write.parquet(f"{output}/sheets_without_sku")
-    return save(selected.allocations(), f"{output}/allocations")
+    publish(selected.without_sku_header(), f"{output}/sheets_without_sku")
+    return publish(selected.allocations(), f"{output}/allocations")
 
 
 def sum_leader_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +108,13 @@ def form_balance(spark: SparkSession, data_dir: str, output: str | None = None)
     Sheets that cannot be read are recorded in ``sheets_without_sku``.
     """
     selected, report = read_form_report(spark, data_dir)
-    selected.without_sku_header().write.parquet(f"{output or fresh_folder(spark, 'form-balance')}/sheets_without_sku")
+    publish(selected.without_sku_header(), f"{output or fresh_folder(spark, 'form-balance')}/sheets_without_sku")
     return by_location(report).select("folder", *BALANCE_KEY, "flavor", *MEASURES)
 
 
 def recover_damaged_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocations that planners meant, despite renamed headers, misnamed tabs or a lost CA/TX boundary."""
-    return recover_allocations(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"))
+    return recover_allocations(*read_inputs(spark, data_dir, *FORM_TABLES, "leaders"), rules=rules_of(data_dir))
 
 
 def _template_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,18 @@ from cartonledger.jobs.balance_store import ClosedBalances
 from cartonledger.jobs.order_store import merge_monthly_deliveries, order_table
 from cartonledger.operators.report import SHEET, allocation_report
 from cartonledger.plans.inputs import BALANCE_TABLES, read_books, read_product_sheets
-from cartonledger.runtime import concurrently, fresh_folder, materialize
+from cartonledger.runtime import concurrently, fresh_folder
 from cartonledger.sinks.report_table import ReportTable
-from cartonledger.sources.tables import read_inputs, read_table, weeks_of
+from cartonledger.sources.tables import read_inputs, read_table, rules_of, weeks_of
 
 
 def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the report divided by leader, then replace the first leader's part alone. Returns the stored table."""
     books = read_books(spark, data_dir)
-    report = materialize(allocation_report(books.allocations, books.moved, books.leaders))
+    packed = books.packed_report()
     table = ReportTable(spark, output or fresh_folder(spark, "report-table"))
-    table.replace_leaders(report)
-    table.replace_leaders(report.where(F.col("leader").isin(books.leaders[:1])))
+    table.replace_leaders(allocation_report(packed, books.leaders))
+    table.replace_leaders(allocation_report(packed, books.leaders[:1]))
     return table.read()
 
 
@@ -29,8 +29,8 @@ def append_report(spark: SparkSession, data_dir: str, output: str | None = None)
     Returns every stored sheet with what happened to it, its rows and its totals.
     """
     books = read_books(spark, data_dir)
-    report = materialize(allocation_report(books.allocations, books.moved, books.leaders))
-    weeks, week = weeks_of(report), F.col("week_start")
+    packed = books.packed_report()
+    report, weeks, week = allocation_report(packed, books.leaders), weeks_of(packed), F.col("week_start")
     table = ReportTable(spark, output or fresh_folder(spark, "report-table"))
     table.initialize(report.where(~week.isin(weeks[-1:])))
     statuses = table.append_sheets(report.where(week.isin(weeks[-2:])))
@@ -59,7 +59,8 @@ def merge_sales_exports(spark: SparkSession, data_dir: str, output: str | None =
 def refresh_balance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each week's balance as of its close, apply the late orders and grants, and list what they changed."""
     allocations, additional, orders, roster, leaders = read_inputs(spark, data_dir, *BALANCE_TABLES)
-    stored = ClosedBalances(spark, output or fresh_folder(spark, "closed-balances"), roster, leaders)
+    output = output or fresh_folder(spark, "closed-balances")
+    stored = ClosedBalances(spark, output, roster, leaders, rules=rules_of(data_dir))
     stored.close(allocations, additional, orders)
     stored.refresh(additional, orders)
     return stored.restatements()

@@ -6,7 +6,7 @@ Called again with the same ``output``, each goes on with the files that were add
 from pyspark.sql import DataFrame, SparkSession
 
 from cartonledger.runtime import fresh_folder
-from cartonledger.sources.tables import read_inputs, stream_table
+from cartonledger.sources.tables import read_inputs, rules_of, stream_table
 from cartonledger.streaming.alerts import OversellAlerts
 from cartonledger.streaming.balance import LiveBalance
 from cartonledger.streaming.daily import DailyCartons
@@ -19,10 +19,10 @@ from cartonledger.streaming.uptake import GrantUptake
 def stream_balance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every team's balance, kept current as orders and grants arrive."""
     allocations, roster, leaders = read_inputs(spark, data_dir, "allocations", "roster", "leaders")
-    job = LiveBalance(spark, output or fresh_folder(spark, "live-balance"), roster, leaders)
+    job = LiveBalance(spark, output or fresh_folder(spark, "live-balance"), roster, leaders, rules_of(data_dir))
     job.open(allocations)
     drain(job.follow(stream_table(spark, data_dir, "additional"), stream_table(spark, data_dir, "sales_orders")))
-    return job.table.read()
+    return job.read()
 
 
 def stream_dedupe_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,16 +35,16 @@ def stream_dedupe_sales(spark: SparkSession, data_dir: str, output: str | None =
 def stream_oversell_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for each moment at which arriving orders take a team past its allocation of a SKU."""
     *limits, roster, leaders = read_inputs(spark, data_dir, "allocations", "additional", "roster", "leaders")
-    job = OversellAlerts(spark, output or fresh_folder(spark, "oversell-alerts"), roster, leaders)
+    job = OversellAlerts(spark, output or fresh_folder(spark, "oversell-alerts"), roster, leaders, rules_of(data_dir))
     job.open(*limits)
     drain(job.follow(stream_table(spark, data_dir, "sales_orders")))
-    return job.read()
+    return job.finish()
 
 
 def stream_daily_cartons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each team's daily cartons from the lines that came within two days; later ones go to ``set_aside``."""
     roster, leaders = read_inputs(spark, data_dir, "roster", "leaders")
-    job = DailyCartons(spark, output or fresh_folder(spark, "daily-cartons"), roster, leaders)
+    job = DailyCartons(spark, output or fresh_folder(spark, "daily-cartons"), roster, leaders, rules_of(data_dir))
     drain(job.follow(stream_table(spark, data_dir, "sales_orders")))
     return job.figures()
 
@@ -52,7 +52,7 @@ def stream_daily_cartons(spark: SparkSession, data_dir: str, output: str | None
 def stream_additional_uptake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much of each additional grant its team sold within three days."""
     roster, leaders = read_inputs(spark, data_dir, "roster", "leaders")
-    job = GrantUptake(spark, output or fresh_folder(spark, "grant-uptake"), roster, leaders)
+    job = GrantUptake(spark, output or fresh_folder(spark, "grant-uptake"), roster, leaders, rules_of(data_dir))
     drain(job.follow(stream_table(spark, data_dir, "additional"), stream_table(spark, data_dir, "sales_orders")))
     return job.read()
 

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonledger.functions.text import text_array
 from cartonledger.jobs.loading import load_cells, load_table
 from cartonledger.jobs.weekly_report import WeeklyReport, run_weekly_report
-from cartonledger.operators.intake import Intake, current_files, first_sheet_fields
+from cartonledger.operators.intake import check_files, current_files, first_sheet_fields
 from cartonledger.operators.sheets import FORM_SCOPE
 from cartonledger.plans.inputs import read_form_report
-from cartonledger.runtime import fresh_folder
+from cartonledger.runtime import fresh_folder, materialize
 from cartonledger.sinks.workbooks import ReportShelf
-from cartonledger.sources.tables import read_leaders
+from cartonledger.sources.tables import read_leaders, read_table, rules_of
 from cartonledger.sources.uploads import read_workbooks
-from cartonledger.sources.workbooks import DecodedWorkbooks
+from cartonledger.sources.workbooks import decode, no_sheets
 
 
 def weekly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole weekly run: five workbooks per folder in, one workbook per leader out. Returns the written rows."""
     workbooks, leaders = read_workbooks(spark, data_dir), read_leaders(spark, data_dir)
-    return run_weekly_report(workbooks, leaders, output or fresh_folder(spark, "weekly-report")).rows()
+    output = output or fresh_folder(spark, "weekly-report")
+    return run_weekly_report(workbooks, leaders, output, rules=rules_of(data_dir)).rows(workbooks)
 
 
 def resume_weekly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,18 +29,20 @@ def resume_weekly_report(spark: SparkSession, data_dir: str, output: str | None
     An ``output`` that already holds a report is only brought up to date. Returns one row per workbook.
     """
     workbooks, leaders = read_workbooks(spark, data_dir), read_leaders(spark, data_dir)
-    report = WeeklyReport(spark, output or fresh_folder(spark, "weekly-report"), leaders)
+    report = WeeklyReport(spark, output or fresh_folder(spark, "weekly-report"), leaders, rules=rules_of(data_dir))
     if not report.ledger.labels():
         first = workbooks.groupBy("folder", "kind").agg(F.expr("min(struct(uploaded_at, file_id)).file_id AS file_id"))
         report.update(workbooks.join(first, "file_id", "left_semi"))
     report.update(workbooks, resume=True)
-    return report.workbooks()
+    return report.workbooks(workbooks)
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weekly folder has its five files, readable and with the headers that the report needs."""
     workbooks = read_workbooks(spark, data_dir)
-    statuses = Intake.of(workbooks, current_files(workbooks)).statuses
+    files = materialize(current_files(workbooks))
+    outlines = decode(workbooks, files.select("file_id", no_sheets().alias("wanted")))
+    statuses = check_files(files, outlines, rules=rules_of(data_dir))
     return statuses.select("folder", "kind", "file_id", "status", "lacking")
 
 
@@ -49,7 +53,7 @@ def scan_all_sheets(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def scan_first_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of every workbook as a table: each value with the header above it."""
-    return first_sheet_fields(DecodedWorkbooks.of(read_workbooks(spark, data_dir)))
+    return first_sheet_fields(read_workbooks(spark, data_dir))
 
 
 def load_sales_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,4 +76,8 @@ def export_workbooks(spark: SparkSession, data_dir: str, output: str | None = No
     sheets, report = read_form_report(spark, data_dir)
     shelf = ReportShelf(spark, output or fresh_folder(spark, "exported-workbooks"), FORM_SCOPE)
     shelf.publish(sheets.tabs(), report, sheets.leaders)
+    # What an earlier run wrote for a leader who has left, or for a form that has lost its product sheets, is stale.
+    reported = sheets.tabs().select(*FORM_SCOPE, text_array(sheets.leaders).alias("keep")).distinct()
+    forms = read_table(spark, data_dir, "forms").select(*FORM_SCOPE).distinct()
+    shelf.withdraw(forms.join(reported, list(FORM_SCOPE), "left").withColumn("keep", F.expr("coalesce(keep, array())")))
     return shelf.read_sheets(sheets.tabs())

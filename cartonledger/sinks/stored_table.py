@@ -2,122 +2,194 @@
 
 import posixpath
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonledger.storage import find, make_folder
+from cartonledger.scaling.joins import broadcast_if_small
+from cartonledger.storage import find, folder_bytes, make_folder
+
+# Appends compact a table of this many commits once they have doubled its size, and one of that many in any case.
+FEW_COMMITS, MANY_COMMITS = 16, 512
 
 _MARKER = "_committed"
+_HIDES = "_hides-"
+
+Fold = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
-    """One write, as the name of its folder tells it. ``mode`` is ``append`` or ``replace``."""
+    """One write, as the path of its folder tells it. ``mode`` is ``append`` or ``replace``."""
 
+    generation: str
     number: str
     label: str
     mode: str
     attempt: str
 
-    @classmethod
-    def of(cls, folder: str) -> "_Commit":
-        return cls(*folder.removeprefix("commit=").split("."))
-
     @property
     def folder(self) -> str:
-        return "commit=" + ".".join(self)
+        return f"{self.generation}/commit={'.'.join(self[1:])}"
 
 
 class StoredTable:
     """A table made of commits, for one writer at a time.
 
-    Each commit is an ordinary partitioned Parquet write into a new folder, and counts only once its marker exists.
-    A job that stops halfway thus leaves the table as it was, and a restarted job sees from the commits' labels which
-    deliveries or micro-batches are in. No file is ever overwritten or deleted.
+    Each commit is an ordinary Parquet write into a new folder, and counts only once its marker exists. A job that
+    stops halfway thus leaves the table as it was, and a restarted job sees from the commits' labels which micro-batches
+    are in. A commit that holds the whole table opens a new generation, and only the latest generation is ever listed.
+    No file is overwritten or deleted.
 
     Args:
         schema: The table's columns, as DDL.
         partition: The unit in which rows are replaced: a column, or SQL for an integer. By default, the whole table.
+        fold: Merges the rows of several commits, so that an update need only append what changed. It is applied on
+            reading and compacting. It also sees column ``commit``, which sorts in the order of writing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "0") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str | None = None, fold: Fold | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = [field.split(" ")[0] for field in schema.split(", ")]
         self._partition = partition
         self._key = partition if partition in self.columns else "part"
+        self._fold = fold
 
     def labels(self) -> list[str]:
-        """The labels of the commits so far, oldest first."""
-        return [commit.label for commit in self._commits()]
+        """The labels of the commits in the latest generation, oldest first."""
+        return [commit.label for commit in _commits(self.spark, self.path)]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
         return {partition for (partition,) in rows.selectExpr(f"string({self._partition})").distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some partitions of it. Later commits do not change the result."""
-        folders = [
-            folder
-            for partition, live in self._live_folders().items()
-            if partitions is None or partition in partitions
-            for folder in live
-        ]
-        options = {"basePath": self.path} if folders else {}
-        return self.spark.read.options(**options).schema(self.schema).parquet(*folders).select(*self.columns)
+    def read(self, partitions: Collection[str] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or some partitions of it. Later commits do not change the result.
+
+        Args:
+            only: Keep just the rows that agree with one of these in all its columns. It is computed twice.
+        """
+        return self._scan(partitions, only).select(*self.columns)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless it has a commit already."""
-        if not self._commits():
+        if not self.labels():
             self._commit(rows, "opening", "replace")
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` to the table, unless a commit with this label has added them already."""
-        if label not in self.labels():
-            self._commit(rows, label, "append")
+    def append(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> None:
+        """Add ``rows``, unless a commit with this label has added them already.
+
+        Args:
+            replacing: Partitions whose earlier rows go in the same commit.
+        """
+        commits = _commits(self.spark, self.path)
+        if all(commit.label != label for commit in commits):
+            if self._is_fragmented(commits):
+                self.compact()
+            self._commit(rows, label, "append", replacing)
 
     def replace(self, rows: DataFrame, label: str, partitions: Collection[str] = ()) -> None:
         """Put ``rows`` in place of the partitions they belong to, and of ``partitions``, which may end up empty."""
-        self._commit(rows, label, "replace", partitions)
+        self._commit(rows, label, "replace", partitions, whole=self._partition is None)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, under the latest label, so that all earlier commits become unused."""
         if labels := self.labels():
-            self.replace(self.read(), labels[-1], self._live_folders())
+            self._commit(self._scan().drop("generation", "commit"), labels[-1], "replace", whole=True)
 
     def unused_commits(self) -> list[str]:
         """Commit folders that the table no longer needs. The owner may delete them while no job uses the table."""
-        used = {folder.split("/")[-2] for live in self._live_folders().values() for folder in live}
-        used |= {commit.folder for commit in self._commits()[-1:]}
-        return [f"{self.path}/{name}" for (name,) in find(self.spark, self.path, "commit=*") if name not in used]
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.of(folder) for folder, _ in find(self.spark, self.path, f"commit=*/{_MARKER}")]
+        commits = _commits(self.spark, self.path)
+        live = {folder for folders in self._live_folders().values() for folder in folders}
+        # A commit without live rows may still hide those of an earlier one, so only the oldest ones can go.
+        while len(commits) > 1 and not any(folder.startswith(commits[0].folder) for folder in live):
+            commits.pop(0)
+        folders = ("/".join(steps) for steps in find(self.spark, self.path, "generation=*/commit=*"))
+        return [f"{self.path}/{name}" for name in folders if all(name != commit.folder for commit in commits)]
+
+    def _scan(self, partitions: Collection[str] | None = None, only: DataFrame | None = None) -> DataFrame:
+        live = self._live_folders()
+        wanted = [folders for partition, folders in live.items() if partitions is None or partition in partitions]
+        paths = [f"{self.path}/{folder}" for folders in wanted for folder in folders]
+        reader = self.spark.read.schema(self.schema + ", part BIGINT" * (self._key not in self.columns))
+        rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        if only is not None and paths:
+            rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
+        return self._fold(rows) if self._fold and len(paths) > len(wanted) else rows
 
     def _live_folders(self) -> dict[str, list[str]]:
-        modes = {commit.folder: commit.mode for commit in self._commits()}
+        commits = _commits(self.spark, self.path)
+        if self._partition is None or not commits:
+            return {"": [commit.folder for commit in commits]} if commits else {}
+        modes = {commit.folder: commit.mode for commit in commits}
+        generation = commits[0].generation
         live: dict[str, list[str]] = {}
-        for commit, part in find(self.spark, self.path, f"commit=*/{self._key}=*"):
-            if commit in modes:
-                partition = unquote(part.removeprefix(f"{self._key}="))
-                earlier = live.get(partition, []) if modes[commit] == "append" else []
-                live[partition] = [*earlier, f"{self.path}/{commit}/{part}"]
+        for commit, name in find(self.spark, f"{self.path}/{generation}", f"commit=*/*{self._key}[=~]*"):
+            if mode := modes.get(f"{generation}/{commit}"):
+                partition = unquote(name.removeprefix(_HIDES)[len(self._key) + 1 :])
+                if mode == "replace" or name.startswith(_HIDES):
+                    live.pop(partition, None)
+                if not name.startswith(_HIDES):
+                    live.setdefault(partition, []).append(f"{generation}/{commit}/{name}")
         return live
 
-    def _commit(self, rows: DataFrame, label: str, mode: str, partitions: Collection[str] = ()) -> None:
+    def _is_fragmented(self, commits: list[_Commit]) -> bool:
+        if not FEW_COMMITS <= len(commits) < MANY_COMMITS:
+            return len(commits) >= MANY_COMMITS
+        first, generation = f"{self.path}/{commits[0].folder}", f"{self.path}/{commits[0].generation}"
+        return folder_bytes(self.spark, generation) >= 2 * folder_bytes(self.spark, first)
+
+    def _commit(self, rows: DataFrame, label: str, mode: str, hides: Collection[str] = (), whole: bool = False) -> None:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens, unlike {label!r}")
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        folder = self.path + "/" + _Commit(f"{number:010d}", label, mode, uuid.uuid4().hex[:12]).folder
-        # Rebalancing gives well-sized files: a large partition is split over many tasks, and small ones share one.
-        keyed = rows.withColumn(self._key, F.expr(self._partition)).hint("rebalance", self._key)
-        keyed.write.partitionBy(self._key).parquet(folder)
-        # An empty folder of the same name is what hides a stored partition that got no rows.
-        for partition, live in self._live_folders().items() if partitions else ():
-            if partition in partitions:
-                make_folder(self.spark, f"{folder}/{posixpath.basename(live[0])}")
+        earlier = _commits(self.spark, self.path)
+        number = f"{int(earlier[-1].number) + 1 if earlier else 1:010d}"
+        generation = earlier[-1].generation if earlier and not whole else f"generation={number}"
+        folder = f"{self.path}/{_Commit(generation, number, label, mode, uuid.uuid4().hex[:12]).folder}"
+        if self._partition is None:
+            rows.drop(self._key).write.parquet(folder)
+        else:
+            # Rebalancing gives well-sized files: a large partition is split over many tasks, and small ones share one.
+            keyed = rows.withColumn(self._key, F.expr(self._partition)).hint("rebalance", self._key)
+            keyed.write.partitionBy(self._key).parquet(folder)
+        for partition, live in self._live_folders().items() if hides else ():
+            if partition in hides:
+                make_folder(self.spark, f"{folder}/{_HIDES}{posixpath.basename(live[0]).replace('=', '~', 1)}")
         make_folder(self.spark, f"{folder}/{_MARKER}")
+
+
+def last_written(*keys: str) -> Fold:
+    """A fold that keeps, for each key, the row of the latest commit."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "commit").alias("row")).select("row.*")
+
+    return fold
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of the table at ``path``, as a new commit, and return them as read back."""
+    table = StoredTable(rows.sparkSession, path, ", ".join(map(" ".join, rows.dtypes)))
+    table.replace(rows, "run")
+    return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`publish` last stored at ``path``."""
+    if not (commits := _commits(spark, path)):
+        raise FileNotFoundError(f"Nothing has been published at {path}")
+    return spark.read.parquet(f"{path}/{commits[-1].folder}")
+
+
+def _commits(spark: SparkSession, path: str) -> list[_Commit]:
+    """The finished commits of the latest generation that has any."""
+    for (generation,) in reversed(find(spark, path, "generation=*")):
+        if marked := find(spark, f"{path}/{generation}", f"commit=*/{_MARKER}"):
+            return [_Commit(generation, *name.removeprefix("commit=").split(".")) for name, _ in marked]
+    return []

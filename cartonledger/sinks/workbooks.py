@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonledger.functions.labels import AMOUNT_COLUMNS, FILE_SUFFIX, KEY_LABELS, SHEET_COLUMNS, sheet_labels
@@ -50,6 +50,15 @@ class ReportShelf:
         self.scope = list(scope)
         self._report = f"array({', '.join(f'string({name})' for name in scope)}) AS report"
 
+    def path(self) -> Column:
+        """The ``path`` of a report's folder below the root, from its ``scope`` columns."""
+
+        @F.arrow_udf("STRING")
+        def locate(reports: pa.Array) -> pa.Array:
+            return pa.array([f"reports/{report_folder(report)}" for report in reports.to_pylist()], pa.string())
+
+        return locate(F.expr(self._report)).alias("path")
+
     def publish(self, tabs: DataFrame, rows: DataFrame, leaders: Sequence[str]) -> int:
         """Write the workbooks, replacing earlier ones of the same name, and return how many there are.
 
@@ -115,7 +124,8 @@ def report_folder(report: Sequence[str]) -> str:
     for value in report:
         step = _safe_name(value) or "%"
         if len(step.encode()) > _MAX_NAME_BYTES:
-            step = "%-" + hashlib.sha256(value.encode()).hexdigest()
+            start = step.encode()[: _MAX_NAME_BYTES // 2].decode(errors="ignore")
+            step = f"{start}%-{hashlib.sha256(value.encode()).hexdigest()}"
         steps.append(step)
     return "/".join(steps)
 

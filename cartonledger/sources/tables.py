@@ -1,11 +1,12 @@
 """The input tables, each stored as ``<folder>/<name>.parquet`` in one file or many."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import concurrently
 
 SCHEMAS = {
@@ -35,8 +36,20 @@ SCHEMAS = {
     ),
 }
 
-# The leaders become literals in query plans, so their number is checked.
-MAX_LEADERS = 2_000
+# A stream works off a backlog in micro-batches of this many files.
+FILES_PER_BATCH = 1_000
+
+
+class DataFolder(str):
+    """The path of the input tables, for a query that is to run with other ``leaders`` or ``rules`` than theirs."""
+
+    leaders: Sequence[str] | None
+    rules: Rules
+
+    def __new__(cls, path: str, leaders: Sequence[str] | None = None, rules: Rules = STANDARD) -> "DataFolder":
+        folder = super().__new__(cls, path)
+        folder.leaders, folder.rules = leaders, rules
+        return folder
 
 
 class MissingColumnsError(ValueError):
@@ -56,11 +69,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_leaders(spark: SparkSession, folder: str) -> list[str]:
-    """The leaders who get a report, in list order."""
-    rows = read_table(spark, folder, "leaders").select("ord", "leader").take(MAX_LEADERS + 1)
-    if len(rows) > MAX_LEADERS:
-        raise ValueError(f"leaders has more than {MAX_LEADERS} rows; pass them to the jobs in smaller groups")
-    return [leader for _, leader in sorted(rows)]
+    """The leaders who get a report, in list order. They are a setting of the jobs, and do not grow with the data."""
+    if isinstance(folder, DataFolder) and folder.leaders is not None:
+        return list(folder.leaders)
+    return [leader for _, leader in sorted(read_table(spark, folder, "leaders").select("ord", "leader").collect())]
+
+
+def rules_of(folder: str) -> Rules:
+    """The rules that queries apply to the tables in ``folder``."""
+    return folder.rules if isinstance(folder, DataFolder) else STANDARD
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list:
@@ -72,12 +89,10 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list:
     return concurrently(spark, *(partial(read, name) for name in names))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table's files as a stream with its declared schema, oldest file first."""
     # By default a stream ignores a new file that is dated more than a week before the latest one it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

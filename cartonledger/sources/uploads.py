@@ -1,28 +1,33 @@
-"""Present a tree of XLSX files as the ``workbooks`` table."""
+"""Present XLSX files as the ``workbooks`` table. Executors list the folders and read the files."""
 
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonledger.runtime import flat_map, materialize, spread
 from cartonledger.sources.tables import read_table
-from cartonledger.storage import TaskFolder, absolute_path, find
+from cartonledger.storage import TaskFolder, find
 
-# How a file's name tells its kind. The first pattern that matches, in any case, decides.
+# How a file's name tells its kind, in any case. A name must fit just one of them.
 KIND_PATTERNS = {
     "sat": r"周六|周末|(?<![a-z])sat(urday)?(?![a-z])",
     "wed": r"周三|(?<![a-z])wed(nesday)?(?![a-z])",
     "additional": r"additional|额外|extras?(?![a-z])",
     "roster": r"roster|staff|list of",
-    "sales": r"sales|order",
+    "sales": r"^(?!.*(roster|staff|list of)).*sales|order",
 }
-VERSION_PATTERN = r"(?i)(?<![a-z])v([0-9]{1,9})(?![0-9])"
+VERSION_PATTERN = r"(?i)(?<![a-z])v([0-9]+)"
 
 # The folder name of the files that lie directly in the root.
 ROOT_FOLDER = "(root)"
 
+_ENTRIES = pa.schema({"relative": pa.string(), "is_folder": pa.bool_(), "length": pa.int64(), "saved_ns": pa.int64()})
+
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The ``workbooks`` table in ``folder`` or, if there is none, the XLSX files under it."""
@@ -31,42 +36,84 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_workbook_folder(spark: SparkSession, root: str, kinds: Mapping[str, str] = KIND_PATTERNS) -> DataFrame:
-    """One row per XLSX file under ``root``, in the columns of the ``workbooks`` table.
+    """One row per XLSX file under ``root``, hidden and empty ones too, as :func:`describe_files` gives it.
+
+    A file's ``content`` is read only by the queries that use it.
+    """
+    folder = TaskFolder(spark, root)
+    files = materialize(spread(describe_files(_walk(spark, folder), kinds), "file_id"))
+    by_id = files.groupBy("file_id").agg(F.collect_list("relative").alias("paths"))
+    if clash := by_id.where("size(paths) > 1").first():
+        raise ValueError(f"{' and '.join(clash.paths)} have the same id; save one of them again")
+    return files.withColumn("content", _content([folder], F.lit(0), F.col("relative"))).drop("relative")
+
+
+def read_named_workbooks(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The files of one week as one folder, given by kind rather than recognised by name."""
+    folders, rows = [], []
+    for kind, path in paths.items():
+        folders.append(TaskFolder(spark, posixpath.dirname(path) or "."))
+        system, parent = folders[-1].open()
+        file = system.get_file_info(f"{parent}/{posixpath.basename(path)}")
+        if not file.is_file:
+            raise FileNotFoundError(f"The {kind} file {path} does not exist")
+        rows.append((f"{kind}/{file.base_name}", file.size, file.mtime_ns))
+    files = describe_files(spark.createDataFrame(rows, "relative STRING, length BIGINT, saved_ns BIGINT"))
+    place = F.array_position(F.lit(list(paths)), F.col("folder")) - 1
+    given = {"kind": F.col("folder"), "folder": F.lit(ROOT_FOLDER), "name_fault": F.lit(None).cast("string")}
+    return files.withColumns({**given, "content": _content(folders, place, F.col("file_name"))}).drop("relative")
 
-    Each directory is one weekly ``folder``, named by its path below ``root``. Kind and version (``v3``) come from the
-    file name. Of two files, the one saved later has the higher ``file_id``, to the second, and saving a file again
-    changes its id. Hidden files are left out, and lock files (``~$...``) have no kind.
+
+def describe_files(files: DataFrame, kinds: Mapping[str, str] = KIND_PATTERNS) -> DataFrame:
+    """The columns of ``workbooks`` but ``content``, from each file's ``relative`` path, ``length`` and ``saved_ns``.
+
+    Each directory is one weekly ``folder``. Kind and version (``v3``) come from the file name; lock files (``~$...``)
+    and resource forks (``._...``) have no kind. Saving a file again changes its ``file_id``. Two columns are added:
+    ``saved_ns`` ranks the files of one version, and ``name_fault`` tells why a name cannot be gone by.
     """
-    relative = F.col("relative")
-    name = F.substring_index(relative, "/", -1)
-    fingerprint = "pmod(xxhash64(relative, length, modificationTime), shiftleft(1L, 31))"
-    kind = F.coalesce(*(F.when(name.rlike(f"(?i){pattern}"), kind) for kind, pattern in kinds.items()))
-    files = _filled_files(spark, root).unionByName(_empty_files(spark, root))
-    return files.where(~relative.rlike("(^|/)[._]")).select(
-        F.expr(f"shiftleft(unix_seconds(modificationTime), 31) + {fingerprint} AS file_id"),
-        F.coalesce(F.regexp_substr(relative, F.lit("(?s)^.+(?=/)")), F.lit(ROOT_FOLDER)).alias("folder"),
-        F.when(~name.startswith("~$"), kind).alias("kind"),
-        F.coalesce(F.regexp_extract(name, VERSION_PATTERN, 1).try_cast("int"), F.lit(1)).alias("version"),
+    name = F.substring_index("relative", "/", -1)
+    fitting = F.array_compact(F.array(*(F.when(name.rlike(f"(?i){pattern}"), kind) for kind, pattern in kinds.items())))
+    fitting = F.when(~name.rlike(r"^(~\$|\._)"), fitting)
+    digits = F.regexp_extract(name, VERSION_PATTERN, 1)
+    version = F.when(digits == "", F.lit(1)).otherwise(digits.try_cast("bigint"))
+    fault = F.when(F.array_size(fitting) > 1, F.concat(F.lit("its name fits "), F.array_join(fitting, " and ")))
+    return files.select(
+        F.xxhash64("relative", "length", "saved_ns").alias("file_id"),
+        F.coalesce(F.regexp_substr("relative", F.lit("(?s)^.+(?=/)")), F.lit(ROOT_FOLDER)).alias("folder"),
+        F.get(fitting, 0).alias("kind"),
+        F.zeroifnull(version).alias("version"),
         name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        "content",
+        F.expr("CAST(timestamp_micros(saved_ns DIV 1000) AS TIMESTAMP_NTZ) AS uploaded_at"),
+        "saved_ns",
+        fault.when(version.isNull(), "its version has too many digits").alias("name_fault"),
+        "relative",
     )
 
 
-def _filled_files(spark: SparkSession, root: str) -> DataFrame:
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    start = len(absolute_path(spark, root).rstrip("/")) + 2
-    relative = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {start}) AS relative"
-    return files.selectExpr(relative, "length", "modificationTime", "content")
+def _walk(spark: SparkSession, root: TaskFolder) -> DataFrame:
+    """List one level of the tree per job. Spark's own file sources would pass over hidden and empty files."""
+    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS relative")
+    while not folders.isEmpty():
+        levels.append(materialize(flat_map(spread(folders, "relative"), partial(_list_folder, root), _ENTRIES)))
+        folders = levels[-1].where("is_folder").select("relative")
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
+
+
+def _list_folder(root: TaskFolder, relative: str) -> Iterator[tuple]:
+    system, path = root.open()
+    for entry in system.get_file_info(fs.FileSelector(posixpath.join(path, relative))):
+        is_folder = entry.type == fs.FileType.Directory
+        if is_folder or entry.base_name.lower().endswith(".xlsx"):
+            yield posixpath.join(relative, entry.base_name), is_folder, entry.size, entry.mtime_ns
+
 
+def _content(folders: list[TaskFolder], place: Column, relative: Column) -> Column:
+    @F.arrow_udf("BINARY")
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for places, names in batches:
+            for number, name in zip(places.to_pylist(), names.to_pylist()):
+                system, path = folders[number].open()
+                with system.open_input_file(f"{path}/{name}") as file:
+                    yield pa.array([file.read()], pa.binary())
 
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """Spark passes over files of no length. A failed upload must be reported, not give way to an older file."""
-    system, path = TaskFolder(spark, root).open()
-    listing = system.get_file_info(fs.FileSelector(path, recursive=True))
-    files = [file for file in listing if file.size == 0 and file.path.lower().endswith(".xlsx")]
-    found = {
-        "relative": pa.array([file.path.removeprefix(path).lstrip("/") for file in files], pa.string()),
-        "modificationTime": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(found)).selectExpr("*", "0L AS length", "binary('') AS content")
+    return read(place, relative)

@@ -1,15 +1,23 @@
 """Decode many workbooks in parallel into rows, cells and outlines."""
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartonledger.rules import HEADER_ROW
 from cartonledger.runtime import flat_map, fresh_folder, save, spread
+from cartonledger.scaling.joins import broadcast_if_small
 from cartonledger.sources.xlsx import read_sheets
 
+# The rows of one file that a task holds back until it knows that the file is sound. A longer file is read twice.
+HELD_ROWS = 50_000
+
+_LAST_TAB = 2**31 - 1
 _CELLS = pa.map_(pa.int32(), pa.string())
 
 # One record per filled row of a sheet, and a last one per file, without a row_idx, with its tabs or its fault.
@@ -26,53 +34,104 @@ _RECORDS = pa.schema(
 )
 
 
+def sheets_at(first: int, last: int, names: Column | None = None) -> Column:
+    """Which sheets of a file are wanted: those at the tab positions ``first`` to ``last``, and those with ``names``."""
+    names = F.lit(None).cast("array<string>") if names is None else names
+    return F.struct(F.lit(first).alias("first"), F.lit(last).alias("last"), names.alias("names"))
+
+
+def no_sheets() -> Column:
+    """Wants only a file's outline or its fault."""
+    return sheets_at(0, -1)
+
+
+def decode(workbooks: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of the ``files``, given by ``file_id`` and their ``wanted`` sheets.
+
+    Every file is parsed whole, since a fault anywhere makes it unreadable, but only wanted rows leave the task.
+    """
+    return flat_map(_contents(workbooks, files), _decode, _RECORDS)
+
+
+def tab_names(workbooks: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``names`` of the sheets of each ``file_id`` in ``files`` that can be opened. No sheet is parsed."""
+    schema = pa.schema({"file_id": pa.int64(), "names": pa.list_(pa.string())})
+    return flat_map(_contents(workbooks, files.select("file_id")), _tab_names, schema)
+
+
+def sound_cells(workbooks: DataFrame, held_rows: int = HELD_ROWS) -> DataFrame:
+    """Every cell with a value in the readable files. Nothing is stored on the way."""
+
+    def sound_rows(file_id: int, content: bytes | None) -> Iterator[tuple]:
+        records = _decode(file_id, content)
+        held = list(islice(records, held_rows))
+        rest = deque(records, maxlen=1)
+        *_, fault = (rest or held)[-1]
+        return () if fault else _decode(file_id, content) if rest else held
+
+    rows = flat_map(_contents(workbooks), sound_rows, _RECORDS)
+    cells = rows.selectExpr("*", "explode(cells) AS (col_idx, value)")
+    return cells.select("file_id", "sheet_idx", "row_idx", "col_idx", "sheet", "value")
+
+
 @dataclass(frozen=True)
 class DecodedWorkbooks:
-    """The contents of a set of files, decoded once and kept in the shared folder."""
+    """The wanted contents of a set of files, decoded once and kept in the shared folder."""
 
     records: DataFrame
 
     @classmethod
-    def of(cls, files: DataFrame) -> "DecodedWorkbooks":
-        """Decode the ``content`` of each ``file_id``. A zip archive cannot be split, so files are the unit of work."""
-        records = flat_map(spread(files.select("file_id", "content"), "file_id"), _decode, _RECORDS)
-        return cls(save(records, fresh_folder(files.sparkSession, "decoded-workbooks")))
+    def of(cls, workbooks: DataFrame, files: DataFrame) -> "DecodedWorkbooks":
+        """Store what :func:`decode` gives."""
+        return cls(save(decode(workbooks, files), fresh_folder(files.sparkSession, "decoded-workbooks")))
 
     def outlines(self) -> DataFrame:
         """One row per file: its ``tabs``, each with its name and its rows down to the headers, or its ``fault``."""
         return self.records.where("row_idx IS NULL").select("file_id", "tabs", "fault")
 
-    def faults(self) -> DataFrame:
-        """The ``file_id`` of each unreadable file, with the ``reason``."""
-        return self.records.where("fault IS NOT NULL").selectExpr("file_id", "fault AS reason")
-
     def all_rows(self) -> DataFrame:
-        """Every sheet row with a value; ``cells`` maps its columns to their text.
+        """Every wanted sheet row with a value; ``cells`` maps its columns to their text.
 
         Rows are passed on while a file is still being read, so that memory does not grow with its sheets. A file
         that breaks off halfway therefore has rows here.
         """
         return self.records.where("row_idx IS NOT NULL").drop("tabs", "fault")
 
-    def rows(self) -> DataFrame:
-        """The rows of the readable files."""
-        return self.all_rows().join(self.faults(), "file_id", "left_anti")
 
-    def cells(self) -> DataFrame:
-        """Every cell with a value in the readable files."""
-        cells = self.rows().selectExpr("*", "explode(cells) AS (col_idx, value)")
-        return cells.select("file_id", "sheet_idx", "row_idx", "col_idx", "sheet", "value")
+def _contents(workbooks: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """``file_id``, ``content`` and the other columns of ``files``. An archive cannot be split, so files are the unit.
+
+    Files are decoded where they are scanned. Their bytes are shuffled only if there are fewer splits than cores.
+    """
+    contents = workbooks.select("file_id", "content")
+    if files is not None:
+        contents = contents.join(broadcast_if_small(files), "file_id")
+    splits = workbooks.select("file_id").rdd.getNumPartitions()
+    return contents if splits >= workbooks.sparkSession.sparkContext.defaultParallelism else spread(contents, "file_id")
+
+
+def _tab_names(file_id: int, content: bytes | None) -> Iterator[tuple]:
+    try:
+        yield file_id, [name for name, _ in read_sheets(content)]
+    except MemoryError:
+        raise
+    except Exception:
+        # Decoding meets the same fault, and reports it.
+        return
 
 
-def _decode(file_id: int, content: bytes | None) -> Iterator[tuple]:
+def _decode(file_id: int, content: bytes | None, wanted: dict | None = None) -> Iterator[tuple]:
+    first, last, names = wanted.values() if wanted else (0, _LAST_TAB, None)
     tabs, fault = [], None
     try:
         for sheet_idx, (sheet, rows) in enumerate(read_sheets(content)):
             top_rows = [{} for _ in range(HEADER_ROW + 1)]
+            is_wanted = first <= sheet_idx <= last or sheet in (names or ())
             for row_idx, cells in rows:
                 if row_idx <= HEADER_ROW:
                     top_rows[row_idx] = cells
-                yield file_id, sheet_idx, sheet, row_idx, cells, None, None
+                if is_wanted:
+                    yield file_id, sheet_idx, sheet, row_idx, cells, None, None
             tabs.append((sheet, top_rows))
     except MemoryError:
         raise

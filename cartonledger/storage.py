@@ -20,10 +20,10 @@ class TaskFolder:
         return self._opened
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark resolves it, with its scheme."""
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.getContentSummary(location).getLength()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:

@@ -20,8 +20,18 @@ from cartonledger.streaming.runner import once_per_batch
 _LINE_COLUMNS = ("week_start", "location", "sku", "sales_person", "received_at", "cartons")
 _POSITION = "week_start DATE, leader STRING, location STRING, sku STRING"
 ALERTS_SCHEMA = f"{_POSITION}, received_at TIMESTAMP_NTZ, allocated DOUBLE, sold_so_far DOUBLE"
-# sold covers the settled steps and is null before the first. open_at and open_step describe the one held back.
-LIMITS_SCHEMA = f"{_POSITION}, allocated DOUBLE, sold DOUBLE, open_at TIMESTAMP_NTZ, open_step DOUBLE"
+# A position's rows add up to its limit and its settled sales, which are null before its first step. Rows with open_at
+# are the steps held open. One row without a position has the time up to which steps are settled.
+LIMITS_SCHEMA = (
+    f"{_POSITION}, allocated DOUBLE, sold DOUBLE, open_at TIMESTAMP_NTZ, open_step DOUBLE, settled_to TIMESTAMP_NTZ"
+)
+
+# In both tables, the partition for the latest moment, which every micro-batch replaces. No date has this number.
+_OPEN = str(2**40)
+
+
+class OutOfOrderError(ValueError):
+    """A micro-batch has lines from a time whose alerts are settled already."""
 
 
 class OversellAlerts:
@@ -29,7 +39,8 @@ class OversellAlerts:
 
     The lines of a position that share a ``received_at`` are one step. Micro-batches must come in that order, but may
     be cut anywhere: the steps of the very latest moment are held open, since a return in the next batch could still
-    belong to them. A position with nothing allocated gets its row only when it first sells.
+    belong to them. A batch that reaches back into settled time stops the job with :class:`OutOfOrderError`. A batch
+    writes rows only for the positions that it has lines for.
     """
 
     def __init__(
@@ -39,8 +50,9 @@ class OversellAlerts:
         self.roster = roster
         self.leaders = leaders
         self.rules = rules
-        self.alerts = StoredTable(spark, f"{path}/alerts", ALERTS_SCHEMA)
-        self.limits = StoredTable(spark, f"{path}/limits", LIMITS_SCHEMA, "week_start")
+        self.alerts = StoredTable(spark, f"{path}/alerts", ALERTS_SCHEMA, "part")
+        week = f"IF(open_at IS NULL AND week_start IS NOT NULL, unix_date(week_start), {_OPEN})"
+        self.limits = StoredTable(spark, f"{path}/limits", LIMITS_SCHEMA, week, _per_position)
         self.listed = StoredTable(spark, f"{path}/listed", "week_start DATE, sku STRING")
 
     def open(self, allocations: DataFrame, additional: DataFrame) -> None:
@@ -48,6 +60,7 @@ class OversellAlerts:
         cells = reported_cells(allocations, self.leaders, self.rules).selectExpr(*POSITION, "qty AS cartons")
         amounts = cells.unionByName(credited_grants(additional, self.leaders).select(*POSITION, "cartons"))
         limits = amounts.groupBy(*POSITION).agg(sum_or_zero("cartons").alias("allocated"))
+        limits = limits.withColumn("open_at", F.lit(None).cast("timestamp_ntz"))
         concurrently(
             allocations.sparkSession,
             lambda: self.limits.initialize(limits),
@@ -59,58 +72,90 @@ class OversellAlerts:
         lines = countable_lines(orders, self.rules).select(*_LINE_COLUMNS)
         return once_per_batch(lines, self.limits, f"{self.path}/checkpoint", self._check)
 
-    def read(self) -> DataFrame:
-        """All alerts if the stream ends here: the stored ones, and those of the steps still held open."""
-        held = self._listed_only(self._held_steps()).withColumnRenamed("sold", "previous")
-        return self.alerts.read().unionByName(_crossings(held))
+    def finish(self) -> DataFrame:
+        """Store the alerts of the steps still held open, as the stream has ended, and return all stored alerts.
+
+        Calling it again adds nothing. If the stream goes on later, these steps are settled like any others.
+        """
+        held = self.limits.read({_OPEN}).where("open_at IS NOT NULL")
+        steps = held.selectExpr(*POSITION, "open_at AS received_at", "open_step AS step")
+        limits = self._limits_of(steps).withColumnRenamed("sold", "previous")
+        steps = self._listed_only(steps).join(limits, list(POSITION), "left").fillna(0.0, ["allocated"])
+        alerts = _crossings(steps).withColumn("part", F.expr(_OPEN))
+        self.alerts.append(alerts, f"end-of-{self.limits.labels()[-1]}", replacing={_OPEN})
+        return self.alerts.read()
 
     def _check(self, batch: DataFrame, label: str) -> None:
-        steps = materialize(self._steps(batch))
-        stored = self.limits.read(self.limits.partitions_of(steps)).drop("open_at", "open_step")
-        limits = materialize(
-            stored.unionByName(steps, allowMissingColumns=True)
+        steps, clock = self._steps(batch)
+        settled = steps.where("settled")
+
+        # Only a listed position that would exceed its limit without its returns needs its steps put in order.
+        at_risk = (
+            self._limits_of(settled)
+            .unionByName(settled, allowMissingColumns=True)
             .groupBy(*POSITION)
             .agg(
                 sum_or_zero("allocated").alias("allocated"),
                 F.expr("sum(sold) AS sold"),
-                F.expr("sum(step) FILTER (WHERE settled) AS change"),
-                F.expr("sum(greatest(step, 0D)) FILTER (WHERE settled) AS rise"),
-                F.expr("max(received_at) FILTER (WHERE NOT settled) AS open_at"),
-                F.expr("max(step) FILTER (WHERE NOT settled) AS open_step"),
+                F.expr("sum(greatest(step, 0D)) AS rise"),
             )
+            .where("coalesce(sold, 0D) + rise > allocated")
         )
-
-        # Only a listed position that would exceed its limit without its returns needs its steps put in order.
-        at_risk = limits.where("coalesce(sold, 0D) + rise > allocated").select(*POSITION, "allocated", "sold")
-        at_risk = materialize(self._listed_only(at_risk))
-        risky_steps = look_up(steps.where("settled"), at_risk, POSITION).where("allocated IS NOT NULL")
+        at_risk = materialize(self._listed_only(at_risk.drop("rise")))
+        risky_steps = look_up(settled, at_risk, POSITION).where("allocated IS NOT NULL")
         ordered = running_sums(risky_steps.withColumn("steps", F.lit(1)), POSITION, ["received_at"], "step", "steps")
         previous = F.expr("IF(steps_before = 0, sold, coalesce(sold, 0D) + step_before)")
-        self.alerts.append(_crossings(ordered.withColumn("previous", previous)), label)
-
-        sold = "coalesce(sold + change, sold, change) AS sold"
-        self.limits.replace(limits.selectExpr(*POSITION, "allocated", sold, "open_at", "open_step"), label)
-
-    def _steps(self, batch: DataFrame) -> DataFrame:
-        """The steps of a batch together with those held open, and whether each is now ``settled``."""
-        arrived = of_leaders(batch, self.roster, self.leaders).select(*POSITION, "received_at", "cartons")
-        held = self._held_steps().selectExpr(*POSITION, "received_at", "step AS cartons")
-        latest = batch.select("received_at").union(held.select("received_at")).select(F.max("received_at"))
-        return (
-            arrived.unionByName(held)
+        alerts = _crossings(ordered.withColumn("previous", previous)).withColumn("part", F.lit(0))
+        self.alerts.append(alerts, label, replacing={_OPEN})
+
+        changes = steps.selectExpr(
+            *POSITION,
+            "double(NULL) AS allocated",
+            "IF(settled, step, NULL) AS sold",
+            "IF(settled, NULL, received_at) AS open_at",
+            "IF(settled, NULL, step) AS open_step",
+        )
+        changes = _per_position(changes.unionByName(clock, allowMissingColumns=True))
+        self.limits.append(changes, label, replacing={_OPEN})
+
+    def _steps(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The steps of a batch and those held open, with whether each is ``settled``, and the new ``settled_to``."""
+        before = self.limits.read({_OPEN})
+        settled_to = before.select(F.max("settled_to"))
+        if late := batch.where(F.col("received_at") <= settled_to.scalar()).first():
+            raise OutOfOrderError(
+                f"A line received at {late.received_at} comes after the alerts up to {settled_to.first()[0]} were "
+                "settled. Run all exports again, in order of arrival, into a new output folder."
+            )
+
+        held = before.where("open_at IS NOT NULL").selectExpr(*POSITION, "open_at AS received_at", "open_step cartons")
+        times = batch.select("received_at").union(held.select("received_at"))
+        is_settled = F.col("received_at") < times.select(F.max("received_at")).scalar()
+        steps = (
+            of_leaders(batch, self.roster, self.leaders)
+            .select(*held.columns)
+            .union(held)
             .groupBy(*POSITION, "received_at")
             .agg(sum_or_zero("cartons").alias("step"))
-            .withColumn("settled", F.col("received_at") < latest.scalar())
+            .withColumn("settled", is_settled)
         )
+        clock = times.where(is_settled).union(settled_to).select(F.max("received_at").alias("settled_to"))
+        return materialize(steps), clock
 
-    def _held_steps(self) -> DataFrame:
-        held = self.limits.read().where("open_at IS NOT NULL")
-        return held.withColumnsRenamed({"open_at": "received_at", "open_step": "step"})
+    def _limits_of(self, steps: DataFrame) -> DataFrame:
+        """What is ``allocated`` to the positions of ``steps`` and what they have ``sold``, where that is stored."""
+        weeks = self.limits.partitions_of(steps.withColumn("open_at", F.lit(None)))
+        return self.limits.read(weeks, only=steps.select(*POSITION)).select(*POSITION, "allocated", "sold")
 
     def _listed_only(self, positions: DataFrame) -> DataFrame:
         return positions.join(self.listed.read(), ["week_start", "sku"], "left_semi")
 
 
+def _per_position(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("allocated", "sold", "open_step"))
+    return rows.groupBy(*POSITION, "open_at").agg(*sums, F.max("settled_to").alias("settled_to"))
+
+
 def _crossings(steps: DataFrame) -> DataFrame:
     """The steps that lead from ``previous`` sales within the limit, or from none, to sales above it."""
     return (

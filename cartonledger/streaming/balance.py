@@ -6,47 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, balance_after, movements, sum_movements
+from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, balance_after, movements
 from cartonledger.operators.sales import POSITION
-from cartonledger.rules import MEASURES, STANDARD, Rules
-from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import look_up
+from cartonledger.rules import BATCHES, MEASURES, STANDARD, Rules
+from cartonledger.scaling.joins import splittable_join
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.streaming.arrivals import Arrivals
 from cartonledger.streaming.runner import once_per_batch
 
-SCHEMA = (
-    "week_start DATE, leader STRING, product_line STRING, sku STRING, location STRING, "
-    "sat DOUBLE, wed DOUBLE, additional DOUBLE, sold DOUBLE, total DOUBLE"
-)
+_POSITION = "week_start DATE, leader STRING, location STRING, sku STRING"
+ALLOCATED_SCHEMA = f"{_POSITION}, product_line STRING, sat DOUBLE, wed DOUBLE"
+MOVEMENTS_SCHEMA = f"{_POSITION}, additional DOUBLE, sold DOUBLE"
 
 
 class LiveBalance:
-    """A stored balance, divided by week. A micro-batch rewrites only the weeks it has rows for, however old."""
+    """A stored balance in two parts: the allocations, written once, and the movements, to which batches add sums."""
 
     def __init__(
         self, spark: SparkSession, path: str, roster: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
     ) -> None:
         self.path = path
         self.arrivals = Arrivals(roster, leaders, rules)
-        self.table = StoredTable(spark, f"{path}/balance", SCHEMA, "week_start")
+        self.allocated = StoredTable(spark, f"{path}/allocated", ALLOCATED_SCHEMA)
+        self.movements = StoredTable(spark, f"{path}/movements", MOVEMENTS_SCHEMA, fold=_per_position)
 
     def open(self, allocations: DataFrame) -> None:
         """Store the allocations with nothing granted or sold, unless an earlier run has done so."""
-        nothing = self.table.read(partitions=()).select(*POSITION, *MOVEMENTS).limit(0)
+        nothing = self.movements.read(partitions=()).limit(0)
         opening = balance_after(allocations, nothing, self.arrivals.leaders, self.arrivals.rules)
-        self.table.initialize(opening.drop("flavor"))
+        self.allocated.initialize(opening.select(*BALANCE_KEY, *BATCHES))
 
     def follow(self, additional: DataFrame, orders: DataFrame) -> DataStreamWriter:
-        """The job that books both streams into the stored balance."""
+        """The job that books both streams into the stored balance, however late a row is."""
         stream = self.arrivals.combine(additional, orders)
-        return once_per_batch(stream, self.table, f"{self.path}/checkpoint", self._book)
+        return once_per_batch(stream, self.movements, f"{self.path}/checkpoint", self._book)
 
-    def _book(self, batch: DataFrame, label: str) -> None:
-        changes = materialize(sum_movements(movements(*self.arrivals.separate(batch))))
-        booked = (
-            look_up(self.table.read(self.table.partitions_of(changes)), changes, POSITION)
-            .withColumns({name: F.expr(f"{name} + coalesce(new_{name}, 0D)") for name in MOVEMENTS})
+    def read(self) -> DataFrame:
+        """The balance after everything that has been booked."""
+        return (
+            splittable_join(self.allocated.read(), self.movements.read(), POSITION, "left")
+            .withColumns({name: F.expr(f"coalesce({name}, 0D)") for name in MOVEMENTS})
             .withColumn("total", F.expr("sat + wed + additional - sold"))
+            .select(*BALANCE_KEY, *MEASURES)
         )
-        self.table.replace(booked.select(*BALANCE_KEY, *MEASURES), label)
+
+    def _book(self, batch: DataFrame, label: str) -> None:
+        self.movements.append(_per_position(movements(*self.arrivals.separate(batch))), label)
+
+
+def _per_position(moved: DataFrame) -> DataFrame:
+    return moved.groupBy(*POSITION).agg(*(F.sum(name).alias(name) for name in MOVEMENTS))

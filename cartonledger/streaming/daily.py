@@ -34,7 +34,7 @@ class DailyCartons:
         self.roster = roster
         self.leaders = leaders
         self.rules = rules
-        self.days = StoredTable(spark, f"{path}/days", DAYS_SCHEMA)
+        self.days = StoredTable(spark, f"{path}/days", DAYS_SCHEMA, fold=_per_day)
         self.set_aside = StoredTable(spark, f"{path}/set_aside", SET_ASIDE_SCHEMA)
 
     def follow(self, orders: DataFrame) -> DataStreamWriter:
@@ -59,11 +59,15 @@ class DailyCartons:
             WHEN datediff(received_at, ordered_at) > {GRACE_DAYS} THEN 'late'
         END AS reason"""
         lines = of_leaders(batch, self.roster, self.leaders).drop("matched_name", "pack_size").selectExpr("*", reason)
-        self.set_aside.append(lines.where("reason IS NOT NULL"), label)
+        self.set_aside.append(lines.where("reason IS NOT NULL").hint("rebalance"), label)
 
         on_time = lines.where("reason IS NULL").selectExpr(
             "date(ordered_at) AS sale_day", "leader", "location", "1L AS lines", "cartons AS sold", "received_at"
         )
-        days = self.days.read().unionByName(on_time).groupBy("sale_day", "leader", "location")
-        figures = F.expr("sum(lines) AS lines"), sum_or_zero("sold").alias("sold")
-        self.days.replace(days.agg(*figures, F.expr("max(received_at) AS received_at")), label)
+        self.days.append(_per_day(on_time), label)
+
+
+def _per_day(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("sale_day", "leader", "location").agg(
+        F.expr("sum(lines) AS lines"), sum_or_zero("sold").alias("sold"), F.expr("max(received_at) AS received_at")
+    )

@@ -1,6 +1,7 @@
 """Pass on each order line and each correction once, although the exports overlap."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartonledger.sinks.stored_table import StoredTable
@@ -14,7 +15,7 @@ class OrderEvents:
     """A table of distinct order events: rows that differ in anything but the time they were received.
 
     The table is its own memory of what has been seen. All copies of an event share a week, so a micro-batch is
-    compared only with the weeks it has rows for.
+    compared only with the stored events of its own weeks and order lines.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,5 +30,8 @@ class OrderEvents:
         # Copies are merged within each task first, so that a flood of one event does not reach the join.
         unseen = batch.distinct()
         if self.events.labels():
-            unseen = unseen.subtract(self.events.read(self.events.partitions_of(batch)))
+            # The range reaches the Parquet scan, which then skips the files of other lines.
+            in_range = F.col("line_id").between(*batch.agg(F.min("line_id"), F.max("line_id")).first())
+            stored = self.events.read(self.events.partitions_of(batch), only=batch.select("line_id"))
+            unseen = unseen.subtract(stored.where(in_range))
         self.events.append(unseen, label)

@@ -7,12 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartonledger.operators.intake import KINDS
 from cartonledger.scaling.joins import splittable_join
 from cartonledger.scaling.running import running_maxima
-from cartonledger.sinks.stored_table import StoredTable
+from cartonledger.sinks.stored_table import StoredTable, last_written
 from cartonledger.streaming.runner import once_per_batch
 
 UPLOADS_SCHEMA = "file_id BIGINT, folder STRING, kind STRING, version INT, uploaded_at TIMESTAMP_NTZ"
 STATUS_SCHEMA = "folder STRING, uploads BIGINT, kinds INT, ready_at TIMESTAMP_NTZ, reruns BIGINT"
 
+_BUCKET = "pmod(hash(folder), 32)"
+
 
 def folder_readiness(uploads: DataFrame) -> DataFrame:
     """Per folder: its ``uploads`` and ``kinds``, since when it is ready, and the ``reruns`` due after that.
@@ -44,13 +46,13 @@ class FolderWatch:
     """A status per folder, and a log of the uploads without their content.
 
     An upload that is read out of order can change what later ones meant, so the folders in a micro-batch are worked
-    out again from the log.
+    out again from their buckets of the log. Only their statuses are written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.uploads = StoredTable(spark, f"{path}/uploads", UPLOADS_SCHEMA)
-        self.status = StoredTable(spark, f"{path}/status", STATUS_SCHEMA)
+        self.uploads = StoredTable(spark, f"{path}/uploads", UPLOADS_SCHEMA, _BUCKET)
+        self.status = StoredTable(spark, f"{path}/status", STATUS_SCHEMA, fold=last_written("folder"))
 
     def follow(self, workbooks: DataFrame) -> DataStreamWriter:
         """The job that keeps the status current."""
@@ -60,6 +62,5 @@ class FolderWatch:
 
     def _update(self, batch: DataFrame, label: str) -> None:
         self.uploads.append(batch, label)
-        touched = batch.select("folder").distinct()
-        updated = folder_readiness(splittable_join(self.uploads.read(), touched, ["folder"], "left_semi"))
-        self.status.replace(self.status.read().join(touched, "folder", "left_anti").unionByName(updated), label)
+        history = self.uploads.read(self.uploads.partitions_of(batch), only=batch.select("folder"))
+        self.status.append(folder_readiness(history), label)

@@ -111,6 +111,11 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small result, sorted, with nulls first."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

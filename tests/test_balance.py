@@ -9,11 +9,11 @@ from cartonledger.operators.balance import allocation_balance
 from cartonledger.operators.report import labelled_block
 from cartonledger.operators.sales import convert_box_rows
 from cartonledger.operators.teams import assign_team
+from cartonledger.plans.balance import queries
 from cartonledger.rules import MEASURES, STANDARD, Rules
-from cartonledger.sources import tables
-from cartonledger.sources.tables import MissingColumnsError, read_leaders, read_table
+from cartonledger.sources.tables import MissingColumnsError, read_table
 from tests.support.duck import differences
-from tests.support.tables import allocation, frame, grant, order, roster, tuples, write_tables
+from tests.support.tables import allocation, frame, grant, leaders, order, roster, tuples, write_tables
 
 ROSTER = roster(("Al", "Ann"))
 
@@ -76,10 +76,12 @@ def test_a_missing_column_is_named(spark, table, column):
         allocation_balance(*inputs.values(), ["ann"])
 
 
-def test_an_overlong_list_of_leaders_is_refused_rather_than_cut(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LEADERS", 4)
-    with pytest.raises(ValueError, match="more than 4"):
-        read_leaders(spark, awkward_dir)
+def test_any_number_of_leaders_gets_a_balance(spark, tmp_path):
+    names = [*(f"leader {n}" for n in range(2_500)), "ann"]
+    tables = {"allocations": [allocation(qty=5)], "sales_orders": [order(quantity=2)], "roster": ROSTER}
+    rows = queries.allocation_balance(spark, write_tables(tmp_path, leaders=leaders(*names), **tables)).collect()
+    assert len(rows) == 2 * len(names)
+    assert [(row.leader, row.location, row.total) for row in rows if row.total] == [("ann", "ca", 3)]
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)

@@ -4,6 +4,7 @@ import pytest
 
 from cartonledger.plans.audits.queries import additional_reconciliation, sales_reconciliation
 from cartonledger.plans.sheets.queries import complete_template, form_balance, unpivot_allocations
+from cartonledger.sinks.stored_table import read_published
 from tests.support.tables import allocation, form_tables, grant, leaders, order, roster, tuples, write_tables
 from tests.support.workbooks import FRONT_SHEETS
 
@@ -45,7 +46,7 @@ def data_dir(tmp_path_factory):
 def recorded(spark, data_dir, tmp_path):
     def run_and_read(query, table, *columns):
         query(spark, data_dir, str(tmp_path))
-        return tuples(spark.read.parquet(str(tmp_path / table)), *columns)
+        return tuples(read_published(spark, str(tmp_path / table)), *columns)
 
     return run_and_read
 

@@ -1,6 +1,7 @@
 """Stored tables under reruns and stops."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from cartonledger.functions.labels import AMOUNT_COLUMNS
 from cartonledger.jobs.allocation_store import allocation_table, merge_revisions
 from cartonledger.jobs.balance_store import ClosedBalances
 from cartonledger.jobs.order_store import merge_delivery, merge_monthly_deliveries, order_table
+from cartonledger.sinks import stored_table
 from cartonledger.sinks.report_table import SCHEMA, ReportTable
-from cartonledger.sinks.stored_table import StoredTable
+from cartonledger.sinks.stored_table import StoredTable, last_written
 from tests.support.stops import Stop, stop_before_commit
-from tests.support.tables import WEEK, allocation, at, frame, grant, order, roster, tuples, week
+from tests.support.tables import WEEK, allocation, at, frame, grant, order, roster, rows_on_disk, tuples, week
 
 
 def report(spark, *sheets, total=1.0):
@@ -46,6 +48,23 @@ def test_commits_replace_append_and_empty_partitions(spark, tmp_path):
     assert len(table.unused_commits()) == 4
 
 
+def test_appends_compact_the_table_and_earlier_commits_are_no_longer_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FEW_COMMITS", 3)
+    table = StoredTable(spark, str(tmp_path), "key INT, value INT", fold=last_written("key"))
+    for batch in range(5):
+        table.append(spark.sql(f"SELECT {batch % 3} AS key, {batch} AS value"), f"batch-{batch}")
+    assert table.labels() == ["batch-2", "batch-3", "batch-4"]
+
+    with patch.object(stored_table, "find", wraps=stored_table.find) as find:
+        assert tuples(table.read()) == [(0, 3), (1, 4), (2, 2)]
+    searched = {Path(folder).name for (_, folder, pattern), _ in find.call_args_list if "commit" in pattern}
+    assert searched == {"generation=0000000004"}
+
+    with stop_before_commit(table, "batch-4"), pytest.raises(Stop):
+        table.compact()
+    assert tuples(table.read(only=spark.sql("SELECT 1 AS key"))) == [(1, 4)]
+
+
 def test_replacing_one_leader_leaves_the_others_files_alone(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path))
     table.replace_leaders(report(spark, ("007", "0102"), ("zoë/*", "0102"), ("zoë/*", "L")))
@@ -104,6 +123,16 @@ def test_deliveries_resume_after_a_stop_and_may_come_in_any_order(spark, tmp_pat
     assert tuples(table.read()) == [tuple(moved.values()), tuple(other.values())]
 
 
+def test_a_correction_of_the_same_month_and_size_is_merged_without_rewriting_the_rest(spark, tmp_path):
+    table = order_table(spark, str(tmp_path))
+    merge_monthly_deliveries(table, frame(spark, "sales_orders", [order(line_id=1), order(line_id=2)]))
+    corrected = [order(line_id=1, quantity=7, received_at=at(2)), order(line_id=3)]
+    assert merge_monthly_deliveries(table, frame(spark, "sales_orders", corrected))
+    assert not merge_monthly_deliveries(table, frame(spark, "sales_orders", corrected[::-1]))
+    assert tuples(table.read(), "line_id", "quantity") == [(1, 7), (2, 1), (3, 1)]
+    assert rows_on_disk(tmp_path) == 4
+
+
 def test_a_repeated_refresh_counts_no_row_twice(spark, tmp_path):
     grants = frame(spark, "additional", [grant(ca_allo="1", granted_at=None), grant(ca_allo="2", granted_at=at(7))])
     lines = [order(quantity=cartons, received_at=at(day)) for cartons, day in ((3, 6), (4, 7), (9, 30))]

@@ -17,7 +17,19 @@ from cartonledger.streaming.uptake import GRANTS_SCHEMA, SALES_SCHEMA, grant_upt
 from tests.support.awkward import awkward_tables
 from tests.support.duck import differences
 from tests.support.stops import stop_after_commit, stop_before_commit
-from tests.support.tables import add_file, allocation, at, frame, order, roster, tuples, write_tables
+from tests.support.tables import (
+    add_file,
+    allocation,
+    at,
+    frame,
+    leaders,
+    order,
+    roster,
+    rows_on_disk,
+    tuples,
+    upload,
+    write_tables,
+)
 
 
 def deliver_in_halves(tmp_path, streamed, in_arrival_order=False):
@@ -40,7 +52,7 @@ def deliver_in_halves(tmp_path, streamed, in_arrival_order=False):
 @pytest.mark.parametrize(
     ("name", "streamed", "stop", "table"),
     [
-        ("stream_balance", ["sales_orders", "additional"], stop_after_commit, "balance"),
+        ("stream_balance", ["sales_orders", "additional"], stop_after_commit, "movements"),
         ("stream_oversell_alerts", ["sales_orders"], stop_before_commit, "limits"),
         ("stream_daily_cartons", ["sales_orders"], stop_before_commit, "days"),
         ("stream_additional_uptake", ["sales_orders", "additional"], stop_after_commit, "sales"),
@@ -75,8 +87,40 @@ def test_a_step_cut_in_two_raises_no_false_alert_and_a_return_allows_a_second(sp
         job = OversellAlerts(spark, f"{tmp_path}/out", frame(spark, "roster", roster(("Al", "Ann"))), ["ann"])
         job.open(frame(spark, "allocations", [allocation(qty=5)]), frame(spark, "additional"))
         drain(job.follow(stream_table(spark, str(tmp_path), "sales_orders")))
-    assert tuples(job.alerts.read(), "received_at", "sold_so_far") == [(at(2), 6)]
-    assert tuples(job.read(), "received_at", "sold_so_far") == [(at(2), 6), (at(5), 11)]
+    for alerts in (job.finish(), job.finish(), job.alerts.read()):
+        assert tuples(alerts, "received_at", "sold_so_far") == [(at(2), 6), (at(5), 11)]
+
+    job.alerts.compact()
+    job.limits.compact()
+    later = [order(received_at=at(day), quantity=n) for day, n in [(6, -7), (7, 2)]]
+    add_file(tmp_path, "sales_orders", later)
+    drain(job.follow(stream_table(spark, str(tmp_path), "sales_orders")))
+    assert tuples(job.finish(), "received_at", "sold_so_far") == [(at(2), 6), (at(5), 11), (at(7), 6)]
+
+    add_file(tmp_path, "sales_orders", [order(received_at=at(6))])
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        drain(job.follow(stream_table(spark, str(tmp_path), "sales_orders")))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_balance", "stream_oversell_alerts", "stream_dedupe_sales", "stream_folder_readiness"]
+)
+def test_a_batch_of_one_row_writes_only_a_few_rows(spark, tmp_path, name):
+    many = range(50)
+    data_dir = write_tables(
+        tmp_path / "in",
+        leaders=leaders("ann", "bob"),
+        roster=roster(("Al", "Ann")),
+        allocations=[allocation(sku=f"B{n}") for n in many],
+        sales_orders=[order(line_id=n, sku=f"B{n}", received_at=at(0, n)) for n in many],
+        workbooks=[upload(n, f"folder {n}", "sat") for n in many],
+    )
+    getattr(queries, name)(spark, data_dir, f"{tmp_path}/out")
+    before = rows_on_disk(tmp_path / "out")
+    add_file(data_dir, "sales_orders", [order(received_at=at(4), quantity=9)])
+    add_file(data_dir, "workbooks", [upload(99, "folder 1", "wed")])
+    getattr(queries, name)(spark, data_dir, f"{tmp_path}/out")
+    assert 1 <= rows_on_disk(tmp_path / "out") - before <= 4
 
 
 def test_a_window_is_exact_to_the_microsecond_whatever_was_sold_around_it(spark):

@@ -9,14 +9,17 @@ from pyspark.errors import PythonException
 from cartonledger.cli import main
 from cartonledger.functions.labels import AMOUNT_COLUMNS, sheet_labels
 from cartonledger.jobs.weekly_report import WeeklyReport
+from cartonledger.operators.intake import current_files
 from cartonledger.plans.catalog import all_queries
+from cartonledger.plans.workbooks import queries
 from cartonledger.sinks import xlsx
+from cartonledger.sinks.stored_table import read_published
 from cartonledger.sinks.workbooks import ReportShelf, report_folder
-from cartonledger.sources.uploads import read_workbooks
+from cartonledger.sources.uploads import describe_files, read_workbooks
 from tests.support import example
 from tests.support.duck import differences
 from tests.support.stops import Stop, stop_before_commit
-from tests.support.tables import frame, tuples, upload
+from tests.support.tables import allocation, frame, order, roster, tuples, upload, write_tables
 from tests.support.workbooks import FRONT_SHEETS, read_workbook, workbook
 
 FILE_NAMES = {
@@ -71,7 +74,47 @@ def test_a_tree_of_files_reads_as_the_workbooks_table(spark, tmp_path):
         ("office/week", "sat", 2, FILE_NAMES["sat"]),
         ("office/week", "wed", 1, FILE_NAMES["wed"]),
     ]
-    assert tuples(workbooks, "file_id", "file_name")[0][1] == "Sales_old.xlsx"
+    assert (FILE_NAMES["sales"],) in tuples(current_files(workbooks), "file_name")
+
+
+def test_every_file_under_the_root_is_read_or_quarantined(spark, tmp_path):
+    sound = ["_Sales v9.xlsx", "_east/Sales.xlsx", ".old/deep/a.xlsx", ".b.XLSX"]
+    for name, content in {**dict.fromkeys(sound, workbook({"S": [["x"]]})), "_east/empty.xlsx": b""}.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    cells = queries.scan_all_sheets(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert len(set(tuples(cells, "file_id"))) == len(sound)
+    assert tuples(read_published(spark, f"{tmp_path}/out/quarantine"), "file_name") == [("empty.xlsx",)]
+
+
+def test_many_files_saved_at_one_moment_get_distinct_ids(spark):
+    files = spark.range(200_000).selectExpr("concat('office-', id, '/Sales.xlsx') relative", "9L length", "0L saved_ns")
+    assert describe_files(files).select("file_id").distinct().count() == 200_000
+
+
+def test_long_versions_rank_as_numbers_and_unclear_names_come_to_light(spark):
+    names = ["a/Sales v202410061200", "a/Sales v2", "b/Sales export Wed", "b/Wed v5", f"c/Sat v{'9' * 30}", "c/Sat"]
+    rows = [(f"{name}.xlsx", 9, saved) for saved, name in enumerate(names)]
+    files = describe_files(spark.createDataFrame(rows, "relative STRING, length BIGINT, saved_ns BIGINT"))
+    assert tuples(current_files(files).dropna(subset="file_id"), "folder", "file_name", "name_fault") == [
+        ("a", "Sales v202410061200.xlsx", None),
+        ("b", "Sales export Wed.xlsx", "its name fits wed and sales"),
+        ("c", f"Sat v{'9' * 30}.xlsx", "its version has too many digits"),
+    ]
+
+
+def test_an_ambiguous_name_is_refused_and_the_files_can_be_named_instead(spark, tmp_path, capsys):
+    fill(tmp_path / "in")
+    paths = {kind: tmp_path / "in" / name for kind, name in FILE_NAMES.items()}
+    paths["sales"] = paths["sales"].rename(tmp_path / "in" / "Sales export Wed.xlsx")
+    command = ["weekly-report", "--output", f"{tmp_path}/out", "--leaders", "ann"]
+    with pytest.raises(SystemExit, match="faulty or missing"):
+        main([*command, "--input", f"{tmp_path}/in"])
+    assert "its name fits wed and sales" in capsys.readouterr().out
+
+    main([*command, *(f"--{kind}={path}" for kind, path in paths.items())])
+    sheets = read_workbook((tmp_path / "out/reports/(root)/annSum.xlsx").read_bytes())
+    assert sheets["LINE_A"][1, 6] == example.REPORT[0][7]
 
 
 def test_resuming_redoes_only_what_is_unfinished_or_changed(spark, tmp_path):
@@ -135,3 +178,15 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, c
     assert differences(spark.read.parquet(f"{tmp_path}/roster"), awkward_dir, "dedupe_roster") == []
     with pytest.raises(SystemExit, match="writes nothing"):
         main(["run", "dedupe_roster", "--data", awkward_dir, "--output", str(tmp_path)])
+
+
+def test_the_command_line_takes_leaders_and_rules(spark, tmp_path, capsys):
+    sale = order(sku="X1", usage_unit="box", quantity=30)
+    tables = {"allocations": [allocation(sku="X1", qty=5)], "sales_orders": [sale], "roster": roster(("Al", "Ann"))}
+    options = ["--data", write_tables(tmp_path, **tables), "--bars-per-carton", "100", "--sku-prefixes", "X"]
+    main(["run", "net_total", *options, "--leaders", "Ann", "--save", f"{tmp_path}/totals"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/totals"), "location", "total") == [("ca", 2), ("tx", 0)]
+
+    main(["block", *options, "--leader", "ann", "--location", "CA", "--week", "2024-09-01", "--product-line", "L"])
+    header, row = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert (header, row) == (sheet_labels("ann")[:7], ["X1", "Mint", "5.0", "0.0", "0.0", "3.0", "2.0"])

@@ -6,8 +6,10 @@ import pytest
 
 from cartonledger.operators.intake import Intake, current_files
 from cartonledger.plans.workbooks import queries
+from cartonledger.sinks.stored_table import read_published
+from cartonledger.sources import workbooks as source
 from tests.support import example
-from tests.support.tables import frame, in_order, read_rows, tuples, upload
+from tests.support.tables import frame, in_order, read_rows, tuples, upload, write_tables
 from tests.support.uploads import KINDS, Uploads, number
 from tests.support.workbooks import FRONT_SHEETS, package, workbook
 
@@ -32,16 +34,20 @@ def report(uploads, tmp_path_factory):
 def test_all_cells_are_read_and_unreadable_files_quarantined(spark, data_dir, uploads, tmp_path):
     assert tuples(queries.scan_all_sheets(spark, data_dir, str(tmp_path))) == in_order(uploads.cells())
     files = read_rows(data_dir, "workbooks")
-    quarantined = tuples(spark.read.parquet(f"{tmp_path}/quarantine").where("reason <> ''"), "file_id", "file_name")
+    quarantine = read_published(spark, f"{tmp_path}/quarantine")
+    quarantined = tuples(quarantine.where("reason <> ''"), "file_id", "file_name")
     assert quarantined == sorted((f["file_id"], f["file_name"]) for f in files if f["file_id"] not in uploads.books)
 
 
 def test_first_sheets_are_read_under_their_headers(spark, data_dir, uploads):
     cells = {(file_id, row, col): value for file_id, sheet, row, col, _, value in uploads.cells() if sheet == 0}
+
+    def header(file_id, col):
+        *earlier, name = (cells.get((file_id, 0, n), f"unnamed: {n}").lower() for n in range(col + 1))
+        return f"{name}.{earlier.count(name)}" if name in earlier else name
+
     assert tuples(queries.scan_first_sheet(spark, data_dir)) == in_order(
-        (file_id, row, col, cells.get((file_id, 0, col), f"unnamed: {col}").lower(), value)
-        for (file_id, row, col), value in cells.items()
-        if row > 0
+        (file_id, row, col, header(file_id, col), value) for (file_id, row, col), value in cells.items() if row > 0
     )
 
 
@@ -61,7 +67,7 @@ def test_tables_are_loaded_and_faulty_files_recorded(spark, data_dir, uploads, k
         for folder in uploads.folders
         for place, row in uploads.table(folder, kind).items()
     )
-    refused = tuples(spark.read.parquet(f"{tmp_path}/refused").where("reason <> ''"), "folder")
+    refused = tuples(read_published(spark, f"{tmp_path}/refused").where("reason <> ''"), "folder")
     assert refused == [(folder,) for folder in uploads.folders if uploads.status(folder, kind)[1] != "ok"]
 
 
@@ -104,4 +110,32 @@ def test_each_fault_is_named_and_no_older_file_stands_in(spark):
         ("sat", 0, "bad_header", "A!sku; b!sku"),
         ("wed", 1, "bad_header", "A!sku"),
     ]
-    assert intake.decoded.cells().where("file_id = -1").isEmpty()
+    assert intake.table("sales").isEmpty()
+
+
+@pytest.mark.parametrize("held_rows", [1, 100])
+def test_a_file_that_breaks_off_gives_no_cell_however_long(spark, held_rows):
+    # The damaged file is made up for this test.
+    rows = "<row><c><v>1</v></c></row>" * 3
+    files = [upload(1, "f", None, package({"a": rows, "b": "<row><c>"})), upload(2, "f", None, package({"a": rows}))]
+    cells = source.sound_cells(frame(spark, "workbooks", files), held_rows)
+    assert tuples(cells, "file_id", "row_idx") == [(2, 0), (2, 1), (2, 2)]
+
+
+def test_only_the_sheets_that_a_report_reads_are_stored(spark):
+    sales = workbook({"Orders": example.SALES, "Pivot": [["x"]]})
+    workbooks = frame(spark, "workbooks", example.uploads("f", 0, sales=sales))
+    stored = Intake.of(workbooks, current_files(workbooks)).decoded.all_rows()
+    expected = [(0, "LINE_A"), (1, "LINE_A"), (2, "Grants"), (3, "Orders"), (4, "Staff")]
+    assert tuples(stored.select("file_id", "sheet").distinct()) == expected
+
+
+def test_validating_stores_no_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr(source, "save")
+    assert queries.validate_workbooks(spark, awkward_dir).collect()
+
+
+def test_repeated_headers_of_a_first_sheet_are_numbered(spark, tmp_path):
+    content = workbook({"S": [["Qty", None, "QTY", "qty"], [1, 2, 3, 4]]})
+    fields = queries.scan_first_sheet(spark, write_tables(tmp_path, workbooks=[upload(1, "f", None, content)]))
+    assert tuples(fields, "value", "header") == [("1", "qty"), ("2", "unnamed: 1"), ("3", "qty.1"), ("4", "qty.2")]
