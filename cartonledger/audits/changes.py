@@ -1,6 +1,5 @@
 """How the forms change between versions and from week to week."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from cartonledger.functions.text import claimants, is_sku
 from cartonledger.operators.headers import normalize_headers
 from cartonledger.operators.unpivot import claimed_cells, data_rows
 from cartonledger.rules import STANDARD, Rules
+from cartonledger.runtime import materialize
 
 
 def version_diff(
@@ -27,18 +27,16 @@ def version_diff(
     )
     sides = _last_two_versions(forms).selectExpr("*", "explode(array(form_id, previous_form_id)) AS upload")
     layouts = form_sheets.withColumnRenamed("form_id", "upload").join(sides, "upload").join(columns, "sheet_id")
-    # Adding three or more numbers in another order can change the last bits, and moving a row is no change.
-    noise = f"greatest(count(qty) - 3, 0) * {sys.float_info.epsilon}D * coalesce(sum(abs(qty)), 0D) AS noise"
+
+    # Numbers are added in ascending order, so moving a row cannot change the last bits. A list is within one column.
+    def amount(side: str) -> str:
+        return f"aggregate(sort_array(collect_list(qty) FILTER (WHERE upload = {side})), 0D, (sum, qty) -> sum + qty)"
+
     return (
-        claimed_cells(data_rows(cells, layouts).where(is_sku(F.col("sku"), rules)))
+        claimed_cells(data_rows(cells, materialize(layouts)).where(is_sku(F.col("sku"), rules)))
         .groupBy("form_id", "sheet", "sku", "header", "previous_form_id")
-        .agg(
-            F.expr("coalesce(sum(qty) FILTER (WHERE upload <> form_id), 0D) AS qty_before"),
-            F.expr("coalesce(sum(qty) FILTER (WHERE upload = form_id), 0D) AS qty_after"),
-            F.expr(noise),
-        )
-        .where("abs(qty_after - qty_before) > noise")
-        .drop("noise")
+        .agg(F.expr(f"{amount('previous_form_id')} AS qty_before"), F.expr(f"{amount('form_id')} AS qty_after"))
+        .where("qty_after <> qty_before")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cartonledger.functions.cartons import boxes_to_cartons, pack_size
 from cartonledger.functions.numbers import round_half_even, sum_or_zero
-from cartonledger.functions.text import location_of
+from cartonledger.functions.text import location_of, named_location
 from cartonledger.operators.sales import POSITION, credited_lines, latest_lines, with_cartons
-from cartonledger.rules import BOX, CARTON, LOCATIONS, STANDARD, Rules
+from cartonledger.rules import BOX, CARTON, STANDARD, Rules
 from cartonledger.runtime import materialize
 from cartonledger.scaling.joins import look_up, splittable_join
 from cartonledger.scaling.running import exact_medians
@@ -37,13 +37,13 @@ def rounding_drift(credited: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def misread_warehouses(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The warehouse names whose start gives another ``location`` than the one they name as a word.
 
-    ``Cairnfoot Depot`` counts as CA although it names no location, and ``Main TX`` counts nowhere.
+    ``Cairnfoot Depot`` counts as CA although it names no location, while ``Main TX``, ``Texas DC`` and ``ＣＡ Main``
+    count nowhere.
     """
     warehouse = F.col("warehouse")
-    as_word = rf"(?<!\p{{L}})(?:{'|'.join(LOCATIONS)})(?!\p{{L}})"
     return (
         with_cartons(orders, rules)
-        .withColumns({"location": location_of(warehouse), "named": F.regexp_substr(F.lower(warehouse), F.lit(as_word))})
+        .withColumns({"location": location_of(warehouse), "named": named_location(warehouse)})
         .where("location IS DISTINCT FROM named")
         .groupBy("warehouse", "location", F.col("named").alias("named_location"))
         .agg(F.expr("count(*) AS lines"), sum_or_zero("cartons").alias("cartons"))

@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartonledger.rules import LOCATIONS, STANDARD, Rules
+from cartonledger.rules import LOCATION_ALIASES, LOCATIONS, STANDARD, Rules
+
+_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
 def text_array(texts: Sequence[str]) -> Column:
@@ -31,6 +34,21 @@ def location_of(warehouse: Column) -> Column:
     return F.coalesce(*(F.when(lowered.startswith(location), location) for location in LOCATIONS))
 
 
+def plain_words(text: Column) -> Column:
+    """The runs of letters and of digits in a text, in lower case and normal width, with one space between them."""
+    folded = F.lower(F.translate(text, _FULL_WIDTH, _ASCII))
+    return F.array_join(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0), " ")
+
+
+def named_location(text: Column) -> Column:
+    """The first location that a text names as a word, by its code or an alias, or null."""
+    names = {location: location for location in LOCATIONS} | LOCATION_ALIASES
+    # Chinese sets no space after a name.
+    words = "|".join(f"(?<![^ ]){name}(?![^ ])" if name.isascii() else name for name in names)
+    locations = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
+    return locations[F.regexp_substr(plain_words(text), F.lit(words))]
+
+
 def claimants(header: Column, leaders: Sequence[str]) -> Column:
     """The leaders whose name a lower-case header starts with."""
     return F.filter(text_array(leaders), lambda leader: header.startswith(leader))

@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.functions.text import claimants, is_sku
+from cartonledger.functions.text import is_sku, named_location, plain_words, text_array
 from cartonledger.operators.sheets import FORM_SCOPE, current_sheets
 from cartonledger.operators.unpivot import ProductSheets, claimed_cells, data_rows
 from cartonledger.rules import HEADER_ROW, STANDARD, TX_MARKER, Rules
 from cartonledger.runtime import concurrently, materialize
+from cartonledger.scaling.joins import splittable_join
 
 # One word with a digit in it, unlike a flavor or a caption that merely starts like a SKU.
 PRODUCT_CODE_PATTERN = r"^[^\s\d]*+\d\S*+$"
 
+# A name of at least this many letters is still recognised with one of them missing, added or wrong.
+MIN_MISSPELT_LETTERS = 5
+
 # How the reading of a column can differ from the strict one, which is in the columns named strict_*.
 REPAIRS = {
     "tab": "strict_batch IS NULL",
@@ -22,44 +26,53 @@ REPAIRS = {
     "shared_prefix": "size(strict_owners) > 1",
     "location": "exists(strict_owners, owner -> owner.leader = claim.leader AND owner.location <> claim.location)",
 }
+UNRESOLVED = "unresolved"
 
 _IN_SHEET = "OVER (PARTITION BY sheet_id)"
+_IS_FLAVOR = "tidy RLIKE 'flavou?r|口味'"
+_IS_LAYOUT = "tidy IN ('type', 'total')"
 
 
 def recover_allocations(
     forms: DataFrame, form_sheets: DataFrame, cells: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
-    """One row per number in a leader's column on any product sheet of the current forms, wherever its tab stands.
+    """One row per quantity on any product sheet of the current forms, wherever its tab stands and whatever its name.
 
-    ``repairs`` lists which of :data:`REPAIRS` it took to read the cell so, and is empty where the report agrees.
+    ``repairs`` lists which of :data:`REPAIRS` it took to read the cell so, and is empty where the report agrees. A
+    quantity whose ``header`` names no leader, or several, is returned too: without a leader, as ``unresolved``.
     """
-    sheets = _name_lines(current_sheets(forms, form_sheets))
+    namesakes = f"OVER (PARTITION BY {', '.join(FORM_SCOPE)}, sheet)"
+    in_front = f"bool_or(batch = 'sat' AND sheet_idx < {rules.first_sheet}) {namesakes} AS in_front"
+    sheets = current_sheets(forms, form_sheets).drop("form_id").selectExpr("*", in_front)
     inferred, strict = concurrently(
         forms.sparkSession,
         lambda: materialize(sheets.join(infer_layouts(cells, leaders, rules), "sheet_id")),
         lambda: ProductSheets.of_forms(forms, form_sheets, cells, leaders, rules).layouts,
     )
-    rows = data_rows(cells, _with_repairs(inferred, strict)).where(is_sku(F.col("sku"), rules))
+    layouts = materialize(_with_repairs(inferred, strict))
+    rows = data_rows(cells, layouts).where(is_sku(F.col("sku"), rules))
     place = ["sheet_id", "row_idx", "col_idx", *FORM_SCOPE, "batch", "product_line"]
     return (
-        claimed_cells(rows)
+        claimed_cells(splittable_join(rows, _product_lines(layouts, rows), ["sheet_id"]))
         .where("qty IS NOT NULL")
-        .selectExpr(*place, "sku", "cells[flavor_col] AS flavor", "leader", "location", "qty", "repairs")
+        .selectExpr(*place, "sku", "cells[flavor_col] AS flavor", "header", "leader", "location", "qty", "repairs")
     )
 
 
 def infer_layouts(cells: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
-    """The ``sku_col``, ``flavor_col`` and ``claims`` of every sheet that has SKUs and a leader's column.
+    """The ``sku_col``, ``flavor_col`` and ``claims`` of every sheet that has SKUs.
 
     The SKU column is headed ``sku``, padded or not; failing that, it holds the most product codes. The flavor column
-    has a header like ``flavor``; failing that, it follows the SKU column.
+    has a header like ``flavor``; failing that, it follows the SKU column. Further columns, other than types and totals,
+    are claims even if their header names no ``leader``.
     """
     sku_col = "max_by(IF(tidy = 'sku' OR codes > 0, col_idx, NULL), struct(tidy = 'sku', codes, -col_idx))"
-    flavor_col = """coalesce(
-        min(col_idx) FILTER (WHERE tidy RLIKE 'flavou?r|口味'),
-        min(col_idx) FILTER (WHERE col_idx = sku_col + 1 AND leader IS NULL AND tidy NOT IN ('type', 'total'))
+    flavor_col = f"""coalesce(
+        min(col_idx) FILTER (WHERE {_IS_FLAVOR}),
+        min(col_idx) FILTER (WHERE col_idx = sku_col + 1 AND leader IS NULL AND NOT {_IS_LAYOUT})
     )"""
-    claims = "collect_list(struct(col_idx, header, leader, location)) FILTER (WHERE leader IS NOT NULL)"
+    claims = f"""collect_list(struct(col_idx, header, leader, location))
+        FILTER (WHERE leader IS NOT NULL OR col_idx > sku_col AND NOT {_IS_LAYOUT} AND NOT {_IS_FLAVOR})"""
     return (
         _with_locations(_describe_columns(cells, leaders, rules))
         .selectExpr("*", f"{sku_col} {_IN_SHEET} AS sku_col")
@@ -68,37 +81,54 @@ def infer_layouts(cells: DataFrame, leaders: Sequence[str], rules: Rules = STAND
             F.expr("max(header) FILTER (WHERE col_idx = sku_col) AS sku_header"),
             F.expr(f"{flavor_col} AS flavor_col"),
             F.expr(f"{claims} AS claims"),
+            F.expr("bool_or(tidy = 'type') AS has_type"),
         )
-        .where("sku_col IS NOT NULL AND size(claims) > 0")
+        .where("sku_col IS NOT NULL")
     )
 
 
 def _describe_columns(cells: DataFrame, leaders: Sequence[str], rules: Rules) -> DataFrame:
-    """Each column's ``header``, its ``tidy`` form, its number of product ``codes`` and its ``leader``.
-
-    A column belongs to the longest name that opens its header as a whole word, so ``bonus`` is not bon's.
-    """
-    value, tidy = F.col("value"), F.col("tidy")
+    """Each column's ``header``, its ``tidy`` form, its number of product ``codes`` and its ``leader``."""
+    value = F.col("value")
     is_code = (F.col("row_idx") > HEADER_ROW) & is_sku(value, rules) & value.rlike(PRODUCT_CODE_PATTERN)
-    whole_names = F.filter(claimants(tidy, leaders), lambda name: ~F.substr(tidy, F.length(name) + 1).rlike(r"^\p{Ll}"))
     return (
-        cells.where((F.col("row_idx") == HEADER_ROW) | is_code)
+        cells.where(F.col("row_idx") >= HEADER_ROW)
         .groupBy("sheet_id", "col_idx")
         .agg(
             F.expr(f"coalesce(lower(max(value) FILTER (WHERE row_idx = {HEADER_ROW})), '') AS header"),
-            F.expr(f"count_if(row_idx > {HEADER_ROW}) AS codes"),
+            F.count_if(is_code).alias("codes"),
         )
-        .withColumn("tidy", _tidy(F.col("header")))
-        .withColumn("leader", F.array_max(whole_names))
+        .withColumn("tidy", plain_words(F.col("header")))
+        .withColumn("named", _named_leaders(F.col("tidy"), leaders))
+        .withColumn("leader", F.expr("IF(get(named, 0).doubt <=> get(named, 1).doubt, NULL, named[0].name)"))
     )
 
 
+def _named_leaders(tidy: Column, leaders: Sequence[str]) -> Column:
+    """The leaders whose name is in a header as whole words, so that ``bonus`` is not bon's; then those misspelt."""
+    space = F.lit(" ")
+
+    def doubt(name: Column) -> Column:
+        plain = plain_words(name)
+        misspelt = F.exists(F.split(tidy, " "), lambda word: F.levenshtein(word, plain, 1) == 1)
+        whole = (plain != "") & F.contains(F.concat(space, tidy, space), F.concat(space, plain, space))
+        # Of "mary" and "mary jo", the name with more words is meant.
+        exact = F.when(whole, -F.size(F.split(plain, " ")))
+        return exact.when((F.length(plain) >= MIN_MISSPELT_LETTERS) & misspelt, 1)
+
+    rated = F.transform(text_array(leaders), lambda name: F.struct(doubt(name).alias("doubt"), name.alias("name")))
+    return F.sort_array(F.filter(rated, lambda leader: leader["doubt"].isNotNull()))
+
+
 def _with_locations(columns: DataFrame) -> DataFrame:
-    """TX starts at the second ``type``, else at a ``total`` among the leaders, else where a leader comes again."""
+    """A header that names its location decides. Otherwise TX starts at the second ``type``, else at a ``total`` among
+    the leaders, else where a leader comes again.
+    """
+    comes_again = f"leader IS NOT NULL AND (occurrence = 2 OR trim(header) = leader || '{TX_MARKER}')"
     first_tx = f"""coalesce(
         min(IF(tidy = 'type' AND occurrence = 2, col_idx, NULL)) {_IN_SHEET},
         min(IF(tidy = 'total' AND col_idx BETWEEN first_claim AND last_claim, col_idx, NULL)) {_IN_SHEET},
-        min(IF(leader IS NOT NULL AND (occurrence = 2 OR tidy = leader || '{TX_MARKER}'), col_idx, NULL)) {_IN_SHEET}
+        min(IF({comes_again}, col_idx, NULL)) {_IN_SHEET}
     )"""
     landmarks = columns.repartition("sheet_id").selectExpr(
         "*",
@@ -106,30 +136,55 @@ def _with_locations(columns: DataFrame) -> DataFrame:
         f"min(IF(leader IS NULL, NULL, col_idx)) {_IN_SHEET} AS first_claim",
         f"max(IF(leader IS NULL, NULL, col_idx)) {_IN_SHEET} AS last_claim",
     )
-    return landmarks.selectExpr("*", f"IF(col_idx >= {first_tx}, 'tx', 'ca') AS location")
+    by_position = F.expr(f"IF(col_idx >= {first_tx}, 'tx', 'ca')")
+    return landmarks.withColumn("location", F.coalesce(named_location(F.col("header")), by_position))
 
 
 def _with_repairs(inferred: DataFrame, strict: DataFrame) -> DataFrame:
-    """Add to each claim of the inferred layouts the ``repairs`` that set it apart from the strict layouts."""
+    """The product sheets, each claim with the ``repairs`` that set it apart from the strict layouts.
+
+    A sheet that the report does not select is one if some leader has a column on it. One that is named like a
+    front sheet must have a type column too, or it is just a summary of the others.
+    """
     strict = strict.selectExpr("sheet_id", "batch AS strict_batch", "claims AS strict_claims")
     same_column = "get(filter(strict_claims, other -> other.col_idx = claim.col_idx), 0)"
     needed = ", ".join(f"IF({applies}, '{repair}', NULL)" for repair, applies in REPAIRS.items())
+    repairs = f"IF(claim.leader IS NULL, '{UNRESOLVED}', concat_ws(',', {needed})) AS repairs"
     return (
         inferred.join(strict, "sheet_id", "left")
+        .where("strict_batch IS NOT NULL OR exists(claims, claim -> claim.leader IS NOT NULL)")
+        .where("has_type OR NOT in_front")
         .selectExpr("*", "explode(claims) AS claim")
         .selectExpr("*", f"{same_column}.owners AS strict_owners")
         .groupBy(*(name for name in inferred.columns if name != "claims"))
-        .agg(F.expr(f"collect_list(struct(claim.*, concat_ws(',', {needed}) AS repairs)) AS claims"))
+        .agg(F.expr(f"collect_list(struct(claim.*, {repairs})) AS claims"))
     )
 
 
-def _name_lines(sheets: DataFrame) -> DataFrame:
-    """Add ``product_line``: tabs that differ only in case or spacing are one line, spelt as on Saturday."""
-    same_line = f"OVER (PARTITION BY {', '.join(FORM_SCOPE)}, tidy ORDER BY batch, sheet_idx)"
-    named = sheets.withColumn("tidy", _tidy(F.col("sheet")))
-    return named.selectExpr("sheet_id", *FORM_SCOPE, "batch", f"first(trim(sheet)) {same_line} AS product_line")
-
+def _product_lines(layouts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``product_line`` of every ``sheet_id``, spelt as on Saturday.
 
-def _tidy(text: Column) -> Column:
-    """Lower case, without padding and with single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+    Tabs that differ only in case, spacing or punctuation are one line. A Wednesday tab that is left over joins the
+    left-over Saturday tab with which it shares most SKUs, if that is at least half of the shorter one's.
+    """
+    same_name = f"PARTITION BY {', '.join(FORM_SCOPE)}, bare"
+    named = layouts.withColumn("bare", F.replace(plain_words(F.col("sheet")), F.lit(" "))).selectExpr(
+        "sheet_id",
+        f"first(trim(sheet)) OVER ({same_name} ORDER BY batch, sheet_idx) AS product_line",
+        f"min(batch) OVER ({same_name}) = max(batch) OVER ({same_name}) AS left_over",
+    )
+    skus = rows.selectExpr("sheet_id", *FORM_SCOPE, "batch", "trim(sku) AS sku").distinct()
+    skus = skus.join(named.where("left_over"), "sheet_id")
+    sizes = skus.groupBy("sheet_id").count()
+    saturday = skus.where("batch = 'sat'").selectExpr(*FORM_SCOPE, "sku", "sheet_id AS home_id", "product_line AS home")
+    partners = (
+        splittable_join(skus.where("batch = 'wed'"), saturday, [*FORM_SCOPE, "sku"])
+        .groupBy("sheet_id", "home_id", "home")
+        .agg(F.expr("count(*) AS shared"))
+        .join(sizes, "sheet_id")
+        .join(sizes.toDF("home_id", "home_count"), "home_id")
+        .where("2 * shared >= least(count, home_count)")
+        .groupBy("sheet_id")
+        .agg(F.expr("max_by(home, struct(shared, -home_count, -home_id)) AS home"))
+    )
+    return named.join(partners, "sheet_id", "left").selectExpr("sheet_id", "coalesce(home, product_line) product_line")

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 BATCHES = ("sat", "wed")
 LOCATIONS = ("ca", "tx")
 
+# How people also write the locations. Only audits and repairs go by these; the report does not.
+LOCATION_ALIASES = {"california": "ca", "calif": "ca", "加州": "ca", "texas": "tx", "tex": "tx", "德州": "tx"}
+
 # What a report shows for each location, from left to right.
 MEASURES = ("sat", "wed", "additional", "sold", "total")
 

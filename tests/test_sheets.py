@@ -1,6 +1,7 @@
 """Header repair, wide sheets and the recovery of damaged ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartonledger.audits.changes import version_diff
 from cartonledger.functions.labels import AMOUNT_COLUMNS
@@ -8,7 +9,9 @@ from cartonledger.operators import wide
 from cartonledger.operators.balance import weekly_movements
 from cartonledger.operators.recovery import recover_allocations
 from cartonledger.operators.sheets import current_sheets, select_sheets
+from cartonledger.plans.inputs import read_product_sheets
 from cartonledger.plans.sheets.queries import recover_damaged_sheets
+from cartonledger.sources.tables import read_inputs
 from tests.support import example
 from tests.support.duck import run_sql
 from tests.support.tables import WEEK, form_tables, frame, grant, order, roster, tuples
@@ -73,6 +76,9 @@ def test_moving_rows_is_no_change_even_if_their_sum_rounds_differently(spark):
     uploads = forms(spark, form(1, [0.1, 0.2, 0.3], 10**15), form(2, [0.3, 0.2, 0.1], 10**15 + 1))
     assert tuples(version_diff(*uploads, ["ann"]), "sku", "qty_before", "qty_after") == [("B2", 10**15, 10**15 + 1)]
 
+    uploads = forms(spark, form(1, [10**15, 1, 1], 0), form(2, [10**15, 1, 2], 0))
+    assert tuples(version_diff(*uploads, ["ann"]), "sku", "qty_before", "qty_after") == [("B1", 10**15 + 2, 10**15 + 3)]
+
 
 def test_each_kind_of_damage_is_undone(spark):
     sound = ["SKU", "Flavor", "Type", "Tam", "Bon", "Total", "Type", "Tam", "Bon"]
@@ -92,6 +98,9 @@ def test_each_kind_of_damage_is_undone(spark):
     saturday = {"batch": "sat", "sheets": FRONT_SHEETS | {line: grid(changes) for line, changes in damages.items()}}
     wednesday = {"batch": "wed", "sheets": {" SOUND": grid({}), "Stock": [[], ["SKU", "Cartons"], ["B1-01", 9]]}}
     cells = recover_allocations(*forms(spark, saturday, wednesday), ["tam", "bon"]).collect()
+    unresolved = [(c.product_line, c.header, c.leader, c.qty) for c in cells if c.repairs == "unresolved"]
+    assert unresolved == [("no boundary", "bonus", None, 3)]
+    cells = [cell for cell in cells if cell.leader]
 
     meant = {("tam", "ca", 1), ("bon", "ca", 2), ("tam", "tx", 4), ("bon", "tx", 5)}
     lines = {("sat", line) for line in damages} | {("wed", "sound")}
@@ -109,9 +118,52 @@ def test_each_kind_of_damage_is_undone(spark):
     }
 
 
+def test_renamed_leader_columns_and_tabs_are_recognised(spark):
+    def grid(sku, *headers):
+        return [[], ["SKU", "Flavor", *headers], [sku, "Mint", *range(1, len(headers) + 1)]]
+
+    saturday = {"BK100": grid("B1", "Fena", "Team Bon", "Bon/Fenna", "TX Fenna", None), "CX": grid("C1", "Bon")}
+    wednesday = {"BK-100": grid("B1", "Bon"), "Sheet2": grid("C1", "Bon"), "New": grid("C9", "Bon")}
+    uploads = forms(spark, {"batch": "sat", "sheets": FRONT_SHEETS | saturday}, {"batch": "wed", "sheets": wednesday})
+    cells = recover_allocations(*uploads, ["fenna", "bon"])
+    assert tuples(cells, "batch", "product_line", "qty", "leader", "location") == [
+        ("sat", "BK100", 1, "fenna", "ca"),
+        ("sat", "BK100", 2, "bon", "ca"),
+        ("sat", "BK100", 3, None, "ca"),
+        ("sat", "BK100", 4, "fenna", "tx"),
+        ("sat", "BK100", 5, None, "ca"),
+        ("sat", "CX", 1, "bon", "ca"),
+        ("wed", "BK100", 1, "bon", "ca"),
+        ("wed", "CX", 1, "bon", "ca"),
+        ("wed", "New", 1, "bon", "ca"),
+    ]
+
+
+def test_sample_sheets_that_are_damaged_on_purpose_are_recovered(spark, sample_dir):
+    uploads, sheets, cells, leaders = read_inputs(spark, sample_dir, "forms", "form_sheets", "sheet_cells", "leaders")
+    value, is_header = F.col("value"), F.col("row_idx") == 1
+    misspelt = (F.length(value) >= 5) & (F.col("sheet_id") % 2 == 0)
+    renamed = F.when(misspelt, F.substr(value, F.lit(2))).otherwise(F.concat(F.lit("Team "), value))
+    header = F.when(F.lower(value).isin(leaders), renamed).when(F.lower(value) == "sku", "Article").otherwise(value)
+    wednesdays = uploads.where("batch = 'wed'").select("form_id")
+    tab = F.when(F.col("form_id").isin(wednesdays), F.concat(F.lit("Sheet"), "sheet_idx")).otherwise(F.col("sheet"))
+    damaged = sheets.withColumn("sheet", tab), cells.withColumn("value", F.when(is_header, header).otherwise(value))
+
+    columns = ["sheet_id", "row_idx", "col_idx", "product_line", "sku", "leader", "location", "qty"]
+    sound = set(tuples(recover_allocations(uploads, sheets, cells, leaders).where("repairs = ''"), *columns))
+    recovered = set(tuples(recover_allocations(uploads, *damaged, leaders), *columns))
+    assert len(sound & recovered) >= 0.99 * len(sound) > 0
+
+
 def test_cells_recovered_without_repairs_are_those_the_report_reads(spark, sample_dir):
     columns = ["sheet_id", "row_idx", "col_idx", "sku", "leader", "location", "qty"]
     strict = set(zip(*run_sql("unpivot_allocations", sample_dir).select(columns).to_pydict().values()))
     recovered = {cell[1:]: cell[0] for cell in tuples(recover_damaged_sheets(spark, sample_dir), "repairs", *columns)}
     assert all((cell in strict) == (repairs in ("", "shared_prefix")) for cell, repairs in recovered.items())
     assert 0 < len(recovered.keys() - strict) < len(recovered) / 2
+
+
+def test_cells_of_other_sheets_are_dropped_before_they_are_gathered(spark, awkward_dir, capsys):
+    read_product_sheets(spark, awkward_dir).rows().explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_collect_list") < plan.index("LeftSemi") < plan.index("FileScan")
