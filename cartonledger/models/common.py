@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 
 TEST_WEEKS = 4
 
+# By default, larger amounts enter a model as this, so that their sums stay finite.
+MAX_AMOUNT = 1e15
+
+# Fits end when they have converged. Spark wants a number of iterations all the same.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 class Outcome(NamedTuple):
     """A model's ``predictions`` and a small table, ``summary``, that says how good they are or what was learnt."""
@@ -21,6 +27,6 @@ def first_test_week(calendar: Sequence[date]) -> date:
     return min(calendar[-TEST_WEEKS:], default=date.max)
 
 
-def bounded(amount: str) -> str:
-    """SQL for an amount as a model input: never negative, and small enough that its sums stay finite."""
-    return f"least(greatest({amount}, 0D), 1E15)"
+def bounded(amount: str, max_amount: float = MAX_AMOUNT) -> str:
+    """SQL for an amount as a model input: never negative, and at most ``max_amount``."""
+    return f"least(greatest({amount}, 0D), {float(max_amount)}D)"

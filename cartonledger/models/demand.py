@@ -17,20 +17,20 @@ from cartonledger.runtime import materialize
 SPANS = (1, 3, 6, 13)
 _FEATURES = [f"mean_{span}" for span in SPANS]
 
-# A mistyped quantity must not inflate the forecasts that follow it. So in those means a week counts for at most this
-# multiple of the series' recent peak, or for a large week among all series if that is more.
-_MAX_GROWTH = 3
-_LARGE_WEEK_QUANTILE = 0.95
 
-
-def forecast_demand(sold: DataFrame, calendar: Sequence[date]) -> Outcome:
+def forecast_demand(
+    sold: DataFrame, calendar: Sequence[date], max_growth: float = 3.0, large_week_quantile: float = 0.95
+) -> Outcome:
     """Forecast the last weeks of ``calendar`` for every series that has sold before, from earlier weeks only.
 
-    The summary has the root mean squared error of the forecast, of repeating the week before and of predicting 0.
+    A mistyped quantity must not inflate the forecasts. So as an input and as a training label, a week counts for at
+    most ``max_growth`` times the series' recent peak, or for the ``large_week_quantile`` of all weeks if that is more.
+    Errors are measured against the sales as they were: the summary has the root mean squared error of the forecast, of
+    repeating the week before and of predicting 0.
     """
     sold, tested = materialize(sold), F.col("week_start") >= first_test_week(calendar)
-    (large_week,) = sold.where(~tested).agg(F.percentile_approx("sold", _LARGE_WEEK_QUANTILE)).first()
-    history = materialize(_history(sold, calendar, max(large_week or 0.0, 1.0)))
+    (large_week,) = sold.where(~tested).agg(F.percentile_approx("sold", large_week_quantile)).first()
+    history = materialize(_history(sold, calendar, max(large_week or 0.0, 1.0), max_growth))
     forecast = F.greatest(_fit(history.where(~tested)), F.lit(0.0))
     predictions = history.where(tested).select(*POSITION, "actual", "previous", forecast.alias("forecast"))
     errors = predictions.selectExpr(
@@ -42,14 +42,14 @@ def forecast_demand(sold: DataFrame, calendar: Sequence[date]) -> Outcome:
     return Outcome(predictions, errors)
 
 
-def _history(sold: DataFrame, calendar: Sequence[date], large_week: float) -> DataFrame:
+def _history(sold: DataFrame, calendar: Sequence[date], large_week: float, max_growth: float) -> DataFrame:
     """Each series in every week after its first, with its ``credible`` sales and their means up to the week before."""
     in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY week_start"
 
     def weeks_before(count: int) -> str:
         return f"OVER ({in_order} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
 
-    ceiling = f"greatest({_MAX_GROWTH} * max(sold) {weeks_before(6)}, {large_week}D)"
+    ceiling = f"greatest({float(max_growth)}D * max(sold) {weeks_before(6)}, {large_week}D)"
     previous = f"coalesce(max(sold) OVER ({in_order} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING), 0D)"
     means = (f"avg(credible) {weeks_before(span)} AS {feature}" for span, feature in zip(SPANS, _FEATURES))
     return (

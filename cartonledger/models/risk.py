@@ -5,16 +5,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.models.common import Outcome, bounded, first_test_week
+from cartonledger.models.common import MAX_AMOUNT, UNTIL_CONVERGED, Outcome, bounded, first_test_week
 from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.runtime import materialize
+from cartonledger.scaling.running import running_sums
 from cartonledger.sources.tables import weeks_of
 
 # A series' means over its earlier weeks: the expression and the number of weeks.
 _HISTORY = {
-    "usual_sold": (bounded("sold"), 12),
-    "recent_sold": (bounded("sold"), 3),
-    "usual_top_up": (bounded("wed + additional"), 12),
+    "usual_sold": ("sold", 12),
+    "recent_sold": ("sold", 3),
+    "usual_top_up": ("wed + additional", 12),
     "selling_rate": ("int(sold > 0)", 12),
     "oversold_rate": ("int(remaining < 0)", 12),
 }
@@ -35,51 +36,52 @@ _FEATURES = (
     "tanh((usual_sold - stock - usual_top_up) / (1 + usual_sold))",
 )
 
-# Risks are grouped into this many bands to measure the area under the ROC curve.
-_BANDS = 10_000
 
-
-def oversell_risk(positions: DataFrame) -> Outcome:
+def oversell_risk(positions: DataFrame, max_amount: float = MAX_AMOUNT, tolerance: float = 1e-6) -> Outcome:
     """Give each position of the last weeks the ``risk`` of ending below zero, by logistic regression.
 
-    The summary has the area under the ROC curve, the mean squared error, and that of always giving the training rate.
+    Amounts enter the model between 0 and ``max_amount``, and the fit runs until it improves by less than ``tolerance``.
+    The summary has the exact area under the ROC curve, the mean squared error, that of always giving the training rate,
+    the fit's ``iterations`` and whether it ``converged``.
     """
-    examples = materialize(_examples(positions))
+    examples = materialize(_examples(positions, max_amount))
     tested = F.col("week_start") >= first_test_week(weeks_of(examples))
     training = examples.where(~tested)
     base_rate = training.selectExpr("avg(int(oversold))").first()[0] or 0.0
-    risk = _fit(training) if 0 < base_rate < 1 else F.lit(base_rate)
+    risk, iterations = _fit(training, tolerance) if 0 < base_rate < 1 else (F.lit(base_rate), 0)
     predictions = examples.where(tested).select(*POSITION, "sat", "oversold", risk.alias("risk"))
-    return Outcome(predictions, _quality(predictions, base_rate))
+    fit = {"iterations": F.lit(iterations), "converged": F.lit(iterations < UNTIL_CONVERGED)}
+    return Outcome(predictions, _quality(predictions, base_rate).withColumns(fit))
 
 
-def _examples(positions: DataFrame) -> DataFrame:
+def _examples(positions: DataFrame, max_amount: float) -> DataFrame:
     in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY week_start"
     history = (
-        f"coalesce(avg({value}) OVER ({in_order} ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING), 0D) AS {name}"
+        f"coalesce(avg({bounded(value, max_amount)}) OVER ({in_order} ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING)"
+        f", 0D) AS {name}"
         for name, (value, weeks) in _HISTORY.items()
     )
     known = positions.selectExpr(
-        "*", f"{bounded('sat')} AS stock", f"row_number() OVER ({in_order}) = 1 AS is_new", *history
+        "*", f"{bounded('sat', max_amount)} AS stock", f"row_number() OVER ({in_order}) = 1 AS is_new", *history
     )
     return known.selectExpr(*POSITION, "sat", "remaining < 0 AS oversold", f"array({', '.join(_FEATURES)}) AS features")
 
 
-def _fit(training: DataFrame) -> Column:
+def _fit(training: DataFrame, tolerance: float) -> tuple[Column, int]:
     examples = training.select(array_to_vector("features").alias("features"), F.expr("double(oversold) AS label"))
-    model = LogisticRegression(regParam=1e-4, maxIter=25).fit(examples)
+    model = LogisticRegression(regParam=1e-4, maxIter=UNTIL_CONVERGED, tol=tolerance).fit(examples)
     terms = " + ".join(f"features[{place}] * {float(weight)}D" for place, weight in enumerate(model.coefficients))
-    return F.expr(f"1 / (1 + exp(-({terms} + {model.intercept}D)))")
+    return F.expr(f"1 / (1 + exp(-({terms} + {model.intercept}D)))"), model.summary.totalIterations
 
 
 def _quality(predictions: DataFrame, base_rate: float) -> DataFrame:
-    bands = predictions.groupBy(F.expr(f"floor(risk * {_BANDS}) AS band")).agg(
+    levels = predictions.groupBy(F.lit("roc").alias("curve"), "risk").agg(
         F.expr("double(count_if(oversold)) AS hits"),
         F.expr("double(count_if(NOT oversold)) AS misses"),
         F.expr("sum(pow(risk - int(oversold), 2)) AS squared_error"),
     )
-    return bands.selectExpr("*", "sum(misses) OVER (ORDER BY band) - misses / 2 AS misses_below").selectExpr(
-        "try_divide(sum(hits * misses_below), sum(hits) * sum(misses)) AS area_under_roc",
+    return running_sums(levels, ["curve"], ["risk"], "misses").selectExpr(
+        "try_divide(sum(hits * (misses_before + misses / 2)), sum(hits) * sum(misses)) AS area_under_roc",
         "sum(squared_error) / sum(hits + misses) AS mse_model",
         f"sum(hits * pow(1 - {base_rate}D, 2) + misses * pow({base_rate}D, 2)) / sum(hits + misses) AS mse_base_rate",
     )

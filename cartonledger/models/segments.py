@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.analytics.weeks import date_array
-from cartonledger.models.common import Outcome
+from cartonledger.models.common import UNTIL_CONVERGED, Outcome
 from cartonledger.runtime import concurrently, materialize
 from cartonledger.sources.tables import weeks_of
 
@@ -21,13 +21,15 @@ _STARTS = 3
 def demand_segments(orders: DataFrame, segments: int = 4, min_lines: int = 50) -> Outcome:
     """Cluster the SKUs with at least ``min_lines`` lines by their profile: the share of their lines in each week.
 
-    ``distance`` is measured to the mean profile of the SKU's segment. The summary has those mean profiles.
+    ``distance`` is measured to the mean profile of the SKU's segment. The summary has those mean profiles, and the
+    ``iterations`` after which k-means converged.
     """
     weekly = materialize(orders.groupBy("sku", "week_start").agg(F.expr("count(*) AS lines")))
     calendar = weeks_of(weekly)
     profiles = materialize(_profiles(weekly, calendar, min_lines))
 
-    distances = _distances(_centres(profiles, segments))
+    fitted, iterations = _centres(profiles, segments)
+    distances = _distances(fitted)
     assigned = profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
     means = materialize(
         assigned.selectExpr("segment", "posexplode(profile) AS (week_no, share)")
@@ -38,7 +40,8 @@ def demand_segments(orders: DataFrame, segments: int = 4, min_lines: int = 50) -
         F.expr("sort_array(collect_list(struct(week_start, mean_share))).mean_share AS centre")
     )
     measured = assigned.join(F.broadcast(centres), "segment").withColumn("distance", _distance(F.col("centre")))
-    return Outcome(measured.select("sku", "lines", "segment", "distance"), means)
+    summary = means.withColumn("iterations", F.lit(iterations))
+    return Outcome(measured.select("sku", "lines", "segment", "distance"), summary)
 
 
 def _profiles(weekly: DataFrame, calendar: Sequence[date], min_lines: int) -> DataFrame:
@@ -64,14 +67,14 @@ def _distances(centres: list[list[float]]) -> Column:
     return F.transform(F.from_json(F.lit(str(centres)), "array<array<double>>"), _distance)
 
 
-def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
+def _centres(profiles: DataFrame, segments: int) -> tuple[list[list[float]], int]:
     """Centres that are each nearest to some profile; ``segments`` of them if there are that many profiles."""
     different = [profile for (profile,) in profiles.select("profile").distinct().take(segments + 1)]
     if len(different) <= segments:
-        return sorted(different)
+        return sorted(different), 0
 
     points = profiles.select(array_to_vector("profile").alias("features"))
-    starts = (KMeans(k=segments, seed=seed, maxIter=15, tol=1e-3) for seed in range(_STARTS))
+    starts = (KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED, tol=1e-3) for seed in range(_STARTS))
     models = concurrently(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [centre.tolist() for centre in best.clusterCenters()]
@@ -83,5 +86,5 @@ def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
         misfit = F.max(F.struct(nearest, "profile"))
         used = dict(profiles.groupBy(F.array_position(distances, nearest)).agg(misfit).collect())
         if len(used) == segments:
-            return sorted(centres)
+            return sorted(centres), best.summary.numIter
         centres = [*(centres[place - 1] for place in used), max(used.values())["profile"]]

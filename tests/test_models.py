@@ -11,6 +11,7 @@ from cartonledger.models.demand import forecast_demand
 from cartonledger.models.risk import oversell_risk
 from cartonledger.models.segments import demand_segments
 from cartonledger.plans.models import queries
+from cartonledger.sinks.stored_table import read_published
 from cartonledger.sources.tables import weeks_of
 from tests.support.duck import run_sql
 from tests.support.tables import frame, order, read_rows, tuples, week
@@ -32,7 +33,8 @@ def is_realistic(data_dir, sample_dir):
 @pytest.fixture
 def run(spark, data_dir, tmp_path):
     def predictions_and_summary(query):
-        return query(spark, data_dir, str(tmp_path)).toArrow().to_pandas(), pd.read_parquet(tmp_path / "summary")
+        predictions = query(spark, data_dir, str(tmp_path))
+        return predictions.toArrow().to_pandas(), read_published(spark, f"{tmp_path}/summary").toArrow().to_pandas()
 
     return predictions_and_summary
 
@@ -78,7 +80,8 @@ def test_risk(run, data_dir, is_realistic):
     hits = risks.oversold.sum()
     area = (risks.risk.rank()[risks.oversold].sum() - hits * (hits + 1) / 2) / (hits * (len(risks) - hits))
     errors = [np.mean((guess - risks.oversold) ** 2) for guess in (risks.risk, positions[~tested].oversold.mean())]
-    assert list(quality.loc[0]) == pytest.approx([area, *errors], abs=1e-3)
+    *figures, iterations, converged = quality.loc[0]
+    assert figures == pytest.approx([area, *errors], abs=1e-9) and iterations > 0 and converged
     assert not is_realistic or (area >= 0.7 and errors[0] < errors[1])
 
 
