@@ -1,7 +1,8 @@
 """Summaries and histories of the balance and of the net positions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,17 +70,24 @@ def oversold_streaks(positions: DataFrame, min_weeks: int = 2) -> DataFrame:
 def carry_forward(positions: DataFrame) -> DataFrame:
     """Carry leftovers into later weeks, but not debts; overselling beyond the leftovers is ``uncovered``.
 
-    The earlier weeks are replayed rather than read off the running total, in which one huge debt would swamp all
-    later leftovers.
+    Each series is folded once, week by week. Reading the stock off the running total would need no Python step, but
+    there one huge debt would swamp all later leftovers.
     """
-    in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY week_start"
-    earlier = f"collect_list(nullif(remaining, 0)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = positions.selectExpr(
-        *POSITION,
-        "remaining",
-        f"aggregate({earlier}, 0D, (stock, change) -> greatest(stock + change, 0D)) AS carried_in",
-        f"sum(remaining) OVER ({in_order}) AS running_total",
-    )
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stock = 0.0
+        for batch in batches:
+            stocks = []
+            for week_no, change in zip(batch["week_no"].to_numpy().tolist(), batch["remaining"].to_numpy().tolist()):
+                stocks.append(stock if week_no > 1 else 0.0)
+                stock = max(stocks[-1] + change, 0.0)
+            yield batch.append_column("carried_in", pa.array(stocks, pa.float64()))
+
+    in_order = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY week_start)"
+    series = positions.selectExpr(
+        *POSITION, "remaining", f"sum(remaining) {in_order} AS running_total", f"row_number() {in_order} AS week_no"
+    ).sortWithinPartitions(*SERIES, "week_start")
+    carried = series.mapInArrow(fold, series.withColumn("carried_in", F.lit(0.0)).schema)
     return carried.selectExpr(
         *POSITION,
         "remaining",

@@ -29,6 +29,9 @@ PLAN = ["week_start", "location"]
 # The most numbers that one pass may bring back. More plans than fit are fitted in several groups.
 MAX_SUMS_PER_PASS = 5_000_000
 
+# A search has stalled when this many passes in a row improve neither its function nor its worst miss.
+STALLED_PASSES = 6
+
 _MIN_LOG_STEP, _MAX_LOG_STEP = 0.05, 3.0
 _PLANNED = (
     "week_start DATE, location STRING, sku STRING, leader STRING, supply DOUBLE, quota DOUBLE, preference DOUBLE, "
@@ -45,16 +48,21 @@ class _Search:
     best: float = np.inf
     fallback: np.ndarray | None = None
     reach: float = _MAX_LOG_STEP
+    least_miss: float = np.inf
+    idle_passes: int = 0
 
     def advance(self, sums: np.ndarray, tolerance: float) -> bool:
         """Take the sums at the current factors; return whether they meet the quotas, and otherwise move on."""
         size, active = len(self.quota), self.quota > 0
         quota, factors = self.quota[active], self.factors[active]
         given = sums[1 : size + 1][active]
-        if np.all(np.abs(given - quota) <= tolerance * quota):
+        miss = np.max(np.abs(given - quota) / quota)
+        if miss <= tolerance:
             return True
 
         value = sums[0] - quota @ np.log(factors)
+        self.idle_passes = 0 if value < self.best or miss < self.least_miss else self.idle_passes + 1
+        self.least_miss = min(self.least_miss, miss)
         if self.fallback is not None and not value <= self.best + 1e-12 * abs(self.best):
             # The Newton step overshot. Rescaling the columns always improves, so take that and shorten the next.
             self.factors[active], self.fallback = self.fallback, None
@@ -83,12 +91,15 @@ def _newton_step(overlap: np.ndarray, given: np.ndarray, quota: np.ndarray) -> n
 
 
 def fit_allocation_plan(
-    positions: DataFrame, sold: DataFrame, leaders: Sequence[str], tolerance: float = 1e-8
+    positions: DataFrame, sold: DataFrame, leaders: Sequence[str], tolerance: float = 1e-7
 ) -> DataFrame:
     """The ``planned`` cartons of every SKU with a supply for every leader with a quota, per week and location.
 
     A team's ``preference`` for a SKU is one more than its recent sales. Supplies are met exactly, and quotas within
     the relative ``tolerance``.
+
+    Raises:
+        ArithmeticError: If a plan stops getting closer to its quotas, as when rounding errors exceed the tolerance.
     """
     skus = materialize(
         with_recent_sales(positions.selectExpr(*POOL, "leader", "greatest(allocated, 0D) AS allocated"), sold)
@@ -114,6 +125,11 @@ def fit_allocation_plan(
         sums = _sum_per_plan(partial_sums, "sums")
         finished = {plan for plan in factors if searches[plan].advance(sums[plan], tolerance)}
         unfinished = [plan for plan in unfinished if plan not in finished]
+        for plan in unfinished:
+            if searches[plan].idle_passes >= STALLED_PASSES:
+                week, location = plan
+                miss = searches[plan].least_miss
+                raise ArithmeticError(f"The plan for {location} in the week of {week} stalls {miss:.1e} off its quotas")
 
     fitted = {plan: (search.quota, search.factors) for plan, search in searches.items()}
     return skus.drop("allocated").mapInPandas(partial(_apply_factors, fitted, list(leaders)), _PLANNED)

@@ -30,7 +30,10 @@ def propose_allocation(positions: DataFrame, sold: DataFrame, leaders: Sequence[
     """Split each pool's Saturday cartons by recent sales, in whole cartons, by the largest remainder method.
 
     Remainders are compared before dividing, so that equal ones tie exactly; ties go to the earlier of ``leaders``.
+    A pool too large to count in whole cartons is an error that names it.
     """
+    cartons = f"sum(sat) OVER ({IN_POOL})"
+    too_large = f"raise_error(concat_ws(' ', 'Too many Saturday cartons to split:', {', '.join(POOL)}))"
     left_over = f"pool - sum(whole) OVER ({IN_POOL})"
     turn = f"row_number() OVER ({IN_POOL} ORDER BY remainder DESC, seniority)"
     return (
@@ -38,7 +41,7 @@ def propose_allocation(positions: DataFrame, sold: DataFrame, leaders: Sequence[
         .withColumn("seniority", F.array_position(text_array(leaders), F.col("leader")))
         .selectExpr(
             "*",
-            f"floor(sum(sat) OVER ({IN_POOL})) AS pool",
+            f"IF({cartons} < 9E18, floor(greatest({cartons}, 0D)), {too_large}) AS pool",
             f"IF(max(recent) OVER ({IN_POOL}) > 0, recent, 1D) AS weight",
         )
         .where("pool > 0")

@@ -47,3 +47,10 @@ def test_teams_with_opposite_tastes_converge_also_one_plan_at_a_time(spark, monk
     sold = positions.selectExpr("date_sub(week_start, 7) AS week_start", "location", "leader", "sku", "recent AS sold")
     planned = fitting.fit_allocation_plan(positions, sold, ["ann", "bob"])
     assert_fits(planned.toArrow().to_pandas(), positions.toArrow().to_pandas())
+
+
+def test_a_search_that_gets_no_closer_is_an_error(spark):
+    columns = "week_start DATE, location STRING, leader STRING, sku STRING, allocated DOUBLE, sold DOUBLE"
+    positions = spark.createDataFrame([(week(0), "ca", "ann", "B1", 1.0, 0.0)], columns)
+    with pytest.raises(ArithmeticError, match="ca in the week of 2024-09-01 stalls"):
+        fitting.fit_allocation_plan(positions.drop("sold"), positions, ["ann"], tolerance=-1)

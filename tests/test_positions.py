@@ -1,9 +1,12 @@
 """Carrying, moving and sharing cartons, on cases small enough to work out by hand."""
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from cartonledger.analytics.positions import carry_forward, oversold_streaks
 from cartonledger.planning.shares import fair_share, propose_allocation
 from cartonledger.planning.transfers import team_rebalancing
-from tests.support.tables import tuples, week
+from tests.support.tables import settings, tuples, week
 
 
 def positions(spark, columns, rows):
@@ -26,6 +29,13 @@ def test_leftovers_carry_on_and_debts_do_not_however_large(spark):
     ]
 
 
+def test_stock_is_carried_across_batches_of_rows_but_not_into_the_next_series(spark):
+    rows = [(number, leader, 1) for leader in ("ann", "bob") for number in range(25)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        carried = tuples(carry_forward(positions(spark, ["remaining"], rows)), "leader", "week_start", "carried_in")
+    assert carried == [(leader, week(number), number) for number, leader, _ in rows]
+
+
 def test_a_gap_or_a_balanced_week_ends_a_streak(spark):
     weeks = {0: -1, 1: -3, 2: -3, 4: -9, 5: 0, 6: -1, 7: -1}
     result = oversold_streaks(positions(spark, ["remaining"], [(n, "ann", left) for n, left in weeks.items()]))
@@ -57,3 +67,10 @@ def test_equal_remainders_go_to_the_earlier_leader(spark):
     sold = positions(spark, ["sold"], [(0, "ann", 99), (1, "ann", 1), (4, "bob", 4), (4, "cy", 1), (5, "cy", 99)])
     proposal = propose_allocation(saturday, sold, ["bob", "cy", "ann"])
     assert tuples(proposal, "leader", "weight", "proposed") == [("ann", 1, 0), ("bob", 4, 2), ("cy", 1, 0)]
+
+
+def test_a_pool_too_large_for_whole_cartons_is_named(spark):
+    saturday = positions(spark, ["sat"], [(0, "ann", 1e19)])
+    proposal = propose_allocation(saturday, positions(spark, ["sold"], []), ["ann"])
+    with pytest.raises(SparkRuntimeException, match="2024-09-01.*B1"):
+        proposal.collect()
