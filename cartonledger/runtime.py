@@ -47,6 +47,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def without_estimates(frame: DataFrame) -> DataFrame:
+    """The same rows, without Spark's estimate of their size.
+
+    A checkpoint inherits that estimate and a join multiplies two. In a loop, its digits multiply until planning hangs.
+    """
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.javaRDD(), frame._jdf.schema()), spark)
+
+
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     frame.write.parquet(path)

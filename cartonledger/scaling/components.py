@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.runtime import materialize
+from cartonledger.runtime import materialize, without_estimates
 from cartonledger.scaling.joins import splittable_join
 
 
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 def _simplify(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
-    return materialize(edges.where("node <> neighbour").select(*scope, *ends).distinct())
+    return without_estimates(materialize(edges.where("node <> neighbour").select(*scope, *ends).distinct()))
 
 
 def _choose_representatives(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
