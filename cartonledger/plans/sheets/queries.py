@@ -9,7 +9,7 @@ from cartonledger.operators.balance import BALANCE_KEY, by_location
 from cartonledger.operators.recovery import recover_allocations
 from cartonledger.plans.inputs import FORM_TABLES, read_form_report, read_pairs, read_product_sheets
 from cartonledger.rules import BATCHES, MEASURES
-from cartonledger.runtime import fresh_folder, materialize
+from cartonledger.runtime import concurrently, fresh_folder, materialize
 from cartonledger.sinks.stored_table import publish
 from cartonledger.sources.tables import read_inputs, read_table, rules_of
 
@@ -93,8 +93,13 @@ def unpivot_allocations(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or fresh_folder(spark, "long-allocations")
     selected = read_product_sheets(spark, data_dir)
-    publish(selected.without_sku_header(), f"{output}/sheets_without_sku")
-    return publish(selected.allocations(), f"{output}/allocations")
+    unreadable = selected.without_sku_header()
+    stored, _ = concurrently(
+        spark,
+        lambda: publish(selected.allocations(), f"{output}/allocations"),
+        lambda: publish(unreadable, f"{output}/sheets_without_sku"),
+    )
+    return stored
 
 
 def sum_leader_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,8 @@ class StoredTable:
         live = self._live_folders()
         wanted = [folders for partition, folders in live.items() if partitions is None or partition in partitions]
         paths = [f"{self.path}/{folder}" for folders in wanted for folder in folders]
-        reader = self.spark.read.schema(self.schema + ", part BIGINT" * (self._key not in self.columns))
+        is_derived = self._partition not in (None, *self.columns)
+        reader = self.spark.read.schema(f"{self.schema}, part BIGINT" if is_derived else self.schema)
         rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
         if only is not None and paths:
             rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
@@ -153,7 +154,7 @@ class StoredTable:
         generation = earlier[-1].generation if earlier and not whole else f"generation={number}"
         folder = f"{self.path}/{_Commit(generation, number, label, mode, uuid.uuid4().hex[:12]).folder}"
         if self._partition is None:
-            rows.drop(self._key).write.parquet(folder)
+            rows.write.parquet(folder)
         else:
             # Rebalancing gives well-sized files: a large partition is split over many tasks, and small ones share one.
             keyed = rows.withColumn(self._key, F.expr(self._partition)).hint("rebalance", self._key)

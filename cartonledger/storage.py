@@ -1,10 +1,14 @@
 """File system access: through Hadoop where the session is at hand, through Arrow inside tasks."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from cartonledger.runtime import fresh_folder
+
 
 class TaskFolder:
     """A folder that can be handed to tasks. It is resolved here, so that it means the same on every executor."""
@@ -40,6 +44,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create {path}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again at the end of the block."""
+    path = fresh_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
