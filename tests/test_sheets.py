@@ -124,7 +124,8 @@ def test_renamed_leader_columns_and_tabs_are_recognised(spark):
 
     saturday = {"BK100": grid("B1", "Fena", "Team Bon", "Bon/Fenna", "TX Fenna", None), "CX": grid("C1", "Bon")}
     wednesday = {"BK-100": grid("B1", "Bon"), "Sheet2": grid("C1", "Bon"), "New": grid("C9", "Bon")}
-    uploads = forms(spark, {"batch": "sat", "sheets": FRONT_SHEETS | saturday}, {"batch": "wed", "sheets": wednesday})
+    summaries = dict.fromkeys(FRONT_SHEETS, grid("B1", "Bon"))
+    uploads = forms(spark, {"batch": "sat", "sheets": summaries | saturday}, {"batch": "wed", "sheets": wednesday})
     cells = recover_allocations(*uploads, ["fenna", "bon"])
     assert tuples(cells, "batch", "product_line", "qty", "leader", "location") == [
         ("sat", "BK100", 1, "fenna", "ca"),
