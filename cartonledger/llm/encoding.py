@@ -1,6 +1,7 @@
 """Token ids by the ``tokenizers`` library, which is asked once per distinct word."""
 
 import json
+import os
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from cartonledger.llm.words import SegmentCache, bytes_of, is_space, segment
 
@@ -32,7 +34,11 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> SegmentCache:
+        # A task has one core. The library's own threads would also each keep a word cache beyond the task's end.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
+        if isinstance(tokenizer.model, BPE):
+            tokenizer.model._resize_cache(0)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
