@@ -1,8 +1,9 @@
 """Run NumPy steps over bounded slices of text, and store the results between shuffles."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,20 @@ from pyspark.sql.types import StructType
 from cartonledger.runtime import materialize
 
 # A step sees about this much text at once, or one longer text. Its working arrays take some 30 times as much.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored, Spark drops its shuffle files at the end and hands Python no more text than it works on.
+# Only sides that were measured are broadcast.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+_lean_lock = Lock()
+_lean_users: dict[SparkSession, tuple[int, dict[str, str]]] = {}
 
 
-def map_texts(frame: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+def map_texts(frame: DataFrame, step: Callable[[pa.RecordBatch], Iterable], schema: str) -> DataFrame:
     """Give ``step`` slices of whole rows, and collect the columns it returns under ``schema``.
 
     A null ``text`` arrives as an empty one, and bytes that are not UTF-8 as replacement characters.
@@ -42,9 +51,19 @@ def bounded_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
     return thinned.orderBy(F.xxhash64(key), key).limit(size)
 
 
+def least_uses(frame: DataFrame, limit: int) -> int:
+    """The fewest ``uses`` that at most ``limit`` rows reach. If they sum to n, under √(2n) values are fetched."""
+    reached = 0
+    for uses, rows in sorted(frame.groupBy("uses").count().collect(), reverse=True):
+        reached += rows
+        if reached > limit:
+            return uses + 1
+    return 0
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into runs whose ``sizes`` add up to at most ``limit`` plus one item."""
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)])]
 
 
@@ -82,17 +101,32 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, so that scratch disk holds one step at a time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Save scratch disk and executor memory. The session's own settings return when the last thread leaves."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    with _lean_lock:
+        users, own = _lean_users.get(spark) or (0, {key: spark.conf.get(key) for key in _LEAN_SETTINGS})
+        _lean_users[spark] = users + 1, own
+        apply(_LEAN_SETTINGS)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lean_lock:
+            users, own = _lean_users.pop(spark)
+            if users > 1:
+                _lean_users[spark] = users - 1, own
+            else:
+                apply(own)
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` in the shared folder and release the shuffle files that led to it."""
-    with releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+    # Arrow holds on to the memory of tables that were fetched earlier, such as a model, until it is told not to.
+    pa.default_memory_pool().release_unused()
+    with lean_settings(frame.sparkSession):
+        # Whether shuffle files are dropped is settled when a DataFrame is made, so a new one is needed.
+        return materialize(frame.select("*"))
