@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cartonledger.llm.tasks import map_texts, offsets_of, releasing_shuffles
+from cartonledger.llm.tasks import least_uses, map_texts, offsets_of, store
 
 # Longer runs of characters are data rather than language, and enter no vocabulary.
 LONGEST_WORD = 32
@@ -82,7 +82,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def frequent_tokens(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent tokens of all texts, most frequent first; ties in order of spelling."""
+    """At most ``size`` of the most frequent tokens, in that order. Equally frequent ones are in or out together."""
 
     def count(batch: pa.RecordBatch) -> tuple:
         tokens = split_tokens(batch["text"])
@@ -90,8 +90,9 @@ def frequent_tokens(docs: DataFrame, size: int) -> list[str]:
 
     counts = map_texts(docs.select("text"), count, "token STRING, uses BIGINT")
     totals = counts.where(F.length("token").between(1, LONGEST_WORD)).groupBy("token").agg(F.sum("uses").alias("uses"))
-    with releasing_shuffles(docs.sparkSession):
-        return [token for token, _ in totals.orderBy(F.desc("uses"), "token").take(size)]
+    totals = store(totals)
+    frequent = totals.where(F.col("uses") >= least_uses(totals, size)).toArrow()
+    return frequent.sort_by([("uses", "descending"), ("token", "ascending")])["token"].to_pylist()
 
 
 class SegmentCache:
