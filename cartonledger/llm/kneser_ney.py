@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.llm.tasks import map_texts, offsets_of, releasing_shuffles, run_sums, runs, store, to_lists
+from cartonledger.llm.tasks import lean_settings, least_uses, map_texts, offsets_of, run_sums, runs, store, to_lists
 from cartonledger.llm.words import frequent_tokens, split_tokens
-from cartonledger.runtime import fresh_folder, save
+from cartonledger.runtime import fresh_folder
 from cartonledger.scaling.joins import broadcast_if_small
+from cartonledger.storage import scratch_folder
 
 # Id 0 stays free, so that n-grams of different lengths never have the same number.
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
@@ -84,13 +85,15 @@ def train(docs: DataFrame, order: int = 2, vocabulary_size: int = 65_000) -> Lan
 
     uses = F.sum("uses").alias("uses")
     longest = map_texts(docs.select("text"), count, "gram BIGINT, uses BIGINT").groupBy("gram").agg(uses)
-    counts = {order: _table(longest).withColumn("count", F.col("uses"))}
-    for length in range(order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(coder.mask(length)).alias("gram")
-        counts[length] = _table(counts[length + 1].groupBy(suffix).agg(uses, F.count("*").alias("count")))
-    unseen = docs.sparkSession.range(END, FIRST_WORD, numPartitions=1).selectExpr("id", "0L", "0L")
-    counts[1] = counts[1].union(unseen).groupBy("gram").agg(uses, F.sum("count").alias("count"))
-    return LanguageModel(coder, _table(_weights(counts, coder)))
+    spark = docs.sparkSession
+    with scratch_folder(spark, "ngram-counts") as scratch:
+        counts = {order: _table(longest, f"{scratch}/{order}").withColumn("count", F.col("uses"))}
+        for length in range(order - 1, 0, -1):
+            suffixes = counts[length + 1].groupBy(F.col("gram").bitwiseAND(coder.mask(length)).alias("gram"))
+            counts[length] = _table(suffixes.agg(uses, F.count("*").alias("count")), f"{scratch}/{length}")
+        unseen = spark.range(END, FIRST_WORD, numPartitions=1).selectExpr("id", "0L", "0L")
+        counts[1] = counts[1].union(unseen).groupBy("gram").agg(uses, F.sum("count").alias("count"))
+        return LanguageModel(coder, _table(_weights(counts, coder), fresh_folder(spark, "language-model")))
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, local_ngrams: int = 2**20) -> DataFrame:
@@ -100,7 +103,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, local_ngrams: int = 2**2
     every text, and its hottest keys, before the shuffle. All other n-grams are joined to their shards of the model.
     """
     coder = model.coder
-    is_local = (F.col("uses") >= _min_uses(model.weights, local_ngrams)) | (F.col("gram") <= coder.mask(1))
+    is_local = (F.col("uses") >= least_uses(model.weights, local_ngrams)) | (F.col("gram") <= coder.mask(1))
     local = model.weights.where(is_local).select("gram", "weight").toArrow()
     index, weights = pd.Index(local["gram"].to_numpy()), np.append(local["weight"].to_numpy(), np.int32(0))
 
@@ -179,16 +182,10 @@ def _discount(counts: DataFrame) -> Column:
     return F.lit([0.0, *amounts])[F.least("count", F.lit(3)).cast("int")]
 
 
-def _min_uses(weights: DataFrame, limit: int) -> int:
-    """The fewest uses that at most ``limit`` n-grams reach. Among n tokens, under √(2n) counts can differ."""
-    reached = 0
-    for uses, ngrams in sorted(weights.groupBy("uses").count().collect(), reverse=True):
-        reached += ngrams
-        if reached > limit:
-            return uses + 1
-    return 0
-
-
-def _table(frame: DataFrame) -> DataFrame:
-    with releasing_shuffles(frame.sparkSession):
-        return save(frame, fresh_folder(frame.sparkSession, "ngrams"))
+def _table(frame: DataFrame, path: str) -> DataFrame:
+    """Store n-grams as Parquet. In order and delta-coded, they take about half the room."""
+    spark = frame.sparkSession
+    options = {"compression": "zstd", "parquet.writer.version": "v2"}
+    with lean_settings(spark):
+        frame.sortWithinPartitions("gram").write.options(**options).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
