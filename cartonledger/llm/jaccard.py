@@ -57,12 +57,13 @@ def jaccard_groups(
     redundant = store(profiles.select(*row).join(sets, row, "left_anti"))
     shared = shared_shingles(
         texts.join(broadcast_if_small(redundant), row, "left_anti"),
+        sets.select("doc_id", "n_shingles", "copies"),
         shingle_words,
-        sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0],
         hot_shingles(profiles, max(class_bounds, default=2)),
+        ratio,
     )
-    signed = store(_sign(shared.join(sets.select("doc_id", "n_shingles", "copies"), "doc_id"), ratio, class_bounds))
-    verified = store(_verify(_tiles(signed, block_weight), ratio))
+    shared = store(shared)
+    verified = store(_verify(_tiles(shared, _postings(shared, ratio, class_bounds), block_weight), ratio))
 
     components = connected_components(verified.selectExpr("doc_id AS node", "root AS neighbour"))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -86,8 +87,8 @@ def _collapse_copies(profiles: DataFrame) -> DataFrame:
     return splittable_join(documents, sets, ["digest"], "left").drop("digest")
 
 
-def _sign(sets: DataFrame, ratio: Fraction, class_bounds: Sequence[int]) -> DataFrame:
-    """Add the ``signatures``, and leave out the sets that share too little to be similar to any."""
+def _postings(sets: DataFrame, ratio: Fraction, class_bounds: Sequence[int]) -> DataFrame:
+    """A row for every ``signature`` of every set, with the set's ``doc_id`` and ``weight``."""
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def sign(shingles: pa.Array, frequencies: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -98,18 +99,18 @@ def _sign(sets: DataFrame, ratio: Fraction, class_bounds: Sequence[int]) -> Data
             found.append(np.fromiter(signatures(tokens, frequencies[start + places], size, ratio, class_bounds), "i8"))
         return pa.array(found, pa.list_(pa.int64()))
 
-    hopeful = sets.where(f"size(shingles) * {ratio.denominator}L >= n_shingles * {ratio.numerator}")
-    return hopeful.withColumn("signatures", sign("shingles", "frequencies", "n_shingles")).drop("frequencies")
+    weight = (F.size("shingles") + _SET_WEIGHT).alias("weight")
+    signed = sets.select("doc_id", weight, sign("shingles", "frequencies", "n_shingles").alias("signatures"))
+    return signed.selectExpr("doc_id", "weight", "explode_outer(signatures) AS signature").dropna()
 
 
-def _tiles(signed: DataFrame, block_weight: int) -> DataFrame:
+def _tiles(sets: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
     """For every two blocks ``low`` and ``high``, the sets of either that share a signature with a set of the other.
 
     Each set is in one block, so each pair is in one tile. Any blocks would give the same links; they follow the
     smallest id among a set's candidates only so that similar sets end up together and travel once.
     """
-    weight = (F.size("shingles") + _SET_WEIGHT).alias("weight")
-    postings = signed.select("doc_id", weight, F.explode("signatures").alias("signature"))
+    postings = store(postings)
     buckets = postings.groupBy("signature").agg(F.min("doc_id").alias("family"), F.count("*").alias("sets"))
     postings = store(splittable_join(postings, buckets.where("sets > 1").drop("sets"), ["signature"]))
 
@@ -127,7 +128,7 @@ def _tiles(signed: DataFrame, block_weight: int) -> DataFrame:
         .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
         .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "block", "explode(ids) AS doc_id")
     )
-    return splittable_join(visits, signed.drop("signatures"), ["doc_id"])
+    return splittable_join(visits, sets.drop("frequencies"), ["doc_id"])
 
 
 def _verify(tiles: DataFrame, ratio: Fraction) -> DataFrame:

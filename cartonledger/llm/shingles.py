@@ -1,5 +1,7 @@
 """Word shingles as sets of 64-bit hashes, and the shingles that documents have in common."""
 
+from collections.abc import Iterable
+from fractions import Fraction
 from itertools import pairwise
 from math import ceil
 
@@ -7,11 +9,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cartonledger.llm.tasks import from_lists, map_texts, runs, to_lists
+from cartonledger.llm.tasks import from_lists, map_texts, offsets_of, runs, to_lists
 from cartonledger.llm.words import hash_words, split_words
 
 # Shingles are counted in shards of about this many.
@@ -21,6 +23,8 @@ HOT_SHINGLES = 2**18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RECURRING = 3
+# These scatter document ids by a formula that Spark and NumPy can both compute.
+_PRIME, _STRIDE = 2**31 - 1, 1_327_217_885
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -78,28 +82,37 @@ def hot_shingles(profiles: DataFrame, min_frequency: int) -> pd.Series:
     return pd.Series(hot["frequency"].to_numpy(), hot["recurring"].to_numpy())
 
 
-def shared_shingles(docs: DataFrame, size: int, n_shingles: int, hot: pd.Series) -> DataFrame:
-    """Per ``doc_id``, the ``shingles`` that another document has too, and their document ``frequencies``.
+def shared_shingles(docs: DataFrame, sets: DataFrame, size: int, hot: pd.Series, min_share: Fraction) -> DataFrame:
+    """The ``sets`` that have at least ``min_share`` of their shingles in common with other documents.
 
-    Every shingle goes to the shard of its hash, in arrays rather than row by row. Most turn out to be unique and go no
-    further. A ``hot`` shingle is known to be shared, so it goes to the shard of its document instead.
+    Every shingle goes to the shard of its hash to be counted, in arrays rather than row by row. Most turn out to be
+    unique and go no further; the others go on to the shard of their document. A ``hot`` shingle is known to be shared,
+    so it goes by its document both times.
 
     Args:
-        n_shingles: About how many shingles the documents have together.
+        sets: ``doc_id``, ``n_shingles`` and any other columns, with one row for each of ``docs``.
+
+    Returns:
+        Those rows with the shared ``shingles`` and their document ``frequencies``.
     """
+    n_shingles = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = partitions * max(1, ceil(n_shingles / SHARD_SHINGLES / partitions))
 
-    def deal(batch: pa.RecordBatch) -> tuple:
-        sets = shingle_sets(batch["text"], size)
-        shingles = np.concatenate(sets)
-        owners = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
-        is_hot = hot.index.get_indexer(shingles) >= 0
-        shards = (shingles % n_shards).astype(np.min_scalar_type(n_shards))
-        shards[is_hot] = pd.util.hash_array(owners[is_hot]) % n_shards
-        order = np.argsort(shards, kind="stable")
-        names, bounds = runs(shards[order])
-        return names, to_lists(shingles[order], bounds), to_lists(owners[order], bounds)
+    def home(doc_ids: np.ndarray) -> np.ndarray:
+        return doc_ids % _PRIME * _STRIDE % _PRIME % n_shards
+
+    def deal(shards: np.ndarray, **columns: np.ndarray) -> dict:
+        order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+        names, bounds = runs(shards[order].astype(np.int32))
+        return {"shard": names} | {name: to_lists(values[order], bounds) for name, values in columns.items()}
+
+    def scatter(batch: pa.RecordBatch) -> Iterable:
+        found = shingle_sets(batch["text"], size)
+        shingles, owners = np.concatenate(found), np.repeat(batch["doc_id"].to_numpy(), list(map(len, found)))
+        shards, is_hot = shingles % n_shards, hot.index.get_indexer(shingles) >= 0
+        shards[is_hot] = home(owners[is_hot])
+        return deal(shards, shingles=shingles, owners=owners).values()
 
     def count(shard: pa.Table) -> pa.Table:
         shingles, _ = from_lists(shard["shingles"])
@@ -108,21 +121,29 @@ def shared_shingles(docs: DataFrame, size: int, n_shingles: int, hot: pd.Series)
         repeated = pd.Series(counts[counts > 1], distinct[counts > 1])
         known = pd.concat([hot, repeated[~repeated.index.isin(hot.index)]])
         places = known.index.get_indexer(shingles)
-        owners, places = from_lists(shard["owners"])[0][places >= 0], places[places >= 0]
-        order = np.argsort(owners, kind="stable")
-        (doc_ids, bounds), shared = runs(owners[order]), known.iloc[places[order]]
-        lists = to_lists(shared.index.to_numpy(), bounds), to_lists(shared.to_numpy(), bounds)
-        return pa.table([doc_ids, *lists], ["doc_id", "shingles", "frequencies"])
-
-    return (
-        map_texts(docs.select("doc_id", "text"), deal, "shard INT, shingles ARRAY<BIGINT>, owners ARRAY<BIGINT>")
-        .repartitionById(partitions, "shard")
-        .groupBy("shard")
-        .applyInArrow(count, "doc_id BIGINT, shingles ARRAY<BIGINT>, frequencies ARRAY<BIGINT>")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("shingles", "frequencies")).alias("parts"))
-        .selectExpr("doc_id", "flatten(parts.shingles) AS shingles", "flatten(parts.frequencies) AS frequencies")
-    )
+        owners, shared = from_lists(shard["owners"])[0][places >= 0], known.iloc[places[places >= 0]]
+        return pa.table(deal(home(owners), shingles=shared.index.values, owners=owners, frequencies=shared.values))
+
+    def gather(own_sets: pa.Table, shard: pa.Table) -> pa.Table:
+        rows = pd.Index(own_sets["doc_id"].to_numpy()).get_indexer(from_lists(shard["owners"])[0])
+        counts = np.bincount(rows, minlength=len(own_sets))
+        enough = counts * min_share.denominator >= own_sets["n_shingles"].to_numpy() * min_share.numerator
+        kept = np.flatnonzero(enough[rows])
+        order, bounds = kept[np.argsort(rows[kept], kind="stable")], offsets_of(counts[enough])
+        result = own_sets.drop_columns("shard").filter(enough)
+        for name in ("shingles", "frequencies"):
+            result = result.append_column(name, to_lists(from_lists(shard[name])[0][order], bounds))
+        return result
+
+    def by_shard(frame: DataFrame) -> GroupedData:
+        return frame.repartitionById(partitions, "shard").groupBy("shard")
+
+    postings = "shard INT, shingles ARRAY<BIGINT>, owners ARRAY<BIGINT>"
+    scattered = map_texts(docs.select("doc_id", "text"), scatter, postings)
+    counted = by_shard(scattered).applyInArrow(count, f"{postings}, frequencies ARRAY<BIGINT>")
+    homes = sets.withColumn("shard", F.expr(f"int(pmod(doc_id, {_PRIME}) * {_STRIDE} % {_PRIME} % {n_shards})"))
+    schema = f"{sets.schema.toNullable().toDDL()}, shingles ARRAY<BIGINT>, frequencies ARRAY<BIGINT>"
+    return by_shard(homes).cogroup(by_shard(counted)).applyInArrow(gather, schema)
 
 
 def _roll(hashes: np.ndarray, size: int) -> np.ndarray:
