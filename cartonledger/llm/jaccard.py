@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.llm.prefixes import CLASS_BOUNDS, signatures
@@ -25,6 +25,7 @@ def jaccard_groups(
     docs: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
+    count_links: bool = True,
     class_bounds: Sequence[int] = CLASS_BOUNDS,
     block_weight: int = 2**18,
 ) -> DataFrame:
@@ -41,9 +42,13 @@ def jaccard_groups(
     with the same ``doc_id`` are one document, whose text is the one with the smallest hash. A row without ``doc_id`` is
     left out, an empty table gives no rows, and other columns are ignored.
 
+    Args:
+        count_links: To count links, all sets of a large group of near copies must be compared. Without the counts,
+            sets that are already known to be connected are not, and the groups are the same.
+
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-        included) and ``n_links`` (the other documents that it is similar to, copies included).
+        included) and, if counted, ``n_links`` (the other documents that it is similar to, copies included).
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -63,19 +68,29 @@ def jaccard_groups(
         ratio,
     )
     shared = store(shared)
-    verified = store(_verify(_tiles(shared, _postings(shared, ratio, class_bounds), block_weight), ratio))
-
-    components = connected_components(verified.selectExpr("doc_id AS node", "root AS neighbour"))
+    postings = _shared_signatures(store(_postings(shared, ratio, class_bounds)))
+    families = postings.groupBy("doc_id").agg(F.min("family").alias("family"), F.min("weight").alias("weight"))
+    blocks = _blocks(families.withColumn("connected", F.lit(False)), block_weight)
+    if count_links:
+        verified = store(_verify(_tiles(postings, blocks), shared, ratio))
+    else:
+        blocks = store(blocks)
+        first = store(_verify(_first_tiles(blocks), shared, ratio))
+        regrouped = _blocks(_with_large_components(blocks, first, block_weight), block_weight)
+        verified = first.union(store(_verify(_tiles(postings, regrouped), shared, ratio)))
+
+    components = _components(verified)
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     links = verified.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
     linked = splittable_join(components, smallest, ["component"]).join(links, "node")
     linked = linked.selectExpr("node AS representative", "component_id", "links")
-    return splittable_join(members, linked, ["representative"], "left").selectExpr(
+    groups = splittable_join(members, linked, ["representative"], "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, representative, doc_id) AS component_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def _collapse_copies(profiles: DataFrame) -> DataFrame:
@@ -104,34 +119,68 @@ def _postings(sets: DataFrame, ratio: Fraction, class_bounds: Sequence[int]) ->
     return signed.selectExpr("doc_id", "weight", "explode_outer(signatures) AS signature").dropna()
 
 
-def _tiles(sets: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
-    """For every two blocks ``low`` and ``high``, the sets of either that share a signature with a set of the other.
+def _shared_signatures(postings: DataFrame) -> DataFrame:
+    """The postings of the signatures that several sets have, with the smallest of those sets as ``family``."""
+    buckets = postings.groupBy("signature").agg(F.min("doc_id").alias("family"), F.count("*").alias("sets"))
+    return store(splittable_join(postings, buckets.where("sets > 1").drop("sets"), ["signature"]))
+
 
-    Each set is in one block, so each pair is in one tile. Any blocks would give the same links; they follow the
-    smallest id among a set's candidates only so that similar sets end up together and travel once.
+def _blocks(families: DataFrame, block_weight: int) -> DataFrame:
+    """Deal the sets of each ``family`` into as many ``parts`` as their weight needs; each ``part`` is one ``block``.
+
+    Any blocks would give the same links. They follow the smallest id among a set's candidates only so that similar
+    sets end up together and travel once.
     """
-    postings = store(postings)
-    buckets = postings.groupBy("signature").agg(F.min("doc_id").alias("family"), F.count("*").alias("sets"))
-    postings = store(splittable_join(postings, buckets.where("sets > 1").drop("sets"), ["signature"]))
+    parts = families.groupBy("family", "connected").agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
+    dealt = splittable_join(families, parts, ["connected", "family"])
+    return dealt.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("block", _block("part"))
+
+
+def _block(part: str) -> Column:
+    return F.xxhash64("family", "connected", F.expr(part))
 
-    families = postings.groupBy("doc_id").agg(F.min("family").alias("family"), F.min("weight").alias("weight"))
-    parts = families.groupBy("family").agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts"))
-    blocks = splittable_join(families, parts, ["family"]).select("doc_id", block.alias("block"))
 
-    entries = postings.join(blocks, "doc_id").groupBy("signature", "block")
+def _tiles(postings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For every two blocks ``low`` and ``high``, the sets of either that share a signature with a set of the other.
+
+    Each set is in one block, so each pair is in one tile. The blocks of a ``connected`` family form one side and never
+    meet each other; all other blocks are on side 0.
+    """
+    sides = blocks.selectExpr("doc_id", "block", "IF(connected, xxhash64(family) | 1, 0) AS side")
+    entries = postings.join(sides, "doc_id").groupBy("signature", "side", "block")
     entries = store(entries.agg(F.sort_array(F.collect_list("doc_id")).alias("ids")))
-    visits = (
-        splittable_join(entries, entries.selectExpr("signature", "block AS other"), ["signature"])
+    others = entries.selectExpr("signature", "side AS other_side", "block AS other")
+    facing = splittable_join(entries, others.drop("other").distinct(), ["signature"])
+    return (
+        splittable_join(facing.where("side = 0 OR side <> other_side"), others, ["other_side", "signature"])
         .where("block <> other OR size(ids) > 1")
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
         .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "block", "explode(ids) AS doc_id")
     )
-    return splittable_join(visits, sets.drop("frequencies"), ["doc_id"])
 
 
-def _verify(tiles: DataFrame, ratio: Fraction) -> DataFrame:
+def _first_tiles(blocks: DataFrame) -> DataFrame:
+    """In each family of several parts, every part with itself and with part 0. That connects most near copies."""
+    met = "IF(part = 0, transform(sequence(0, parts - 1), n -> array(0, n)), array(array(0, part), array(part, part)))"
+    tiles = blocks.where("parts > 1").selectExpr("*", f"explode({met}) AS met")
+    return tiles.select(_block("met[0]").alias("low"), _block("met[1]").alias("high"), "block", "doc_id")
+
+
+def _with_large_components(blocks: DataFrame, verified: DataFrame, block_weight: int) -> DataFrame:
+    """Make every component that outweighs a block a ``connected`` family of its own."""
+    sets = blocks.join(_components(verified).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = sets.groupBy("component").agg((F.sum("weight") > block_weight).alias("large"))
+    return splittable_join(sets, large, ["component"], "left").selectExpr(
+        "doc_id", "weight", "IF(large, component, family) AS family", "large IS TRUE AS connected"
+    )
+
+
+def _components(verified: DataFrame) -> DataFrame:
+    return connected_components(verified.selectExpr("doc_id AS node", "root AS neighbour"))
+
+
+def _verify(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Per tile and linked set: the documents it ``links`` to there, and the ``root`` of its component there."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -145,7 +194,8 @@ def _verify(tiles: DataFrame, ratio: Fraction) -> DataFrame:
         links = np.bincount(here, copies[there], len(ids)).astype(np.int64)
         return pa.table({"doc_id": ids, "links": links, "root": ids[_roots(here, there, len(ids))]}).filter(links > 0)
 
-    grouped = spread(tiles, "low", "high").groupBy("low", "high")
+    filled = splittable_join(tiles, sets.drop("frequencies"), ["doc_id"])
+    grouped = spread(filled, "low", "high").groupBy("low", "high")
     return grouped.applyInArrow(verify, "doc_id BIGINT, links BIGINT, root BIGINT")
 
 

@@ -77,7 +77,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     The pieces, their scores and the normalisation come from a SentencePiece model file, which only the calling machine
     must be able to read. The segmentation is always the unigram one. So for a file that was trained for byte-pair
-    merging, the counts are those of a unigram tokenizer with its vocabulary, not those of its merges.
+    merging, the counts are those of a unigram tokenizer with its vocabulary, not those of its merges. Control and
+    byte pieces such as ``<s>`` are not recognised in the text.
 
     A null or empty text has 0 tokens, and no start or end token is counted. Every row is counted by itself, so repeated
     rows repeat, a null ``doc_id`` stays null and an empty table gives no rows. Other columns are ignored.

@@ -35,7 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id, and that only once."""
-    kept = _without(docs, jaccard_groups(docs).where("doc_id <> component_id"))
+    kept = _without(docs, jaccard_groups(docs, count_links=False).where("doc_id <> component_id"))
     # Only the rows of repeated ids are shuffled to choose one of them.
     repeated = broadcast_if_small(store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id")))
     chosen = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from cartonledger.llm import jaccard
 from cartonledger.llm.jaccard import jaccard_groups
 from cartonledger.llm.prefixes import signatures
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -53,7 +54,14 @@ def test_one_frequent_token_in_common_makes_no_candidate():
         assert set.intersection(*signed) == shared
 
 
-@pytest.mark.parametrize("options", [{}, {"threshold": 0.5, "class_bounds": (3, 6), "block_weight": 5_000}])
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"threshold": 0.5, "class_bounds": (3, 6), "block_weight": 5_000},
+        {"count_links": False, "block_weight": 3_000},
+    ],
+)
 def test_groups_and_link_counts_are_exact(spark, options):
     random = Random(2)
     base, passage, long, distinct = prose(random, 90), prose(random, 60), prose(random, 30_000), list("abcdefghijkl")
@@ -71,7 +79,17 @@ def test_groups_and_link_counts_are_exact(spark, options):
     random.shuffle(texts)
     rows = [*enumerate(texts), *list(enumerate(texts))[:20], (None, texts[0])]
     found = jaccard_groups(documents(spark, rows), **options)
-    assert tuples(found) == brute_force(texts, options.get("threshold", 0.75))
+    expected = brute_force(texts, options.get("threshold", 0.75))
+    assert tuples(found) == (expected if options.get("count_links", True) else [row[:3] for row in expected])
+
+
+def test_without_link_counts_a_large_group_is_not_compared_with_itself(spark, monkeypatch):
+    shipped, verify = [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", lambda tiles, *rest: shipped.append(tiles.count()) or verify(tiles, *rest))
+    base = " ".join(prose(Random(3), 100))
+    docs = documents(spark, ((n, f"{base} {n}") for n in range(1_000)))
+    found = jaccard_groups(docs, count_links=False, block_weight=7_000)
+    assert set(tuples(found, "component_id")) == {(0,)} and sum(shipped) < 4_000
 
 
 def test_an_id_with_two_texts_is_one_document(spark):
