@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.runtime import materialize, without_estimates
 from cartonledger.scaling.joins import splittable_join
 
+_PASSES_BY_NAME = 3
+
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label every node that has a neighbour with one member of its component.
 
-    Each pass merges every node into the neighbour with the smallest hash. That shrinks the graph by a constant
-    factor on average, so the number of passes is logarithmic even for one long chain.
+    Each pass merges every node into its neighbour of the lowest rank. The first passes rank by name, which settles a
+    group in one pass if all of it is linked to its smallest member. Later ones rank by a new hash each. That shrinks
+    any graph by a constant factor on average, so the number of passes is logarithmic even for one long chain.
 
     Args:
         edges: ``scope`` columns, ``node`` and ``neighbour``. Direction, loops and repeats do not matter.
@@ -25,7 +28,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     passes = []
     edges = _simplify(edges, scope)
     while not edges.isEmpty():
-        merged = materialize(_choose_representatives(edges, scope, seed=len(passes)))
+        merged = materialize(_choose_representatives(edges, scope, len(passes)))
         passes.append(merged)
         edges = _simplify(_relabel(_relabel(edges, "node", merged, scope), "neighbour", merged, scope), scope)
 
@@ -40,8 +43,12 @@ def _simplify(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return without_estimates(materialize(edges.where("node <> neighbour").select(*scope, *ends).distinct()))
 
 
-def _choose_representatives(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in ("node", "neighbour"))
+def _choose_representatives(edges: DataFrame, scope: Sequence[str], earlier_passes: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        draw = F.lit(0) if earlier_passes < _PASSES_BY_NAME else F.xxhash64(end, F.lit(earlier_passes))
+        return F.struct(draw.alias("draw"), F.col(end).alias("name"))
+
+    ends = ranked("node"), ranked("neighbour")
     offers = edges.select(*scope, F.explode(F.array("node", "neighbour")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy(*scope, "node").agg(F.min("offer")["name"].alias("component"))
 

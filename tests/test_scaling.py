@@ -15,6 +15,7 @@ from cartonledger.plans.analytics.queries import carry_forward_balance
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.runtime import shared_folder
+from cartonledger.scaling import components
 from cartonledger.scaling.components import connected_components
 from cartonledger.scaling.joins import broadcast_if_small, look_up, splittable_join
 from cartonledger.scaling.running import exact_medians, running_maxima, running_sums
@@ -88,6 +89,16 @@ def test_contraction_finds_long_chains_and_large_stars(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize(("neighbour", "most_passes"), [("0L", 1), ("id - 1", 20)], ids=["star", "ordered chain"])
+def test_contraction_takes_few_passes(spark, monkeypatch, neighbour, most_passes):
+    passes, choose = [], components._choose_representatives
+    monkeypatch.setattr(components, "_choose_representatives", lambda *given: passes.append(given) or choose(*given))
+    graph = spark.range(1, 100).selectExpr("id AS node", f"{neighbour} AS neighbour")
+    labels = dict(connected_components(graph).collect())
+    assert sorted(labels) == list(range(100)) and len(set(labels.values())) == 1
+    assert len(passes) <= most_passes
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
