@@ -82,7 +82,8 @@ def jaccard_groups(
     components = _components(verified)
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     links = verified.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
-    linked = splittable_join(components, smallest, ["component"]).join(links, "node")
+    # Every node has links. Spark leaves out a left join whose columns are not asked for.
+    linked = splittable_join(components, smallest, ["component"]).join(links, "node", "left")
     linked = linked.selectExpr("node AS representative", "component_id", "links")
     groups = splittable_join(members, linked, ["representative"], "left").selectExpr(
         "doc_id",
@@ -181,9 +182,10 @@ def _components(verified: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Per tile and linked set: the documents it ``links`` to there, and the ``root`` of its component there."""
+    """Per tile and linked set: the documents it ``links`` to there, and the smallest id it reaches there as ``root``."""
 
     def verify(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("doc_id")
         ids, sizes, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies", "block"))
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
