@@ -1,10 +1,12 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), held as a table.
 
-An n-gram is one integer, made of the ids of its tokens. Its probability and its back-off are folded into one weight
-(Heafield et al., 2012), such that a text's log-probability is the sum of the weights of all known n-grams in it, of
-every length. Scoring is then a join on the n-gram and a sum by document.
+An n-gram is one 64-bit key, made of the hashes of its tokens, so no vocabulary is needed. Its probability and its
+back-off are folded into one weight (Heafield et al., 2012), such that a text's log-probability is that of as many
+unknown tokens plus the weights of all known n-grams in it, of every length. Scoring is then a join on the n-gram and a
+sum by document.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import log
@@ -12,115 +14,162 @@ from math import log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.llm.tasks import lean_settings, least_uses, map_texts, offsets_of, run_sums, runs, store, to_lists
-from cartonledger.llm.words import frequent_tokens, split_tokens
+from cartonledger.llm.tasks import lean_settings, least_uses, map_texts, run_sums, runs, store, to_lists
+from cartonledger.llm.words import hash_words, split_tokens
 from cartonledger.runtime import fresh_folder
-from cartonledger.scaling.joins import broadcast_if_small
 from cartonledger.storage import scratch_folder
 
-# Id 0 stays free, so that n-grams of different lengths never have the same number.
-START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+# No token holds a space, so these are the hashes of none.
+START, END = hash_words(pa.array(["text start", "text end"])).view(np.int64).tolist()
+# Each further token can cost a key one of its 64 bits.
+MAX_ORDER = 8
 # The unknown token's probability is shared among this many words, or else gibberish would be easy to predict.
 UNKNOWN_WORDS = 10**7
 # For counts too sparse to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of a fraction of a nat, so that sums do not depend on their order.
 UNITS_PER_NAT = 2**20
-
-
-@dataclass(frozen=True)
-class NgramCoder:
-    """Numbers the n-grams of texts. Every text is preceded by start tokens and followed by one end token."""
-
-    vocabulary: pa.Array
-    order: int
-
-    @property
-    def bits(self) -> int:
-        return (FIRST_WORD + len(self.vocabulary) - 1).bit_length()
-
-    def mask(self, length: int) -> int:
-        """Keeps the last ``length`` tokens of an n-gram."""
-        return 2 ** (self.bits * length) - 1
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The longest n-gram that ends at each token and end token, and the offsets of each text's n-grams."""
-        tokens = split_tokens(texts)
-        known = pc.index_in(tokens.distinct, self.vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
-        ids = np.insert(known.astype(np.int64)[tokens.ids], tokens.offsets[1:], END)
-        offsets = tokens.offsets + np.arange(len(tokens.offsets))
-        grams = ids
-        for back in range(1, self.order):
-            ids = np.roll(ids, 1)
-            ids[offsets[:-1]] = START
-            grams = grams | ids << self.bits * back
-        return grams, offsets
+# N-grams are joined in parts, by the last bits of their keys, so that only one part's shuffle files are on disk.
+_PARTS = 2**2
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per n-gram: ``gram``, its ``weight``, and its ``uses`` in the training text."""
+    """``weights`` has a row per n-gram: ``gram``, its ``weight``, and its ``uses`` in the training text.
+
+    ``unknown`` is the log-probability of a token that the training text does not hold, in the units of the weights.
+    """
 
-    coder: NgramCoder
+    order: int
+    unknown: int
     weights: DataFrame
 
 
-def train(docs: DataFrame, order: int = 2, vocabulary_size: int = 65_000) -> LanguageModel:
-    """Count every n-gram of every ``text`` and estimate the model. No n-gram is pruned.
+def train(docs: DataFrame, order: int = 2) -> LanguageModel:
+    """Count every n-gram of every ``text`` and estimate the model. No token or n-gram is pruned.
 
     The longest n-grams have their plain counts, and shorter ones the number of different tokens they follow. Each
     length has three discounts. Without any text, all tokens are equally likely.
     """
-    coder = NgramCoder(pa.array(frequent_tokens(docs, vocabulary_size), pa.large_string()), order)
-    if not 0 < coder.bits * order < 64:
-        raise ValueError(f"N-grams of {order} tokens with {coder.bits} bits each do not fit a 64-bit number")
+    if not 0 < order <= MAX_ORDER:
+        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, unlike {order}")
+    names = [f"back{back}" for back in range(order)]
 
     def count(batch: pa.RecordBatch) -> tuple:
-        grams, bounds = runs(np.sort(coder.encode(batch["text"])[0]))
-        return grams, np.diff(bounds)
+        tokens, _ = _encode(batch["text"], order)
+        tokens = tokens[:, np.lexsort(tokens)]
+        _, bounds = runs(_keys(tokens)[:, -1])
+        return *(row[bounds[:-1]] for row in tokens), np.diff(bounds)
 
     uses = F.sum("uses").alias("uses")
-    longest = map_texts(docs.select("text"), count, "gram BIGINT, uses BIGINT").groupBy("gram").agg(uses)
+    schema = ", ".join(f"{name} BIGINT" for name in (*names, "uses"))
+    longest = map_texts(docs.select("text"), count, schema).groupBy(*names).agg(uses)
     spark = docs.sparkSession
     with scratch_folder(spark, "ngram-counts") as scratch:
-        counts = {order: _table(longest, f"{scratch}/{order}").withColumn("count", F.col("uses"))}
+        counts = {order: _table([longest], names[::-1], f"{scratch}/{order}").withColumn("count", F.col("uses"))}
         for length in range(order - 1, 0, -1):
-            suffixes = counts[length + 1].groupBy(F.col("gram").bitwiseAND(coder.mask(length)).alias("gram"))
-            counts[length] = _table(suffixes.agg(uses, F.count("*").alias("count")), f"{scratch}/{length}")
-        unseen = spark.range(END, FIRST_WORD, numPartitions=1).selectExpr("id", "0L", "0L")
-        counts[1] = counts[1].union(unseen).groupBy("gram").agg(uses, F.sum("count").alias("count"))
-        return LanguageModel(coder, _table(_weights(counts, coder), fresh_folder(spark, "language-model")))
+            suffixes = counts[length + 1].groupBy(*names[:length]).agg(uses, F.count("*").alias("count"))
+            counts[length] = _table([suffixes], names[:length][::-1], f"{scratch}/{length}")
+        if counts[1].isEmpty():
+            counts[1] = spark.range(1, numPartitions=1).selectExpr(f"{END}L AS back0", "0L AS uses", "0L AS count")
+        unknown, weights = _weights(counts, names)
+        parts = [weights.where(_in_part(part)) for part in range(_PARTS)]
+        return LanguageModel(order, unknown, _table(parts, ["gram"], fresh_folder(spark, "language-model")))
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, local_ngrams: int = 2**20) -> DataFrame:
     """Per ``doc_id``, the ``n_tokens`` and the ``perplexity`` of its whole text, which is null without tokens.
 
-    The single tokens and at most ``local_ngrams`` of the most used n-grams travel with the job. They settle most of
-    every text, and its hottest keys, before the shuffle. All other n-grams are joined to their shards of the model.
+    At most ``local_ngrams`` of the most used tokens and n-grams travel with the job. They settle most of every text,
+    and its hottest keys, before the shuffle. All others are joined to their shards of the model. ``docs`` is read once
+    for each part of the model.
+    """
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    is_local = F.col("uses") >= least_uses(model.weights, local_ngrams)
+    parts = [store(_part_sums(docs, model, part, is_local)) for part in range(_PARTS)]
+    mean = f"(total / predicted + {model.unknown}) / {UNITS_PER_NAT}"
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("doc_id")
+        .agg(F.sum("total").alias("total"), F.max("predicted").alias("predicted"), F.max("ends").alias("ends"))
+        .selectExpr(
+            "doc_id",
+            "(predicted - ends) DIV ends AS n_tokens",
+            f"IF(predicted > ends, exp(-{mean}), NULL) AS perplexity",
+        )
+    )
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
+    """What is taken off a count of 1, of 2 and of 3 or more, given how many n-grams have the counts 1 to 4."""
+    if not (n1 and n2 and n3):
+        return FALLBACK_DISCOUNTS
+    y = n1 / (n1 + 2 * n2)
+    estimated = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
+
+
+def _encode(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, in row ``i`` of those ``i`` places back, and the offsets of each text's tokens.
+
+    Every text is preceded by start tokens and followed by one end token.
     """
-    coder = model.coder
-    is_local = (F.col("uses") >= least_uses(model.weights, local_ngrams)) | (F.col("gram") <= coder.mask(1))
-    local = model.weights.where(is_local).select("gram", "weight").toArrow()
+    words = split_tokens(texts)
+    offsets = words.offsets + np.arange(len(words.offsets))
+    tokens = np.empty((order, offsets[-1]), np.int64)
+    tokens[0] = np.insert(hash_words(words.distinct).view(np.int64)[words.ids], words.offsets[1:], END)
+    for back in range(1, order):
+        tokens[back, 1:] = tokens[back - 1, :-1]
+        tokens[back, offsets[:-1]] = START
+    return tokens, offsets
+
+
+def _keys(tokens: np.ndarray) -> np.ndarray:
+    """For each token, a row with the keys of the n-grams that end at it, from the shortest to the longest."""
+    hashes = tokens.view(np.uint64)
+    keys = [hashes[0]]
+    for back in range(1, len(hashes)):
+        keys.append(keys[-1] ^ (hashes[back] << back | hashes[back] >> 64 - back))
+    return np.column_stack(keys).view(np.int64)
+
+
+def _key(names: Sequence[str]) -> Column:
+    """The same key as in :func:`_keys`: the XOR of the tokens' hashes, each rotated by how far back it stands."""
+    key = F.col(names[0])
+    for back, name in enumerate(names[1:], 1):
+        key = key.bitwiseXOR(F.shiftleft(name, back).bitwiseOR(F.shiftrightunsigned(name, 64 - back)))
+    return key
+
+
+def _in_part(part: int) -> Column:
+    return F.col("gram").bitwiseAND(_PARTS - 1) == part
+
+
+def _part_sums(docs: DataFrame, model: LanguageModel, part: int, is_local: Column) -> DataFrame:
+    """Per ``doc_id``, the ``total`` weight of its n-grams in one part, its ``predicted`` tokens and their ``ends``."""
+    order, known = model.order, model.weights.where(_in_part(part))
+    local = known.where(is_local).select("gram", "weight").toArrow()
     index, weights = pd.Index(local["gram"].to_numpy()), np.append(local["weight"].to_numpy(), np.int32(0))
 
     def look_up(batch: pa.RecordBatch) -> tuple:
-        longest, offsets = coder.encode(batch["text"])
-        grams = (longest[:, None] & [coder.mask(length + 1) for length in range(coder.order)]).ravel()
-        places, bounds = index.get_indexer(grams), offsets * coder.order
-        others = to_lists(grams[places < 0], offsets_of(places < 0)[bounds])
+        tokens, offsets = _encode(batch["text"], order)
+        grams = _keys(tokens).ravel()
+        chosen = np.flatnonzero(grams & (_PARTS - 1) == part)
+        grams, bounds = grams[chosen], np.searchsorted(chosen, offsets * order)
+        places = index.get_indexer(grams)
+        missed = np.flatnonzero(places < 0)
+        others = to_lists(grams[missed], np.searchsorted(missed, bounds))
         return batch["doc_id"], np.diff(offsets), run_sums(weights[places], bounds), others
 
-    schema = "doc_id BIGINT, predicted BIGINT, settled BIGINT, others ARRAY<BIGINT>"
-    texts = map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), look_up, schema)
+    texts = map_texts(docs, look_up, "doc_id BIGINT, predicted BIGINT, settled BIGINT, others ARRAY<BIGINT>")
     # What a text has settled rides on its first n-gram.
     wanted = texts.select("doc_id", "predicted", "settled", F.posexplode_outer("others").alias("place", "gram"))
     wanted = wanted.selectExpr("doc_id", "gram", "IF(place > 0, NULL, struct(predicted, settled)) AS text")
     return (
-        wanted.join(model.weights.where(~is_local).select("gram", "weight"), "gram", "left")
+        wanted.join(known.where(~is_local).select("gram", "weight"), "gram", "left")
         .where("weight IS NOT NULL OR text IS NOT NULL")
         .groupBy("doc_id")
         .agg(
@@ -128,53 +177,44 @@ def perplexities(docs: DataFrame, model: LanguageModel, local_ngrams: int = 2**2
             F.sum("text.predicted").alias("predicted"),
             F.count("text").alias("ends"),
         )
-        .selectExpr(
-            "doc_id",
-            "(predicted - ends) DIV ends AS n_tokens",
-            f"IF(predicted > ends, exp(-total / predicted / {UNITS_PER_NAT}), NULL) AS perplexity",
-        )
     )
 
 
-def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
-    """What is taken off a count of 1, of 2 and of 3 or more, given how many n-grams have the counts 1 to 4."""
-    if not (n1 and n2 and n3):
-        return FALLBACK_DISCOUNTS
-    y = n1 / (n1 + 2 * n2)
-    estimated = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
-
+def _weights(counts: dict[int, DataFrame], names: list[str]) -> tuple[int, DataFrame]:
+    """The log-probability of an unknown token, and the weights.
 
-def _weights(counts: dict[int, DataFrame], coder: NgramCoder) -> DataFrame:
-    """An n-gram weighs what it gains over backing off, plus the back-off that the next token is charged for it."""
-    terms, shorter = [], None
-    for length in range(1, coder.order + 1):
-        context = F.shiftright("gram", coder.bits)
-        grams = counts[length].withColumns({"context": context, "discount": _discount(counts[length])})
-        contexts = grams.groupBy("context").agg(
-            F.sum("count").alias("total"), F.expr("coalesce(try_divide(sum(discount), sum(count)), 1) AS backoff")
+    An n-gram weighs what it gains over backing off, plus the back-off that the next token is charged for it. A single
+    token gains over being unknown.
+    """
+    grams = counts[1].withColumn("discount", _discount(counts[1]))
+    distinct, total, freed = grams.agg(F.count("*"), F.sum("count"), F.sum("discount")).first()
+    unseen = (freed / total if total else 1) / (distinct + 1)
+    unknown = round(log(unseen / UNKNOWN_WORDS) * UNITS_PER_NAT)
+    grams = grams.withColumn("p", F.expr("count - discount") / max(total, 1) + unseen)
+    gain = F.ln("p") - unknown / UNITS_PER_NAT
+    terms = [grams.select(_key(names[:1]).alias("gram"), gain.alias("weight"), "uses")]
+
+    for length in range(2, len(names) + 1):
+        context, suffix = names[1:length], names[: length - 1]
+        shorter = grams.select(*suffix, F.col("p").alias("lower"))
+        grams = counts[length].withColumn("discount", _discount(counts[length]))
+        contexts = grams.groupBy(*context).agg(
+            F.sum("count").alias("total"), F.expr("sum(discount) / sum(count) AS backoff")
         )
         contexts = store(contexts)
-        grams = grams.join(broadcast_if_small(contexts), "context")
-        if shorter is None:
-            grams = grams.withColumn("lower", F.lit(1 / (len(coder.vocabulary) + FIRST_WORD - END)))
-        else:
-            suffix = F.col("gram").bitwiseAND(coder.mask(length - 1))
-            grams = grams.withColumn("suffix", suffix).join(broadcast_if_small(shorter), "suffix")
-            # A run of start tokens is no n-gram. Its back-off is due once per text, so the end token carries it.
-            owner = f"IF(context & {coder.mask(1)} = {START}, {END}, context) AS gram"
-            terms.append(contexts.selectExpr(owner, "ln(backoff) AS weight", "0L AS uses"))
-        grams = grams.withColumn("p", F.expr("coalesce(try_divide(count - discount, total), 0) + backoff * lower"))
-        gain = "ln(p / backoff / lower)" if length > 1 else f"ln(p) - IF(gram = {UNKNOWN}, {log(UNKNOWN_WORDS)}D, 0)"
-        terms.append(grams.selectExpr("gram", f"{gain} AS weight", "uses"))
-        if length < coder.order:
-            shorter = store(grams.selectExpr("gram AS suffix", "p AS lower"))
+        # A run of start tokens is no n-gram. Its back-off is due once per text, so the end token carries it.
+        owner = F.when(F.col(context[0]) == START, END).otherwise(_key(context))
+        terms.append(contexts.select(owner.alias("gram"), F.expr("ln(backoff) AS weight"), F.expr("0L AS uses")))
+        grams = grams.join(contexts, context).join(store(shorter) if length > 2 else shorter, suffix)
+        grams = grams.withColumn("p", F.expr("(count - discount) / total + backoff * lower"))
+        gain = F.expr("ln(p / backoff / lower)")
+        terms.append(grams.select(_key(names[:length]).alias("gram"), gain.alias("weight"), "uses"))
 
     *mixed, weights = terms
     if mixed:
         summed = reduce(DataFrame.union, mixed).groupBy("gram").agg(F.sum("weight"), F.sum("uses"))
         weights = weights.union(summed)
-    return weights.withColumn("weight", F.rint(F.col("weight") * UNITS_PER_NAT).cast("int"))
+    return unknown, weights.withColumn("weight", F.rint(F.col("weight") * UNITS_PER_NAT).cast("int"))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -182,10 +222,11 @@ def _discount(counts: DataFrame) -> Column:
     return F.lit([0.0, *amounts])[F.least("count", F.lit(3)).cast("int")]
 
 
-def _table(frame: DataFrame, path: str) -> DataFrame:
-    """Store n-grams as Parquet. In order and delta-coded, they take about half the room."""
-    spark = frame.sparkSession
+def _table(parts: Sequence[DataFrame], keys: Sequence[str], path: str) -> DataFrame:
+    """Store n-grams as Parquet, part by part. In the order of ``keys`` and delta-coded, they take less room."""
+    spark = parts[0].sparkSession
     options = {"compression": "zstd", "parquet.writer.version": "v2"}
     with lean_settings(spark):
-        frame.sortWithinPartitions("gram").write.options(**options).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+        for part in parts:
+            part.sortWithinPartitions(*keys).write.options(**options).parquet(path, mode="append")
+    return spark.read.schema(parts[0].schema).parquet(path)

@@ -13,9 +13,7 @@ REFERENCE_SHARE = 5
 _STEPS_PER_NAT = 1_000
 
 
-def classify_quality(
-    docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, order: int = 2, vocabulary_size: int = 65_000
-) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, order: int = 2) -> DataFrame:
     """Score every whole text by perplexity, and keep it if that is within its language's threshold.
 
     Every trusted document either trains the model or, chosen by the hash of its text, serves as a reference. The
@@ -36,7 +34,7 @@ def classify_quality(
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang").dropna(subset="doc_id")
     trusted = broadcast_if_small(store(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()))
     set_aside = F.pmod(F.xxhash64("text"), REFERENCE_SHARE) == 0
-    model = train(docs.where(~set_aside).join(trusted, "doc_id", "left_semi"), order, vocabulary_size)
+    model = train(docs.where(~set_aside).join(trusted, "doc_id", "left_semi"), order)
 
     facts = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.bool_and(set_aside).alias("set_aside"))
     scores = store(perplexities(docs, model).join(facts, "doc_id").join(trusted, "doc_id", "left"))

@@ -1,6 +1,7 @@
 """The model against the textbook recursion, and the classifier on labels that it has not seen."""
 
 from collections import Counter, defaultdict
+from functools import cache
 from math import exp, log
 from random import Random
 
@@ -28,14 +29,19 @@ def textbook_model(texts, vocabulary, order):
             followers[gram[:-1]][gram[-1]] = count
         counts = Counter(gram[1:] for gram in counts)
 
+    @cache
+    def sums(context):
+        seen = followers[context]
+        return sum(taken[len(context) + 1][min(n, 3)] for n in seen.values()), seen.total()
+
     def probability(gram):
         if not gram:
             return 1 / (len(vocabulary) + 2)
         if not (seen := followers[gram[:-1]]):
             return probability(gram[1:])
         discount, count = taken[len(gram)], seen[gram[-1]]
-        freed = sum(discount[min(n, 3)] for n in seen.values())
-        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / seen.total()
+        freed, total = sums(gram[:-1])
+        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / total
 
     def perplexity(words):
         grams = Counter(ngrams(words))
@@ -58,12 +64,12 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts(5, 0, 0, 0) == discounts(10, 1, 50, 0) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("order", [2, 4])
+@pytest.mark.parametrize("order", [1, 2, 4])
 def test_joined_weights_give_the_textbook_perplexity(spark, order):
     random = Random(1)
     texts = [*(prose(random, random.randrange(2, 200)) for _ in range(60)), []]
-    model = train(documents(spark, enumerate(map(" ".join, texts))), order, vocabulary_size=500)
-    expected = textbook_model(texts, set(model.coder.vocabulary.to_pylist()), order)
+    model = train(documents(spark, enumerate(map(" ".join, texts))), order)
+    expected = textbook_model(texts, {word for words in texts for word in words}, order)
 
     scored = [*texts[:5], *(prose(random, n) for n in (1, 2, 50)), ["unheard"], prose(random, 20) * 10_000]
     docs = documents(spark, enumerate(map(" ".join, scored)))
@@ -72,6 +78,25 @@ def test_joined_weights_give_the_textbook_perplexity(spark, order):
     assert local == [(n, len(words), pytest.approx(expected(words), rel=1e-5)) for n, words in enumerate(scored)]
 
 
+def test_every_trusted_token_counts_however_rare_or_long(spark):
+    # The words are made up for the test, and each occurs once.
+    words = [*(f"w{n}" for n in range(70_000)), "long" * 20]
+    texts = [words[start : start + 100] for start in range(0, len(words), 100)]
+    model = train(documents(spark, enumerate(map(" ".join, texts))))
+    expected = textbook_model(texts, set(words), 2)
+
+    scored = [["w69998", "w69999"], ["w69999", "w69998"], ["never", "seen"], words[-1:], ["unheard"]]
+    found = tuples(perplexities(documents(spark, enumerate(map(" ".join, scored))), model, local_ngrams=50))
+    in_order, swapped, unknown, long, unheard = (perplexity for *_, perplexity in found)
+    assert in_order < swapped < unknown and long < unheard
+    assert found == [(n, len(words), pytest.approx(expected(words), rel=1e-5)) for n, words in enumerate(scored)]
+
+
+def test_without_training_text_all_tokens_are_equally_likely(spark):
+    found = tuples(perplexities(documents(spark, [(0, "ka"), (1, "lo")]), train(documents(spark, []))))
+    assert found == [(n, 1, pytest.approx(2 * UNKNOWN_WORDS**0.5, rel=1e-5)) for n in (0, 1)]
+
+
 def test_unseen_good_documents_stay_and_most_junk_goes(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     trusted = labels.where("quality = 1 AND doc_id % 4 > 0")
