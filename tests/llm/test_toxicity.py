@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cartonledger.llm.queries import toxicity_scores
 from cartonledger.llm.textcnn import fit, read_texts
-from cartonledger.llm.toxicity import calibrate_thresholds, classify_toxicity
+from cartonledger.llm.toxicity import CALIBRATION_FOLDS, calibrate_thresholds, classify_toxicity
 from cartonledger.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import read_rows, tuples
@@ -72,6 +73,27 @@ def test_every_row_is_scored_by_its_whole_text(spark):
     assert [n for n, flagged, _ in scored if flagged] == [None, None, *(n for n in range(200) if n % 8 < 2), 200]
 
 
+def test_labels_that_all_fit_the_sample_still_give_thresholds_by_language(spark):
+    texts = with_phrases(Random(4), ["zorkish", "", "", ""] * 100)
+    rows = [(n, text, "open") for n, text in enumerate(texts)]
+    # Nothing in these texts tells which are toxic, so only a network that was trained on them could know.
+    rows += [(n, text, "veiled") for n, text in enumerate(with_phrases(Random(5), [""] * 160), 400)]
+    marks = [(n, int(n % (4 if lang == "open" else 8) == 0)) for n, _, lang in rows]
+    scored = classify_toxicity(documents(spark, rows), spark.createDataFrame(marks, "doc_id BIGINT, toxic INT"))
+    thresholds = dict(tuples(scored.select("lang", "threshold").distinct()))
+    assert thresholds["veiled"] != thresholds["open"]
+
+    rows.sort(key=lambda row: np.uint64(xxh64_intdigest(row[1].encode(), seed=42)).view(np.int64))
+    unseen = []
+    for fold in range(CALIBRATION_FOLDS):
+        held = rows[fold::CALIBRATION_FOLDS]
+        ids, others, _ = zip(*(row for row in rows if row not in held))
+        model = fit(read_texts(pa.array(others)), np.array([marks[n][1] == 1 for n in ids]))
+        unseen += [(lang, float(model.predict(pa.array([text]))[0]), marks[n][1] == 1) for n, text, lang in held]
+    expected = calibrate_thresholds(spark.createDataFrame(unseen, "lang STRING, score DOUBLE, toxic BOOLEAN"), 0.3, 10)
+    assert thresholds == dict(tuples(expected))
+
+
 def test_thresholds_are_calibrated_by_language(spark):
     rows = [("loud", 0.6, False), ("loud", 0.8, True), (None, 0.02, False), (None, 0.125, True)] * 2
     rows += [("clear", 0.0, False), ("clear", 1.0, True), ("clear", 0.9, True), ("rare", 0.1, True)]
