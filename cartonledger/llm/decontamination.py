@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartonledger.llm.simhash import block_keys, window_fingerprints
+from cartonledger.llm.simhash import BITS, block_keys, window_fingerprints
 from cartonledger.llm.tasks import store
 from cartonledger.runtime import spread
 from cartonledger.scaling.joins import broadcast_if_small
@@ -27,13 +27,13 @@ class LeakSettings:
     Attributes:
         min_similarity: The least weighted Jaccard similarity of their sets of shingles.
         shingle_words: The words in a shingle. Items with fewer words prove nothing and are not looked for.
-        radius: The most bits in which their fingerprints may differ.
-        blocks: The parts that fingerprints are indexed by. It changes the cost, not the result.
+        radius: The most bits in which their fingerprints may differ. By default all may, so similarity alone decides.
+        blocks: The parts that fingerprints are indexed by for a smaller radius. It changes the cost, not the result.
     """
 
     min_similarity: float = 0.6
     shingle_words: int = 3
-    radius: int = 14
+    radius: int = BITS
     blocks: int = 5
 
 
@@ -41,9 +41,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """One row for every document and every benchmark item in it, with the window that matches best.
 
     Words are compared without case and punctuation. An item is compared with the windows that have as many words, at
-    every position of every whole text; a shorter text is one window. Windows whose SimHash is within the radius of the
-    item's are found by multi-index hashing, and verified by exact weighted similarity. Only such stretches of text are
-    not fingerprinted as have too few of the benchmark's shingles for any window in them to pass that verification.
+    every position of every whole text; a shorter text is one window. Every window that holds enough of the item's
+    shingles to pass is verified by exact weighted similarity. If the settings narrow the radius, the windows to verify
+    are instead those whose SimHash is that near to the item's, found by multi-index hashing. Only such stretches of
+    text are skipped as have too few of the benchmark's shingles for any window in them to pass.
 
     Null and empty texts match nothing, on either side. Items with the same words count once, under the smallest
     ``item_id``. Of equally similar windows the first is reported. Every row is judged by its own text, so repeated rows
@@ -91,8 +92,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     totals = broadcast_if_small(store(totals.join(items.select("item", "item_id"), "item")))
 
     passages = store(_suspect_passages(docs.select(_content(), "text"), parts.join(totals, "item"), settings))
-    candidates = _near_fingerprints(passages, items, settings).join(passages.drop("sizes"), list(_PASSAGE))
-    windows = candidates.selectExpr(
+    if settings.radius < BITS:
+        candidates = _near_fingerprints(passages, items, settings)
+    else:
+        weighted = store(parts.join(weights, "shingle").join(totals, "item").drop("item_id"))
+        candidates = _with_distances(_sharing_windows(passages, weighted, settings), passages, items)
+    windows = candidates.join(passages.drop("sizes"), list(_PASSAGE)).selectExpr(
         "content", "item", "first + start AS start_word", "distance", "slice(words, start + 1, size) AS words"
     )
     window = ("content", "item", "start_word", "distance")
@@ -153,6 +158,46 @@ def _suspect_passages(texts: DataFrame, parts: DataFrame, settings: LeakSettings
     return passages.select(*_PASSAGE, words.alias("words"), in_question.alias("sizes")).distinct()
 
 
+def _sharing_windows(passages: DataFrame, parts: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The windows of the passages, each with the items of whose weight it may hold ``min_similarity``.
+
+    No other window can be that similar. Items are looked up without their commonest shingles, as far as those weigh too
+    little to match alone, so that a template does not pair a passage with all its items.
+    """
+    span = settings.shingle_words
+
+    def suffices(weight: Column) -> Column:
+        return weight / F.col("item_weight") >= settings.min_similarity
+
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    telling = parts.withColumn("so_far", F.sum("weight").over(commonest_first)).where(suffices(F.col("so_far")))
+    telling = broadcast_if_small(store(telling.select("shingle", "item")))
+    pairs = _shingles(passages, span, *_PASSAGE).join(telling, "shingle").select(*_PASSAGE, "item").distinct()
+    pairs = pairs.join(passages, list(_PASSAGE)).withColumn("n", F.size("words"))
+    inside = f"hit.place BETWEEN start AND start + size - {span}"
+    return (
+        _shingles(pairs, span, *_PASSAGE, "item", "n")
+        .join(broadcast_if_small(parts), ["item", "shingle"])
+        .groupBy(*_PASSAGE, "n", "item", "size", "item_weight")
+        .agg(F.sum("weight").alias("held"), F.collect_list(F.struct("place", "weight")).alias("hits"))
+        .where(suffices(F.col("held")))
+        .withColumn("start", F.expr("explode(sequence(0, greatest(n - size, 0)))"))
+        .where(suffices(F.expr(f"aggregate(hits, 0L, (total, hit) -> total + IF({inside}, hit.weight, 0))")))
+        .select(*_PASSAGE, "start", "size", "item")
+    )
+
+
+def _with_distances(windows: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+    """``windows`` with the ``distance`` of each one's fingerprint from that of its item."""
+    wanted = window_fingerprints(items.withColumn("sizes", F.array("size")), "item")
+    return (
+        window_fingerprints(spread(passages, *_PASSAGE), *_PASSAGE)
+        .join(store(windows), [*_PASSAGE, "start", "size"])
+        .join(broadcast_if_small(store(wanted.selectExpr("item", "fingerprint AS wanted"))), "item")
+        .selectExpr(*_PASSAGE, "start", "size", "item", "bit_count(fingerprint ^ wanted) AS distance")
+    )
+
+
 def _near_fingerprints(passages: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """The windows of the passages, each with the items of its size whose fingerprint is within the radius."""
     fingerprint = F.col("fingerprint")

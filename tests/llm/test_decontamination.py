@@ -65,7 +65,9 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, blocks, radius
     assert spark.createDataFrame(rows, "a BIGINT, b BIGINT").where(~meet).isEmpty()
 
 
-@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(min_similarity=0.4, radius=7, blocks=8)])
+@pytest.mark.parametrize(
+    "settings", [LeakSettings(), LeakSettings(radius=14), LeakSettings(min_similarity=0.4, radius=7, blocks=8)]
+)
 def test_the_search_finds_what_comparing_every_window_finds(spark, settings):
     random = Random(3)
     template = prose(random, 12)
@@ -87,6 +89,16 @@ def test_the_search_finds_what_comparing_every_window_finds(spark, settings):
     assert {(4 * item_id, item_id) for item_id in range(len(lists))} <= {row[:2] for row in found}
 
 
+def test_a_similar_window_is_found_however_far_its_fingerprint_is(spark):
+    lists = [[f"q{item}w{place}" for place in range(20)] for item in range(30)]
+    items = list(enumerate(map(" ".join, lists)))
+    rows = [(n, " ".join([*words[:16], *["blah"] * 4])) for n, words in enumerate(lists)]
+    found = tuples(find_leaks(documents(spark, rows), spark.createDataFrame(items, "item_id BIGINT, text STRING")))
+    assert [row[:2] for row in found] == [(n, n) for n in range(30)]
+    assert found == in_order(every_window(rows, items, LeakSettings(radius=BITS)))
+    assert max(distance for *_, distance, _ in found) > 20
+
+
 def test_every_row_is_flagged_with_its_closest_item(spark):
     items = [(7, "one two three four five"), (5, "六七八九十")]
     docs = documents(spark, [(1, "One, two three four five: 是六七八九十吗"), (2, "one two and three"), (3, None)])
