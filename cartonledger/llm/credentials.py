@@ -43,16 +43,19 @@ _CUES = rf"(?i:{_PASSWORD_KEY}|{_OTHER_KEY}|authorization)|://[^\s/]*@|AKIA|[0-9
 # Templates and masks that stand in for a value.
 _PLACEHOLDER = r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|%\w+%|[*xX.]+"
 
-_SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, log10_guesses: DOUBLE, patterns: ARRAY<STRING>>>"
+_SPANS = (
+    "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, log10_guesses: DOUBLE, patterns: ARRAY<STRING>, "
+    "value_start: BIGINT>>"
+)
 
 
 def scan_secrets(docs: DataFrame, words: Iterable[str] = (), min_log10_guesses: float = 10.0) -> DataFrame:
     """Find the secrets in every whole text, without a shuffle.
 
-    Each of ``SHAPES`` is matched leftmost and without overlap, and its value is a span if it is long enough. Besides,
-    every value in a credential context gets the cost of its cheapest segmentation into words, dates, repeats, keyboard
-    walks and brute force. From ``min_log10_guesses`` on it is ``hard_to_guess``. A cheaper one is a ``weak_password``
-    where the context names a password; elsewhere, as in ``token: example``, it is taken for prose.
+    Each of ``SHAPES`` is matched leftmost and without overlap, and the whole match is a span if its value is long
+    enough. Besides, every value in a credential context gets the cost of its cheapest segmentation into words, dates,
+    repeats, keyboard walks and brute force. From ``min_log10_guesses`` on it is ``hard_to_guess``. A cheaper one is a
+    ``weak_password`` where the context names a password; elsewhere, as in ``token: example``, it is taken for prose.
 
     A null or empty text has no spans. Every row is scanned by itself, so repeated rows repeat, a null ``doc_id`` stays
     null and an empty table gives no rows. Other columns are ignored.
@@ -61,8 +64,9 @@ def scan_secrets(docs: DataFrame, words: Iterable[str] = (), min_log10_guesses:
         words: What an attacker tries after ``COMMON_PASSWORDS``, likeliest first.
 
     Returns:
-        ``doc_id`` and ``spans``, ordered by start, then as in ``KINDS``. A span covers the secret value in code points,
-        end exclusive, with its ``log10_guesses`` and the ``patterns`` of its segments.
+        ``doc_id`` and ``spans``, ordered by start, then as in ``KINDS``. A span counts code points, end exclusive.
+        An ``assign`` span starts at the key's name. The secret itself runs from ``value_start`` to the end, and
+        ``log10_guesses`` and the ``patterns`` of the segments describe that part.
     """
     ranked = dict.fromkeys(word.lower() for word in (*COMMON_PASSWORDS, *words))
     ranks = {word: rank for rank, word in enumerate(ranked, 1)}
@@ -86,7 +90,7 @@ def _find_spans(text: str, ranks: Mapping[str, int], min_cost: float) -> list[tu
         return guesses[value]
 
     found = {
-        (kind, *match.span(1))
+        (kind, *match.span(), match.start(1))
         for kind, shape, shortest in SHAPES
         for match in re.finditer(shape, text, re.ASCII)
         if len(match[1]) >= shortest
@@ -97,8 +101,8 @@ def _find_spans(text: str, ranks: Mapping[str, int], min_cost: float) -> list[tu
                 continue
             place = match.span(match.lastindex)
             if guess(*place)[0] >= min_cost:
-                found.add(("hard_to_guess", *place))
+                found.add(("hard_to_guess", *place, place[0]))
             elif names_password:
-                found.add(("weak_password", *place))
+                found.add(("weak_password", *place, place[0]))
     ordered = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
-    return [(kind, start, end, *guess(start, end)) for kind, start, end in ordered]
+    return [(kind, start, end, *guess(value_start, end), value_start) for kind, start, end, value_start in ordered]
