@@ -13,7 +13,7 @@ from cartonledger.operators.sales import has_counted_unit, with_cartons
 from cartonledger.operators.teams import assign_team
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import look_up
+from cartonledger.scaling.joins import look_up_exceptions
 
 COUNTED = "counted"
 
@@ -83,7 +83,13 @@ def unlisted_sku_sales(sold: DataFrame, allocations: DataFrame, rules: Rules = S
 
 
 def _check_listing(rows: DataFrame, allocations: DataFrame, rules: Rules) -> DataFrame:
-    """Rows without an outcome so far count if their SKU is listed in their week."""
-    joined = look_up(rows, materialize(listed_skus(allocations, rules)), ["week_start", "sku"])
-    outcome = F.expr(f"coalesce(outcome, IF(sheets IS NULL, 'unlisted_sku', '{COUNTED}'))")
+    """Rows without an outcome so far count if their SKU is listed in their week.
+
+    Most SKUs are listed, so the unlisted ones are looked up, and the rows of the others need no shuffle.
+    """
+    keys = ["week_start", "sku"]
+    unlisted = rows.select(*keys).distinct().join(listed_skus(allocations, rules), keys, "left_anti")
+    joined = look_up_exceptions(rows, materialize(unlisted.withColumn("_unlisted", F.lit(True))), keys)
+    is_unlisted = "_unlisted OR week_start IS NULL OR sku IS NULL"
+    outcome = F.expr(f"coalesce(outcome, IF({is_unlisted}, 'unlisted_sku', '{COUNTED}'))")
     return joined.withColumn("outcome", outcome).select(*rows.columns)

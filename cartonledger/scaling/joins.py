@@ -13,6 +13,9 @@ _BYTES_PER_FIELD = 16
 # Lookup entries up to this size qualify for the broadcast part of a lookup that is too large as a whole.
 _SMALL_ENTRY_BYTES = 256
 
+# What one 64-bit word of a Bloom filter takes as a row of a broadcast table.
+_BYTES_PER_WORD = 64
+
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks.
@@ -59,6 +62,27 @@ def look_up(
     )
 
 
+def look_up_exceptions(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], budget: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Like :func:`look_up`, for a lookup that most facts have no entry in.
+
+    Of a lookup beyond ``budget``, a Bloom filter of that size is broadcast. Only the facts that pass it are shuffled
+    to the exact join. The others cannot have an entry and stay where they are. That reads ``facts`` twice.
+    """
+    if _fits(lookup, budget):
+        return facts.join(F.broadcast(lookup), list(keys), "left")
+
+    digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    word = F.expr(f"shiftrightunsigned({digest}, 18) % {max(1, budget // _BYTES_PER_WORD)}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = materialize(lookup.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    marked = facts.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    candidates, others = (marked.where(side).select(*facts.columns) for side in (passes, ~passes))
+    return splittable_join(candidates, lookup, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def _fits(frame: DataFrame, budget: int) -> bool:
     return (frame.agg(F.sum(_row_bytes(frame))).first()[0] or 0) <= budget
 

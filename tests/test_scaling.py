@@ -12,16 +12,18 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cartonledger.plans.analytics.queries import carry_forward_balance
+from cartonledger.plans.audits.queries import sales_reconciliation
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.runtime import shared_folder
-from cartonledger.scaling import components
+from cartonledger.scaling import components, joins
 from cartonledger.scaling.components import connected_components
-from cartonledger.scaling.joins import broadcast_if_small, look_up, splittable_join
+from cartonledger.scaling.joins import broadcast_if_small, look_up, look_up_exceptions, splittable_join
 from cartonledger.scaling.running import exact_medians, running_maxima, running_sums
 from cartonledger.sinks import workbooks as sink
 from cartonledger.sources import workbooks as source
-from tests.support.tables import settings, tuples
+from tests.support.duck import differences
+from tests.support.tables import allocation, leaders, order, roster, settings, tuples, write_tables
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -69,6 +71,37 @@ def test_a_lookup_beyond_the_broadcast_budget_gives_the_same_rows(spark):
     assert tuples(look_up(facts, lookup, ["key"], uses="count", budget=600), "id", "value") == expected
 
 
+@pytest.mark.parametrize("budget", [1, 600, 10_000])
+def test_exceptions_are_found_exactly_however_full_the_filter_is(spark, budget):
+    facts = spark.range(2_000).selectExpr("id", "nullif(int(id % 500), 7) AS key")
+    lookup = spark.range(0, 700, 7).selectExpr("nullif(id, 7) AS key", "-id AS value")
+    expected = [(n, -(n % 500) if n % 500 % 7 == 0 and n % 500 != 7 else None) for n in range(2_000)]
+    assert tuples(look_up_exceptions(facts, lookup, ["key"], budget), "id", "value") == expected
+
+
+@pytest.fixture
+def shuffled_facts(monkeypatch):
+    """How many facts each lookup sends through a shuffle, when only a few entries fit a broadcast."""
+    counts, fits = [], joins._fits
+    monkeypatch.setattr(joins, "_fits", lambda frame, _: fits(frame, 200))
+    monkeypatch.setattr(
+        joins, "splittable_join", lambda facts, *rest: counts.append(facts.count()) or splittable_join(facts, *rest)
+    )
+    return counts
+
+
+def ninety_skus(folder, orders):
+    allocations = [allocation(sku=f"B{n}") for n in range(90)]
+    teams = {"leaders": leaders("ann", "bob"), "roster": roster(("Al", "Ann"))}
+    return write_tables(folder, allocations=allocations, sales_orders=orders, **teams)
+
+
+def test_reconciling_shuffles_only_the_lines_of_unlisted_skus(spark, tmp_path, shuffled_facts):
+    data_dir = ninety_skus(tmp_path, [order(sku=f"B{n}") for n in range(100)])
+    assert differences(sales_reconciliation(spark, data_dir), data_dir, "sales_reconciliation") == []
+    assert shuffled_facts == [10]
+
+
 @pytest.mark.parametrize(("budget", "join"), [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_within_its_budget(spark, capsys, budget, join):
     side = spark.range(10).withColumn("values", F.sequence(F.lit(1), F.lit(50)))
