@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import concurrently
+from cartonledger.scaling.task_size import size_tasks
+from cartonledger.storage import matching_bytes
 
 SCHEMAS = {
     "sales_orders": (
@@ -64,8 +66,12 @@ def require_columns(frame: DataFrame, table: str, columns: Iterable[str]) -> Non
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open one input table."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Open one input table. For a large one of ``SCHEMAS``, the session's tasks are sized by :func:`size_tasks`."""
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if name in SCHEMAS:
+        size_tasks(spark, matching_bytes(spark, path))
+    return table
 
 
 def read_leaders(spark: SparkSession, folder: str) -> list[str]:
@@ -91,6 +97,7 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table's files as a stream with its declared schema, oldest file first."""
+    size_tasks(spark, matching_bytes(spark, f"{folder}/{name}.parquet"))
     # By default a stream ignores a new file that is dated more than a week before the latest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

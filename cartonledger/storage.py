@@ -30,6 +30,12 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def matching_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern; 0 if there is none."""
+    system, location = _locate(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths below ``folder`` that match a glob pattern, sorted, each as the list of its steps."""
     system, location = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/" + pattern)
