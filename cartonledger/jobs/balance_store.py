@@ -10,7 +10,7 @@ from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, allocation_ba
 from cartonledger.operators.sales import POSITION
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import materialize
-from cartonledger.scaling.joins import look_up
+from cartonledger.scaling.joins import look_up_exceptions
 from cartonledger.sinks.stored_table import StoredTable
 
 SCHEMA = (
@@ -49,7 +49,7 @@ class ClosedBalances:
         late_rows = additional.where(is_late("granted_at")), orders.where(is_late("received_at"))
         late = materialize(sum_movements(weekly_movements(*late_rows, *self._crediting)))
         restated = (
-            look_up(self.table.read(self.table.partitions_of(late)), late, POSITION)
+            look_up_exceptions(self.table.read(self.table.partitions_of(late)), late, POSITION)
             .withColumns({f"late_{name}": or_zero(f"new_{name}") for name in MOVEMENTS})
             .withColumns({name: F.expr(f"{name}_at_close + late_{name}") for name in MOVEMENTS})
             .withColumn("total", F.expr("sat + wed + additional - sold"))

@@ -15,6 +15,7 @@ from cartonledger.plans.analytics.queries import carry_forward_balance
 from cartonledger.plans.audits.queries import sales_reconciliation
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
+from cartonledger.plans.stores.queries import refresh_balance
 from cartonledger.runtime import shared_folder
 from cartonledger.scaling import components, joins
 from cartonledger.scaling.components import connected_components
@@ -23,7 +24,7 @@ from cartonledger.scaling.running import exact_medians, running_maxima, running_
 from cartonledger.sinks import workbooks as sink
 from cartonledger.sources import workbooks as source
 from tests.support.duck import differences
-from tests.support.tables import allocation, leaders, order, roster, settings, tuples, write_tables
+from tests.support.tables import allocation, at, leaders, order, roster, settings, tuples, write_tables
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -102,6 +103,12 @@ def test_reconciling_shuffles_only_the_lines_of_unlisted_skus(spark, tmp_path, s
     assert shuffled_facts == [10]
 
 
+def test_a_refresh_joins_only_the_stored_rows_with_late_orders(spark, tmp_path, shuffled_facts):
+    data_dir = ninety_skus(tmp_path, [order(sku=f"B{n}", received_at=at(8 if n < 10 else 1)) for n in range(90)])
+    assert differences(refresh_balance(spark, data_dir), data_dir, "refresh_balance") == []
+    assert shuffled_facts == [10]
+
+
 @pytest.mark.parametrize(("budget", "join"), [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_within_its_budget(spark, capsys, budget, join):
     side = spark.range(10).withColumn("values", F.sequence(F.lit(1), F.lit(50)))
