@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, chain, starmap
+from itertools import batched, chain, islice, starmap
 from typing import Any
 
 import pyarrow as pa
@@ -79,7 +79,7 @@ def map_rows(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]
     """Stream each partition's rows through a Python ``step``, moving them in Arrow batches both ways."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        rows = chain.from_iterable(zip(*map(_python_values, batch.columns)) for batch in batches)
         for chunk in batched(step(rows), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
@@ -98,5 +98,20 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def _python_values(column: pa.Array) -> list:
+    """The same as ``to_pylist``, but without an Arrow scalar for every value of the common types."""
+    kind, is_full = column.type, not column.null_count
+    if pa.types.is_string(kind) or is_full and (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_floating(kind):
+        values = column.to_numpy(zero_copy_only=False).astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
+    if is_full and pa.types.is_list(kind):
+        items = iter(_python_values(column.flatten()))
+        return [list(islice(items, length)) for length in _python_values(column.value_lengths())]
+    return column.to_pylist()
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

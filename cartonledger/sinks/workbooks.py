@@ -77,7 +77,9 @@ class ReportShelf:
             "product_line",
             *(name or "string(NULL) AS blank" for name in SHEET_COLUMNS),
         )
-        ordered = spread(filled, "report", "leader").sortWithinPartitions("report", "leader", "sheet_idx", "sku")
+        # Arrays are slow to compare, so a number for the file decides most comparisons.
+        numbered = spread(filled, "report", "leader").withColumn("file", F.xxhash64("report", "leader"))
+        ordered = numbered.sortWithinPartitions("file", "report", "leader", "sheet_idx", "sku").drop("file")
         return map_rows(ordered, partial(_write_files, self.root), _FILES).count()
 
     def withdraw(self, reports: DataFrame) -> int:

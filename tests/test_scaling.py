@@ -7,6 +7,7 @@ import sys
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cartonledger.plans.audits.queries import sales_reconciliation
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.plans.stores.queries import refresh_balance
-from cartonledger.runtime import shared_folder
+from cartonledger.runtime import _python_values, shared_folder
 from cartonledger.scaling import components, joins
 from cartonledger.scaling.components import connected_components
 from cartonledger.scaling.joins import broadcast_if_small, look_up, look_up_exceptions, splittable_join
@@ -179,3 +180,12 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
+
+
+@pytest.mark.parametrize(
+    "values",
+    [["a", None, "é\0"], [1, 2**62 + 1], [1, None], [None, float("nan"), -0.0], [["a"], [], [None, "b"]], [[1], None]],
+)
+def test_python_steps_get_exactly_the_values_of_a_column(values):
+    for column in (pa.array(values), pa.array(values)[1:]):
+        assert repr(_python_values(column)) == repr(column.to_pylist())

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartonledger.memo import MAX_ENTRIES, Memo
 from cartonledger.sinks import xlsx
 from cartonledger.sinks.xlsx import write_workbook
 from cartonledger.sources.xlsx import read_sheets
@@ -81,3 +82,17 @@ def test_a_sheet_beyond_the_row_limit_is_refused_rather_than_cut(monkeypatch):
     monkeypatch.setattr(xlsx, "MAX_ROWS", 2)
     with pytest.raises(ValueError, match="'Big' exceeds"):
         encoded({"Big": [[1.0]] * 3})
+
+
+def test_a_repeated_text_is_escaped_once(monkeypatch):
+    escaped, escape = [], xlsx._xml_text
+    monkeypatch.setattr(xlsx, "_xml_text", lambda text: escaped.append(text) or escape(text))
+    content = encoded({"S": [["Salt & Lime"]] * 600})
+    assert read_workbook(content) == {"S": {(row, 0): "Salt & Lime" for row in range(600)}}
+    assert escaped.count("Salt & Lime") == 1
+
+
+def test_remembered_values_take_bounded_memory():
+    memo = Memo(str)
+    assert all(memo[key] == str(key) for key in [*range(MAX_ENTRIES + 1), "long" * 100])
+    assert len(memo) <= MAX_ENTRIES and "long" * 100 not in memo
