@@ -14,6 +14,7 @@ SHUFFLE_SPLIT = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 QUERIES = [
     "propose_allocation",
+    "oversell_risk",
 ]
 
 
