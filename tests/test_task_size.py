@@ -15,6 +15,7 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 QUERIES = [
     "propose_allocation",
     "oversell_risk",
+    "stream_dedupe_sales",
 ]
 
 
