@@ -16,6 +16,7 @@ QUERIES = [
     "propose_allocation",
     "oversell_risk",
     "stream_dedupe_sales",
+    "merge_sales_exports",
 ]
 
 
