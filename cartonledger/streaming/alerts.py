@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartonledger.functions.numbers import sum_or_zero
+from cartonledger.functions.numbers import or_zero, sum_or_zero
 from cartonledger.operators.allocations import listed_skus, reported_cells
 from cartonledger.operators.grants import credited_grants
 from cartonledger.operators.sales import POSITION, countable_lines, of_leaders
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import concurrently, materialize
-from cartonledger.scaling.joins import look_up
 from cartonledger.scaling.running import running_sums
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.streaming.runner import once_per_batch
@@ -29,6 +28,14 @@ LIMITS_SCHEMA = (
 # In both tables, the partition for the latest moment, which every micro-batch replaces. No date has this number.
 _OPEN = str(2**40)
 
+# The steps of a position with more lines than this in one batch are put in order by many tasks.
+LINES_PER_TASK = 500_000
+# Lines are counted for this many groups of positions, which takes far less than counting them for each position.
+_GROUPS = 2**14
+# A position with its most varied column first, which then decides most comparisons of a sort.
+_SORT_KEY = ["sku", "week_start", "leader", "location"]
+_ALERT = (*POSITION, "received_at", "allocated", "sold_so_far")
+
 
 class OutOfOrderError(ValueError):
     """A micro-batch has lines from a time whose alerts are settled already."""
@@ -70,7 +77,7 @@ class OversellAlerts:
     def follow(self, orders: DataFrame) -> DataStreamWriter:
         """The job that appends an alert for every settled step that crosses a limit."""
         lines = countable_lines(orders, self.rules).select(*_LINE_COLUMNS)
-        return once_per_batch(lines, self.limits, f"{self.path}/checkpoint", self._check)
+        return once_per_batch(lines, self.limits, f"{self.path}/checkpoint", self._check, by_column=True)
 
     def finish(self) -> DataFrame:
         """Store the alerts of the steps still held open, as the stream has ended, and return all stored alerts.
@@ -81,45 +88,34 @@ class OversellAlerts:
         steps = held.selectExpr(*POSITION, "open_at AS received_at", "open_step AS step")
         limits = self._limits_of(steps).withColumnRenamed("sold", "previous")
         steps = self._listed_only(steps).join(limits, list(POSITION), "left").fillna(0.0, ["allocated"])
-        alerts = _crossings(steps).withColumn("part", F.expr(_OPEN))
+        alerts = _mark_crossings(steps).where("crosses").select(*_ALERT).withColumn("part", F.expr(_OPEN))
         self.alerts.append(alerts, f"end-of-{self.limits.labels()[-1]}", replacing={_OPEN})
         return self.alerts.read()
 
     def _check(self, batch: DataFrame, label: str) -> None:
-        steps, clock = self._steps(batch)
-        settled = steps.where("settled")
-
-        # Only a listed position that would exceed its limit without its returns needs its steps put in order.
-        at_risk = (
-            self._limits_of(settled)
-            .unionByName(settled, allowMissingColumns=True)
-            .groupBy(*POSITION)
-            .agg(
-                sum_or_zero("allocated").alias("allocated"),
-                F.expr("sum(sold) AS sold"),
-                F.expr("sum(greatest(step, 0D)) AS rise"),
-            )
-            .where("coalesce(sold, 0D) + rise > allocated")
-        )
-        at_risk = materialize(self._listed_only(at_risk.drop("rise")))
-        risky_steps = look_up(settled, at_risk, POSITION).where("allocated IS NOT NULL")
-        ordered = running_sums(risky_steps.withColumn("steps", F.lit(1)), POSITION, ["received_at"], "step", "steps")
+        lines, clock = self._lines(batch)
         previous = F.expr("IF(steps_before = 0, sold, coalesce(sold, 0D) + step_before)")
-        alerts = _crossings(ordered.withColumn("previous", previous)).withColumn("part", F.lit(0))
-        self.alerts.append(alerts, label, replacing={_OPEN})
-
-        changes = steps.selectExpr(
-            *POSITION,
-            "double(NULL) AS allocated",
-            "IF(settled, step, NULL) AS sold",
-            "IF(settled, NULL, received_at) AS open_at",
-            "IF(settled, NULL, step) AS open_step",
+        # The steps are sorted by position already, and the limits are far larger in memory than their files suggest.
+        steps = (
+            _steps_in_order(lines)
+            .join(self._limits_of(lines).hint("merge"), _SORT_KEY, "left")
+            .withColumns({"allocated": or_zero("allocated"), "previous": previous})
         )
-        changes = _per_position(changes.unionByName(clock, allowMissingColumns=True))
+        # A position's last step tells all that the batch adds to it, and no other step can be open.
+        steps = materialize(_mark_crossings(steps).where("crosses OR is_last").drop("sold", "previous"))
+
+        alerts = self._listed_only(steps.where("settled AND crosses")).select(*_ALERT)
+        self.alerts.append(alerts.withColumn("part", F.lit(0)), label, replacing={_OPEN})
+
+        sold = steps.where("is_last AND (settled OR steps_before > 0)").selectExpr(
+            *POSITION, "double(NULL) AS allocated", "step_before + IF(settled, step, 0D) AS sold"
+        )
+        held = steps.where("NOT settled").selectExpr(*POSITION, "received_at AS open_at", "step AS open_step")
+        changes = sold.unionByName(held, allowMissingColumns=True).unionByName(clock, allowMissingColumns=True)
         self.limits.append(changes, label, replacing={_OPEN})
 
-    def _steps(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The steps of a batch and those held open, with whether each is ``settled``, and the new ``settled_to``."""
+    def _lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's credited lines and the steps held open, each ``settled`` or not, and the new ``settled_to``."""
         before = self.limits.read({_OPEN})
         settled_to = before.select(F.max("settled_to"))
         if late := batch.where(F.col("received_at") <= settled_to.scalar()).first():
@@ -131,21 +127,18 @@ class OversellAlerts:
         held = before.where("open_at IS NOT NULL").selectExpr(*POSITION, "open_at AS received_at", "open_step cartons")
         times = batch.select("received_at").union(held.select("received_at"))
         is_settled = F.col("received_at") < times.select(F.max("received_at")).scalar()
-        steps = (
-            of_leaders(batch, self.roster, self.leaders)
-            .select(*held.columns)
-            .union(held)
-            .groupBy(*POSITION, "received_at")
-            .agg(sum_or_zero("cartons").alias("step"))
-            .withColumn("settled", is_settled)
-        )
+        lines = of_leaders(batch, self.roster, self.leaders).select(*held.columns).union(held)
         clock = times.where(is_settled).union(settled_to).select(F.max("received_at").alias("settled_to"))
-        return materialize(steps), clock
+        return lines.where("received_at IS NOT NULL").withColumn("settled", is_settled), clock
+
+    def _limits_of(self, lines: DataFrame) -> DataFrame:
+        """What is ``allocated`` to the positions of ``lines`` and what they have ``sold``, where that is stored.
 
-    def _limits_of(self, steps: DataFrame) -> DataFrame:
-        """What is ``allocated`` to the positions of ``steps`` and what they have ``sold``, where that is stored."""
-        weeks = self.limits.partitions_of(steps.withColumn("open_at", F.lit(None)))
-        return self.limits.read(weeks, only=steps.select(*POSITION)).select(*POSITION, "allocated", "sold")
+        For many lines, the other positions of their weeks come too, since leaving them out would cost a shuffle.
+        """
+        weeks = self.limits.partitions_of(lines.withColumn("open_at", F.lit(None)))
+        only = lines.select(*POSITION) if lines.count() <= LINES_PER_TASK else None
+        return self.limits.read(weeks, only).select(*POSITION, "allocated", "sold")
 
     def _listed_only(self, positions: DataFrame) -> DataFrame:
         return positions.join(self.listed.read(), ["week_start", "sku"], "left_semi")
@@ -156,10 +149,32 @@ def _per_position(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POSITION, "open_at").agg(*sums, F.max("settled_to").alias("settled_to"))
 
 
-def _crossings(steps: DataFrame) -> DataFrame:
-    """The steps that lead from ``previous`` sales within the limit, or from none, to sales above it."""
-    return (
-        steps.withColumn("sold_so_far", F.expr("coalesce(previous, 0D) + step"))
-        .where("sold_so_far > allocated AND (previous IS NULL OR previous <= allocated)")
-        .select(*POSITION, "received_at", "allocated", "sold_so_far")
+def _steps_in_order(lines: DataFrame) -> DataFrame:
+    """Each ``step``, the sum (``step_before``) and number (``steps_before``) of earlier ones, and if it ``is_last``.
+
+    One shuffle by position serves the sums and their order. Crowded positions are summed first and cut into ranges.
+    """
+
+    def to_steps(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_SORT_KEY, "received_at", "settled").agg(sum_or_zero("cartons").alias("step"))
+
+    group = F.pmod(F.xxhash64(*POSITION), _GROUPS)
+    crowded = [number for number, _ in lines.groupBy(group).count().where(F.col("count") > LINES_PER_TASK).collect()]
+    in_order = f"PARTITION BY {', '.join(_SORT_KEY)} ORDER BY received_at"
+    steps = to_steps(lines.where(~group.isin(crowded)).repartition(*_SORT_KEY)).selectExpr(
+        "*",
+        f"coalesce(sum(step) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0D) AS step_before",
+        f"row_number() OVER ({in_order}) - 1L AS steps_before",
+        f"lead(received_at) OVER ({in_order}) IS NULL AS is_last",
     )
+    if not crowded:
+        return steps
+    many = to_steps(lines.where(group.isin(crowded))).withColumn("steps", F.lit(1))
+    many = running_sums(many, POSITION, ["received_at"], "step", "steps")
+    return steps.union(many.withColumn("is_last", F.expr("steps_before + 1 = steps_overall")).select(*steps.columns))
+
+
+def _mark_crossings(steps: DataFrame) -> DataFrame:
+    """A step ``crosses`` if it leads from ``previous`` sales within the limit, or from none, to sales above it."""
+    crosses = F.expr("sold_so_far > allocated AND (previous IS NULL OR previous <= allocated)")
+    return steps.withColumn("sold_so_far", F.expr("coalesce(previous, 0D) + step")).withColumn("crosses", crosses)

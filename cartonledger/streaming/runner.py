@@ -9,22 +9,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartonledger.runtime import materialize
+from cartonledger.runtime import materialize, save
 from cartonledger.sinks.stored_table import StoredTable
+from cartonledger.storage import scratch_folder
 
 
 def once_per_batch(
-    stream: DataFrame, table: StoredTable, checkpoint: str, update: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    table: StoredTable,
+    checkpoint: str,
+    update: Callable[[DataFrame, str], None],
+    by_column: bool = False,
 ) -> DataStreamWriter:
     """Call ``update`` with each micro-batch and a label. Its last act must be a commit to ``table`` with that label.
 
     After a stop Spark delivers the last micro-batch again; if the table has its label, it is skipped. The batch is
     read from its source once, so ``update`` may use it any number of times.
+
+    Args:
+        by_column: Hold the batch as Parquet, for an ``update`` that often reads only a few of its columns.
     """
 
     def unless_committed(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label not in table.labels():
+        if label in table.labels():
+            return
+        if by_column:
+            with scratch_folder(table.spark, "micro-batch") as folder:
+                update(save(batch, folder), label)
+        else:
             update(materialize(batch), label)
 
     return stream.writeStream.foreachBatch(unless_committed).option("checkpointLocation", checkpoint)

@@ -3,11 +3,13 @@
 import os
 from datetime import timedelta
 from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartonledger.plans.streams import queries
+from cartonledger.scaling.running import running_sums
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.sources.tables import stream_table
 from cartonledger.streaming.alerts import OversellAlerts
@@ -123,6 +125,22 @@ def test_a_batch_of_one_row_writes_only_a_few_rows(spark, tmp_path, name):
     assert 1 <= rows_on_disk(tmp_path / "out") - before <= 4
 
 
+def test_ordinary_positions_are_put_in_order_without_ranges(spark, awkward_dir):
+    with patch("cartonledger.streaming.alerts.running_sums", wraps=running_sums) as ranges:
+        alerts = queries.stream_oversell_alerts(spark, awkward_dir)
+    assert differences(alerts, awkward_dir, "stream_oversell_alerts") == [] and not ranges.called
+
+
+def test_crowded_positions_give_the_same_alerts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartonledger.streaming.alerts.LINES_PER_TASK", 2)
+    data_dir, deliver_rest = deliver_in_halves(tmp_path, ["sales_orders"], in_arrival_order=True)
+    with patch("cartonledger.streaming.alerts.running_sums", wraps=running_sums) as ranges:
+        queries.stream_oversell_alerts(spark, data_dir, f"{tmp_path}/out")
+        deliver_rest()
+        alerts = queries.stream_oversell_alerts(spark, data_dir, f"{tmp_path}/out")
+    assert differences(alerts, data_dir, "stream_oversell_alerts") == [] and ranges.called
+
+
 def test_a_window_is_exact_to_the_microsecond_whatever_was_sold_around_it(spark):
     opens, closes, tick = at(1, 5), at(4, 5), timedelta(microseconds=1)
     amounts = {opens - tick: 1e18, opens: 1.0, closes - tick: 2.0, closes: 1e18}
