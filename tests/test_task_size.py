@@ -18,6 +18,7 @@ QUERIES = [
     "stream_dedupe_sales",
     "merge_sales_exports",
     "midweek_shortfalls",
+    "net_positions",
 ]
 
 
