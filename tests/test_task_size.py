@@ -19,6 +19,7 @@ QUERIES = [
     "merge_sales_exports",
     "midweek_shortfalls",
     "net_positions",
+    "carry_forward_balance",
 ]
 
 
