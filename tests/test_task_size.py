@@ -20,6 +20,7 @@ QUERIES = [
     "midweek_shortfalls",
     "net_positions",
     "carry_forward_balance",
+    "fit_allocation_plan",
 ]
 
 
