@@ -21,6 +21,7 @@ QUERIES = [
     "net_positions",
     "carry_forward_balance",
     "fit_allocation_plan",
+    "oversold_streaks",
 ]
 
 
