@@ -22,6 +22,7 @@ QUERIES = [
     "carry_forward_balance",
     "fit_allocation_plan",
     "oversold_streaks",
+    "team_rebalancing",
 ]
 
 
