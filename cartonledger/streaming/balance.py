@@ -6,35 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartonledger.operators.balance import BALANCE_KEY, MOVEMENTS, balance_after, movements
+from cartonledger.functions.text import text_array
+from cartonledger.operators.balance import (
+    BALANCE_KEY,
+    MOVEMENTS,
+    by_location,
+    movements,
+    packed_listing,
+    side_by_side,
+    with_movements,
+)
 from cartonledger.operators.sales import POSITION
-from cartonledger.rules import BATCHES, MEASURES, STANDARD, Rules
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.rules import BATCHES, LOCATIONS, MEASURES, STANDARD, Rules
 from cartonledger.sinks.stored_table import StoredTable
 from cartonledger.streaming.arrivals import Arrivals
 from cartonledger.streaming.runner import once_per_batch
 
-_POSITION = "week_start DATE, leader STRING, location STRING, sku STRING"
-ALLOCATED_SCHEMA = f"{_POSITION}, product_line STRING, sat DOUBLE, wed DOUBLE"
-MOVEMENTS_SCHEMA = f"{_POSITION}, additional DOUBLE, sold DOUBLE"
+_AMOUNTS = ",".join(f"{location}_{batch}:DOUBLE" for location in LOCATIONS for batch in BATCHES)
+LISTING_SCHEMA = (
+    "week_start DATE, product_line STRING, sku STRING, leaders ARRAY<STRING>, "
+    f"_allocated MAP<STRING,STRUCT<{_AMOUNTS}>>"
+)
+MOVEMENTS_SCHEMA = "week_start DATE, leader STRING, location STRING, sku STRING, additional DOUBLE, sold DOUBLE"
 
 
 class LiveBalance:
-    """A stored balance in two parts: the allocations, written once, and the movements, to which batches add sums."""
+    """A stored balance in two parts: the allocations, written once, and the movements, to which batches add sums.
+
+    The allocations have one row per listed SKU. The parts are joined at that grain, so the rows for every leader and
+    location are never shuffled.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, roster: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
     ) -> None:
         self.path = path
         self.arrivals = Arrivals(roster, leaders, rules)
-        self.allocated = StoredTable(spark, f"{path}/allocated", ALLOCATED_SCHEMA)
+        self.listing = StoredTable(spark, f"{path}/listing", LISTING_SCHEMA)
         self.movements = StoredTable(spark, f"{path}/movements", MOVEMENTS_SCHEMA, fold=_per_position)
 
     def open(self, allocations: DataFrame) -> None:
         """Store the allocations with nothing granted or sold, unless an earlier run has done so."""
-        nothing = self.movements.read(partitions=()).limit(0)
-        opening = balance_after(allocations, nothing, self.arrivals.leaders, self.arrivals.rules)
-        self.allocated.initialize(opening.select(*BALANCE_KEY, *BATCHES))
+        packed = packed_listing(allocations, self.arrivals.leaders, self.arrivals.rules)
+        self.listing.initialize(packed.drop("flavor").withColumn("leaders", text_array(self.arrivals.leaders)))
 
     def follow(self, additional: DataFrame, orders: DataFrame) -> DataStreamWriter:
         """The job that books both streams into the stored balance, however late a row is."""
@@ -43,12 +57,12 @@ class LiveBalance:
 
     def read(self) -> DataFrame:
         """The balance after everything that has been booked."""
-        return (
-            splittable_join(self.allocated.read(), self.movements.read(), POSITION, "left")
-            .withColumns({name: F.expr(f"coalesce({name}, 0D)") for name in MOVEMENTS})
-            .withColumn("total", F.expr("sat + wed + additional - sold"))
-            .select(*BALANCE_KEY, *MEASURES)
-        )
+        listing = self.listing.read()
+        (leaders,) = listing.select("leaders").first() or ([],)
+        # The movements are sums already, so no SKU has many rows and one shuffle can serve all of their packing.
+        moved = self.movements.read().repartition("week_start", "sku")
+        report = side_by_side(with_movements(listing.drop("leaders"), moved), leaders)
+        return by_location(report).select(*BALANCE_KEY, *MEASURES)
 
     def _book(self, batch: DataFrame, label: str) -> None:
         self.movements.append(_per_position(movements(*self.arrivals.separate(batch))), label)

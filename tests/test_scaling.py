@@ -17,6 +17,7 @@ from cartonledger.plans.audits.queries import sales_reconciliation
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.plans.stores.queries import refresh_balance
+from cartonledger.plans.streams.queries import stream_balance
 from cartonledger.runtime import _python_values, shared_folder
 from cartonledger.scaling import components, joins
 from cartonledger.scaling.components import connected_components
@@ -165,6 +166,11 @@ def test_the_all_zero_positions_are_not_shuffled_for_a_window(spark, awkward_dir
     assert plan.index("Window") < plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_the_live_balance_makes_its_all_zero_rows_after_the_last_shuffle(spark, awkward_dir, capsys):
+    plan = plan_of(stream_balance(spark, awkward_dir), capsys)
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_order_lines_get_their_team_without_a_shuffle(spark, awkward_dir, capsys):
     assert "hashpartitioning" not in plan_of(assign_team(spark, awkward_dir), capsys)
 
