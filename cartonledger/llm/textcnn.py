@@ -123,7 +123,7 @@ def fit(texts: list[Text], labels: np.ndarray, epochs: int = 5, rate: float = 0.
     Without a positive example, every text scores 0.
     """
     random = np.random.default_rng(seed)
-    texts = [_compact(text) for text in texts]
+    texts = [compact(text) for text in texts]
     filters = random.normal(0, 0.1, _SHAPES.shape).astype(np.float32)
     filters[:, ::DIMENSIONS] += random.uniform(0.5, 1.5, (len(filters), 1))
     model = TextCnn(
@@ -147,9 +147,10 @@ def fit(texts: list[Text], labels: np.ndarray, epochs: int = 5, rate: float = 0.
     return model
 
 
-def _compact(text: Text) -> Text:
+def compact(text: Text) -> Text:
+    """The text with only the buckets of its own words. One that has no others is not copied."""
     used, words = np.unique(text.words, return_inverse=True)
-    return Text(text.buckets[used], words.astype(np.int32))
+    return text if len(used) == len(text.buckets) else Text(text.buckets[used], words.astype(np.int32))
 
 
 def _evidence(texts: list[Text], labels: np.ndarray, counts: np.ndarray) -> np.ndarray:

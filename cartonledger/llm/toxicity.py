@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartonledger.llm.tasks import SLICE_BYTES, bounded_sample, map_texts, slices, store
-from cartonledger.llm.textcnn import TextCnn, fit, read_texts
+from cartonledger.llm.textcnn import TextCnn, compact, fit, read_texts
 from cartonledger.scaling.joins import broadcast_if_small
 
-# Training texts that also calibrate are dealt into this many folds, each scored by a network fitted on the others.
+# To calibrate, the training texts are dealt into this many folds, each scored by a network fitted on the others.
 CALIBRATION_FOLDS = 4
 # Thresholds are whole hundredths.
 _STEPS = 100
@@ -29,8 +29,8 @@ def classify_toxicity(
     """Train on a bounded sample of the labelled documents, score every whole text, and flag by language.
 
     A score depends on the text alone. The sample is chosen by the hashes of the distinct texts, which are taken whole.
-    All other labelled documents calibrate the thresholds, see :func:`calibrate_thresholds`. If they have fewer texts
-    than the sample, the sampled documents calibrate too, by the scores of networks that were trained without them.
+    Every labelled document calibrates the thresholds, see :func:`calibrate_thresholds`, by the score of a network that
+    was trained without its text. For the sampled documents, that is an out-of-fold score.
 
     A null or empty text gets the score of a text without telling words. Without a toxic example, all scores are 0. Null
     labels are ignored, and a document or text with both labels is toxic. A null ``lang`` is a language of its own.
@@ -50,18 +50,17 @@ def classify_toxicity(
     labelled = docs.selectExpr("doc_id", "text_hash", "coalesce(octet_length(text), 0) AS bytes").join(labels, "doc_id")
     labelled = store(labelled.distinct())
     sample = _choose_examples(labelled, max_examples, max_example_bytes)
-    unseen = labelled.join(sample, "text_hash", "left_anti")
-    cross_validate = unseen.select("text_hash").distinct().count() < sample.count()
-    model, out_of_fold = _train(docs, sample, cross_validate)
+    model, out_of_fold = _train(docs, sample)
 
     def score(batch: pa.RecordBatch) -> tuple:
         return batch["doc_id"], batch["lang"], batch["text_hash"], model.predict(batch["text"])
 
     scores = store(map_texts(docs, score, "doc_id BIGINT, lang STRING, text_hash BIGINT, score DOUBLE"))
-    unseen = unseen.join(scores, ["doc_id", "text_hash"])
-    if out_of_fold is not None:
-        sampled = labelled.join(out_of_fold, "text_hash").join(scores.drop("score"), ["doc_id", "text_hash"])
-        unseen = unseen.unionByName(sampled)
+    unseen = (
+        labelled.join(scores, ["doc_id", "text_hash"])
+        .join(out_of_fold, "text_hash", "left")
+        .withColumn("score", F.coalesce("fold_score", "score"))
+    )
     thresholds = store(calibrate_thresholds(unseen, default_threshold, min_positives).toDF("language", "threshold"))
     return (
         scores.join(broadcast_if_small(thresholds), F.expr("lang <=> language"), "left")
@@ -100,22 +99,25 @@ def _choose_examples(labelled: DataFrame, max_examples: int, max_bytes: int) ->
     return F.broadcast(labelled.sparkSession.createDataFrame(within, texts.schema))
 
 
-def _train(docs: DataFrame, sample: DataFrame, cross_validate: bool) -> tuple[TextCnn, DataFrame | None]:
-    """The network of the whole sample and, if asked for, the out-of-fold ``score`` of each ``text_hash`` in it."""
+def _train(docs: DataFrame, sample: DataFrame) -> tuple[TextCnn, DataFrame]:
+    """The network of the whole sample, and the out-of-fold ``fold_score`` of each ``text_hash`` in it."""
     examples = docs.join(sample, ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
     examples = examples.selectExpr("text_hash", "bytes", "toxic", "make_valid_utf8(coalesce(text, '')) AS text")
     examples = examples.toArrow().sort_by("text_hash")
-    texts, toxic = [text for part in _parts(examples) for text in read_texts(part)], examples["toxic"].to_numpy()
-    if not cross_validate:
-        return fit(texts, toxic), None
+    texts = [compact(text) for part in _parts(examples) for text in read_texts(part)]
+    toxic = examples["toxic"].to_numpy()
 
     folds, scores = np.arange(len(texts)) % CALIBRATION_FOLDS, np.zeros(len(texts))
     for fold in np.unique(folds):
         held = folds == fold
-        model = fit(list(compress(texts, ~held)), toxic[~held])
-        scores[held] = np.concatenate([model.predict(part) for part in _parts(examples.filter(held))])
-    out_of_fold = docs.sparkSession.createDataFrame(pa.table({"text_hash": examples["text_hash"], "score": scores}))
-    return fit(texts, toxic), F.broadcast(out_of_fold)
+        scores[held] = _predict(fit(list(compress(texts, ~held)), toxic[~held]), examples.filter(held))
+        pa.default_memory_pool().release_unused()
+    out_of_fold = pa.table({"text_hash": examples["text_hash"], "fold_score": scores})
+    return fit(texts, toxic), F.broadcast(docs.sparkSession.createDataFrame(out_of_fold))
+
+
+def _predict(model: TextCnn, examples: pa.Table) -> np.ndarray:
+    return np.concatenate([model.predict(part) for part in _parts(examples)])
 
 
 def _parts(examples: pa.Table) -> Iterator[pa.Array]:

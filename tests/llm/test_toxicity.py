@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cartonledger.llm import toxicity
 from cartonledger.llm.queries import toxicity_scores
 from cartonledger.llm.textcnn import fit, read_texts
 from cartonledger.llm.toxicity import CALIBRATION_FOLDS, calibrate_thresholds, classify_toxicity
@@ -94,6 +95,21 @@ def test_labels_that_all_fit_the_sample_still_give_thresholds_by_language(spark)
     assert thresholds == dict(tuples(expected))
 
 
+@pytest.mark.parametrize("n_labels", [39, 40])
+def test_every_label_calibrates_however_many_lie_outside_the_sample(spark, monkeypatch, n_labels):
+    used = []
+
+    def calibrate(scored, *options):
+        used.extend(tuples(scored, "doc_id"))
+        return calibrate_thresholds(scored, *options)
+
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", calibrate)
+    docs = documents(spark, enumerate(with_phrases(Random(6), ["zorkish", ""] * 20)))
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(n_labels)], "doc_id BIGINT, toxic INT")
+    classify_toxicity(docs, labels, max_examples=20)
+    assert used == [(n,) for n in range(n_labels)]
+
+
 def test_thresholds_are_calibrated_by_language(spark):
     rows = [("loud", 0.6, False), ("loud", 0.8, True), (None, 0.02, False), (None, 0.125, True)] * 2
     rows += [("clear", 0.0, False), ("clear", 1.0, True), ("clear", 0.9, True), ("rare", 0.1, True)]
