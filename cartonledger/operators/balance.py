@@ -25,6 +25,7 @@ from cartonledger.operators.grants import GRANT_COLUMNS, credited_grants
 from cartonledger.operators.sales import ORDER_COLUMNS, POSITION, credited_lines
 from cartonledger.rules import BATCHES, LOCATIONS, MEASURES, STANDARD, Rules
 from cartonledger.scaling.joins import splittable_join
+from cartonledger.scaling.task_size import deal
 from cartonledger.sources.tables import require_columns
 
 BALANCE_KEY = ("week_start", "leader", "product_line", "sku", "location")
@@ -148,8 +149,7 @@ def net_positions(
         .unionByName(moved, allowMissingColumns=True)
     )
     rows = (
-        _sum_per_leader(cells, [*keys, "sheet"], _AMOUNTS)
-        .repartition("sku")
+        deal(_sum_per_leader(cells, [*keys, "sheet"], _AMOUNTS), "sku")
         .groupBy(*keys)
         .agg(F.expr("count(sheet) AS sheets"), F.expr(f"{_PACK} AS _amounts"))
         .where("sheets > 0")

@@ -7,7 +7,7 @@ much in a hash table or a sort, and a task of Spark's default size needs gigabyt
 import re
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The compressed bytes that one task reads, from files or from a shuffle.
 TASK_BYTES = 16 * 2**20
@@ -15,8 +15,12 @@ TASK_BYTES = 16 * 2**20
 # Shuffled rows take about this many times their size in Parquet.
 _SHUFFLE_GROWTH = 4
 
+# Rows that compress far better than the largest table are dealt over this many tasks for each one that it fills.
+_DEALT_TASKS = 2
+
 _TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASKS = "spark.sql.files.minPartitionNum"
 _lock = Lock()
 
 
@@ -35,6 +39,19 @@ def size_tasks(spark: SparkSession, table_bytes: int) -> None:
         partitions = _SHUFFLE_GROWTH * table_bytes // TASK_BYTES
         if partitions > int(spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
             spark.conf.set(_PARTITIONS, partitions)
+        tasks = _DEALT_TASKS * table_bytes // TASK_BYTES
+        if tasks > int(spark.conf.get(_TASKS, None) or spark.sparkContext.defaultParallelism):
+            spark.conf.set(_TASKS, tasks)
+
+
+def deal(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over a number of tasks that grows with the tables given to :func:`size_tasks`.
+
+    This is for rows that are about to be sorted and take far more room there than in the shuffle. Adaptive execution
+    would merge their partitions by that smaller size, so it decides only as long as the tables are small.
+    """
+    tasks = frame.sparkSession.conf.get(_TASKS, None)
+    return frame.repartition(int(tasks), *keys) if tasks else frame.repartition(*keys)
 
 
 def _in_bytes(size: str) -> int:

@@ -12,6 +12,7 @@ from tests.support.tables import add_file, allocation, leaders, order, roster, s
 SPLIT = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SPLIT = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+TASKS = "spark.sql.files.minPartitionNum"
 QUERIES = [
     "propose_allocation",
     "oversell_risk",
@@ -30,10 +31,30 @@ QUERIES = [
 @pytest.fixture(autouse=True)
 def default_task_size(spark):
     yield
-    for key in (SPLIT, SHUFFLE_SPLIT, PARTITIONS):
+    for key in (SPLIT, SHUFFLE_SPLIT, PARTITIONS, TASKS):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def large_dir(spark, tmp_path):
+    """400 SKUs that one team oversells for two weeks, in a session that is prepared for far larger tables."""
+    task_size.size_tasks(spark, max(10, spark.sparkContext.defaultParallelism) * task_size.TASK_BYTES)
+    listed = [{"week_start": week(n), "sku": f"B{sku}"} for n in range(2) for sku in range(400)]
+    return write_tables(
+        tmp_path,
+        leaders=leaders("ann", "bob"),
+        roster=roster(("Al", "Ann")),
+        allocations=[allocation(leader=leader, **row) for row in listed for leader in ("ann", "bob")],
+        sales_orders=[order(line_id=n, quantity=3.0, **row) for n, row in enumerate(listed)],
+    )
+
+
+def largest_share(result):
+    """The share of the rows that the largest task holds."""
+    sizes = [rows for _, rows in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_the_largest_task_does_not_grow_with_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(task_size, "TASK_BYTES", 2**16)
     largest = []
@@ -69,3 +90,7 @@ def test_a_query_sizes_its_tasks_and_keeps_its_result(spark, tmp_path, monkeypat
     assert differences(result, data_dir, name) == [] if name in sql_files() else result.count() > 0
     assert spark.conf.get(SPLIT) == spark.conf.get(SHUFFLE_SPLIT) == "1000"
     assert int(spark.conf.get(PARTITIONS)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_histories_behind_the_risk_are_not_merged_into_few_tasks(spark, large_dir):
+    assert largest_share(all_queries()["oversell_risk"](spark, large_dir)) < 0.2
