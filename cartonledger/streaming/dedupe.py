@@ -24,7 +24,8 @@ class OrderEvents:
 
     def follow(self, orders: DataFrame) -> DataStreamWriter:
         """The job that appends the events it has not seen yet."""
-        return once_per_batch(orders.drop("received_at"), self.events, f"{self.path}/checkpoint", self._pass_on)
+        events = orders.drop("received_at")
+        return once_per_batch(events, self.events, f"{self.path}/checkpoint", self._pass_on, by_column=True)
 
     def _pass_on(self, batch: DataFrame, label: str) -> None:
         # Copies are merged within each task first, so that a flood of one event does not reach the join.

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartonledger.runtime import materialize, save
+from cartonledger.scaling.task_size import size_tasks
 from cartonledger.sinks.stored_table import StoredTable
-from cartonledger.storage import scratch_folder
+from cartonledger.storage import folder_bytes, scratch_folder
 
 
 def once_per_batch(
@@ -27,7 +28,8 @@ def once_per_batch(
     read from its source once, so ``update`` may use it any number of times.
 
     Args:
-        by_column: Hold the batch as Parquet, for an ``update`` that often reads only a few of its columns.
+        by_column: Hold the batch as Parquet, for an ``update`` that often reads only a few of its columns. Its tasks
+            are then sized by the batch itself, which may be far larger than the source was when the stream started.
     """
 
     def unless_committed(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +38,9 @@ def once_per_batch(
             return
         if by_column:
             with scratch_folder(table.spark, "micro-batch") as folder:
-                update(save(batch, folder), label)
+                held = save(batch, folder)
+                size_tasks(held.sparkSession, folder_bytes(table.spark, folder))
+                update(held, label)
         else:
             update(materialize(batch), label)
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cartonledger.plans.catalog import all_queries, sql_files
 from cartonledger.scaling import task_size
-from cartonledger.sources.tables import read_table
+from cartonledger.sources.tables import read_table, stream_table
+from cartonledger.streaming.dedupe import OrderEvents
+from cartonledger.streaming.runner import drain
 from tests.support.duck import differences
 from tests.support.tables import add_file, allocation, leaders, order, roster, settings, week, write_tables
 
@@ -94,3 +96,24 @@ def test_a_query_sizes_its_tasks_and_keeps_its_result(spark, tmp_path, monkeypat
 
 def test_the_histories_behind_the_risk_are_not_merged_into_few_tasks(spark, large_dir):
     assert largest_share(all_queries()["oversell_risk"](spark, large_dir)) < 0.2
+
+
+def test_a_backlog_that_arrives_after_the_stream_was_opened_gets_its_own_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_size, "TASK_BYTES", 2**15)
+    add_file(tmp_path, "sales_orders", [order()])
+    orders = stream_table(spark, str(tmp_path), "sales_orders")
+    job, largest = OrderEvents(spark, str(tmp_path / "events")), []
+    append = job.events.append
+
+    def measured_append(rows, label):
+        largest.append(largest_share(rows) * rows.count())
+        append(rows, label)
+
+    monkeypatch.setattr(job.events, "append", measured_append)
+    merging = "spark.sql.adaptive.coalescePartitions"
+    with settings(spark, {f"{merging}.minPartitionSize": "1k", f"{merging}.parallelismFirst": False}):
+        for lines in (range(20_000), range(20_000, 100_000)):
+            add_file(tmp_path, "sales_orders", [order(line_id=n) for n in lines])
+            drain(job.follow(orders))
+    assert job.events.read().count() == 100_000
+    assert largest[1] < 2 * largest[0]
