@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonledger.scaling.joins import broadcast_if_small
+from cartonledger.scaling.task_size import size_tasks
 from cartonledger.storage import find, folder_bytes, make_folder
 
 # Appends compact a table of this many commits once they have doubled its size, and one of that many in any case.
@@ -47,7 +48,8 @@ class StoredTable:
         schema: The table's columns, as DDL.
         partition: The unit in which rows are replaced: a column, or SQL for an integer. By default, the whole table.
         fold: Merges the rows of several commits, so that an update need only append what changed. It is applied on
-            reading and compacting. It also sees column ``commit``, which sorts in the order of writing.
+            reading and compacting. It also sees column ``commit``, which sorts in the order of writing. For a large
+            table, the session's tasks are first sized by :func:`size_tasks`.
     """
 
     def __init__(
@@ -122,7 +124,11 @@ class StoredTable:
         rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
         if only is not None and paths:
             rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
-        return self._fold(rows) if self._fold and len(paths) > len(wanted) else rows
+        if not self._fold or len(paths) == len(wanted):
+            return rows
+        generation = wanted[0][0].split("/")[0]
+        size_tasks(self.spark, folder_bytes(self.spark, f"{self.path}/{generation}"))
+        return self._fold(rows)
 
     def _live_folders(self) -> dict[str, list[str]]:
         commits = _commits(self.spark, self.path)

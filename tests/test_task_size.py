@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartonledger.jobs.order_store import merge_delivery, order_table
 from cartonledger.plans.catalog import all_queries, sql_files
 from cartonledger.scaling import task_size
 from cartonledger.sources.tables import read_table, stream_table
 from cartonledger.streaming.dedupe import OrderEvents
 from cartonledger.streaming.runner import drain
 from tests.support.duck import differences
-from tests.support.tables import add_file, allocation, leaders, order, roster, settings, week, write_tables
+from tests.support.tables import add_file, allocation, frame, leaders, order, roster, settings, week, write_tables
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SPLIT = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -117,3 +118,13 @@ def test_a_backlog_that_arrives_after_the_stream_was_opened_gets_its_own_tasks(s
             drain(job.follow(orders))
     assert job.events.read().count() == 100_000
     assert largest[1] < 2 * largest[0]
+
+
+def test_merged_deliveries_are_read_in_tasks_sized_by_the_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_size, "TASK_BYTES", 2**15)
+    table = order_table(spark, str(tmp_path))
+    for name, lines in {"first": range(30_000), "second": range(20_000, 50_000)}.items():
+        merge_delivery(table, frame(spark, "sales_orders", [order(line_id=n) for n in lines]), name)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert table.read().count() == 50_000
+        assert largest_share(table.read()) < 0.1
