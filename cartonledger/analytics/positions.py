@@ -117,11 +117,13 @@ def midweek_shortfalls(
         .unionByName(credited.selectExpr(*POSITION, on_day("ordered_at"), "-cartons AS change"))
     )
     daily_stock = ", ".join(f"coalesce(sum(IF(day <= {day}, change, 0D)), 0D)" for day in range(_LAST_DAY + 1))
+    # Going by the compressed allocations, Spark would broadcast these long after they have become large.
+    listed = listed_skus(allocations, rules).hint("merge")
     return (
         events.groupBy(*POSITION)
         .agg(F.expr(f"array({daily_stock}) AS stocks"))
         .where("array_min(stocks) < 0")
-        .join(listed_skus(allocations, rules), ["week_start", "sku"])
+        .join(listed, ["week_start", "sku"])
         .selectExpr("*", f"filter(sequence(0, {_LAST_DAY}), day -> stocks[day] < 0) AS short")
         .selectExpr(
             *POSITION,

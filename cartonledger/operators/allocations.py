@@ -9,13 +9,16 @@ from cartonledger.functions.numbers import sum_or_zero
 from cartonledger.functions.text import is_sku
 from cartonledger.rules import BATCHES, STANDARD, Rules
 from cartonledger.runtime import materialize, spread
-from cartonledger.scaling.joins import splittable_join
+from cartonledger.scaling.joins import broadcast_if_small, splittable_join
 
 ALLOCATION_COLUMNS = ("week_start", "batch", "product_line", "sku", "flavor", "leader", "location", "qty")
 
 # One cell of a product sheet, in either batch.
 CELL = ("week_start", "product_line", "sku", "leader", "location")
 
+# One product line in one week.
+_LINE = ("week_start", "product_line")
+
 # A cell's quantity under the name of its batch.
 BATCH_AMOUNTS = tuple(f"IF(batch = '{batch}', qty, NULL) AS {batch}" for batch in BATCHES)
 
@@ -30,13 +33,23 @@ def sku_cells(allocations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def on_saturday_lines(frame: DataFrame, allocations: DataFrame) -> DataFrame:
     """The rows of ``frame`` whose product line has a Saturday sheet that week; no report shows the others."""
-    line = ["week_start", "product_line"]
-    return splittable_join(frame, allocations.where("batch = 'sat'").select(*line).distinct(), line, "left_semi")
+    return splittable_join(frame, allocations.where("batch = 'sat'").select(*_LINE).distinct(), _LINE, "left_semi")
+
+
+def listed_cells(allocations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The :func:`sku_cells` that are :func:`on_saturday_lines`.
+
+    The Saturday lines soon outgrow a broadcast, and every cell would be shuffled before it is summed. So the far fewer
+    lines without a Saturday sheet are looked up instead, by a shuffle only if they are too many as well.
+    """
+    lines = allocations.groupBy(*_LINE).agg(F.expr("count_if(batch = 'sat') AS saturday_cells"))
+    unlisted = broadcast_if_small(materialize(lines.where("saturday_cells = 0").select(*_LINE)))
+    return splittable_join(sku_cells(allocations, rules).dropna(subset=_LINE), unlisted, _LINE, "left_anti")
 
 
 def reported_cells(allocations: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
     """The cells that reach a report: those of real SKUs and of ``leaders``, on lines with a Saturday sheet."""
-    return on_saturday_lines(sku_cells(allocations, rules).where(F.col("leader").isin(list(leaders))), allocations)
+    return listed_cells(allocations, rules).where(F.col("leader").isin(list(leaders)))
 
 
 def listing(allocations: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -12,9 +12,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from cartonledger.operators.allocations import listed_cells
 from cartonledger.plans.analytics.queries import carry_forward_balance
 from cartonledger.plans.audits.queries import sales_reconciliation
 from cartonledger.plans.balance.queries import allocation_balance
+from cartonledger.plans.catalog import all_queries
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.plans.stores.queries import refresh_balance
 from cartonledger.plans.streams.queries import stream_balance
@@ -26,7 +28,7 @@ from cartonledger.scaling.running import exact_medians, running_maxima, running_
 from cartonledger.sinks import workbooks as sink
 from cartonledger.sources import workbooks as source
 from tests.support.duck import differences
-from tests.support.tables import allocation, at, leaders, order, roster, settings, tuples, write_tables
+from tests.support.tables import allocation, at, frame, leaders, order, roster, settings, tuples, write_tables
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -195,3 +197,35 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_python_steps_get_exactly_the_values_of_a_column(values):
     for column in (pa.array(values), pa.array(values)[1:]):
         assert repr(_python_values(column)) == repr(column.to_pylist())
+
+
+@pytest.mark.parametrize("name", ["midweek_shortfalls"])
+def test_allocation_cells_are_summed_before_any_shuffle(spark, awkward_dir, capsys, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = all_queries()[name](spark, awkward_dir)
+        result.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        assert shuffled and not any("qty#" in columns for columns in shuffled)
+        assert differences(result, awkward_dir, name) == []
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_only_cells_on_saturday_lines_are_listed(spark, monkeypatch, fits):
+    monkeypatch.setattr(joins, "_fits", lambda *_: fits)
+    cells = [
+        allocation(sku="B1"),
+        allocation(sku="B1"),
+        allocation(sku="B2", batch="wed"),
+        allocation(sku="Total", product_line="caption only"),
+        allocation(sku="B3", batch="wed", product_line="caption only"),
+        allocation(sku="B4", batch="wed", product_line="late"),
+        allocation(sku="B5", batch=None, product_line="no batch"),
+        allocation(sku="B6", product_line=None),
+        allocation(sku="B7", week_start=None),
+    ]
+    assert tuples(listed_cells(frame(spark, "allocations", cells)), "sku") == [("B1",), ("B1",), ("B2",), ("B3",)]
+
+
+def test_midweek_shortfalls_do_not_broadcast_the_listed_skus(spark, awkward_dir, capsys):
+    plan = plan_of(all_queries()["midweek_shortfalls"](spark, awkward_dir), capsys)
+    assert re.findall(r"(\w+Join) \[week_start#\d+, sku#", plan) == ["SortMergeJoin"]
