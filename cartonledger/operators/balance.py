@@ -16,6 +16,7 @@ from cartonledger.functions.text import text_array
 from cartonledger.operators.allocations import (
     ALLOCATION_COLUMNS,
     BATCH_AMOUNTS,
+    listed_cells,
     listed_skus,
     on_saturday_lines,
     reported_cells,
@@ -144,7 +145,7 @@ def net_positions(
     keys = ["week_start", "sku"]
     # Every cell counts twice in one aggregate: towards its leader's sums, and without a leader for its product line.
     cells = (
-        _for_leaders(on_saturday_lines(sku_cells(allocations, rules), allocations), leaders)
+        _for_leaders(listed_cells(allocations, rules), leaders)
         .selectExpr(*keys, "location", *BATCHES, "stack(2, leader, NULL, NULL, product_line) AS (leader, sheet)")
         .unionByName(moved, allowMissingColumns=True)
     )

@@ -199,7 +199,7 @@ def test_python_steps_get_exactly_the_values_of_a_column(values):
         assert repr(_python_values(column)) == repr(column.to_pylist())
 
 
-@pytest.mark.parametrize("name", ["midweek_shortfalls"])
+@pytest.mark.parametrize("name", ["midweek_shortfalls", "net_positions"])
 def test_allocation_cells_are_summed_before_any_shuffle(spark, awkward_dir, capsys, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         result = all_queries()[name](spark, awkward_dir)
