@@ -11,6 +11,7 @@ from cartonledger.operators.allocations import listed_skus, reported_cells
 from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.rules import STANDARD, Rules
 from cartonledger.runtime import materialize
+from cartonledger.scaling.task_size import deal
 
 # The day of the week, from 0, on which each batch reaches the teams.
 ARRIVAL_DAYS = {"sat": 0, "wed": 3}
@@ -84,7 +85,7 @@ def carry_forward(positions: DataFrame) -> DataFrame:
             yield batch.append_column("carried_in", pa.array(stocks, pa.float64()))
 
     in_order = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY week_start)"
-    series = positions.selectExpr(
+    series = deal(positions, "sku").selectExpr(
         *POSITION, "remaining", f"sum(remaining) {in_order} AS running_total", f"row_number() {in_order} AS week_no"
     ).sortWithinPartitions(*SERIES, "week_start")
     carried = series.mapInArrow(fold, series.withColumn("carried_in", F.lit(0.0)).schema)

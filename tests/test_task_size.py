@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartonledger.analytics.positions import carry_forward
 from cartonledger.jobs.order_store import merge_delivery, order_table
 from cartonledger.plans.catalog import all_queries, sql_files
+from cartonledger.runtime import save
 from cartonledger.scaling import task_size
 from cartonledger.sources.tables import read_table, stream_table
 from cartonledger.streaming.dedupe import OrderEvents
@@ -128,3 +130,10 @@ def test_merged_deliveries_are_read_in_tasks_sized_by_the_stored_table(spark, tm
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         assert table.read().count() == 50_000
         assert largest_share(table.read()) < 0.1
+
+
+def test_leftovers_are_carried_in_many_tasks_wherever_the_positions_come_from(spark, large_dir):
+    stored = save(all_queries()["net_positions"](spark, large_dir), f"{large_dir}/positions")
+    for result in (all_queries()["carry_forward_balance"](spark, large_dir), carry_forward(stored)):
+        assert largest_share(result) < 0.2
+        assert differences(result, large_dir, "carry_forward_balance") == []
