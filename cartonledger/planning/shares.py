@@ -9,6 +9,7 @@ from cartonledger.analytics.weeks import weeks_back
 from cartonledger.functions.text import text_array
 from cartonledger.operators.sales import POSITION, SERIES
 from cartonledger.planning.transfers import IN_POOL, POOL
+from cartonledger.scaling.task_size import deal
 
 RECENT_DAYS = 28
 
@@ -16,14 +17,9 @@ RECENT_DAYS = 28
 def with_recent_sales(rows: DataFrame, sold: DataFrame) -> DataFrame:
     """Add ``recent`` to each position: what the team sold in the four weeks before, or 0 if that is not positive."""
     recent = F.greatest(F.sum("_sold").over(weeks_back(SERIES, RECENT_DAYS, 1)), F.lit(0.0))
-    return (
-        rows.withColumn("_asked", F.lit(True))
-        .unionByName(sold.selectExpr(*POSITION, "sold AS _sold"), allowMissingColumns=True)
-        .repartition("sku")
-        .withColumn("recent", recent)
-        .where("_asked")
-        .drop("_asked", "_sold")
-    )
+    sales = sold.selectExpr(*POSITION, "sold AS _sold")
+    history = rows.withColumn("_asked", F.lit(True)).unionByName(sales, allowMissingColumns=True)
+    return deal(history, "sku").withColumn("recent", recent).where("_asked").drop("_asked", "_sold")
 
 
 def propose_allocation(positions: DataFrame, sold: DataFrame, leaders: Sequence[str]) -> DataFrame:

@@ -137,3 +137,9 @@ def test_leftovers_are_carried_in_many_tasks_wherever_the_positions_come_from(sp
     for result in (all_queries()["carry_forward_balance"](spark, large_dir), carry_forward(stored)):
         assert largest_share(result) < 0.2
         assert differences(result, large_dir, "carry_forward_balance") == []
+
+
+def test_the_recent_sales_behind_a_plan_are_not_merged_into_few_tasks(spark, large_dir):
+    plan = all_queries()["fit_allocation_plan"](spark, large_dir)
+    assert largest_share(plan) < 0.2
+    assert [row.planned for row in plan.collect()] == pytest.approx([1.0] * 1_600)
