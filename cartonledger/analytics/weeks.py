@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartonledger.scaling.task_size import deal
+
 
 def date_array(calendar: Sequence[date]) -> Column:
     """A literal array of dates, typed even when it is empty."""
@@ -35,4 +37,4 @@ def with_runs(frame: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add ``run``, which is equal within each stretch of a series whose weeks lie exactly seven days apart."""
     day = F.unix_date("week_start")
     same_weekday = Window.partitionBy(*series, F.pmod(day, 7)).orderBy("week_start")
-    return frame.repartition(*series).withColumn("run", day - 7 * F.row_number().over(same_weekday))
+    return deal(frame, *series).withColumn("run", day - 7 * F.row_number().over(same_weekday))
