@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartonledger.scaling.task_size import deal
+
 # All teams' positions in one SKU at one location in one week: one row per leader.
 POOL = ("week_start", "location", "sku")
 IN_POOL = f"PARTITION BY {', '.join(POOL)}"
@@ -37,8 +39,7 @@ def team_rebalancing(positions: DataFrame) -> DataFrame:
     queue = f"{IN_POOL}, remaining > 0 ORDER BY abs(remaining) DESC, leader"
     from_the_end = f"{IN_POOL} ORDER BY reach DESC, abs(remaining), leader DESC"
     return (
-        positions.where("remaining <> 0")
-        .repartition(*POOL)
+        deal(positions.where("remaining <> 0"), *POOL)
         .selectExpr(*POOL, "leader", "remaining", f"sum(abs(remaining)) OVER ({queue}) AS reach")
         .selectExpr(
             *POOL,

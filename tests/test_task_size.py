@@ -145,7 +145,7 @@ def test_the_recent_sales_behind_a_plan_are_not_merged_into_few_tasks(spark, lar
     assert [row.planned for row in plan.collect()] == pytest.approx([1.0] * 1_600)
 
 
-@pytest.mark.parametrize("name", ["oversold_streaks"])
+@pytest.mark.parametrize("name", ["oversold_streaks", "team_rebalancing"])
 def test_windows_over_active_positions_are_not_merged_into_few_tasks(spark, large_dir, name):
     result = all_queries()[name](spark, large_dir)
     assert largest_share(result) < 0.2
