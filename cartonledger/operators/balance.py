@@ -17,9 +17,7 @@ from cartonledger.operators.allocations import (
     ALLOCATION_COLUMNS,
     BATCH_AMOUNTS,
     listed_cells,
-    listed_skus,
     on_saturday_lines,
-    reported_cells,
     sku_cells,
 )
 from cartonledger.operators.grants import GRANT_COLUMNS, credited_grants
@@ -162,10 +160,13 @@ def active_positions(
     allocations: DataFrame, moved: DataFrame, leaders: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
     """The :func:`net_positions` that have an allocation cell, a grant or an order line. All others are zero."""
-    cells = reported_cells(allocations, leaders, rules).selectExpr(*POSITION, *BATCH_AMOUNTS)
+    listed = listed_cells(allocations, rules)
+    sheets = listed.groupBy("week_start", "sku").agg(F.expr("count(DISTINCT product_line) AS sheets"))
+    cells = listed.where(F.col("leader").isin(list(leaders))).selectExpr(*POSITION, *BATCH_AMOUNTS)
     amounts = cells.unionByName(moved, allowMissingColumns=True)
     sums = amounts.groupBy(*POSITION).agg(*(sum_or_zero(name).alias(name) for name in _AMOUNTS))
-    return _net(sums.join(listed_skus(allocations, rules), ["week_start", "sku"]))
+    # Going by the compressed allocations, Spark would broadcast the sheets long after they have become large.
+    return _net(sums.join(sheets.hint("merge"), ["week_start", "sku"]))
 
 
 def _for_leaders(cells: DataFrame, leaders: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from cartonledger.plans.analytics.queries import carry_forward_balance
 from cartonledger.plans.audits.queries import sales_reconciliation
 from cartonledger.plans.balance.queries import allocation_balance
 from cartonledger.plans.catalog import all_queries
+from cartonledger.plans.inputs import read_books
 from cartonledger.plans.sales.queries import assign_team
 from cartonledger.plans.stores.queries import refresh_balance
 from cartonledger.plans.streams.queries import stream_balance
@@ -229,3 +230,12 @@ def test_only_cells_on_saturday_lines_are_listed(spark, monkeypatch, fits):
 def test_midweek_shortfalls_do_not_broadcast_the_listed_skus(spark, awkward_dir, capsys):
     plan = plan_of(all_queries()["midweek_shortfalls"](spark, awkward_dir), capsys)
     assert re.findall(r"(\w+Join) \[week_start#\d+, sku#", plan) == ["SortMergeJoin"]
+
+
+def test_active_positions_hold_neither_all_lines_nor_all_skus_in_a_task(spark, awkward_dir, capsys):
+    read_books(spark, awkward_dir).active_positions().explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" not in plan
+    assert re.findall(r"(\w+Join) \[week_start#\d+, sku#", plan) == ["SortMergeJoin"]
+    worst = all_queries()["top_oversold_positions"](spark, awkward_dir)
+    assert differences(worst, awkward_dir, "top_oversold_positions") == []
